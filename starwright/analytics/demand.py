@@ -1,0 +1,91 @@
+"""Models of demand: how it responds to price, and what it will be in the coming months."""
+
+import numpy as np
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starwright.functions.measures import TOTAL_LITRES
+from starwright.functions.numbers import ratio, sum_or_zero
+from starwright.model.pricing import priced_sales
+from starwright.model.products import product_attributes
+from starwright.model.star import open_star
+from starwright.sources.tables import Inputs
+from starwright.storage.scratch import checkpoint
+
+# In a series' share of all sales, a month counts half as much as one this many months later.
+_SHARE_HALF_LIFE = 18
+
+
+def price_elasticity(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Per category, the percent by which a line's quantity changes when the price rises by one.
+
+    This is the least-squares slope of log units on log price, with an intercept for each product so
+    that only a product's own price changes count. It is null if no product had two prices.
+    """
+    inputs = Inputs(spark, source_dir)
+    lines = priced_sales(inputs).where("units > 0 AND unit_price > 0")
+    units, price = F.log("units"), F.log("unit_price")
+    products = lines.groupBy("product_id").agg(
+        F.count("*").alias("observations"),
+        F.regr_sxy(units, price).alias("co_variation"),
+        F.regr_sxx(units, price).alias("price_variation"),
+        (F.min("unit_price") < F.max("unit_price")).alias("was_repriced"),
+    )
+    categories = product_attributes(inputs["raw_products"], "category").distinct()
+    slope = ratio(F.sum("co_variation"), F.sum("price_variation"))
+    return products.join(categories, "product_id").groupBy("category").agg(
+        F.sum("observations").alias("observations"),
+        F.count("*").alias("products"),
+        F.when(F.bool_or("was_repriced"), slope).alias("elasticity"),
+    )
+
+
+def forecast_monthly_litres(spark: SparkSession, location: str, held_out: int = 6) -> DataFrame:
+    """Forecast the last `held_out` months per region and category from the months before them.
+
+    A single series is too noisy to show its own season. So trend and season are fitted to all sales
+    together, and each series gets its recent share of that. The actual litres and those of a year
+    earlier, the baseline to beat, are returned beside the forecast.
+    """
+    series = ["region", "category"]
+    sales = open_star(spark, location).sales(*series, "year", "month", "litres")
+    period = (F.col("year") * 12 + F.col("month") - 1).alias("period")
+    monthly = checkpoint(sales.groupBy(*series, period).agg(F.sum("litres").alias("litres")))
+    totals = dict(monthly.groupBy("period").agg(F.sum("litres").cast("double")).collect())
+    cutoff = max(totals, default=0) - held_out + 1
+    history = [totals.get(month, 0.0) for month in range(min(totals, default=cutoff), cutoff)]
+
+    def litres_in(month: int) -> Column:
+        return sum_or_zero(F.when(F.col("period") == month, F.col("litres"))).cast(TOTAL_LITRES)
+
+    # Whole-number weights keep the sums exact, so that a rerun gives the very same forecast.
+    weights = [round(1000 * 0.5 ** (age / _SHARE_HALF_LIFE)) for age in range(len(history))]
+    weight = F.get(F.lit(weights).cast("array<int>"), cutoff - 1 - F.col("period"))
+    share = ratio(F.sum(F.col("litres") * weight), F.lit(float(np.dot(weights, history[::-1]))))
+    months = [
+        F.struct(
+            F.lit(month // 12).alias("year"),
+            F.lit(month % 12 + 1).alias("month"),
+            litres_in(month).alias("actual_litres"),
+            litres_in(month - 12).alias("baseline_litres"),
+            F.greatest(share * total, F.lit(0.0)).alias("forecast_litres"),
+        )
+        for month, total in enumerate(extrapolate(history, held_out), cutoff)
+    ]
+    forecasts = monthly.groupBy(*series).agg(F.min("period").alias("since"), F.array(*months).alias("months"))
+    return forecasts.where(F.col("since") < cutoff).select(*series, F.inline("months"))
+
+
+def extrapolate(history: list[float], months: int) -> list[float]:
+    """Continue monthly totals as a linear trend times a factor for each calendar month.
+
+    The trend comes from changes over exactly a year, which the season does not affect.
+    """
+    past = np.array(history)
+    if past.sum() <= 0:
+        return [0.0] * months
+    growth = (past[12:] - past[:-12]).mean() / 12 / past.mean() if len(past) > 12 else 0.0
+    trend = np.maximum(1 + growth * (np.arange(len(past) + months) - (len(past) - 1) / 2), 0.1)
+    level = past / trend[: len(past)]
+    seasons = [level[month::12].mean() if month < len(past) else level.mean() for month in range(12)]
+    return [float(seasons[month % 12] * trend[month]) for month in range(len(past), len(trend))]

@@ -1,0 +1,284 @@
+"""The facts as reports see them: with the attributes of their dimensions, under a selection.
+
+A star is read from a loaded warehouse, or derived straight from staging tables when there is no
+need to load one. Both give the same rows.
+"""
+
+from abc import ABC, abstractmethod
+from collections.abc import Sequence
+from dataclasses import dataclass
+from functools import partial, reduce
+from operator import or_
+
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+from starwright.functions.dates import day_of_key
+from starwright.model.calendar import calendar_days
+from starwright.model.customers import clean_customers
+from starwright.model.employees import clean_employees
+from starwright.model.facts import (
+    INVOICE_AMOUNTS,
+    SalesDimensions,
+    inventory_candidates,
+    invoice_out_of_range,
+    line_faults,
+)
+from starwright.model.geography import (
+    PLACE_COLUMNS,
+    TOWN,
+    clean_places,
+    places_by_town,
+    to_sale_places,
+)
+from starwright.model.invoices import DiscountRules, invoice_amounts, invoice_days
+from starwright.model.pricing import PriceList
+from starwright.model.products import clean_products
+from starwright.model.schema import (
+    CALENDAR,
+    DIM_CUSTOMER,
+    DIM_DATE,
+    DIM_EMPLOYEE,
+    DIM_PRODUCT,
+    DIM_SALE_GEO,
+    FACT_INVENTORY,
+    FACT_SALES,
+)
+from starwright.model.typed import price_history, sales_lines, with_normal_ids
+from starwright.model.warehouse import Warehouse
+from starwright.operators.lookups import Lookup
+from starwright.operators.members import UNKNOWN, UNKNOWN_KEY, screen
+from starwright.operators.periods import DayRange
+from starwright.session import side_by_side
+from starwright.sources.tables import Inputs
+from starwright.storage.spec import TableSpec
+
+# The attributes that a report can ask for, by the dimension that holds them.
+ATTRIBUTES = {
+    DIM_PRODUCT: tuple(DIM_PRODUCT.attributes),
+    DIM_CUSTOMER: ("customer_id", "customer_type", "birth_date"),
+    DIM_EMPLOYEE: ("employee_id",),
+    DIM_SALE_GEO: PLACE_COLUMNS,
+}
+
+# Below this gross no invoice amount overflows ten digits, even at a percent of +/-999.99.
+_SAFE_GROSS = 900_000_000
+
+
+@dataclass(frozen=True)
+class Slicers:
+    """A selection. A row must meet every slicer that is set, with any one of its values.
+
+    `product` lists texts that the product's detail may contain, ignoring case. Stock has no
+    region or customer, so those two slicers do not affect it.
+    """
+
+    product: Sequence[str] = ()
+    category: Sequence[str] = ()
+    region: Sequence[str] = ()
+    customer_type: Sequence[str] = ()
+    container: Sequence[str] = ()
+    year: Sequence[int] = ()
+
+    def conditions(self) -> dict[str, Column]:
+        """The condition on each column that is sliced."""
+        labels = {name: values for name, values in vars(self).items() if values and name != "product"}
+        conditions = {name: F.col(name).isin(*values) for name, values in labels.items()}
+        if self.product:
+            mentions = [F.lower("detail").contains(text.lower()) for text in self.product]
+            conditions["detail"] = reduce(or_, mentions)
+        return conditions
+
+    def apply(self, rows: DataFrame) -> DataFrame:
+        """Filter the rows by the slicers whose columns they have."""
+        present = [test for name, test in self.conditions().items() if name in rows.columns]
+        return reduce(DataFrame.where, present, rows)
+
+
+EVERYTHING = Slicers()
+
+
+class Star(ABC):
+    """Both facts under one selection. Ids are in their normal spelling, or 'Unknown'."""
+
+    def __init__(self, spark: SparkSession, slicers: Slicers) -> None:
+        self.spark = spark
+        self.slicers = slicers
+
+    def sales(self, *columns: str) -> DataFrame:
+        """One row per sales fact row; only the dimensions behind `columns` are carried along.
+
+        Offered are `ATTRIBUTES`, `sale_date`, `year`, `month`, `invoice_id` and the measures.
+        """
+        return self._sales({*columns, *self.slicers.conditions()}).select(*columns)
+
+    def inventory(self, *columns: str) -> DataFrame:
+        """One row per inventory fact row.
+
+        Offered are the product's attributes, `stock_date`, `year`, `month` and `stock_quantity`.
+        """
+        return self._inventory({*columns, *self.slicers.conditions()}).select(*columns)
+
+    @abstractmethod
+    def calendar(self) -> DataFrame:
+        """The rows of the date dimension."""
+
+    @abstractmethod
+    def _sales(self, needed: set[str]) -> DataFrame: ...
+
+    @abstractmethod
+    def _inventory(self, needed: set[str]) -> DataFrame: ...
+
+
+class StoredStar(Star):
+    """The star of a loaded warehouse. The year slicer skips the files of other years."""
+
+    def __init__(self, warehouse: Warehouse, slicers: Slicers = EVERYTHING) -> None:
+        super().__init__(warehouse.spark, slicers)
+        self._warehouse = warehouse
+
+    def calendar(self) -> DataFrame:
+        return self._warehouse.read(DIM_DATE.name)
+
+    def _sales(self, needed: set[str]) -> DataFrame:
+        return self._fact(FACT_SALES, "sale_date", needed)
+
+    def _inventory(self, needed: set[str]) -> DataFrame:
+        return self._fact(FACT_INVENTORY, "stock_date", needed)
+
+    def _fact(self, spec: TableSpec, day: str, needed: set[str]) -> DataFrame:
+        stored = self._warehouse.read(spec.name).withColumn(day, day_of_key(F.col("date_key")))
+        dated = stored.withColumns({"year": F.col("partition_year"), "month": F.month(day)})
+        fact = self.slicers.apply(dated)
+        wanted = [
+            partial(self._dimension, dimension, needed)
+            for dimension, attributes in ATTRIBUTES.items()
+            if dimension.key in spec.columns and needed.intersection(attributes)
+        ]
+        rows = fact
+        for dimension in side_by_side(self.spark, *wanted):
+            rows = dimension.join(rows, probe=fact)
+        return rows
+
+    def _dimension(self, spec: TableSpec, needed: set[str]) -> Lookup:
+        rows = self._warehouse.read(spec.name).select(spec.key, *_among(ATTRIBUTES[spec], needed))
+        is_unknown = F.col(spec.key) == UNKNOWN_KEY
+        respelled = with_normal_ids(rows.where(~is_unknown)).unionByName(rows.where(is_unknown))
+        return Lookup(self.slicers.apply(respelled), spec.key)
+
+
+class DerivedStar(Star):
+    """The star that a load of the staging tables would give, without keys or stored facts.
+
+    Its sales also offer what was typed on the line: `billed_region` and `billed_customer_id`.
+    `has_place` says whether a listed customer's town was found.
+    """
+
+    def __init__(
+        self, inputs: Inputs, slicers: Slicers = EVERYTHING, calendar: DayRange = CALENDAR
+    ) -> None:
+        super().__init__(inputs.spark, slicers)
+        self._inputs = inputs
+        self._calendar = calendar
+
+    def calendar(self) -> DataFrame:
+        return calendar_days(self._inputs["raw_holidays"], self._calendar)
+
+    def customer_places(self) -> DataFrame:
+        """One row per customer row and sale place; the place is null where none was found."""
+        records = clean_customers(self._inputs["raw_retail"], self._inputs["raw_wholesale"]).accepted
+        places = clean_places(self._inputs["raw_geography"]).accepted
+        towns = Lookup(to_sale_places(places_by_town(places), places), *TOWN)
+        return towns.join(with_normal_ids(records), "left")
+
+    def oversized_invoices(self) -> Lookup:
+        """The invoices whose amounts the fact cannot store, flagged `is_oversized`.
+
+        Reports that show no money still have to leave these out. An invoice's gross is at most its
+        units times the dearest price day, so only the few that might be too large are priced.
+        """
+        lines = sales_lines(self._inputs["raw_sales"])
+        history = price_history(self._inputs["raw_prices"])
+        days = history.groupBy("product_id", "valid_from").agg(F.sum(F.abs("unit_price")).alias("price"))
+        dearest = days.agg(F.max("price").cast("double")).scalar()
+        sizes = lines.groupBy("invoice_id").agg(F.sum(F.abs(F.col("units").cast("double"))).alias("units"))
+        large = sizes.where(F.col("units") * dearest >= _SAFE_GROSS)
+        flagged = ["invoice_id", F.lit(True).alias("is_oversized")]
+        suspects = Lookup(large.select(*flagged), "invoice_id")
+        if suspects.is_empty:
+            return suspects
+        amounts = self._invoice_amounts(self._price_list().price(suspects.join(lines, "semi")))
+        return Lookup(amounts.where(invoice_out_of_range()).select(*flagged), "invoice_id")
+
+    def _sales(self, needed: set[str]) -> DataFrame:
+        shows_money = not needed.isdisjoint(INVOICE_AMOUNTS)
+        prices, oversized, *dimensions = side_by_side(
+            self.spark,
+            self._price_list,
+            lambda: None if shows_money else self.oversized_invoices(),
+            lambda: self._products(needed | {"capacity_litres"}),
+            lambda: self._customers(needed),
+            self._employees,
+        )
+        billed = sales_lines(self._inputs["raw_sales"]).where(F.col("invoice_id").isNotNull())
+        lines = billed.withColumnRenamed("region", "billed_region").withColumns(_month_of("sale_date"))
+        selected = self.slicers.apply(lines)
+        rows = SalesDimensions(*dimensions).attach(prices.price(selected), probe=selected)
+        rows = screen(rows, line_faults(self._calendar)).accepted
+
+        if shows_money:
+            amounts = self._invoice_amounts(prices.price(lines)).where(~invoice_out_of_range())
+            rows = Lookup(amounts, "invoice_id").join(rows, probe=selected)
+        elif not oversized.is_empty:
+            rows = oversized.join(rows, "anti", probe=selected)
+
+        labels = {
+            "customer_id": "listed_customer_id",
+            "employee_id": "listed_employee_id",
+            **{name: name for name in _among(("customer_type", *PLACE_COLUMNS), needed)},
+        }
+        shown = {name: F.coalesce(found, F.lit(UNKNOWN)) for name, found in labels.items()}
+        return self.slicers.apply(rows.withColumns({"billed_customer_id": F.col("customer_id"), **shown}))
+
+    def _inventory(self, needed: set[str]) -> DataFrame:
+        rows = inventory_candidates(self._inputs["raw_stock"], self._products(needed), self._calendar)
+        return self.slicers.apply(rows.where(F.col("reason").isNull()).withColumns(_month_of("stock_date")))
+
+    def _price_list(self) -> PriceList:
+        return PriceList(self._inputs["raw_prices"], self._calendar)
+
+    def _invoice_amounts(self, priced_lines: DataFrame) -> DataFrame:
+        rules = DiscountRules(self._inputs["raw_discounts"], self._calendar)
+        return invoice_amounts(rules.apply(invoice_days(priced_lines)))
+
+    def _products(self, needed: set[str]) -> Lookup:
+        products = with_normal_ids(clean_products(self._inputs["raw_products"]).accepted)
+        columns = _among(ATTRIBUTES[DIM_PRODUCT], needed | {"product_id"})
+        return Lookup(self.slicers.apply(products.select(*columns)), "product_id")
+
+    def _customers(self, needed: set[str]) -> Lookup:
+        columns = _among((*ATTRIBUTES[DIM_CUSTOMER], *PLACE_COLUMNS), needed | {"customer_id"})
+        listed = F.col("customer_id").alias("listed_customer_id")
+        has_place = F.col("region").isNotNull().alias("has_place")
+        return Lookup(self.customer_places().select(*columns, listed, has_place), "customer_id")
+
+    def _employees(self) -> Lookup:
+        staff = with_normal_ids(clean_employees(self._inputs["raw_employees"]).accepted)
+        listed = F.col("employee_id").alias("listed_employee_id")
+        return Lookup(staff.select("employee_id", listed), "employee_id")
+
+
+def open_star(spark: SparkSession, location: str, slicers: Slicers = EVERYTHING) -> Star:
+    """The star of the warehouse at a location, or else the one derived from the inputs there."""
+    warehouse = Warehouse(spark, location)
+    if FACT_SALES.name in warehouse or FACT_INVENTORY.name in warehouse:
+        return StoredStar(warehouse, slicers)
+    return DerivedStar(Inputs(spark, location), slicers)
+
+
+def _among(columns: Sequence[str], needed: set[str]) -> list[str]:
+    return [name for name in columns if name in needed]
+
+
+def _month_of(day: str) -> dict[str, Column]:
+    return {"year": F.year(day), "month": F.month(day)}

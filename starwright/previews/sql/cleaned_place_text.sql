@@ -1,0 +1,4 @@
+-- Geography rows trimmed and cut.
+SELECT left(trim(city, ' '), 100) AS city, left(trim(state, ' '), 100) AS state,
+       left(trim(postal_code, ' '), 20) AS postal_code, left(trim(region, ' '), 50) AS region
+FROM raw_geography

@@ -1,0 +1,2 @@
+-- Geography rows with a postal code.
+SELECT * FROM raw_geography WHERE postal_code IS NOT NULL

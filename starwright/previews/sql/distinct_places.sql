@@ -1,0 +1,5 @@
+-- Complete places in their smallest spelling.
+SELECT * FROM cleaned_place_text
+WHERE COLUMNS(*) IS NOT NULL
+QUALIFY 1 = row_number() OVER (PARTITION BY upper(city), upper(state), upper(postal_code), upper(region)
+                               ORDER BY city, state, postal_code, region)

@@ -1,0 +1,4 @@
+-- The places numbered in order, and the unknown place.
+SELECT row_number() OVER (ORDER BY city, state, postal_code, region) AS customer_geo_key, * FROM distinct_places
+UNION ALL
+SELECT -1, 'Unknown', 'Unknown', 'Unknown', 'Unknown'

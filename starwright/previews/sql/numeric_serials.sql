@@ -1,0 +1,5 @@
+-- Whether each holiday serial is a number.
+SELECT serial, count(*) AS row_count,
+       coalesce(regexp_full_match(serial, ' *[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)? *'), false) AS is_numeric
+FROM raw_holidays
+GROUP BY serial

@@ -1,0 +1,2 @@
+-- Each sales quantity as an integer.
+SELECT quantity, count(*) AS row_count, units AS read_as FROM typed_sales GROUP BY ALL
