@@ -1,6 +1,6 @@
 """Estimates from fixed-size summaries, for questions whose exact answer needs a large shuffle."""
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import TOTAL_AMOUNT
@@ -8,6 +8,7 @@ from starwright.functions.text import is_filled
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
 from starwright.model.typed import ID_COLUMNS, sales_lines, with_normal_ids
+from starwright.operators.heavy_values import heavy_values
 from starwright.operators.lookups import Lookup
 from starwright.sources.tables import Inputs
 from starwright.storage.scratch import checkpoint
@@ -66,16 +67,7 @@ def approx_invoice_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:
     """The invoices, customers, sellers and products that hold `min_percent` of the staged sales.
 
-    A frequent-items summary proposes a few hundred candidates per column and misses no heavy key.
-    A second scan counts only those, so the other keys are never shuffled.
+    Line counts are too low by less than a fifth of that percent of the table.
     """
     ids = with_normal_ids(Inputs(spark, source_dir)["raw_sales"].select(*ID_COLUMNS))
-    proposals = ids.freqItems(list(ID_COLUMNS), support=min_percent / 200).first()
-    candidates = {
-        name: F.when(F.col(name).isin([value for value in values if value is not None]), F.col(name))
-        for name, values in zip(ID_COLUMNS, proposals, strict=True)
-    }
-    values = ids.withColumns(candidates).unpivot([], list(ID_COLUMNS), "column_name", "key_value")
-    counts = values.groupBy("column_name", "key_value").agg(F.count("*").alias("approx_rows"))
-    totals = counts.withColumn("total_rows", F.sum("approx_rows").over(Window.partitionBy("column_name")))
-    return totals.where(F.col("key_value").isNotNull() & (F.col("approx_rows") * 100 >= F.col("total_rows") * min_percent))
+    return heavy_values(ids, min_share=min_percent / 100, error=min_percent / 500)

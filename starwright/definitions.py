@@ -15,6 +15,11 @@ def _statements() -> dict[str, str]:
     return {path.stem: path.read_text(encoding="utf-8") for path in files}
 
 
+def defined_names() -> set[str]:
+    """The names of all statements. A job's statement has the job's name."""
+    return set(_statements())
+
+
 def with_definitions(statement: str) -> str:
     """The statement, preceded by the named statements that it reads, directly or not."""
     statements, needed = _statements(), {}

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.measures import line_amount
 from starwright.functions.text import normal_id
 from starwright.model.schema import CALENDAR
-from starwright.model.typed import billed_lines, price_history, read_column, with_normal_ids
+from starwright.model.typed import billed_lines, price_history, sales_lines
 from starwright.operators.periods import DayRange, PeriodLookup, history_periods, with_valid_to
 from starwright.sources.tables import Inputs
 
@@ -34,33 +34,35 @@ class PriceList:
     """The price history, prepared once for pricing any number of batches of lines."""
 
     def __init__(self, raw_prices: DataFrame, calendar: DayRange = CALENDAR) -> None:
-        history = price_history(raw_prices).withColumnRenamed("product_id", "_product")
-        periods = history_periods(history, ["_product"])
-        self._periods = PeriodLookup(periods, ["_product"], calendar, _CELL_DAYS)
+        periods = history_periods(price_history(raw_prices), ["product_id"])
+        self._periods = PeriodLookup(periods, ["product_id"], calendar, _CELL_DAYS)
 
     def price(self, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
-        """Add `unit_price` and `line_amount`, dropping lines sold before their first price.
+        """Add `unit_price` and `line_amount` to `sales_lines`, dropping those with no price yet.
 
         Days are compared without clock times. Several prices on one day each give a row, and a
         null price is in force like any other. For `probe`, see `Lookup.join`.
         """
-        probe = None if probe is None else _by_product(probe)
-        matched = self._periods.join(_by_product(lines), "sale_date", probe=probe)
+        matched = self._periods.join(lines, "sale_date", probe=probe)
         amount = line_amount(F.col("units"), F.col("unit_price"))
         return matched.select(*lines.columns, "unit_price", amount.alias("line_amount"))
 
+    def price_as_billed(self, raw_sales: DataFrame) -> DataFrame:
+        """Price raw lines, leaving their ids spelled as they were billed."""
+        billed = billed_lines(raw_sales)
+        product = {"product_id": normal_id("product_id"), "_spelling": F.col("product_id")}
+        priced = self.price(billed.withColumns(product))
+        return priced.withColumn("product_id", F.col("_spelling")).drop("_spelling")
+
     def unpriced(self, raw_sales: DataFrame) -> DataFrame:
-        """The raw lines that `price` drops, as they were written, with a `reason`."""
-        dated = raw_sales.withColumn("sale_date", read_column("raw_sales", "sale_time"))
-        dropped = self._periods.join(_by_product(dated), "sale_date", "anti")
-        reason = F.when(F.col("sale_date").isNull(), "unreadable day").otherwise("no price in force")
-        return dropped.select(*raw_sales.columns, reason.alias("reason"))
+        """The raw lines that pricing drops, as they were written, with a `reason`."""
+        lines = sales_lines(raw_sales.withColumn("written", F.struct(*raw_sales.columns)))
+        is_dated = F.col("sale_date").isNotNull()
+        reason = F.when(is_dated, "no price in force").otherwise("unreadable day")
+        dropped = self._periods.join(lines, "sale_date", "anti")
+        return dropped.select("written.*", reason.alias("reason"))
 
 
 def priced_sales(inputs: Inputs) -> DataFrame:
     """The staged sales lines with normal ids and their prices."""
-    return with_normal_ids(PriceList(inputs["raw_prices"]).price(billed_lines(inputs["raw_sales"])))
-
-
-def _by_product(lines: DataFrame) -> DataFrame:
-    return lines.withColumn("_product", normal_id("product_id"))
+    return PriceList(inputs["raw_prices"]).price(sales_lines(inputs["raw_sales"]))

@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.lookups import Lookup
-from starwright.storage.scratch import checkpoint
+from starwright.storage.scratch import scratch_table
 
 
 def connected_components(edges: DataFrame) -> DataFrame:
@@ -20,10 +20,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
     A component is named after an arbitrary one of its nodes.
     """
     edges = edges.toDF("node", "neighbour")
+    ordered = "least(node, neighbour) AS node", "greatest(node, neighbour) AS neighbour"
     merges: list[Lookup] = []
     for seed in count():
-        ends = F.least("node", "neighbour").alias("node"), F.greatest("node", "neighbour").alias("neighbour")
-        edges = checkpoint(edges.where("node != neighbour").select(*ends).distinct())
+        # A written table resets Spark's size estimate. Through checkpoints it would be multiplied
+        # at every join, until the arithmetic on it took longer than the job.
+        edges = scratch_table(edges.where("node != neighbour").selectExpr(*ordered).distinct())
         merge = Lookup(_first_neighbours(edges, seed), "node")
         if merge.is_empty:
             break

@@ -10,10 +10,10 @@ from collections.abc import Sequence
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.lookups import broadcast_limit
 from starwright.storage.scratch import scratch_table
 
-_BYTES_PER_FILE_OFFSET = 128
+# A file's name and offset take about 100 bytes.
+_MAX_BROADCAST_FILES = 1_000_000
 
 
 def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame:
@@ -29,7 +29,7 @@ def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame
     written_order = Window.orderBy(task, F.length("_file"), "_file")
     rows_before = F.sum("count").over(written_order) - F.col("count")
     offsets = located.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
-    if len(stored.inputFiles()) * _BYTES_PER_FILE_OFFSET <= broadcast_limit(stored.sparkSession):
+    if len(stored.inputFiles()) <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     number = F.col("_offset") + F.col("_row") + after + 1
     return located.join(offsets, "_file").select(number.alias(key), *stored.columns)

@@ -4,6 +4,7 @@ The smaller table is measured. If it fits the broadcast limit, the large one is
 all. If not, the join shuffles, and each hot key is split over as many tasks as its share needs.
 """
 
+import re
 from collections.abc import Sequence
 from functools import reduce
 from operator import and_
@@ -14,7 +15,7 @@ from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, Struct
 
 from starwright.storage.scratch import checkpoint
 
-BROADCAST_LIMIT_SETTING = "spark.starwright.broadcastLimitBytes"
+# Spark's own default is far lower, but it applies that to a guess from compressed file sizes.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
 _PROBED_SHARE = 0.01
@@ -22,10 +23,12 @@ _SLICES_PER_PARTITION = 4
 
 
 def broadcast_limit(spark: SparkSession) -> int:
-    """The most bytes that may be broadcast; negative if the session has turned broadcasts off."""
-    if spark.conf.get("spark.sql.autoBroadcastJoinThreshold").startswith("-"):
-        return -1
-    return int(spark.conf.get(BROADCAST_LIMIT_SETTING, str(DEFAULT_BROADCAST_LIMIT)))
+    """The most bytes to broadcast: the session's threshold if it sets one, where -1 means none."""
+    threshold = spark.conf.get("spark.sql.autoBroadcastJoinThreshold", None)
+    if threshold is None:
+        return DEFAULT_BROADCAST_LIMIT
+    number, unit = re.fullmatch(r"(-?\d+)([kmgtp]?)b?", threshold.strip().lower()).groups()
+    return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
 class LiveLookup:

@@ -29,7 +29,7 @@ from starwright.model.schema import (
     FACT_INVENTORY,
     FACT_SALES,
 )
-from starwright.model.typed import billed_lines, malformed_rows
+from starwright.model.typed import malformed_rows
 from starwright.model.warehouse import Warehouse
 from starwright.operators.keys import number_stored_rows, with_ordered_key
 from starwright.operators.lookups import LiveLookup, Lookup
@@ -94,7 +94,7 @@ def load_priced_lines(inputs: Inputs, warehouse: Warehouse) -> None:
 
     def store_lines() -> None:
         prices = PriceList(inputs["raw_prices"], warehouse.calendar)
-        warehouse.replace("priced_lines", prices.price(billed_lines(inputs["raw_sales"])))
+        warehouse.replace("priced_lines", prices.price_as_billed(inputs["raw_sales"]))
 
     malformed = {
         "priced_lines.malformed_sales": malformed_rows(inputs["raw_sales"], "raw_sales"),

@@ -16,7 +16,7 @@ from starwright.model.invoices import (
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
 from starwright.model.schema import DIM_EMPLOYEE
-from starwright.model.typed import billed_lines, sales_lines, with_normal_ids
+from starwright.model.typed import sales_lines, with_normal_ids
 from starwright.operators.keys import with_ordered_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
@@ -73,7 +73,7 @@ def lines_with_gross(spark: SparkSession, source_dir: str) -> DataFrame:
 def _rules_and_days(spark: SparkSession, source_dir: str) -> tuple[DiscountRules, DataFrame]:
     inputs = Inputs(spark, source_dir)
     prices, rules = prices_and_rules(inputs)
-    return rules, invoice_days(prices.price(billed_lines(inputs["raw_sales"])))
+    return rules, invoice_days(prices.price(sales_lines(inputs["raw_sales"])))
 
 
 def qualifying_days(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -6,7 +6,7 @@ from pyspark.sql import functions as F
 from starwright.functions.measures import TOTAL_AMOUNT, TOTAL_MONEY, percent_of
 from starwright.functions.numbers import sum_or_zero
 from starwright.model.invoices import RULE_COLUMNS, invoice_days, prices_and_rules
-from starwright.model.typed import billed_lines, discount_rules, sales_lines
+from starwright.model.typed import discount_rules, sales_lines
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import union_all
 from starwright.operators.ranking import with_running_sum
@@ -17,7 +17,7 @@ def eligible_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every complete rule that each invoice qualifies for; `is_best` marks the highest percent."""
     inputs = Inputs(spark, source_dir)
     prices, rules = prices_and_rules(inputs)
-    matches = rules.matches(invoice_days(prices.price(billed_lines(inputs["raw_sales"]))))
+    matches = rules.matches(invoice_days(prices.price(sales_lines(inputs["raw_sales"]))))
     offers = matches.where(F.col("rule_percent").isNotNull()).select("invoice_id", *RULE_COLUMNS, "invoice_gross").distinct()
     best = F.max("rule_percent").over(Window.partitionBy("invoice_id"))
     return offers.withColumn("is_best", F.col("rule_percent") == best)

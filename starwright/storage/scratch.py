@@ -27,12 +27,12 @@ def scratch_root(spark: SparkSession) -> str:
     context = spark.sparkContext
     with _choosing_root:
         if context.getCheckpointDir() is None:
-            shared = spark.conf.get(CHECKPOINT_SETTING, None)
-            context.setCheckpointDir(shared or _single_machine_folder(context.master))
+            folder = spark.conf.get(CHECKPOINT_SETTING, None) or _local_folder(context.master)
+            context.setCheckpointDir(folder)
     return context.getCheckpointDir()
 
 
-def _single_machine_folder(master: str) -> str:
+def _local_folder(master: str) -> str:
     if not master.startswith("local"):
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)
