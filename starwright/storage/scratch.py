@@ -48,7 +48,9 @@ def scratch_location(spark: SparkSession, purpose: str) -> str:
 def checkpoint(rows: DataFrame) -> DataFrame:
     """Compute the rows now and cut their lineage."""
     scratch_root(rows.sparkSession)
-    return rows.checkpoint()
+    # Renaming gives the columns identities of their own, so that the optimizer cannot confuse
+    # them with their sources when the result is joined back to those.
+    return rows.toDF(*rows.columns).checkpoint()
 
 
 def scratch_table(rows: DataFrame) -> DataFrame:
