@@ -18,7 +18,8 @@ def words_without_keywords(detail: str) -> Column:
         for pattern in patterns
         for word in pattern.strip("%").split()
     ]
-    return F.filter(F.split(F.lower(detail), " "), lambda word: (word != "") & ~like_any(word, giveaways))
+    words = F.split(F.lower(detail), " ")
+    return F.filter(words, lambda word: (word != "") & ~like_any(word, giveaways))
 
 
 def learn_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -32,9 +33,11 @@ def learn_product_category(spark: SparkSession, source_dir: str) -> DataFrame:
         "unlabelled": F.col("rule_category") == STANDARD_RULES.other_category,
         "test": F.right("product_id", F.lit(1)).isin("0", "5"),
     }
-    products = catalogue.distinct().withColumnRenamed("category", "rule_category")
     products = checkpoint(
-        products.withColumns({"data_role": first_that_holds(roles, "train"), "words": words_without_keywords("detail")})
+        catalogue.distinct()
+        .withColumnRenamed("category", "rule_category")
+        .withColumn("data_role", first_that_holds(roles, "train"))
+        .withColumn("words", words_without_keywords("detail"))
     )
     model = NaiveBayes(products.where("data_role = 'train'"), "words", "rule_category")
     return model.predict(products, "predicted_category")

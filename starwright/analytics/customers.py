@@ -1,20 +1,17 @@
 """Who the customers are and how they buy: value, loyalty, identity and taste."""
 
-from collections.abc import Sequence
-from math import dist
-
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import TOTAL_AMOUNT
 from starwright.functions.numbers import ratio, sum_or_zero
-from starwright.functions.rules import first_that_holds
 from starwright.functions.text import is_filled, match_key
 from starwright.model.customers import unite_customers
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
 from starwright.model.schema import CALENDAR
 from starwright.model.typed import sales_lines
+from starwright.operators.clustering import cluster_shares
 from starwright.operators.components import connected_components
 from starwright.operators.lookups import Lookup
 from starwright.operators.ranking import value_ranks
@@ -23,6 +20,8 @@ from starwright.storage.scratch import checkpoint
 
 TOP_SCORE = 5
 
+_REGISTRATION = ("full_name", "postal_code")
+
 CATEGORY_SHARES = {
     "cola_share": "Cola",
     "beer_share": "Beer",
@@ -32,10 +31,6 @@ CATEGORY_SHARES = {
     "other_share": "Otros",
 }
 
-# Segment centres have settled once none moves by more than a percentage point of a mix.
-_SETTLED = 0.01
-_MAX_ITERATIONS = 20
-
 
 def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     """Score each buying customer from 1 to 5 on recency, frequency and gross revenue.
@@ -59,87 +54,89 @@ def customer_value_scores(spark: SparkSession, source_dir: str) -> DataFrame:
     }
     values = customers.withColumns(rated).unpivot([], list(rated), "name", "value")
     score = F.expr(f"1 + {TOP_SCORE} * rows_before DIV group_rows").alias("score")
-    floors = value_ranks(values, "value", by=["name"]).groupBy("name", score).agg(F.min("value")).collect()
+    floors = value_ranks(values, "value", by=["name"]).groupBy("name", score).agg(F.min("value"))
 
-    def scored(name: str) -> Column:
-        reached = [F.when(rated[name] >= least, points) for of, points, least in floors if of == name]
-        return F.array_max(F.array(F.lit(1), *reached))
+    scores = {name: F.lit(1) for name in rated}
+    for name, points, least in sorted(floors.collect()):
+        scores[name] = F.when(rated[name] >= least, points).otherwise(scores[name])
+    return customers.withColumns(scores)
 
-    return customers.withColumns({name: scored(name) for name in rated})
+
+def purchases(raw_sales: DataFrame) -> DataFrame:
+    """The lines on which a named customer bought something, as opposed to returning it."""
+    return sales_lines(raw_sales).where(is_filled("customer_id") & (F.col("units") > 0))
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
     """Of the customers who first bought in a month, the share that buys in each later month."""
-    lines = sales_lines(Inputs(spark, source_dir)["raw_sales"])
-    purchases = lines.where(is_filled("customer_id") & (F.col("units") > 0) & CALENDAR.contains(F.col("sale_date")))
-    active = purchases.select("customer_id", F.trunc("sale_date", "month").alias("month")).distinct()
-    joined = active.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
-    months_since = (F.year("month") - F.year("cohort_month")) * 12 + F.month("month") - F.month("cohort_month")
-    cohorts = joined.groupBy("cohort_month", months_since.alias("months_since")).agg(F.count("*").alias("active_customers"))
+    active_months = (
+        purchases(Inputs(spark, source_dir)["raw_sales"])
+        .where(CALENDAR.contains(F.col("sale_date")))
+        .select("customer_id", F.trunc("sale_date", "month").alias("month"))
+        .distinct()
+        .withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+        .withColumn("months_since", F.months_between("month", "cohort_month").cast("int"))
+    )
+    # Everybody is active in their cohort's first month, so its largest count is its size.
     size = F.max("active_customers").over(Window.partitionBy("cohort_month"))
-    return cohorts.withColumns({"cohort_size": size, "retention": ratio(F.col("active_customers"), size)})
+    return (
+        active_months.groupBy("cohort_month", "months_since")
+        .agg(F.count("*").alias("active_customers"))
+        .withColumn("cohort_size", size)
+        .withColumn("retention", ratio(F.col("active_customers"), F.col("cohort_size")))
+    )
 
 
 def customer_identity_clusters(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group the ids that belong to one customer, named by the smallest of them.
 
     Ids registered under the same name and postal code are linked, across both lists and over any
-    number of steps. Each is linked only to the registration's smallest id, not to all the others.
+    number of steps.
     """
-    inputs, registration = Inputs(spark, source_dir), ["full_name", "postal_code"]
-    united = unite_customers(inputs["raw_retail"], inputs["raw_wholesale"]).where(is_filled("customer_id"))
-    records = checkpoint(united.select(*(match_key(name).alias(name) for name in ["customer_id", *registration])).distinct())
-    complete = records.where(is_filled("full_name") & is_filled("postal_code"))
-    shared = complete.groupBy(*registration).agg(F.min("customer_id").alias("first_id"), F.count("*").alias("ids"))
-    links = Lookup(shared.where("ids > 1"), *registration).join(complete).select("customer_id", "first_id")
-
-    members = connected_components(links).withColumnRenamed("node", "customer_id")
-    clusters = members.groupBy("component").agg(F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size"))
+    inputs = Inputs(spark, source_dir)
+    records = checkpoint(
+        unite_customers(inputs["raw_retail"], inputs["raw_wholesale"])
+        .where(is_filled("customer_id"))
+        .select(*(match_key(name).alias(name) for name in ("customer_id", *_REGISTRATION)))
+        .distinct()
+    )
+    members = connected_components(_registration_links(records)).toDF("customer_id", "component")
+    clusters = members.groupBy("component").agg(
+        F.min("customer_id").alias("cluster_id"), F.count("*").alias("cluster_size")
+    )
     linked = Lookup(clusters, "component").join(members)
-    return records.select("customer_id").distinct().join(linked, "customer_id", "left").select(
+    everyone = records.select("customer_id").distinct().join(linked, "customer_id", "left")
+    return everyone.select(
         "customer_id",
         F.coalesce("cluster_id", "customer_id").alias("cluster_id"),
         F.coalesce("cluster_size", F.lit(1)).alias("cluster_size"),
     )
 
 
+def _registration_links(records: DataFrame) -> DataFrame:
+    """Link each id to the smallest one with the same registration, not to all the others."""
+    complete = records.where(is_filled("full_name") & is_filled("postal_code"))
+    shared = (
+        complete.groupBy(*_REGISTRATION)
+        .agg(F.min("customer_id").alias("first_id"), F.count("*").alias("ids"))
+        .where("ids > 1")
+    )
+    return Lookup(shared, *_REGISTRATION).join(complete).select("customer_id", "first_id")
+
+
 def segment_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Group customers into up to six segments by the mix of categories in the units they buy."""
     inputs = Inputs(spark, source_dir)
-    purchases = sales_lines(inputs["raw_sales"]).where(is_filled("customer_id") & (F.col("units") > 0))
-    categories = Lookup(product_attributes(inputs["raw_products"], "category"), "product_id")
-    shares = [
-        ratio(sum_or_zero(F.when(F.col("category") == category, F.col("units"))), F.sum("units")).alias(name)
-        for name, category in CATEGORY_SHARES.items()
-    ]
-    mixes = checkpoint(categories.join(purchases).groupBy("customer_id").agg(F.sum("units").alias("units"), *shares))
-    return mixes.withColumn("segment", learn_segments(mixes, list(CATEGORY_SHARES)))
-
 
-def learn_segments(mixes: DataFrame, shares: Sequence[str]) -> Column:
-    """Fit k-means to all rows, and return the expression that gives a row its segment.
+    def share_of(category: str) -> Column:
+        units = sum_or_zero(F.when(F.col("category") == category, F.col("units")))
+        return ratio(units, F.sum("units"))
 
-    The fit starts from grouping rows by their largest share and can only improve on that. Nothing
-    is random and centres are summed as decimals, so a rerun finds the same segments.
-    """
-    largest = F.greatest(*shares)
-    segment = first_that_holds({number: F.col(name) == largest for number, name in enumerate(shares)})
-    means = [F.avg(F.col(name).cast("decimal(13,12)")).cast("double") for name in shares]
-    centres: dict[int, list[float]] = {}
-    for _ in range(_MAX_ITERATIONS):
-        found = mixes.groupBy(segment.alias("segment")).agg(*means).collect()
-        previous, centres = centres, {number: centre for number, *centre in found}
-        if len(centres) < 2:
-            break
-        segment = _nearest(centres, shares)
-        if previous and max(dist(centres[number], previous[number]) for number in centres) < _SETTLED:
-            break
-    return segment
-
-
-def _nearest(centres: dict[int, list[float]], shares: Sequence[str]) -> Column:
-    def option(number: int, centre: list[float]) -> str:
-        gaps = [f"({name} - {value!r}D)" for name, value in zip(shares, centre, strict=True)]
-        return f"struct({' + '.join(f'{gap} * {gap}' for gap in gaps)} AS distance, {number} AS segment)"
-
-    return F.expr(f"least({', '.join(option(*centre) for centre in centres.items())}).segment")
+    shares = [share_of(category).alias(name) for name, category in CATEGORY_SHARES.items()]
+    mixes = checkpoint(
+        Lookup(product_attributes(inputs["raw_products"], "category"), "product_id")
+        .join(purchases(inputs["raw_sales"]))
+        .groupBy("customer_id")
+        .agg(F.sum("units").alias("units"), *shares)
+    )
+    return mixes.withColumn("segment", cluster_shares(mixes, list(CATEGORY_SHARES)))

@@ -23,25 +23,34 @@ PERCENTILES = (25, 50, 75, 90, 95, 99)
 _RANK_ACCURACY = 2000
 
 
-def approx_active_customers(spark: SparkSession, source_dir: str, output_dir: str | None = None) -> DataFrame:
+def approx_active_customers(
+    spark: SparkSession, source_dir: str, output_dir: str | None = None
+) -> DataFrame:
     """Estimate the different buyers of each category per month, per year and over all time.
 
     One HyperLogLog summary per category and month is stored as `monthly_buyers`. Longer periods
     are merged from those, without reading the sales again.
     """
     inputs = Inputs(spark, source_dir)
-    categories = Lookup(product_attributes(inputs["raw_products"], "category").distinct(), "product_id")
-    lines = categories.join(sales_lines(inputs["raw_sales"]).where(is_filled("customer_id")))
+    categories = product_attributes(inputs["raw_products"], "category").distinct()
+    named = sales_lines(inputs["raw_sales"]).where(is_filled("customer_id"))
+    lines = Lookup(categories, "product_id").join(named)
     summaries = lines.groupBy("category", F.trunc("sale_date", "month").alias("month")).agg(
-        F.count("*").alias("line_count"), F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers")
+        F.count("*").alias("line_count"),
+        F.hll_sketch_agg("customer_id", _SKETCH_BITS).alias("buyers"),
     )
     with Store(spark, output_dir) as output:
         output.replace("monthly_buyers", summaries.dropna())
     month = F.col("month").cast("string")
     periods = F.explode(F.array(F.substring(month, 1, 7), F.substring(month, 1, 4), F.lit("all")))
-    return output.read("monthly_buyers").withColumn("period_label", periods).groupBy("category", "period_label").agg(
-        F.sum("line_count").alias("line_count"),
-        F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
+    return (
+        output.read("monthly_buyers")
+        .withColumn("period_label", periods)
+        .groupBy("category", "period_label")
+        .agg(
+            F.sum("line_count").alias("line_count"),
+            F.hll_sketch_estimate(F.hll_union_agg("buyers")).alias("approx_customers"),
+        )
     )
 
 
@@ -50,18 +59,28 @@ def approx_invoice_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 
     The summary works in floating point, so each estimate is then matched to an actual gross.
     """
-    lines = priced_sales(Inputs(spark, source_dir))
-    invoices = lines.groupBy("invoice_id").agg(
-        F.year(F.min("sale_date")).alias("year"), F.sum("line_amount").cast(TOTAL_AMOUNT).alias("gross")
+    invoices = checkpoint(
+        priced_sales(Inputs(spark, source_dir))
+        .groupBy("invoice_id")
+        .agg(
+            F.year(F.min("sale_date")).alias("year"),
+            F.sum("line_amount").cast(TOTAL_AMOUNT).alias("gross"),
+        )
+        .dropna()
+        .select("year", "gross", F.col("gross").cast("double").alias("estimate"))
     )
-    invoices = checkpoint(invoices.dropna().select("year", "gross", F.col("gross").cast("double").alias("estimate")))
     shares = [level / 100 for level in PERCENTILES]
     years = invoices.groupBy("year").agg(
-        F.count("*").alias("invoices"), F.percentile_approx("estimate", shares, _RANK_ACCURACY).alias("estimate")
+        F.count("*").alias("invoices"),
+        F.percentile_approx("estimate", shares, _RANK_ACCURACY).alias("estimate"),
     )
     levels = F.arrays_zip(F.lit(list(PERCENTILES)).alias("percentile_level"), "estimate")
     estimates = Lookup(years.select("year", "invoices", F.inline(levels)), "year", "estimate")
-    return estimates.join(invoices).groupBy("year", "percentile_level", "invoices").agg(F.min("gross").alias("approx_gross"))
+    return (
+        estimates.join(invoices)
+        .groupBy("year", "percentile_level", "invoices")
+        .agg(F.min("gross").alias("approx_gross"))
+    )
 
 
 def approx_heavy_keys(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:

@@ -8,8 +8,8 @@ from datetime import date
 from typing import Any
 
 from starwright.jobs import Job, find_jobs
-from starwright.model.star import Slicers
 from starwright.session import start_session
+from starwright.star.slicers import Slicers
 
 _SLICERS = [field.name for field in dataclasses.fields(Slicers)]
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
@@ -21,7 +21,8 @@ def build_parser() -> argparse.ArgumentParser:
     commands = parser.add_subparsers(metavar="job", required=True)
     for name, job in find_jobs().items():
         text = inspect.getdoc(job)
-        command = commands.add_parser(name, help=text.splitlines()[0], description=text)
+        summary = text.splitlines()[0].replace("%", "%%")
+        command = commands.add_parser(name, help=summary, description=text)
         command.set_defaults(job=job)
         command.add_argument("input", help="where the job's input tables are")
         command.add_argument("--save", metavar="PATH", help="write the result to a new folder")
@@ -58,7 +59,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
     else:
         parse = _PARSERS.get(parameter.annotation, str)
         command.add_argument(
-            _flag(parameter.name), type=parse, default=parameter.default, help="default: %(default)s"
+            _flag(parameter.name),
+            type=parse,
+            default=parameter.default,
+            help="default: %(default)s",
         )
 
 

@@ -10,14 +10,9 @@ from starwright.functions.text import is_filled, match_key, normal_id
 from starwright.model.geography import PLACE_COLUMNS, TOWN, addresses_by_town, places_by_town
 from starwright.model.schema import DIM_CUSTOMER
 from starwright.operators.lookups import LiveLookup, Lookup
-from starwright.operators.members import (
-    UNKNOWN,
-    UNKNOWN_KEY,
-    Screened,
-    missing,
-    screen,
-    union_labelled,
-)
+from starwright.operators.members import UNKNOWN, UNKNOWN_KEY
+from starwright.operators.screening import Screened, missing, screen
+from starwright.operators.stacking import union_labelled
 
 RETAIL = "Minorista"
 WHOLESALE = "Mayorista"

@@ -3,9 +3,9 @@
 from pyspark.sql import DataFrame
 
 from starwright.functions.dates import read_us_day
-from starwright.functions.text import initial, is_filled
+from starwright.functions.text import initial, is_filled, normal_id
 from starwright.model.schema import DIM_EMPLOYEE
-from starwright.operators.members import Screened, missing, screen
+from starwright.operators.screening import Screened, missing, screen
 
 
 def with_employee_id(raw_employees: DataFrame) -> DataFrame:
@@ -29,3 +29,9 @@ def clean_employees(raw_employees: DataFrame) -> Screened:
         DIM_EMPLOYEE.clean("education_level"),
     )
     return Screened(employees, rejected)
+
+
+def employee_attributes(raw_employees: DataFrame, *columns: str) -> DataFrame:
+    """Each listed employee's normal `employee_id` with some of their attributes."""
+    employees = clean_employees(raw_employees).accepted
+    return employees.select(normal_id("employee_id").alias("employee_id"), *columns)

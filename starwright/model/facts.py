@@ -28,11 +28,11 @@ class SalesDimensions:
         """Pair priced lines with their dimension rows and add `litres`.
 
         A line needs a listed product, but not a listed customer or employee. An id that is listed
-        several times multiplies the line.
+        several times multiplies the line. For `probe`, see `Lookup.join`.
         """
         lines = self.products.join(priced_lines, probe=probe)
-        lines = self.customers.join(lines, "left", probe=probe)
         lines = self.employees.join(lines, "left", probe=probe)
+        lines = self.customers.join(lines, "left", probe=probe)
         return lines.withColumns(
             {
                 "litres": litres(F.col("units"), F.col("capacity_litres")),
@@ -65,7 +65,7 @@ def sales_candidates(
     `invoices` looks up `invoice_amounts`, and `dimensions` the surrogate keys. A line whose
     customer is not listed keeps the billed id as `unlisted_customer_id`, for a later repair.
     """
-    lines = with_normal_ids(priced_lines).where(F.col("invoice_id").isNotNull())
+    lines = with_normal_ids(priced_lines.where(F.col("invoice_id").isNotNull()))
     rows = invoices.join(dimensions.attach(lines, probe=lines), probe=lines)
     faults = {**line_faults(calendar), "invoice amount out of range": invoice_out_of_range()}
     optional_keys = ("customer_key", "employee_key", "sale_geo_key")
@@ -94,7 +94,9 @@ def stock_fault(calendar: DayRange) -> Column:
     )
 
 
-def inventory_candidates(raw_stock: DataFrame, products: LiveLookup, calendar: DayRange) -> DataFrame:
+def inventory_candidates(
+    raw_stock: DataFrame, products: LiveLookup, calendar: DayRange
+) -> DataFrame:
     """One row per stock count and catalogue row of its product, with a `reason` on those to reject.
 
     Counts of unlisted products are dropped.

@@ -5,7 +5,8 @@ from pyspark.sql import functions as F
 
 from starwright.functions.text import match_key, normal_id
 from starwright.model.schema import DIM_CUSTOMER_GEO
-from starwright.operators.members import Screened, distinct_ignoring_case, missing, screen
+from starwright.operators.members import distinct_ignoring_case
+from starwright.operators.screening import Screened, missing, screen
 
 PLACE_COLUMNS = tuple(DIM_CUSTOMER_GEO.attributes)
 

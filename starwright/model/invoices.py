@@ -60,7 +60,9 @@ class DiscountRules:
 
     def matches(self, days: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each invoice day with the rules that it qualifies the invoice for."""
-        return self._periods.join(days, "sale_date", how, F.col("invoice_gross") >= F.col("min_gross"))
+        return self._periods.join(
+            days, "sale_date", how, F.col("invoice_gross") >= F.col("min_gross")
+        )
 
     def best(self, days: DataFrame) -> DataFrame:
         """The `best_percent` of each invoice that qualifies for a rule."""
@@ -74,7 +76,9 @@ class DiscountRules:
         )
 
 
-def prices_and_rules(inputs: Inputs, calendar: DayRange = CALENDAR) -> tuple[PriceList, DiscountRules]:
+def prices_and_rules(
+    inputs: Inputs, calendar: DayRange = CALENDAR
+) -> tuple[PriceList, DiscountRules]:
     """The staged prices and discount rules: all that it takes to turn lines into invoices."""
     prices, rules = side_by_side(
         inputs.spark,

@@ -11,7 +11,7 @@ from starwright.functions.measures import CAPACITY
 from starwright.functions.rules import Rules, classify, first_that_holds, like_any
 from starwright.functions.text import is_filled, normal_id
 from starwright.model.schema import DIM_PRODUCT
-from starwright.operators.members import Screened, missing, screen
+from starwright.operators.screening import Screened, missing, screen
 
 
 @dataclass(frozen=True)
@@ -30,7 +30,9 @@ class ProductRules:
         """The derived columns of the product dimension, over the uncut raw text."""
         own_words = DIM_PRODUCT.clean("presentation", "package")
         known_package = classify("package", self.presentations, None)
-        litres = {size: known_package.isin(self._holding(size)) for size in self.capacities.values()}
+        litres = {
+            size: known_package.isin(self._holding(size)) for size in self.capacities.values()
+        }
         return {
             "category": classify("detail", self.categories, self.other_category),
             "presentation": F.coalesce(known_package, own_words),
@@ -79,7 +81,10 @@ STANDARD_RULES = ProductRules(
 
 def screen_products(raw_products: DataFrame) -> Screened:
     """The raw catalogue rows that have an id, a detail and a package, and those that do not."""
-    faults = {**missing("product_id", "detail", "package"), "blank product_id": ~is_filled("product_id")}
+    faults = {
+        **missing("product_id", "detail", "package"),
+        "blank product_id": ~is_filled("product_id"),
+    }
     return screen(raw_products, faults)
 
 

@@ -9,7 +9,7 @@ from starwright.functions.dates import read_iso_day, read_us_day
 from starwright.functions.measures import PERCENT, PRICE
 from starwright.functions.numbers import read_decimal, read_integer
 from starwright.functions.text import is_filled, normal_id
-from starwright.operators.members import screen
+from starwright.operators.screening import screen
 
 ID_COLUMNS = ("invoice_id", "customer_id", "employee_id", "product_id")
 
@@ -52,7 +52,9 @@ def with_normal_ids(rows: DataFrame) -> DataFrame:
 
 def billed_lines(raw_sales: DataFrame) -> DataFrame:
     """Sales lines with a `sale_date` and `units`; everything else is as it was billed."""
-    typed = raw_sales.withColumns({name: read_column("raw_sales", name) for name in READERS["raw_sales"]})
+    typed = raw_sales.withColumns(
+        {name: read_column("raw_sales", name) for name in READERS["raw_sales"]}
+    )
     return typed.withColumnsRenamed({"sale_time": "sale_date", "quantity": "units"})
 
 
@@ -61,6 +63,11 @@ def sales_lines(raw_sales: DataFrame) -> DataFrame:
     return with_normal_ids(billed_lines(raw_sales))
 
 
+def invoiced_lines(raw_sales: DataFrame) -> DataFrame:
+    """The `sales_lines` that belong to an invoice."""
+    return sales_lines(raw_sales.dropna(subset=["invoice_id"]))
+
+
 def price_history(raw_prices: DataFrame) -> DataFrame:
     """Each product's prices by the day they took effect. The price itself may be null."""
     history = raw_prices.select(

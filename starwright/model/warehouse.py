@@ -1,11 +1,14 @@
 """The stored star schema, which publishes nothing that breaks its declared constraints."""
 
 from datetime import date
+from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from starwright.model.facts import SalesDimensions
 from starwright.model.geography import to_sale_places
+from starwright.model.products import STANDARD_RULES, ProductRules
 from starwright.model.schema import (
     CALENDAR,
     DIM_CUSTOMER,
@@ -17,15 +20,17 @@ from starwright.model.schema import (
     TABLES,
 )
 from starwright.model.typed import with_normal_ids
-from starwright.operators.constraints import measure_constraints
+from starwright.operators.constraints import measure_constraints, repeated_keys
 from starwright.operators.lookups import LiveLookup, Lookup
-from starwright.operators.members import real_members
+from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 from starwright.session import side_by_side
 from starwright.storage.scratch import checkpoint
 from starwright.storage.spec import TableSpec
 from starwright.storage.store import Store
 
+REPEATED_ID_POLICIES = ("all", "first", "error")
+
 
 class ConstraintViolation(Exception):
     """A load was not published because it would have left the star schema inconsistent."""
@@ -34,32 +39,46 @@ class ConstraintViolation(Exception):
 class Warehouse(Store):
     """A store for the star schema, its auxiliary tables and its rejected rows.
 
-    The calendar is remembered from one load to the next. After `publish`, `checks` holds what was
-    measured on the newly written rows.
+    `repeated_ids` says what a fact row does when several dimension rows have its id: match them
+    'all' and be multiplied, take the one with the 'first' key, or stop the load with an 'error'.
+    That choice and the calendar are remembered from one load to the next. After `publish`,
+    `checks` holds what was measured on the newly written rows.
     """
 
     def __init__(
-        self, spark: SparkSession, location: str | None = None, calendar: DayRange | None = None
+        self,
+        spark: SparkSession,
+        location: str | None = None,
+        *,
+        calendar: DayRange | None = None,
+        repeated_ids: str | None = None,
+        product_rules: ProductRules = STANDARD_RULES,
     ) -> None:
         super().__init__(spark, location)
         if calendar is not None:
             self.notes["calendar"] = [calendar.first.isoformat(), calendar.last.isoformat()]
+        if repeated_ids is not None:
+            if repeated_ids not in REPEATED_ID_POLICIES:
+                raise ValueError(f"repeated_ids must be one of {REPEATED_ID_POLICIES}")
+            self.notes["repeated ids"] = repeated_ids
+        self.product_rules = product_rules
         self.checks: DataFrame | None = None
         self._published = self._folders()
 
     @property
     def calendar(self) -> DayRange:
+        """The days that facts may fall on."""
         noted = self.notes.get("calendar")
         return DayRange(*map(date.fromisoformat, noted)) if noted else CALENDAR
 
     def members(self, spec: TableSpec) -> DataFrame:
-        """A dimension's rows without its unknown member."""
-        return real_members(self.read(spec.name), spec)
+        """A dimension's rows without its unknown member, which must never match a business key."""
+        return self.read(spec.name).where(F.col(spec.key) != UNKNOWN_KEY)
 
     def product_lookup(self, lookup: type[LiveLookup] = Lookup) -> LiveLookup:
         """The keys and capacities of the stored products, by normal id."""
-        products = with_normal_ids(self.members(DIM_PRODUCT))
-        return lookup(products.select("product_id", "product_key", "capacity_litres"), "product_id")
+        products = self.members(DIM_PRODUCT).select("product_id", "product_key", "capacity_litres")
+        return self._by_id(products, lookup)
 
     def sales_dimensions(self, lookup: type[LiveLookup] = Lookup) -> SalesDimensions:
         """The surrogate keys that a sales line needs from the stored dimensions."""
@@ -67,16 +86,13 @@ class Warehouse(Store):
         def customers() -> LiveLookup:
             roles = to_sale_places(self.members(DIM_CUSTOMER_GEO), self.members(DIM_SALE_GEO))
             places = lookup(roles.select("customer_geo_key", "sale_geo_key"), "customer_geo_key")
-            placed = places.join(with_normal_ids(self.members(DIM_CUSTOMER)), "left")
-            return lookup(placed.select("customer_id", "customer_key", "sale_geo_key"), "customer_id")
-
-        def employees() -> LiveLookup:
-            staff = with_normal_ids(self.members(DIM_EMPLOYEE))
-            return lookup(staff.select("employee_id", "employee_key"), "employee_id")
+            placed = places.join(self.members(DIM_CUSTOMER), "left")
+            return self._by_id(placed.select("customer_id", "customer_key", "sale_geo_key"), lookup)
 
-        return SalesDimensions(
-            *side_by_side(self.spark, lambda: self.product_lookup(lookup), customers, employees)
-        )
+        staff = self.members(DIM_EMPLOYEE).select("employee_id", "employee_key")
+        products = partial(self.product_lookup, lookup)
+        employees = partial(self._by_id, staff, lookup)
+        return SalesDimensions(*side_by_side(self.spark, products, customers, employees))
 
     def publish(self) -> None:
         """Check required columns and keys on what has changed, then show it to readers at once."""
@@ -92,23 +108,37 @@ class Warehouse(Store):
         super().publish()
         self._published = self._folders()
 
+    def _by_id(self, members: DataFrame, lookup: type[LiveLookup]) -> LiveLookup:
+        """Look members up by their first column, a business id, minding `repeated_ids`."""
+        members, (id_column, *others) = with_normal_ids(members), members.columns
+        policy = self.notes.get("repeated ids", "all")
+        if policy == "first":
+            firsts = members.groupBy(id_column).agg(F.min(F.struct(*others)).alias("first"))
+            members = firsts.select(id_column, "first.*")
+        elif policy == "error" and (example := repeated_keys(members, [id_column]).first()):
+            raise ConstraintViolation(f"a repeated id would multiply facts: {example.asDict()}")
+        return lookup(members, id_column)
+
     def _folders(self) -> dict[str, set[str]]:
         return {name: set(self.tables[name]["folders"]) for name in TABLES if name in self}
 
     def _unchecked_rows(self) -> dict[TableSpec, DataFrame]:
-        """The newly written rows, and older ones whose calendar has been replaced under them."""
-        current = self._folders()
-        replaced = {name for name, folders in self._published.items() if not folders <= current.get(name, set())}
+        """The newly written rows, and older ones whose calendar has been replaced under them.
+
+        Any other dimension gets new keys when it is replaced, so no older row may refer to it.
+        """
+        before, now = self._published, self._folders()
+        replaced = {name for name in before if not before[name] <= now.get(name, set())}
         unchecked = {}
-        for name, folders in current.items():
-            kept = folders & self._published.get(name, set())
+        for name, folders in now.items():
+            kept = folders & before.get(name, set())
             new_parents = {field.parent for field in TABLES[name].foreign_keys} & replaced
-            renumbered = new_parents - {DIM_DATE.name}
-            if kept and renumbered:
+            if kept and (renumbered := sorted(new_parents - {DIM_DATE.name})):
                 raise ConstraintViolation(
-                    f"{name} holds old keys of {', '.join(sorted(renumbered))}; reload them together"
+                    f"{name} holds old keys of {renumbered}; reload them together"
                 )
-            if new_parents or folders != self._published.get(name):
-                chosen = folders if new_parents else folders - kept
-                unchecked[TABLES[name]] = self.read(name, sorted(chosen))
+            if new_parents:
+                unchecked[TABLES[name]] = self.read(name)
+            elif folders != before.get(name):
+                unchecked[TABLES[name]] = self.read(name, sorted(folders - kept))
         return unchecked

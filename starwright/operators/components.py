@@ -43,8 +43,12 @@ def connected_components(edges: DataFrame) -> DataFrame:
 
 def _first_neighbours(edges: DataFrame, seed: int) -> DataFrame:
     """Each node with the one that ranks first among itself and its neighbours."""
-    ends = [F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in edges.columns]
-    offers = edges.select(F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("first"))
+    ends = [
+        F.struct(F.xxhash64(F.lit(seed), end), F.col(end).alias("end")) for end in edges.columns
+    ]
+    offers = edges.select(
+        F.explode(F.array(*edges.columns)).alias("node"), F.least(*ends).alias("first")
+    )
     return offers.groupBy("node").agg(F.min("first")["end"].alias("component"))
 
 

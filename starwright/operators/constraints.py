@@ -8,7 +8,8 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import sum_or_zero
-from starwright.operators.members import UNKNOWN_KEY, label_rows, union_all
+from starwright.operators.members import UNKNOWN_KEY
+from starwright.operators.stacking import union_all, with_every_label
 from starwright.storage.spec import TableSpec
 
 
@@ -37,14 +38,13 @@ def measure_constraints(
     required column, and `unknown_rows` those that are or point to an unknown member. `orphan_rows`
     counts a row once for each foreign key that is absent from its table among `parents`.
     """
-    spark = next(iter(tables.values())).sparkSession
-    measures = [
-        label_rows(spark, ["table_name"], [(spec.name,) for spec in tables]),
-        _key_blocks(tables),
-        *_orphans(tables, parents),
-    ]
-    names = ("row_count", "distinct_keys", "incomplete_rows", "unknown_rows", "orphan_rows")
-    return union_all(measures).groupBy("table_name").agg(*(sum_or_zero(name).alias(name) for name in names))
+    parts = union_all([_key_blocks(tables), *_orphans(tables, parents)])
+    measures = ("row_count", "distinct_keys", "incomplete_rows", "unknown_rows", "orphan_rows")
+    return (
+        with_every_label(parts, "table_name", (spec.name for spec in tables))
+        .groupBy("table_name")
+        .agg(*(sum_or_zero(name).alias(name) for name in measures))
+    )
 
 
 def _key_blocks(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
@@ -78,7 +78,9 @@ def _orphans(
     tables: Mapping[TableSpec, DataFrame], parents: Mapping[TableSpec, DataFrame]
 ) -> list[DataFrame]:
     def keys(table: DataFrame, parent: str, column: str) -> DataFrame:
-        return table.select(F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("key"))
+        return table.select(
+            F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("key")
+        )
 
     known = {spec.name for spec in parents}
     references = [

@@ -25,7 +25,9 @@ def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
             yield pa.record_batch([nothing, nothing, [batch.num_rows]], names=names)
             for column, cells in zip(batch.column_names, batch.columns, strict=True):
                 values, counts = pc.value_counts(cells.drop_null()).flatten()
-                tally = pa.record_batch([pa.repeat(column, len(values)), values, counts], names=names)
+                tally = pa.record_batch(
+                    [pa.repeat(column, len(values)), values, counts], names=names
+                )
                 yield tally.filter(pc.greater_equal(counts, error * batch.num_rows))
 
     reports = rows.mapInArrow(report, "column_name string, key_value string, approx_rows bigint")

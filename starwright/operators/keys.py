@@ -35,7 +35,9 @@ def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame
     return located.join(offsets, "_file").select(number.alias(key), *stored.columns)
 
 
-def with_ordered_key(rows: DataFrame, key: str, order_by: Sequence[str], after: int = 0) -> DataFrame:
+def with_ordered_key(
+    rows: DataFrame, key: str, order_by: Sequence[str], after: int = 0
+) -> DataFrame:
     """Number the rows from `after` + 1 in ascending order, nulls first.
 
     If `order_by` names every column, the result depends on nothing but the rows themselves. Ties

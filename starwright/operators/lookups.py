@@ -52,7 +52,7 @@ class LiveLookup:
 
         Null keys match nothing and repeated keys multiply rows. `condition` must hold besides the
         equal keys. Where hot keys have to be found, they are looked for in `probe`, a DataFrame
-        that has about the same keys as `rows` but is cheaper to compute.
+        that has about the same keys as `rows` but is cheaper to compute. A stream needs one.
         """
         return _join(rows, self.table, self.on, how, condition)
 
@@ -68,7 +68,7 @@ class Lookup(LiveLookup):
         super().__init__(checkpoint(measured), *on)
         self.row_count = size.get["rows"]
         self.is_empty = self.row_count == 0
-        self.fits_broadcast = (size.get["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self._fits = (size.get["bytes"] or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
         self,
@@ -77,64 +77,48 @@ class Lookup(LiveLookup):
         condition: Column | None = None,
         probe: DataFrame | None = None,
     ) -> DataFrame:
-        if self.fits_broadcast:
+        if self._fits:
             return _join(rows, F.broadcast(self.table), self.on, how, condition)
-        probe = rows if probe is None else probe
-        if probe.isStreaming:
-            return super().join(rows, how, condition)
-        return salted_join(rows, self.table, self.on, hot_keys(probe, self.on), how, condition)
+
+        # A hot key's rows are dealt into slices, and every slice gets the table's matches. A row's
+        # slice follows from its input partition. That separates even identical rows and, unlike a
+        # random salt, comes out the same when a lost task runs again.
+        hot = F.broadcast(hot_keys(rows if probe is None else probe, self.on))
+        slices = F.coalesce("_slices", F.lit(1))
+
+        def sliced(side: DataFrame, number: Column) -> DataFrame:
+            marked = side.withColumn("_hash", F.xxhash64(*self.on)).join(hot, "_hash", "left")
+            return marked.select(*side.columns, number.alias("_slice"))
+
+        dealt = sliced(rows, F.spark_partition_id() % slices)
+        copied = sliced(self.table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge")
+        return _join(dealt, copied, [*self.on, "_slice"], how, condition).drop("_slice")
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The hashes of the keys that would overload a task, with the slices that each one needs.
+    """The `_hash` of each key that would overload a task, with the `_slices` that it needs.
 
     Shares are estimated from a sample. That only decides where rows are sent, never which rows a
     join returns. A key is hot when it holds more than one slice's share of the rows, so there are
     fewer hot keys than slices, however large the table is.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*on).alias("_key_hash")).sample(_PROBED_SHARE, seed=0)
-    counts = sample.groupBy("_key_hash").count()
+    sample = rows.select(F.xxhash64(*on).alias("_hash")).sample(_PROBED_SHARE, seed=0)
+    counts = sample.groupBy("_hash").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = F.ceil(share * partitions * _SLICES_PER_PARTITION).cast("int")
-    return checkpoint(counts.select("_key_hash", slices.alias("_slices")).where("_slices > 1"))
-
-
-def salted_join(
-    rows: DataFrame,
-    table: DataFrame,
-    on: Sequence[str],
-    hot: DataFrame,
-    how: str = "inner",
-    condition: Column | None = None,
-) -> DataFrame:
-    """Join by shuffle, dealing each hot key's rows into slices that all get the table's matches.
-
-    A row's slice follows from its input partition. That separates even identical rows and, unlike
-    a random salt, is the same when a lost task runs again.
-    """
-
-    def with_slices(side: DataFrame) -> DataFrame:
-        hashed = side.withColumn("_key_hash", F.xxhash64(*on))
-        return hashed.join(F.broadcast(hot), "_key_hash", "left")
-
-    slices = F.coalesce("_slices", F.lit(1))
-    own_slice = F.spark_partition_id() % slices
-    every_slice = F.explode(F.sequence(F.lit(0), slices - 1))
-    dealt = with_slices(rows).select(*rows.columns, own_slice.alias("_slice"))
-    copied = with_slices(table).select(*table.columns, every_slice.alias("_slice"))
-    return _join(dealt, copied.hint("merge"), [*on, "_slice"], how, condition).drop("_slice")
+    return checkpoint(counts.select("_hash", slices.alias("_slices")).where("_slices > 1"))
 
 
 def _join(
     rows: DataFrame, table: DataFrame, on: Sequence[str], how: str, condition: Column | None
 ) -> DataFrame:
-    table_keys = {key: f"_table_{key}" for key in on}
-    terms = [F.col(key) == F.col(table_key) for key, table_key in table_keys.items()]
+    renamed = {key: f"_table_{key}" for key in on}
+    terms = [F.col(key) == F.col(renamed[key]) for key in on]
     if condition is not None:
         terms.append(condition)
-    joined = rows.join(table.withColumnsRenamed(table_keys), reduce(and_, terms), how)
-    return joined.drop(*table_keys.values())
+    joined = rows.join(table.withColumnsRenamed(renamed), reduce(and_, terms), how)
+    return joined.drop(*renamed.values())
 
 
 def _row_bytes(schema: StructType) -> Column:

@@ -1,56 +1,18 @@
-"""Building blocks for dimension rows: unions, caseless deduplication, rejects, unknown members."""
+"""Building blocks for dimension rows: caseless deduplication and unknown members."""
 
-from collections.abc import Iterable, Mapping, Sequence
-from functools import reduce
-from typing import NamedTuple
+from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.functions.rules import first_that_holds
+from starwright.operators.keys import with_ordered_key
+from starwright.operators.stacking import union_all
 from starwright.storage.spec import TableSpec
 
 UNKNOWN_KEY = -1
 UNKNOWN = "Unknown"
 
 
-class Screened(NamedTuple):
-    """The rows that may be loaded, and the others with a `reason` column."""
-
-    accepted: DataFrame
-    rejected: DataFrame
-
-
-def screen(rows: DataFrame, faults: Mapping[str, Column]) -> Screened:
-    """Reject each row for the first fault that it has."""
-    reason = first_that_holds(faults)
-    rejected = rows.withColumn("reason", reason).where(F.col("reason").isNotNull())
-    return Screened(rows.where(reason.isNull()), rejected)
-
-
-def missing(*columns: str) -> dict[str, Column]:
-    """One fault for each required column, which a row has when that column is null."""
-    return {f"missing {column}": F.col(column).isNull() for column in columns}
-
-
-def union_all(parts: Iterable[DataFrame]) -> DataFrame:
-    """All rows of all parts, matched by column name; a column that a part lacks is null there."""
-    return reduce(lambda left, right: left.unionByName(right, allowMissingColumns=True), parts)
-
-
-def union_labelled(label: str, parts: Mapping[str, DataFrame]) -> DataFrame:
-    """`union_all`, with a first column that names the part each row came from."""
-    return union_all(rows.select(F.lit(name).alias(label), "*") for name, rows in parts.items())
-
-
-def label_rows(
-    spark: SparkSession, columns: Sequence[str], labels: Iterable[Sequence[str | int]]
-) -> DataFrame:
-    """A few fixed labels as rows, to give a summary its groups even where they have no data."""
-    rows = [F.struct(*map(F.lit, values)) for values in labels]
-    return spark.range(1, numPartitions=1).select(F.inline(F.array(*rows))).toDF(*columns)
-
-
 def distinct_ignoring_case(rows: DataFrame, columns: Sequence[str]) -> DataFrame:
     """One row per combination of text values regardless of case, in its smallest spelling."""
     spellings = rows.groupBy(*map(F.upper, columns)).agg(F.min(F.struct(*columns)).alias("least"))
@@ -70,6 +32,7 @@ def with_unknown_member(members: DataFrame, spec: TableSpec) -> DataFrame:
     return union_all([members, members.sparkSession.range(1, numPartitions=1).select(*values)])
 
 
-def real_members(dimension: DataFrame, spec: TableSpec) -> DataFrame:
-    """A stored dimension without its unknown member, which must never match a business key."""
-    return dimension.where(F.col(spec.key) != UNKNOWN_KEY)
+def as_dimension(members: DataFrame, spec: TableSpec) -> DataFrame:
+    """The rows to store: members numbered in the order of their values, and any unknown member."""
+    keyed = with_ordered_key(members, spec.key, spec.attributes)
+    return spec.conform(with_unknown_member(keyed, spec) if spec.has_unknown_member else keyed)

@@ -13,8 +13,8 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import union_labelled
 from starwright.operators.ranking import with_running_sum
+from starwright.operators.stacking import union_labelled
 
 _NO_DAY = -(2**31)
 
@@ -110,11 +110,17 @@ def with_overlap_count(periods: DataFrame, name: str) -> DataFrame:
     starts = periods.select(F.col("valid_from").alias("day"), F.lit(1).alias("count"))
     ends = periods.select(F.col("valid_to").alias("day"), F.lit(1).alias("count"))
     days = starts.unionByName(ends).select("day", F.lit(0).alias("count"))
-    events = union_labelled("event", {"start": starts.unionByName(days), "end": ends.unionByName(days)})
+    events = union_labelled(
+        "event", {"start": starts.unionByName(days), "end": ends.unionByName(days)}
+    )
     daily = events.groupBy("event", "day").agg(F.sum("count").alias("count"))
     totals = with_running_sum(daily, "count", ["day"], by=["event"])
-    started = totals.where("event = 'start'").selectExpr("day AS valid_to", "running_sum AS _started")
-    ended = totals.where("event = 'end'").selectExpr("day AS valid_from", "running_sum - count AS _ended")
+    started = totals.where("event = 'start'").selectExpr(
+        "day AS valid_to", "running_sum AS _started"
+    )
+    ended = totals.where("event = 'end'").selectExpr(
+        "day AS valid_from", "running_sum - count AS _ended"
+    )
     counted = periods.join(started, "valid_to").join(ended, "valid_from")
     return counted.select(*periods.columns, (F.col("_started") - F.col("_ended") - 1).alias(name))
 

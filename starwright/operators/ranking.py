@@ -12,7 +12,9 @@ from pyspark.sql import functions as F
 from starwright.storage.scratch import checkpoint
 
 
-def top_k(rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str) -> DataFrame:
+def top_k(
+    rows: DataFrame, by: Sequence[str], order_by: Sequence[Column | str], k: int, rank: str
+) -> DataFrame:
     """The first `k` rows of each group, with their position from 1 as `rank`.
 
     Spark keeps only each task's own first `k` of a group before the shuffle, so groups may be hot.
@@ -34,11 +36,15 @@ def with_running_sum(
 
     group = Window.partitionBy(*by)
     earlier_blocks = group.orderBy("_block").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = blocks.groupBy(*block).agg(F.sum(value).alias("_sum"), F.count("*").alias("_rows")).select(
-        *block,
-        F.coalesce(F.sum("_sum").over(earlier_blocks), F.lit(0)).alias("running_sum"),
-        F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("position"),
-        F.sum("_sum").over(group).alias("group_sum"),
+    offsets = (
+        blocks.groupBy(*block)
+        .agg(F.sum(value).alias("_sum"), F.count("*").alias("_rows"))
+        .select(
+            *block,
+            F.coalesce(F.sum("_sum").over(earlier_blocks), F.lit(0)).alias("running_sum"),
+            F.coalesce(F.sum("_rows").over(earlier_blocks), F.lit(0)).alias("position"),
+            F.sum("_sum").over(group).alias("group_sum"),
+        )
     )
 
     so_far = Window.partitionBy(*block).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
@@ -50,7 +56,9 @@ def with_running_sum(
     ).drop("_block")
 
 
-def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), descending: bool = False) -> DataFrame:
+def value_ranks(
+    rows: DataFrame, value: str, by: Sequence[str] = (), descending: bool = False
+) -> DataFrame:
     """Each group's different values, with the `rows_before` each in order and the `group_rows`.
 
     Equal values are counted first, so a value that most rows share is ranked as a single row.
@@ -58,4 +66,6 @@ def value_ranks(rows: DataFrame, value: str, by: Sequence[str] = (), descending:
     counts = rows.groupBy(*by, value).agg(F.count("*").alias("_ties"))
     ranked = with_running_sum(counts, "_ties", [F.desc(value) if descending else value], by)
     rows_before = F.col("running_sum") - F.col("_ties")
-    return ranked.select(*by, value, rows_before.alias("rows_before"), F.col("group_sum").alias("group_rows"))
+    return ranked.select(
+        *by, value, rows_before.alias("rows_before"), F.col("group_sum").alias("group_rows")
+    )

@@ -21,28 +21,42 @@ def near_matches(
     Returns the `by` columns, both texts and their `edit_count`, once per pair.
     """
     segments = max_edits + 1
+    pieces = (
+        known.select(*by, candidate, F.length(candidate).alias("_length"))
+        .withColumn("_segment", F.explode(F.lit(list(range(segments)))))
+        .withColumn("_piece", _piece(candidate, segments, F.lit(0)))
+    )
+    probes = (
+        texts.select(*by, text, F.inline(_placements(max_edits)))
+        .withColumn("_length", F.length(text) - F.col("_growth"))
+        .withColumn("_piece", _piece(text, segments, F.col("_shift")))
+    )
+    return (
+        Lookup(pieces, *by, "_length", "_segment", "_piece")
+        .join(probes)
+        .select(*by, text, candidate, F.levenshtein(text, candidate, max_edits).alias("edit_count"))
+        .where("edit_count >= 0")
+        .distinct()
+    )
 
-    def piece(whole: str, shift: Column) -> Column:
-        start, end = (F.floor((F.col("_segment") + step) * F.col("_length") / segments).cast("int") for step in (0, 1))
-        return F.when(start + shift >= 0, F.substring(whole, start + shift + 1, end - start))
 
-    index = known.select(
-        *by, candidate, F.length(candidate).alias("_length"), F.explode(F.lit(list(range(segments)))).alias("_segment")
-    )
-    pieces = Lookup(index.withColumn("_piece", piece(candidate, F.lit(0))), *by, "_length", "_segment", "_piece")
+def _piece(text: str, segments: int, shift: Column) -> Column:
+    """The text found `shift` characters from where a text of `_length` has its `_segment`."""
+    start = F.expr(f"int(_segment * _length DIV {segments})")
+    end = F.expr(f"int((_segment + 1) * _length DIV {segments})")
+    return F.when(start + shift >= 0, F.substring(text, start + shift + 1, end - start))
 
-    # The first intact segment has at most as many edits before it as it has segments before it.
+
+def _placements(max_edits: int) -> Column:
+    """How far each segment can have shifted in a text that grew by some number of characters.
+
+    Some intact segment has no more edits on either side of it than it has segments there.
+    """
     placements = [
-        F.struct(F.lit(growth).alias("_growth"), F.lit(segment).alias("_segment"), F.lit(shift).alias("_shift"))
+        f"struct({growth} AS _growth, {segment} AS _segment, {shift} AS _shift)"
         for growth in range(-max_edits, max_edits + 1)
-        for segment in range(segments)
+        for segment in range(max_edits + 1)
         for shift in range(-segment, segment + 1)
         if abs(growth - shift) <= max_edits - segment
     ]
-    probes = (
-        texts.select(*by, text, F.inline(F.array(*placements)))
-        .withColumn("_length", F.length(text) - F.col("_growth"))
-        .withColumn("_piece", piece(text, F.col("_shift")))
-    )
-    edits = F.levenshtein(text, candidate, max_edits).alias("edit_count")
-    return pieces.join(probes).select(*by, text, candidate, edits).where("edit_count >= 0").distinct()
+    return F.array(*map(F.expr, placements))

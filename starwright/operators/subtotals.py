@@ -9,7 +9,11 @@ from starwright.storage.scratch import checkpoint
 
 
 def cube_with_distinct(
-    rows: DataFrame, attributes: Sequence[str], sums: Sequence[str], entity: str, steady: Sequence[str]
+    rows: DataFrame,
+    attributes: Sequence[str],
+    sums: Sequence[str],
+    entity: str,
+    steady: Sequence[str],
 ) -> DataFrame:
     """Every subtotal over `attributes`, with the `sums` and the number of different `entities`.
 
@@ -24,9 +28,15 @@ def cube_with_distinct(
     def leaving_out(cells: DataFrame, optional: Sequence[str]) -> DataFrame:
         allowed = sum(bits[name] for name in optional)
         subsets = [mask for mask in range(allowed + 1) if mask & allowed == mask]
-        kept = {name: F.when(F.col("_mask").bitwiseAND(bits[name]) == 0, F.col(name)) for name in optional}
+        kept = {
+            name: F.when(F.col("_mask").bitwiseAND(bits[name]) == 0, F.col(name))
+            for name in optional
+        }
         expanded = cells.withColumn("_mask", F.explode(F.lit(subsets)))
-        return expanded.withColumns({**kept, "rolled_up": F.col("rolled_up") + F.col("_mask")}).drop("_mask")
+        return (
+            expanded.withColumns({**kept, "rolled_up": F.col("rolled_up") + F.col("_mask")})
+            .drop("_mask")
+        )
 
     totals = [F.sum(name).alias(name) for name in sums]
     whole_entity, combination = Window.partitionBy(entity), F.struct(*steady)
@@ -35,9 +45,15 @@ def cube_with_distinct(
     visits = checkpoint(visits.withColumns({"_is_steady": is_steady, "rolled_up": F.lit(0)}))
 
     def counted(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("rolled_up", *attributes).agg(*totals, F.count_distinct(entity).alias("entities"))
+        return cells.groupBy("rolled_up", *attributes).agg(
+            *totals, F.count_distinct(entity).alias("entities")
+        )
 
     varying = [name for name in attributes if name not in steady]
     simple = leaving_out(counted(leaving_out(visits.where("_is_steady"), varying)), steady)
     mixed = counted(leaving_out(visits.where("NOT _is_steady"), attributes))
-    return simple.unionByName(mixed).groupBy("rolled_up", *attributes).agg(*totals, F.sum("entities").alias("entities"))
+    return (
+        simple.unionByName(mixed)
+        .groupBy("rolled_up", *attributes)
+        .agg(*totals, F.sum("entities").alias("entities"))
+    )

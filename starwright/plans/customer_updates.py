@@ -6,6 +6,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.dates import day_of_key
+from starwright.functions.rules import first_that_holds
 from starwright.model.customers import MASTER_ATTRIBUTES, clean_customers, master_records
 from starwright.model.geography import PLACE_COLUMNS, clean_places
 from starwright.model.schema import DIM_CUSTOMER, DIM_CUSTOMER_GEO, DIM_SALE_GEO, FACT_SALES
@@ -14,8 +15,8 @@ from starwright.model.warehouse import Warehouse
 from starwright.operators.keys import last_key, with_ordered_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
-from starwright.plans.steps import as_stored_sales, load_missing
-from starwright.plans.tables import SALES_TABLES
+from starwright.plans.fact_layout import as_stored_sales
+from starwright.plans.load_order import SALES_TABLES, load_missing
 from starwright.session import side_by_side
 from starwright.sources import feeds
 from starwright.sources.tables import RAW_COLUMNS, Inputs
@@ -27,24 +28,33 @@ from starwright.storage.store import Store
 _DELIVERY = "struct<delivered_at:timestamp_ntz,file_name:string>"
 
 
+def staged_customers(inputs: Inputs) -> DataFrame:
+    """One master row per customer in the staged lists."""
+    records, _ = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"])
+    return master_records(records, clean_places(inputs["raw_geography"]).accepted)
+
+
 def customer_master(spark: SparkSession, source_dir: str) -> DataFrame:
     """One row and one place per customer id, for lookups that must not multiply sales."""
-    inputs = Inputs(spark, source_dir)
-    records = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
-    return master_records(records, clean_places(inputs["raw_geography"]).accepted)
+    return staged_customers(Inputs(spark, source_dir))
 
 
-def delivered_customers(inbound_files: DataFrame, places: DataFrame) -> DataFrame:
+def delivered_customers(inputs: Inputs) -> DataFrame:
     """One master row per customer in the delivered XML, taken from their latest `delivery`."""
-    deliveries = inbound_files.select("file_name", F.struct("delivered_at", "file_name").alias("delivery"))
+    files = inputs["inbound_files"]
     retail, wholesale = (
-        feed.decode(inbound_files).select("file_name", *RAW_COLUMNS[feed.table])
+        feed.decode(files).select("file_name", *RAW_COLUMNS[feed.table])
         for feed in (feeds.RETAIL, feeds.WHOLESALE)
     )
     records = checkpoint(clean_customers(retail, wholesale).accepted)
-    per_file = master_records(Lookup(deliveries, "file_name").join(records), places, per=["delivery"])
-    latest = F.max(F.struct("delivery", *MASTER_ATTRIBUTES)).alias("latest")
-    return per_file.groupBy("customer_id").agg(latest).select("customer_id", "latest.*")
+    deliveries = files.select("file_name", F.struct("delivered_at", "file_name").alias("delivery"))
+    dated = Lookup(deliveries, "file_name").join(records)
+    return (
+        master_records(dated, clean_places(inputs["raw_geography"]).accepted, per=["delivery"])
+        .groupBy("customer_id")
+        .agg(F.max(F.struct("delivery", *MASTER_ATTRIBUTES)).alias("latest"))
+        .select("customer_id", "latest.*")
+    )
 
 
 class CustomerMaster:
@@ -60,6 +70,16 @@ class CustomerMaster:
         """Every customer with their key."""
         return self._table.read().select("customer_id", "customer_key", *MASTER_ATTRIBUTES)
 
+    def catch_up(self, inputs: Inputs) -> DataFrame:
+        """`merge` the delivered files, starting from the staged customers if nothing is stored."""
+
+        def start_if_new() -> None:
+            if self.NAME not in self._store:
+                self.start(staged_customers(inputs))
+
+        updates, _ = side_by_side(inputs.spark, partial(delivered_customers, inputs), start_if_new)
+        return self.merge(updates)
+
     def start(self, customers: DataFrame) -> None:
         """Replace the master with these customers, numbered from 1."""
         rows = customers.select("customer_id", *MASTER_ATTRIBUTES)
@@ -68,93 +88,96 @@ class CustomerMaster:
             self._table.replace(keyed.withColumn("delivery", F.lit(None).cast(_DELIVERY)))
 
     def merge(self, updates: DataFrame) -> DataFrame:
-        """Store the `delivered_customers` that are newer than what is held, and say what each did."""
-        stored = self._table.read()
-        updated = Lookup(updates, "customer_id")
-        held = updated.join(stored, "semi").select(
+        """Store the `delivered_customers` that are newer than those held; return each `action`."""
+        stored, incoming = self._table.read(), Lookup(updates, "customer_id")
+        held = incoming.join(stored, "semi").select(
             "customer_id",
             "customer_key",
             F.col("delivery").alias("held_delivery"),
             F.struct(*MASTER_ATTRIBUTES).alias("held"),
         )
-        action = (
-            F.when(F.col("customer_key").isNull(), "inserted")
-            .when(F.struct(*MASTER_ATTRIBUTES).eqNullSafe(F.col("held")), "unchanged")
-            .otherwise("updated")
-        )
+        actions = {
+            "inserted": F.col("customer_key").isNull(),
+            "unchanged": F.struct(*MASTER_ATTRIBUTES).eqNullSafe(F.col("held")),
+        }
         changes = checkpoint(
-            updated.table.join(held, "customer_id", "left")
+            incoming.table.join(held, "customer_id", "left")
             .where("held_delivery IS NULL OR held_delivery < delivery")
-            .select(*stored.columns, action.alias("action"))
+            .select(*stored.columns, first_that_holds(actions, "updated").alias("action"))
         )
-        newcomers = changes.where("action = 'inserted'").drop("customer_key")
-        keyed = with_ordered_key(newcomers, "customer_key", ["customer_id"], last_key(stored, "customer_key"))
+        newcomers = _with_next_keys(changes.where("action = 'inserted'"), stored)
         with self._store:
-            self._table.upsert(changes.where("action != 'inserted'").unionByName(keyed))
+            self._table.upsert(changes.where("action != 'inserted'").unionByName(newcomers))
         return changes.select("customer_id", "action")
 
 
-def _merge_delivered_files(spark: SparkSession, source_dir: str, store: Store) -> DataFrame:
-    inputs, master = Inputs(spark, source_dir), CustomerMaster(store)
-
-    def ensure_master() -> None:
-        if CustomerMaster.NAME not in store:
-            master.start(customer_master(spark, source_dir))
-
-    places = clean_places(inputs["raw_geography"]).accepted
-    updates, _ = side_by_side(spark, partial(delivered_customers, inputs["inbound_files"], places), ensure_master)
-    return master.merge(updates)
-
-
-def merge_customer_updates(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def merge_customer_updates(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Upsert the delivered customer files into the stored master; keys never change.
 
     A master that does not exist yet starts from the staged customers. Returns the whole master
     with an `action` per customer: 'inserted', 'updated' or 'unchanged'.
     """
-    warehouse = Warehouse(spark, warehouse_dir)
-    actions = _merge_delivered_files(spark, source_dir, warehouse)
-    merged = CustomerMaster(warehouse).read().join(actions, "customer_id", "left")
-    return merged.fillna({"action": "unchanged"}).select("customer_id", "customer_key", "action", *MASTER_ATTRIBUTES)
+    master = CustomerMaster(Warehouse(spark, warehouse_dir))
+    actions = master.catch_up(Inputs(spark, source_dir))
+    merged = master.read().join(actions, "customer_id", "left").fillna({"action": "unchanged"})
+    return merged.select("customer_id", "customer_key", "action", *MASTER_ATTRIBUTES)
+
+
+def late_customers(warehouse: Warehouse, master: DataFrame) -> Lookup:
+    """The master rows that the customer dimension lacks, with new keys and those of their place."""
+    listed = with_normal_ids(warehouse.members(DIM_CUSTOMER))
+    absent = master.join(listed.select("customer_id").distinct(), "customer_id", "anti")
+    homes, sale_places = warehouse.members(DIM_CUSTOMER_GEO), warehouse.members(DIM_SALE_GEO)
+    places = Lookup(homes.join(sale_places, list(PLACE_COLUMNS)), *PLACE_COLUMNS)
+    placed = places.join(_with_next_keys(absent, listed), "left")
+    return Lookup(placed.fillna(UNKNOWN_KEY, ["customer_geo_key", "sale_geo_key"]), "customer_id")
 
 
-def adopt_late_customers(warehouse: Warehouse, customers: DataFrame) -> DataFrame:
-    """Add master rows that the customer dimension lacks, and point their stored sales to them.
+def adopt_customers(warehouse: Warehouse, late: Lookup) -> DataFrame:
+    """Add `late_customers` to the dimension, and point their stored sales to them.
 
     Only the sales of unlisted customers are rewritten, and only their customer and place keys
-    change. Returns the moved fact rows with their customer's id, type and region.
+    change. Returns the moved fact rows with their customer's attributes.
     """
-    listed = with_normal_ids(warehouse.members(DIM_CUSTOMER))
-    late = customers.drop("customer_key").join(listed.select("customer_id").distinct(), "customer_id", "anti")
-    late = with_ordered_key(late, DIM_CUSTOMER.key, ["customer_id"], last_key(listed, DIM_CUSTOMER.key))
-    roles = warehouse.members(DIM_CUSTOMER_GEO).join(warehouse.members(DIM_SALE_GEO), list(PLACE_COLUMNS))
-    placed = Lookup(roles, *PLACE_COLUMNS).join(late, "left")
-    arrivals = Lookup(placed.fillna(UNKNOWN_KEY, [DIM_CUSTOMER_GEO.key, DIM_SALE_GEO.key]), "customer_id")
-
-    waiting = warehouse.read(FACT_SALES.name).where("partition_customer = 'unlisted'")
-    unkeyed = waiting.drop("customer_key", "sale_geo_key").withColumnRenamed("unlisted_customer_id", "customer_id")
-    matched = arrivals.join(unkeyed, "left")
-    is_moved = F.col("customer_key").isNotNull()
-    if not arrivals.is_empty:
-        repaired = matched.withColumn("unlisted_customer_id", F.when(~is_moved, F.col("customer_id")))
-        repaired = repaired.fillna(UNKNOWN_KEY, ["customer_key", "sale_geo_key"])
+    keys, partition = ["customer_key", "sale_geo_key"], {"partition_customer": "unlisted"}
+    waiting = (
+        warehouse.read(FACT_SALES.name)
+        .where("partition_customer = 'unlisted'")
+        .withColumnRenamed("unlisted_customer_id", "customer_id")
+    )
+    matched = late.join(waiting.drop(*keys), "left").fillna(UNKNOWN_KEY, keys)
+    is_moved = F.col("customer_key") != UNKNOWN_KEY
+    repaired = matched.withColumn("unlisted_customer_id", F.when(~is_moved, F.col("customer_id")))
+    if not late.is_empty:
         with warehouse:
-            warehouse.append(DIM_CUSTOMER.name, arrivals.table)
-            warehouse.replace_partition(FACT_SALES.name, {"partition_customer": "unlisted"}, as_stored_sales(repaired))
+            warehouse.append(DIM_CUSTOMER.name, late.table)
+            warehouse.replace_partition(FACT_SALES.name, partition, as_stored_sales(repaired))
     return matched.where(is_moved)
 
 
-def rekey_late_customers(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def rekey_late_customers(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Move stored sales from the unknown customer to customers whose records have since arrived.
 
     The fact is loaded first if the warehouse lacks it. Returns what was moved, per customer.
     """
-    warehouse = load_missing(Inputs(spark, source_dir), Warehouse(spark, warehouse_dir), *SALES_TABLES)
-    _merge_delivered_files(spark, source_dir, warehouse)
-    moved = adopt_late_customers(warehouse, CustomerMaster(warehouse).read())
+    inputs = Inputs(spark, source_dir)
+    warehouse = load_missing(inputs, Warehouse(spark, warehouse_dir), *SALES_TABLES)
+    master = CustomerMaster(warehouse)
+    master.catch_up(inputs)
+    moved = adopt_customers(warehouse, late_customers(warehouse, master.read()))
     return moved.groupBy("customer_id", "customer_type", "region").agg(
         F.count("*").alias("moved_rows"),
         F.sum("litres").alias("litres"),
         day_of_key(F.min("date_key")).alias("first_date"),
         day_of_key(F.max("date_key")).alias("last_date"),
     )
+
+
+def _with_next_keys(customers: DataFrame, keyed: DataFrame) -> DataFrame:
+    """Give customers the keys that follow those in `keyed`, in order of id."""
+    after = last_key(keyed, "customer_key")
+    return with_ordered_key(customers.drop("customer_key"), "customer_key", ["customer_id"], after)

@@ -11,23 +11,33 @@ from starwright.model.products import clean_products
 from starwright.model.schema import DIM_CUSTOMER_GEO, FACT_INVENTORY, FACT_SALES, TABLES
 from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import LiveLookup
-from starwright.operators.members import union_all, union_labelled
-from starwright.plans.steps import STEPS, load_missing, load_tables, staged_sales
+from starwright.operators.stacking import union_all, union_labelled
+from starwright.plans.load_order import STEPS, load_missing, load_tables
+from starwright.plans.steps import assemble_sales
 from starwright.sources.tables import Inputs
 from starwright.storage.catalog import describe_table, register_table
 
 
 def register_warehouse(warehouse: Warehouse, namespace: str) -> list[str]:
     """Name each loaded table of the star schema in the catalog. Repeat this after every load."""
-    return [register_table(warehouse, spec, namespace) for name, spec in TABLES.items() if name in warehouse]
+    return [
+        register_table(warehouse, spec, namespace)
+        for name, spec in TABLES.items()
+        if name in warehouse
+    ]
 
 
 def warehouse_catalog(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, namespace: str = "warehouse"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    namespace: str = "warehouse",
 ) -> DataFrame:
     """Load the eight tables, create them in the catalog and describe each column from there."""
     warehouse = load_tables(Inputs(spark, source_dir), Warehouse(spark, warehouse_dir), *STEPS)
-    return union_all(describe_table(spark, name) for name in register_warehouse(warehouse, namespace))
+    return union_all(
+        describe_table(spark, name) for name in register_warehouse(warehouse, namespace)
+    )
 
 
 def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
@@ -36,8 +46,10 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     Nothing is computed or copied: the customer and fact views join the loaded tables when read.
     """
     records = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
-    stock = inventory_candidates(inputs["raw_stock"], warehouse.product_lookup(LiveLookup), warehouse.calendar)
-    sales = staged_sales(warehouse, LiveLookup)
+    stock = inventory_candidates(
+        inputs["raw_stock"], warehouse.product_lookup(LiveLookup), warehouse.calendar
+    )
+    sales = assemble_sales(warehouse, LiveLookup)
     return {
         "stg_geography": clean_places(inputs["raw_geography"]).accepted,
         "stg_date": calendar_days(inputs["raw_holidays"], warehouse.calendar),
@@ -50,7 +62,10 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
 
 
 def publish_staging_views(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, namespace: str = "warehouse"
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    namespace: str = "warehouse",
 ) -> DataFrame:
     """Publish the seven transforms as views of this session, and count each one through SQL.
 

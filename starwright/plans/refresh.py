@@ -10,9 +10,9 @@ from starwright.functions.numbers import sum_or_zero
 from starwright.model.schema import TABLES
 from starwright.model.warehouse import Warehouse
 from starwright.operators.constraints import measure_constraints
-from starwright.operators.members import union_labelled
+from starwright.operators.stacking import union_labelled
 from starwright.plans.landing import stage_sources
-from starwright.plans.steps import STEPS, in_load_order, run_step
+from starwright.plans.load_order import STEPS, in_load_order, run_step
 from starwright.sources.tables import RAW_COLUMNS, Inputs
 from starwright.storage.store import Store
 
@@ -27,13 +27,15 @@ class LoadAttempt:
     Readers see nothing of the load until it is complete. Its inputs must not change in between.
     """
 
-    def __init__(self, inputs: Inputs, warehouse: Warehouse, load_id: str) -> None:
+    def __init__(self, inputs: Inputs, warehouse: Warehouse, load_id: str | None = None) -> None:
         self.inputs = inputs
         self.warehouse = warehouse
-        self._journal = warehouse.folder / f"_loads/{load_id}"
+        self._journal = warehouse.folder / f"_loads/{load_id or uuid4().hex}"
         recorded = self._journal.records()
         self._is_published = "published" in recorded
-        self.finished = {name: self._journal.read_record(name) for name in recorded if name in STEPS}
+        self.finished = {
+            name: self._journal.read_record(name) for name in recorded if name in STEPS
+        }
         self.number = 1 + max((step["attempt"] for step in self.finished.values()), default=0)
         if not self._is_published:
             for name, step in self.finished.items():
@@ -60,21 +62,20 @@ class LoadAttempt:
         self.finished[name] = record
 
 
-def row_counts(store: Store, names: Collection[str]) -> DataFrame:
-    """The number of rows stored in each of the named tables."""
-    counts = {name: store.read(name).agg(F.count("*").alias("row_count")) for name in names}
-    return union_labelled("table_name", counts)
-
-
 def warehouse_refresh(
-    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None, load_id: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    warehouse_dir: str | None = None,
+    load_id: str | None = None,
+    repeated_ids: str | None = None,
 ) -> DataFrame:
     """Replace the whole star schema from the staging tables, and summarize each stored table.
 
     Give the load an id, such as its business date, to be able to resume it by running it again.
+    An id that a dimension repeats multiplies facts, unless `repeated_ids` is 'first' or 'error'.
     """
-    attempt = LoadAttempt(Inputs(spark, source_dir), Warehouse(spark, warehouse_dir), load_id or uuid4().hex)
-    warehouse = attempt.complete()
+    warehouse = Warehouse(spark, warehouse_dir, repeated_ids=repeated_ids)
+    LoadAttempt(Inputs(spark, source_dir), warehouse, load_id).complete()
     checks = warehouse.checks
     if checks is None:
         tables = {spec: warehouse.read(name) for name, spec in TABLES.items()}
@@ -99,26 +100,32 @@ def warehouse_resume(spark: SparkSession, source_dir: str) -> DataFrame:
     first.run([*(name for name in STEPS if name.startswith("dim_")), "priced_lines"])
     run_step(inputs, first.warehouse, "invoice_totals")
 
-    second = LoadAttempt(inputs, Warehouse(spark, first.warehouse.folder.path), "rehearsal")
+    second = LoadAttempt(inputs, Warehouse(spark, first.warehouse.location), "rehearsal")
     warehouse = second.complete()
     steps = {
-        name: warehouse.read(name).agg(F.lit(step["attempt"]).alias("attempt"), F.count("*").alias("row_count"))
+        name: warehouse.read(name).agg(
+            F.lit(step["attempt"]).alias("attempt"), F.count("*").alias("row_count")
+        )
         for name, step in second.finished.items()
     }
     return union_labelled("table_name", steps)
 
 
 def sources_to_warehouse(
-    spark: SparkSession, source_dir: str, staging_dir: str | None = None, warehouse_dir: str | None = None
+    spark: SparkSession,
+    source_dir: str,
+    staging_dir: str | None = None,
+    warehouse_dir: str | None = None,
 ) -> DataFrame:
     """Land files and billing extracts in staging, then load the warehouse from there.
 
     Returns the row count of every staging and warehouse table.
     """
-    staging = Store(spark, staging_dir)
-    if staging.folder.path == str(source_dir).rstrip("/"):
-        raise ValueError("staging needs a location of its own, or a rerun would land rows twice")
-    stage_sources(Inputs(spark, source_dir), staging)
-    attempt = LoadAttempt(Inputs(spark, staging.folder.path), Warehouse(spark, warehouse_dir), uuid4().hex)
-    layers = {"staging": row_counts(staging, RAW_COLUMNS), "warehouse": row_counts(attempt.complete(), TABLES)}
+    staging = stage_sources(Inputs(spark, source_dir), Store(spark, staging_dir))
+    warehouse = Warehouse(spark, warehouse_dir)
+    LoadAttempt(Inputs(spark, staging.location), warehouse).complete()
+    layers = {
+        "staging": staging.row_counts(RAW_COLUMNS),
+        "warehouse": warehouse.row_counts(TABLES),
+    }
     return union_labelled("layer", layers)

@@ -4,12 +4,9 @@ A step reads the staging tables and whatever earlier steps stored. Rows that it
 companion tables, such as `dim_product.rejected`, with a reason.
 """
 
-from collections.abc import Callable, Collection, Iterator
-from contextlib import contextmanager
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
+from pyspark.sql import DataFrame
 
 from starwright.model.calendar import calendar_days
 from starwright.model.customers import clean_customers, locate_customers
@@ -31,25 +28,24 @@ from starwright.model.schema import (
 )
 from starwright.model.typed import malformed_rows
 from starwright.model.warehouse import Warehouse
-from starwright.operators.keys import number_stored_rows, with_ordered_key
 from starwright.operators.lookups import LiveLookup, Lookup
-from starwright.operators.members import UNKNOWN_KEY, Screened, with_unknown_member
+from starwright.operators.members import as_dimension
+from starwright.operators.screening import Screened
+from starwright.plans.fact_layout import (
+    INVENTORY_PARTITIONS,
+    SALES_PARTITIONS,
+    as_stored_inventory,
+    as_stored_sales,
+    numbered,
+)
 from starwright.session import side_by_side
 from starwright.sources.tables import Inputs
-from starwright.storage.scratch import temporary_table
 from starwright.storage.spec import TableSpec
 
-# Facts are stored by year, which reports slice on and reloads replace. Sales of unlisted customers
-# lie apart, so that repairing them later rewrites nothing else.
-INVENTORY_PARTITIONS = ("partition_year",)
-SALES_PARTITIONS = ("partition_year", "partition_customer")
-
 
 def _store_dimension(warehouse: Warehouse, spec: TableSpec, members: Screened) -> None:
     def store_members() -> None:
-        keyed = with_ordered_key(members.accepted, spec.key, spec.attributes)
-        rows = with_unknown_member(keyed, spec) if spec.has_unknown_member else keyed
-        warehouse.replace(spec.name, spec.conform(rows))
+        warehouse.replace(spec.name, as_dimension(members.accepted, spec))
 
     store_rejects = partial(warehouse.replace, f"{spec.name}.rejected", members.rejected)
     side_by_side(warehouse.spark, store_members, store_rejects)
@@ -63,7 +59,7 @@ def load_customer_geography(inputs: Inputs, warehouse: Warehouse) -> None:
 def load_sale_geography(inputs: Inputs, warehouse: Warehouse) -> None:
     """Copy the stored places into their second role, so that the source is read only once."""
     places = warehouse.read(DIM_CUSTOMER_GEO.name)
-    warehouse.replace(DIM_SALE_GEO.name, places.withColumnRenamed(DIM_CUSTOMER_GEO.key, DIM_SALE_GEO.key))
+    warehouse.replace(DIM_SALE_GEO.name, places.toDF(*DIM_SALE_GEO.columns))
 
 
 def load_dates(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -74,7 +70,8 @@ def load_dates(inputs: Inputs, warehouse: Warehouse) -> None:
 
 def load_products(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the classified catalogue."""
-    _store_dimension(warehouse, DIM_PRODUCT, clean_products(inputs["raw_products"]))
+    products = clean_products(inputs["raw_products"], warehouse.product_rules)
+    _store_dimension(warehouse, DIM_PRODUCT, products)
 
 
 def load_employees(inputs: Inputs, warehouse: Warehouse) -> None:
@@ -120,107 +117,37 @@ def load_best_discounts(inputs: Inputs, warehouse: Warehouse) -> None:
     )
 
 
-@contextmanager
-def numbered(candidates: DataFrame, spec: TableSpec, after: int = 0) -> Iterator[Screened]:
-    """Compute a fact's candidate rows once; number those without a `reason` from `after` + 1."""
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    with temporary_table(candidates.withColumn("verdict", verdict), ["verdict"]) as stored:
-        accepted = number_stored_rows(stored.where("verdict = 'accepted'"), spec.key, after)
-        rejected = stored.where("verdict = 'rejected'")
-        year = (F.col("date_key") / 10000).cast("int")
-        yield Screened(*(rows.withColumn("partition_year", year).drop("verdict") for rows in (accepted, rejected)))
-
-
-def as_stored_sales(rows: DataFrame) -> DataFrame:
-    """Numbered sales in their declared types, with the columns that only storage needs."""
-    customer = F.when(F.col("customer_key") == UNKNOWN_KEY, "unlisted").otherwise("listed")
-    marked = rows.withColumn("partition_customer", customer)
-    return FACT_SALES.conform(marked, "unlisted_customer_id", *SALES_PARTITIONS)
-
-
-def as_stored_inventory(rows: DataFrame) -> DataFrame:
-    """Numbered stock counts in their declared types, with their partition column."""
-    return FACT_INVENTORY.conform(rows, *INVENTORY_PARTITIONS)
-
-
-def staged_sales(warehouse: Warehouse, lookup: type[LiveLookup] = Lookup) -> DataFrame:
-    """The sales fact's candidate rows, from the stored auxiliary tables and dimensions."""
-    invoices = warehouse.read("invoice_totals").join(warehouse.read("best_discounts"), "invoice_id", "left")
-    amounts, dimensions = side_by_side(
-        warehouse.spark,
-        partial(lookup, invoice_amounts(invoices), "invoice_id"),
-        partial(warehouse.sales_dimensions, lookup),
-    )
-    return sales_candidates(warehouse.read("priced_lines"), amounts, dimensions, warehouse.calendar)
-
-
 def load_inventory(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the stock counts of the stored products."""
-    candidates = inventory_candidates(inputs["raw_stock"], warehouse.product_lookup(), warehouse.calendar)
-    with numbered(candidates, FACT_INVENTORY) as (accepted, rejected):
+    rows = inventory_candidates(inputs["raw_stock"], warehouse.product_lookup(), warehouse.calendar)
+    with numbered(rows, FACT_INVENTORY) as (accepted, rejected):
+        fact = as_stored_inventory(accepted)
         side_by_side(
             warehouse.spark,
-            partial(warehouse.replace, "fact_inventory", as_stored_inventory(accepted), INVENTORY_PARTITIONS),
+            partial(warehouse.replace, "fact_inventory", fact, INVENTORY_PARTITIONS),
             partial(warehouse.replace, "fact_inventory.rejected", rejected),
         )
 
 
+def assemble_sales(warehouse: Warehouse, lookup: type[LiveLookup] = Lookup) -> DataFrame:
+    """The sales fact's candidate rows, from the stored auxiliary tables and dimensions."""
+    totals, discounts = warehouse.read("invoice_totals"), warehouse.read("best_discounts")
+    amounts = invoice_amounts(totals.join(discounts, "invoice_id", "left"))
+    invoices, dimensions = side_by_side(
+        warehouse.spark,
+        partial(lookup, amounts, "invoice_id"),
+        partial(warehouse.sales_dimensions, lookup),
+    )
+    lines = warehouse.read("priced_lines")
+    return sales_candidates(lines, invoices, dimensions, warehouse.calendar)
+
+
 def load_sales(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the sales fact."""
-    with numbered(staged_sales(warehouse), FACT_SALES) as (accepted, rejected):
+    with numbered(assemble_sales(warehouse), FACT_SALES) as (accepted, rejected):
+        fact = as_stored_sales(accepted)
         side_by_side(
             warehouse.spark,
-            partial(warehouse.replace, "fact_sales", as_stored_sales(accepted), SALES_PARTITIONS),
+            partial(warehouse.replace, "fact_sales", fact, SALES_PARTITIONS),
             partial(warehouse.replace, "fact_sales.rejected", rejected, ["partition_year"]),
         )
-
-
-Step = Callable[[Inputs, Warehouse], None]
-
-# The phases run one after the other. Within a phase the chains are independent and run side by
-# side, while the steps of a chain each need the one before.
-PHASES: tuple[tuple[dict[str, Step], ...], ...] = (
-    (
-        {"dim_customer_geo": load_customer_geography, "dim_sale_geo": load_sale_geography, "dim_customer": load_customers},
-        {"dim_date": load_dates},
-        {"dim_product": load_products},
-        {"dim_employee": load_employees},
-        {"priced_lines": load_priced_lines, "invoice_totals": load_invoice_totals, "best_discounts": load_best_discounts},
-    ),
-    ({"fact_inventory": load_inventory}, {"fact_sales": load_sales}),
-)
-
-STEPS = {name: step for phase in PHASES for chain in phase for name, step in chain.items()}
-
-
-def in_load_order(spark: SparkSession, names: Collection[str], run: Callable[[str], None]) -> None:
-    """Call `run` for each of the named steps, never before a named step that it depends on."""
-    if unknown := set(names) - set(STEPS):
-        raise ValueError(f"no such load steps: {', '.join(sorted(unknown))}")
-
-    def run_chain(chain: list[str]) -> None:
-        for name in chain:
-            run(name)
-
-    for phase in PHASES:
-        chains = [[name for name in chain if name in names] for chain in phase]
-        side_by_side(spark, *(partial(run_chain, chain) for chain in chains if chain))
-
-
-def run_step(inputs: Inputs, warehouse: Warehouse, name: str) -> None:
-    """Load one table afresh. Companion tables that described its earlier contents are forgotten."""
-    warehouse.forget(name)
-    STEPS[name](inputs, warehouse)
-
-
-def load_tables(inputs: Inputs, warehouse: Warehouse, *names: str) -> Warehouse:
-    """Run the named steps and publish their tables together."""
-    with warehouse:
-        in_load_order(warehouse.spark, names, partial(run_step, inputs, warehouse))
-    return warehouse
-
-
-def load_missing(inputs: Inputs, warehouse: Warehouse, *names: str) -> Warehouse:
-    """Load those of the named tables that the warehouse does not hold yet."""
-    absent = [name for name in names if name not in warehouse]
-    return load_tables(inputs, warehouse, *absent) if absent else warehouse

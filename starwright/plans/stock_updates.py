@@ -12,8 +12,9 @@ from starwright.model.typed import stock_counts
 from starwright.model.warehouse import Warehouse
 from starwright.operators.keys import last_key
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import union_all
-from starwright.plans.steps import INVENTORY_PARTITIONS, as_stored_inventory, load_missing, numbered
+from starwright.operators.stacking import union_all
+from starwright.plans.fact_layout import INVENTORY_PARTITIONS, as_stored_inventory, numbered
+from starwright.plans.load_order import load_missing
 from starwright.session import side_by_side
 from starwright.sources.feeds import STOCK
 from starwright.sources.tables import RAW_COLUMNS, Inputs
@@ -32,21 +33,26 @@ class StockIntake:
     def __init__(self, warehouse: Warehouse) -> None:
         self._warehouse = warehouse
         self._products = warehouse.product_lookup()
+        listings = self._products.table.groupBy("product_id").count()
+        self._listings = Lookup(listings.withColumnRenamed("count", "catalogue_rows"), "product_id")
 
     def examine(self, inbound_files: DataFrame) -> DataFrame:
-        """One row per line: a `reason` if it cannot be loaded, and its `catalogue_rows` if listed."""
-        listings = self._products.table.groupBy("product_id").agg(F.count("*").alias("catalogue_rows"))
-        lines = Lookup(listings, "product_id").join(stock_counts(STOCK.decode(inbound_files)), "left")
+        """One row per line, with its `catalogue_rows` and any `reason` not to load it."""
+        lines = self._listings.join(stock_counts(STOCK.decode(inbound_files)), "left")
         unlisted = F.when(F.col("catalogue_rows").isNull(), UNLISTED_PRODUCT)
         reason = F.coalesce("reason", unlisted, stock_fault(self._warehouse.calendar))
-        return lines.select("file_name", *RAW_COLUMNS["raw_stock"], "line", "catalogue_rows", reason.alias("reason"))
+        return lines.select(
+            "file_name", *RAW_COLUMNS["raw_stock"], "line", "catalogue_rows", reason.alias("reason")
+        )
 
     def append(self, lines: DataFrame) -> None:
         """Add the sound ones among examined lines to the fact, continuing its keys."""
         warehouse, name = self._warehouse, FACT_INVENTORY.name
         sound = lines.where(F.col("reason").isNull()).select(*RAW_COLUMNS["raw_stock"])
         candidates = inventory_candidates(sound, self._products, warehouse.calendar)
-        after = last_key(warehouse.read(name), FACT_INVENTORY.key) if name in warehouse else 0
+        after = 0
+        if name in warehouse:
+            after = last_key(warehouse.read_last_write(name), FACT_INVENTORY.key)
         with numbered(candidates, FACT_INVENTORY, after) as rows:
             warehouse.append(name, as_stored_inventory(rows.accepted), INVENTORY_PARTITIONS)
 
@@ -82,16 +88,19 @@ def load_whole_files(warehouse: Warehouse, inbound_files: DataFrame) -> DataFram
     with warehouse, temporary_table(intake.examine(files)) as lines:
         verdicts = checkpoint(judge_files(files, lines))
         refused = Lookup(verdicts.where("status = 'refused'").select("file_name"), "file_name")
+        violations = lines.where(F.col("reason") != UNLISTED_PRODUCT)
         side_by_side(
             warehouse.spark,
             partial(intake.append, refused.join(lines, "anti")),
-            partial(warehouse.replace, FILE_VIOLATIONS, lines.where(F.col("reason") != UNLISTED_PRODUCT)),
+            partial(warehouse.replace, FILE_VIOLATIONS, violations),
             partial(warehouse.replace, FILE_VERDICTS, union_all([*earlier, verdicts])),
         )
     return warehouse.read(FILE_VERDICTS)
 
 
-def guarded_inventory_load(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def guarded_inventory_load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Append the delivered stock files to the inventory fact, refusing any with a bad line."""
     inputs = Inputs(spark, source_dir)
     warehouse = load_missing(inputs, Warehouse(spark, warehouse_dir), "dim_product")

@@ -15,13 +15,14 @@ from starwright.functions.numbers import sum_or_zero
 from starwright.model.facts import INVOICE_AMOUNTS
 from starwright.model.geography import PLACE_COLUMNS
 from starwright.model.schema import CALENDAR, DIM_CUSTOMER_GEO, DIM_SALE_GEO
-from starwright.model.star import StoredStar
 from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import UNKNOWN_KEY, union_labelled
+from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
-from starwright.plans.steps import load_tables
+from starwright.operators.stacking import union_labelled
+from starwright.plans.load_order import SALES_TABLES, load_tables
 from starwright.sources.tables import Inputs
+from starwright.star.stored import StoredStar
 
 # The auxiliary sales tables in the order they are built, each with the column that is totalled.
 AUXILIARY_TABLES = {
@@ -30,22 +31,16 @@ AUXILIARY_TABLES = {
     "best_discounts": "best_percent",
 }
 
-SALES_TABLES = (
-    "dim_customer_geo",
-    "dim_sale_geo",
-    "dim_product",
-    "dim_employee",
-    "dim_customer",
-    *AUXILIARY_TABLES,
-    "fact_sales",
-)
 
-
-def _load(spark: SparkSession, source_dir: str, warehouse_dir: str | None, *names: str) -> Warehouse:
+def _load(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None, *names: str
+) -> Warehouse:
     return load_tables(Inputs(spark, source_dir), Warehouse(spark, warehouse_dir), *names)
 
 
-def dim_geography(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_geography(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the cleaned places into both geography dimensions, and list them by `geo_role`."""
     warehouse = _load(spark, source_dir, warehouse_dir, "dim_customer_geo", "dim_sale_geo")
     roles = {
@@ -53,7 +48,9 @@ def dim_geography(spark: SparkSession, source_dir: str, warehouse_dir: str | Non
         for role, spec in {"customer": DIM_CUSTOMER_GEO, "sale": DIM_SALE_GEO}.items()
     }
     is_unknown = (F.col("geo_key") == UNKNOWN_KEY).alias("is_unknown")
-    return union_labelled("geo_role", roles).select("geo_role", *PLACE_COLUMNS, is_unknown, "geo_key")
+    return union_labelled("geo_role", roles).select(
+        "geo_role", *PLACE_COLUMNS, is_unknown, "geo_key"
+    )
 
 
 def dim_date(
@@ -64,44 +61,58 @@ def dim_date(
     last_day: date = CALENDAR.last,
 ) -> DataFrame:
     """Load the calendar from `first_day` to `last_day`, with weekends and holidays flagged."""
-    warehouse = Warehouse(spark, warehouse_dir, DayRange(first_day, last_day))
+    warehouse = Warehouse(spark, warehouse_dir, calendar=DayRange(first_day, last_day))
     return load_tables(Inputs(spark, source_dir), warehouse, "dim_date").read("dim_date")
 
 
-def dim_product(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_product(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the catalogue, deriving category, packaging, diet flag and capacity from its text."""
     return _load(spark, source_dir, warehouse_dir, "dim_product").read("dim_product")
 
 
-def dim_employee(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_employee(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the sales staff, with an unknown member for sellers who are not listed."""
     return _load(spark, source_dir, warehouse_dir, "dim_employee").read("dim_employee")
 
 
-def dim_customer(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def dim_customer(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load retail and wholesale customers as one dimension, and list them with their places."""
     warehouse = _load(spark, source_dir, warehouse_dir, "dim_customer_geo", "dim_customer")
     places = Lookup(warehouse.read("dim_customer_geo"), "customer_geo_key")
     return places.join(warehouse.read("dim_customer")).drop("customer_geo_key")
 
 
-def priced_lines(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def priced_lines(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Give each sales line the price in force on its day; lines with none are left out."""
     return _load(spark, source_dir, warehouse_dir, "priced_lines").read("priced_lines")
 
 
-def invoice_totals(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def invoice_totals(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Total each invoice's priced lines, which is what discount thresholds are compared with."""
     warehouse = _load(spark, source_dir, warehouse_dir, "priced_lines", "invoice_totals")
     return warehouse.read("invoice_totals")
 
 
-def best_discounts(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def best_discounts(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find the highest percent among the rules that each invoice qualifies for."""
     return _load(spark, source_dir, warehouse_dir, *AUXILIARY_TABLES).read("best_discounts")
 
 
-def sales_staging_refresh(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def sales_staging_refresh(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Rebuild the three auxiliary sales tables and read back a count and a control total of each.
 
     The first two totals must agree, and the counts must not rise from one table to the next.
@@ -109,7 +120,8 @@ def sales_staging_refresh(spark: SparkSession, source_dir: str, warehouse_dir: s
     warehouse = _load(spark, source_dir, warehouse_dir, *AUXILIARY_TABLES)
     controls = {
         name: warehouse.read(name).agg(
-            F.count("*").alias("row_count"), sum_or_zero(column).cast(TOTAL_AMOUNT).alias("control_total")
+            F.count("*").alias("row_count"),
+            sum_or_zero(column).cast(TOTAL_AMOUNT).alias("control_total"),
         )
         for name, column in AUXILIARY_TABLES.items()
     }
@@ -135,7 +147,11 @@ def fact_sales(spark: SparkSession, source_dir: str, warehouse_dir: str | None =
     )
 
 
-def fact_inventory(spark: SparkSession, source_dir: str, warehouse_dir: str | None = None) -> DataFrame:
+def fact_inventory(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Load the inventory fact: the readable stock counts of listed products."""
     warehouse = _load(spark, source_dir, warehouse_dir, "dim_product", "fact_inventory")
-    return StoredStar(warehouse).inventory("inventory_key", "date_key", "product_id", "stock_quantity")
+    return StoredStar(warehouse).inventory(
+        "inventory_key", "date_key", "product_id", "stock_quantity"
+    )

@@ -4,7 +4,6 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import litres
-from starwright.model.employees import clean_employees
 from starwright.model.invoices import (
     RULE_COLUMNS,
     DiscountRules,
@@ -15,16 +14,26 @@ from starwright.model.invoices import (
 )
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
-from starwright.model.schema import DIM_EMPLOYEE
-from starwright.model.typed import sales_lines, with_normal_ids
+from starwright.model.typed import billed_lines, sales_lines, with_normal_ids
 from starwright.operators.keys import with_ordered_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
+from starwright.operators.periods import every_day
+from starwright.previews.members import keyed_employees
 from starwright.sources.databases import as_text
 from starwright.sources.tables import Inputs
+from starwright.storage.scratch import checkpoint
 
 # The order in which staged lines are numbered. It names every column, so it leaves nothing open.
-_LINE_ORDER = ("invoice_id", "product_id", "sale_time", "customer_id", "employee_id", "quantity", "region")
+_LINE_ORDER = (
+    "invoice_id",
+    "product_id",
+    "sale_time",
+    "customer_id",
+    "employee_id",
+    "quantity",
+    "region",
+)
 
 
 def key_surrogate(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -46,17 +55,19 @@ def line_litres(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line of a listed product, once per catalogue row, with its volume."""
     inputs = Inputs(spark, source_dir)
     products = Lookup(product_attributes(inputs["raw_products"], "capacity_litres"), "product_id")
-    lines = products.join(sales_lines(inputs["raw_sales"]).select("invoice_id", "product_id", "units"))
+    lines = products.join(
+        sales_lines(inputs["raw_sales"]).select("invoice_id", "product_id", "units")
+    )
     return lines.withColumn("litres", litres(F.col("units"), F.col("capacity_litres")))
 
 
 def line_sellers(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each line with the key that its seller would get, or that of the unknown member."""
-    inputs = Inputs(spark, source_dir)
-    staff = with_ordered_key(clean_employees(inputs["raw_employees"]).accepted, DIM_EMPLOYEE.key, DIM_EMPLOYEE.attributes)
-    sellers = Lookup(with_normal_ids(staff).select("employee_id", DIM_EMPLOYEE.key), "employee_id")
-    lines = sales_lines(inputs["raw_sales"]).select("invoice_id", "product_id", "employee_id")
-    return sellers.join(lines, "left").fillna({DIM_EMPLOYEE.key: UNKNOWN_KEY})
+    staff = keyed_employees(spark, source_dir).where(F.col("employee_key") != UNKNOWN_KEY)
+    sellers = Lookup(with_normal_ids(staff).select("employee_id", "employee_key"), "employee_id")
+    lines = sales_lines(Inputs(spark, source_dir)["raw_sales"])
+    keyed = sellers.join(lines.select("invoice_id", "product_id", "employee_id"), "left")
+    return keyed.fillna({"employee_key": UNKNOWN_KEY})
 
 
 def invoice_grosses(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,3 +108,10 @@ def invoice_percents(spark: SparkSession, source_dir: str) -> DataFrame:
 def settled_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every invoice's gross, discount and net, each rounded to cents on its own."""
     return invoice_amounts(invoice_percents(spark, source_dir))
+
+
+def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every day from the first sale to the last with its lines, to choose the calendar's range."""
+    lines = billed_lines(Inputs(spark, source_dir)["raw_sales"])
+    daily = checkpoint(lines.groupBy("sale_date").agg(F.count("*").alias("line_count")))
+    return every_day(daily, "sale_date", []).fillna(0)

@@ -1,46 +1,37 @@
 """The steps that turn master data into dimension rows, one at a time."""
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from starwright.model.customers import clean_customers, unite_customers
-from starwright.model.employees import with_employee_id
-from starwright.model.geography import PLACE_COLUMNS, TOWN, clean_places, places_by_town, with_postal_code
-from starwright.model.schema import DIM_CUSTOMER_GEO
-from starwright.model.star import DerivedStar
-from starwright.model.typed import billed_lines
-from starwright.operators.keys import with_ordered_key
+from starwright.model.employees import clean_employees, with_employee_id
+from starwright.model.geography import (
+    PLACE_COLUMNS,
+    TOWN,
+    clean_places,
+    places_by_town,
+    with_postal_code,
+)
+from starwright.model.schema import DIM_CUSTOMER_GEO, DIM_EMPLOYEE
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import with_unknown_member
-from starwright.operators.periods import every_day
+from starwright.operators.members import as_dimension, distinct_ignoring_case
+from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
-from starwright.storage.scratch import checkpoint
+from starwright.star.derived import DerivedStar
 
 
-def cleaned_place_text(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every geography row trimmed and cut to the warehouse's widths."""
-    return Inputs(spark, source_dir)["raw_geography"].select(*map(DIM_CUSTOMER_GEO.clean, PLACE_COLUMNS))
-
-
-def coded_places(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The geography rows that have a postal code, even a blank one."""
-    return with_postal_code(Inputs(spark, source_dir)["raw_geography"])
-
-
-def distinct_places(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The places that remain once spellings that differ in case or padding are merged."""
-    return clean_places(Inputs(spark, source_dir)["raw_geography"]).accepted
+def identified_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staff rows whose id is neither null nor blank."""
+    return with_employee_id(Inputs(spark, source_dir)["raw_employees"])
 
 
-def keyed_places(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The places with the keys that a load would give them, and the unknown place."""
-    keyed = with_ordered_key(distinct_places(spark, source_dir), DIM_CUSTOMER_GEO.key, PLACE_COLUMNS)
-    return with_unknown_member(keyed, DIM_CUSTOMER_GEO)
+def cleaned_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staff rows trimmed, cut to the warehouse's widths and with their dates read."""
+    return clean_employees(Inputs(spark, source_dir)["raw_employees"]).accepted
 
 
-def identified_employees(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staff rows whose id is neither null nor blank."""
-    return with_employee_id(Inputs(spark, source_dir)["raw_employees"])
+def keyed_employees(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The staff with the keys that a load would give them, and the unknown employee."""
+    return as_dimension(cleaned_employees(spark, source_dir), DIM_EMPLOYEE)
 
 
 def labelled_customers(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -49,15 +40,29 @@ def labelled_customers(spark: SparkSession, source_dir: str) -> DataFrame:
     return unite_customers(inputs["raw_retail"], inputs["raw_wholesale"])
 
 
+def coded_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """The addresses in the geography and the customer lists that have a postal code."""
+    lists = [Inputs(spark, source_dir)["raw_geography"], labelled_customers(spark, source_dir)]
+    return with_postal_code(union_all(lists).select("city", "state", "postal_code"))
+
+
+def distinct_addresses(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Those addresses without differences in case or padding: what a full geography would list."""
+    addresses = coded_addresses(spark, source_dir)
+    cleaned = addresses.select(*map(DIM_CUSTOMER_GEO.clean, addresses.columns))
+    return distinct_ignoring_case(cleaned, cleaned.columns)
+
+
 def customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Both customer lists as one cleaned list, with the town that each record will be looked up by."""
+    """Both customer lists as one cleaned list, with the town that each is looked up by."""
     inputs = Inputs(spark, source_dir)
     return clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
 
 
 def customer_homes(spark: SparkSession, source_dir: str) -> DataFrame:
     """The places that each customer's town matches; null where there is none."""
-    towns = Lookup(places_by_town(distinct_places(spark, source_dir)), *TOWN)
+    places = clean_places(Inputs(spark, source_dir)["raw_geography"]).accepted
+    towns = Lookup(places_by_town(places), *TOWN)
     return towns.join(customer_records(spark, source_dir), "left").drop(*TOWN)
 
 
@@ -65,10 +70,3 @@ def customer_sale_places(spark: SparkSession, source_dir: str) -> DataFrame:
     """The places where each customer's sales will be booked; null where there is none."""
     places = DerivedStar(Inputs(spark, source_dir)).customer_places()
     return places.select("customer_id", "customer_type", "birth_date", *PLACE_COLUMNS)
-
-
-def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every day from the first sale to the last with its lines, to choose the calendar's range."""
-    lines = billed_lines(Inputs(spark, source_dir)["raw_sales"])
-    daily = checkpoint(lines.groupBy("sale_date").agg(F.count("*").alias("line_count")))
-    return every_day(daily, "sale_date", []).fillna(0)

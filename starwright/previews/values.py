@@ -1,5 +1,7 @@
-"""How single values are read. Each preview lists the different raw values of a column with the
-rows that hold them, `row_count`, and what the load makes of them."""
+"""How single values are read.
+
+Each preview lists the different raw values of a column, their `row_count` and how they are read.
+"""
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -34,6 +36,11 @@ def _sale_days(spark: SparkSession, source_dir: str, *attributes: str) -> DataFr
     return tally(lines, "sale_date", **{name: known[name] for name in attributes})
 
 
+def _date_cells(inputs: Inputs) -> DataFrame:
+    staff = inputs["raw_employees"].select(F.explode(F.array("hire_date", "birth_date")))
+    return inputs["raw_holidays"].select("serial").union(staff).toDF("cell")
+
+
 def product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """The category that each product description gets."""
     return _product_rule(spark, source_dir, "detail", "category")
@@ -41,8 +48,13 @@ def product_categories(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def matching_categories(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every category whose keywords a description contains, to show where rule order decides."""
-    matches = [F.when(like_any("detail", patterns), name) for name, patterns in STANDARD_RULES.categories.items()]
-    return tally(Inputs(spark, source_dir)["raw_products"], "detail", categories=F.concat_ws(",", *matches))
+    matches = [
+        F.when(like_any("detail", patterns), name)
+        for name, patterns in STANDARD_RULES.categories.items()
+    ]
+    return tally(
+        Inputs(spark, source_dir)["raw_products"], "detail", categories=F.concat_ws(",", *matches)
+    )
 
 
 def diet_flags(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -97,17 +109,22 @@ def hire_date_readings(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def birth_date_readings(spark: SparkSession, source_dir: str) -> DataFrame:
     """The day that each customer birth date, in any of its three formats, is read as."""
-    return tally(Inputs(spark, source_dir)["raw_retail"], "birth_date", read_as=read_any_day("birth_date"))
+    return tally(
+        Inputs(spark, source_dir)["raw_retail"], "birth_date", read_as=read_any_day("birth_date")
+    )
 
 
-def numeric_serials(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Which cells in the holiday sheet's date column are numbers, unlike its header."""
-    return tally(Inputs(spark, source_dir)["raw_holidays"], "serial", is_numeric=is_numeric("serial"))
+def numeric_date_cells(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Which date cells of the holiday and staff sheets are numbers, unlike headers and text."""
+    return tally(_date_cells(Inputs(spark, source_dir)), "cell", is_numeric=is_numeric("cell"))
 
 
 def serial_day_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The day that each serial number in the holiday sheet stands for."""
-    return tally(Inputs(spark, source_dir)["raw_holidays"], "serial", read_as=read_serial_day("serial"))
+    """The day that each date cell of the holiday and staff sheets stands for as a serial number.
+
+    The load reads holidays that way, but loses staff dates that arrive as serial numbers.
+    """
+    return tally(_date_cells(Inputs(spark, source_dir)), "cell", read_as=read_serial_day("cell"))
 
 
 def sale_day_keys(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -132,4 +149,6 @@ def weekend_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def holiday_sale_days(spark: SparkSession, source_dir: str) -> DataFrame:
     """Which days with sales are holidays."""
-    return with_holiday_flag(_sale_days(spark, source_dir), "sale_date", Inputs(spark, source_dir)["raw_holidays"])
+    return with_holiday_flag(
+        _sale_days(spark, source_dir), "sale_date", Inputs(spark, source_dir)["raw_holidays"]
+    )

@@ -21,10 +21,16 @@ def suggest_city_matches(spark: SparkSession, source_dir: str, max_edits: int =
     places = clean_places(inputs["raw_geography"]).accepted
     known = checkpoint(places.select(*(F.lower(name).alias(name) for name in town)).distinct())
     customers = unite_customers(inputs["raw_retail"], inputs["raw_wholesale"])
-    addresses = customers.groupBy(*(trim_lower(name).alias(name) for name in town)).agg(F.count("*").alias("customer_rows"))
+    addresses = customers.groupBy(*(trim_lower(name).alias(name) for name in town)).agg(
+        F.count("*").alias("customer_rows")
+    )
     unmatched = checkpoint(addresses.where("city != '' AND state != ''").join(known, town, "anti"))
 
     candidates = known.withColumnRenamed("city", "suggested_city")
     matches = near_matches(unmatched, "city", candidates, "suggested_city", ["state"], max_edits)
-    nearest = matches.groupBy(*town).agg(F.min(F.struct("edit_count", "suggested_city")).alias("nearest"))
-    return unmatched.join(nearest, town, "left").select(*unmatched.columns, "nearest.suggested_city", "nearest.edit_count")
+    nearest = matches.groupBy(*town).agg(
+        F.min(F.struct("edit_count", "suggested_city")).alias("nearest")
+    )
+    return unmatched.join(nearest, town, "left").select(
+        *unmatched.columns, "nearest.suggested_city", "nearest.edit_count"
+    )

@@ -1,7 +1,5 @@
 """Checks of the staging tables against the types and constraints that the warehouse declares."""
 
-from collections.abc import Mapping
-
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -23,7 +21,7 @@ from starwright.model.schema import (
 from starwright.model.typed import READERS, price_history, read_column
 from starwright.operators.constraints import orphan_keys, repeated_keys
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import union_all, union_labelled
+from starwright.operators.stacking import labelled_summaries, union_all, union_labelled
 from starwright.sources.tables import Inputs
 
 # The required text columns of staging, with the width of the column that each one ends up in.
@@ -47,12 +45,6 @@ DECLARED_WIDTHS = {
 MONEY_DIGITS = 10
 
 
-def _per_column(table: DataFrame, measures: Mapping[str, list[Column]]) -> DataFrame:
-    """One row of aggregates per `column_name`, all from a single scan of the table."""
-    rows = [F.struct(F.lit(name).alias("column_name"), *values) for name, values in measures.items()]
-    return table.agg(F.array(*rows).alias("rows")).select(F.inline("rows"))
-
-
 def _readability(table: str, column: str) -> list[Column]:
     filled = F.coalesce(is_filled(column), F.lit(False))
     readable = read_column(table, column).isNotNull()
@@ -70,10 +62,10 @@ def check_raw_types(spark: SparkSession, source_dir: str) -> DataFrame:
     The smallest malformed value is given as an example to start from.
     """
     inputs = Inputs(spark, source_dir)
-    tables = {
-        table: _per_column(inputs[table], {column: _readability(table, column) for column in columns})
-        for table, columns in READERS.items()
-    }
+    tables = {}
+    for table, columns in READERS.items():
+        measures = {column: _readability(table, column) for column in columns}
+        tables[table] = labelled_summaries(inputs[table], "column_name", measures)
     return union_labelled("table_name", tables)
 
 
@@ -92,12 +84,14 @@ def check_column_contract(spark: SparkSession, source_dir: str) -> DataFrame:
     Text is measured in characters once trimmed, and an invoice's gross in digits before the point.
     """
     inputs = Inputs(spark, source_dir)
-    tables = {
-        table: _per_column(inputs[table], {name: _fit(F.length(F.trim(name)), width) for name, width in widths.items()})
-        for table, widths in DECLARED_WIDTHS.items()
-    }
+    tables = {}
+    for table, widths in DECLARED_WIDTHS.items():
+        measures = {name: _fit(F.length(F.trim(name)), width) for name, width in widths.items()}
+        tables[table] = labelled_summaries(inputs[table], "column_name", measures)
+
     digits = F.length(F.floor(F.abs(F.round("invoice_gross", 2))).cast("string"))
-    totals = _per_column(total_invoices(priced_sales(inputs)), {"invoice_gross": _fit(digits, MONEY_DIGITS)})
+    measures = {"invoice_gross": _fit(digits, MONEY_DIGITS)}
+    totals = labelled_summaries(total_invoices(priced_sales(inputs)), "column_name", measures)
     return union_labelled("table_name", {**tables, "invoice_totals": totals})
 
 
@@ -136,7 +130,10 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
         values = {dimension: normal_id(f"{dimension}_id") for dimension in dimensions}
         if day:
             values["date"] = read_column(table, day).cast("string")
-        links = [F.struct(F.lit(parent).alias("parent"), value.alias("key_value")) for parent, value in values.items()]
+        links = [
+            F.struct(F.lit(parent).alias("parent"), value.alias("key_value"))
+            for parent, value in values.items()
+        ]
         return inputs[table].select(F.lit(child).alias("child"), F.inline(F.array(*links)))
 
     children = [
@@ -151,5 +148,9 @@ def check_foreign_key(spark: SparkSession, source_dir: str) -> DataFrame:
         "customer": _key_values(customers, "customer_id"),
         "date": _key_values(CALENDAR.days(spark, "day"), "day"),
     }
-    orphans = orphan_keys(union_all(children), union_labelled("parent", parents), ["parent", "key_value"])
-    return orphans.select(F.concat_ws("_", "child", "parent").alias("link_name"), "key_value", "row_count")
+    orphans = orphan_keys(
+        union_all(children), union_labelled("parent", parents), ["parent", "key_value"]
+    )
+    return orphans.select(
+        F.concat_ws("_", "child", "parent").alias("link_name"), "key_value", "row_count"
+    )

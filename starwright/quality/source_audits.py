@@ -25,8 +25,14 @@ def audit_repeated_lines(spark: SparkSession, source_dir: str) -> DataFrame:
     """
     grain = ["invoice_id", "product_id"]
     lines = Inputs(spark, source_dir)["raw_sales"].dropna(subset=grain)
-    versions = lines.withColumns({name: normal_id(name) for name in grain}).groupBy(*RAW_COLUMNS["raw_sales"]).count()
-    groups = versions.groupBy(*grain).agg(F.sum("count").alias("row_count"), F.count("*").alias("versions"))
+    versions = (
+        lines.withColumns({name: normal_id(name) for name in grain})
+        .groupBy(*RAW_COLUMNS["raw_sales"])
+        .count()
+    )
+    groups = versions.groupBy(*grain).agg(
+        F.sum("count").alias("row_count"), F.count("*").alias("versions")
+    )
     kind = F.when(F.col("versions") == 1, "copies").otherwise("conflict")
     return groups.where("row_count > 1").withColumn("kind", kind)
 
@@ -36,12 +42,14 @@ def audit_discount_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
     A rule is dominated if one other covers its whole period, asks for no more and gives more.
     """
-    usable = discount_rules(Inputs(spark, source_dir)["raw_discounts"]).dropna().where("valid_from <= valid_to")
-    rules = usable.groupBy(*RULE_COLUMNS).agg(F.count("*").alias("copies"))
-    rivals = PeriodLookup(rules.drop("copies"), [], CALENDAR, RULE_CELL_DAYS)
-    contenders = rules.select(F.struct(*RULE_COLUMNS).alias("own"), F.col("valid_from").alias("start"))
-    is_better = F.expr("valid_to >= own.valid_to AND min_gross <= own.min_gross AND rule_percent > own.rule_percent")
-    dominated = rivals.join(contenders, "start", "semi", is_better).select("own.*", F.lit(True).alias("is_dominated"))
+    rules = (
+        discount_rules(Inputs(spark, source_dir)["raw_discounts"])
+        .dropna()
+        .where("valid_from <= valid_to")
+        .groupBy(*RULE_COLUMNS)
+        .agg(F.count("*").alias("copies"))
+    )
+    dominated = _dominated(rules.drop("copies")).withColumn("is_dominated", F.lit(True))
     return (
         with_overlap_count(rules, "overlapping_rules")
         .join(dominated, list(RULE_COLUMNS), "left")
@@ -49,19 +57,38 @@ def audit_discount_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
     )
 
 
+def _dominated(rules: DataFrame) -> DataFrame:
+    """The rules that another beats outright. Only those in force on a rule's first day can."""
+    rivals = PeriodLookup(rules, [], CALENDAR, RULE_CELL_DAYS)
+    contenders = rules.selectExpr("struct(*) AS own", "valid_from AS first_day")
+    rival_is_better = (
+        (F.col("valid_to") >= F.col("own.valid_to"))
+        & (F.col("min_gross") <= F.col("own.min_gross"))
+        & (F.col("rule_percent") > F.col("own.rule_percent"))
+    )
+    return rivals.join(contenders, "first_day", "semi", rival_is_better).select("own.*")
+
+
 def audit_price_gaps(spark: SparkSession, source_dir: str) -> DataFrame:
     """List the products sold before their first price, or without any, whose lines the load drops.
 
     The revenue lost is estimated at the highest price of the product's first price day.
     """
     inputs = Inputs(spark, source_dir)
-    days = price_history(inputs["raw_prices"]).groupBy("product_id", "valid_from").agg(F.max("unit_price").alias("price"))
+    days = (
+        price_history(inputs["raw_prices"])
+        .groupBy("product_id", "valid_from")
+        .agg(F.max("unit_price").alias("price"))
+    )
     first_prices = days.groupBy("product_id").agg(
-        F.min("valid_from").alias("first_price_date"), F.min_by("price", "valid_from").alias("first_price")
+        F.min("valid_from").alias("first_price_date"),
+        F.min_by("price", "valid_from").alias("first_price"),
+    )
+    unpriced = (
+        Lookup(first_prices, "product_id")
+        .join(sales_lines(inputs["raw_sales"]).dropna(subset=["product_id", "sale_date"]), "left")
+        .where("first_price_date IS NULL OR sale_date < first_price_date")
     )
-    lines = sales_lines(inputs["raw_sales"]).where(F.col("product_id").isNotNull())
-    is_covered = F.coalesce(F.col("first_price_date") <= F.col("sale_date"), F.col("sale_date").isNull())
-    unpriced = Lookup(first_prices, "product_id").join(lines, "left").where(~is_covered)
     return unpriced.groupBy("product_id").agg(
         F.count("*").alias("unpriced_lines"),
         sum_or_zero("units").alias("units"),
@@ -84,7 +111,8 @@ def audit_package_rules(spark: SparkSession, source_dir: str) -> DataFrame:
     sold = sales_lines(inputs["raw_sales"]).groupBy("product_id").agg(F.sum("units").alias("units"))
     listings = products.groupBy(*products.columns).count().join(sold, "product_id", "left")
     packages = listings.groupBy("package", "capacity_litres", "container").agg(
-        F.sum("count").alias("products"), sum_or_zero(F.col("units") * F.col("count")).alias("units")
+        F.sum("count").alias("products"),
+        sum_or_zero(F.col("units") * F.col("count")).alias("units"),
     )
     number, unit = (F.regexp_extract("package", _STATED_VOLUME, group) for group in (1, 2))
     stated = number.try_cast("double") / F.when(unit == "l", 1).otherwise(1000)

@@ -1,4 +1,4 @@
-"""Reports that explain discounts: who qualified, which rule won and which products bear the cost."""
+"""Reports on discounts: who qualified, which rule won and which products bear the cost."""
 
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -8,8 +8,8 @@ from starwright.functions.numbers import sum_or_zero
 from starwright.model.invoices import RULE_COLUMNS, invoice_days, prices_and_rules
 from starwright.model.typed import discount_rules, sales_lines
 from starwright.operators.lookups import Lookup
-from starwright.operators.members import union_all
 from starwright.operators.ranking import with_running_sum
+from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
 
 
@@ -18,7 +18,11 @@ def eligible_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
     inputs = Inputs(spark, source_dir)
     prices, rules = prices_and_rules(inputs)
     matches = rules.matches(invoice_days(prices.price(sales_lines(inputs["raw_sales"]))))
-    offers = matches.where(F.col("rule_percent").isNotNull()).select("invoice_id", *RULE_COLUMNS, "invoice_gross").distinct()
+    offers = (
+        matches.where(F.col("rule_percent").isNotNull())
+        .select("invoice_id", *RULE_COLUMNS, "invoice_gross")
+        .distinct()
+    )
     best = F.max("rule_percent").over(Window.partitionBy("invoice_id"))
     return offers.withColumn("is_best", F.col("rule_percent") == best)
 
@@ -28,7 +32,9 @@ def discount_rule_uptake(spark: SparkSession, source_dir: str) -> DataFrame:
 
     Among equal percents the lowest threshold wins, and then the earliest period.
     """
-    precedence = Window.partitionBy("invoice_id").orderBy(F.desc("rule_percent"), "min_gross", "valid_from", "valid_to")
+    precedence = Window.partitionBy("invoice_id").orderBy(
+        F.desc("rule_percent"), "min_gross", "valid_from", "valid_to"
+    )
     won_gross = F.when(F.row_number().over(precedence) == 1, F.col("invoice_gross"))
     offers = eligible_discounts(spark, source_dir).withColumn("won_gross", won_gross)
     every_rule = discount_rules(Inputs(spark, source_dir)["raw_discounts"]).dropna()
@@ -51,10 +57,13 @@ def allocate_invoice_discount(spark: SparkSession, source_dir: str) -> DataFrame
     prices, rules = prices_and_rules(inputs)
     lines = sales_lines(inputs["raw_sales"])
     discounted = Lookup(rules.best(invoice_days(prices.price(lines))).dropna(), "invoice_id")
-    amounts = prices.price(discounted.join(lines), probe=lines).groupBy("invoice_id", "product_id", "best_percent").agg(
-        F.sum("line_amount").cast(TOTAL_AMOUNT).alias("product_amount")
+    amounts = (
+        prices.price(discounted.join(lines), probe=lines)
+        .groupBy("invoice_id", "product_id", "best_percent")
+        .agg(F.sum("line_amount").cast(TOTAL_AMOUNT).alias("product_amount"))
+        .dropna()
     )
-    running = with_running_sum(amounts.dropna(), "product_amount", ["product_id"], by=["invoice_id"])
+    running = with_running_sum(amounts, "product_amount", ["product_id"], by=["invoice_id"])
     so_far, percent = F.col("running_sum"), F.col("best_percent")
     share = percent_of(so_far, percent) - percent_of(so_far - F.col("product_amount"), percent)
     return running.select(

@@ -12,13 +12,17 @@ from pyspark.sql.window import WindowSpec
 from starwright.functions.text import is_filled
 from starwright.model.pricing import price_days, with_price_day
 from starwright.model.typed import sales_lines
-from starwright.operators.members import union_all
+from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
 
 
 def _daily_units(raw_sales: DataFrame) -> DataFrame:
-    days = sales_lines(raw_sales).groupBy("product_id", "sale_date").agg(F.sum("units").alias("units"))
-    return days.dropna()
+    return (
+        sales_lines(raw_sales)
+        .groupBy("product_id", "sale_date")
+        .agg(F.sum("units").alias("units"))
+        .dropna()
+    )
 
 
 def _days_around(first: int, last: int) -> WindowSpec:
@@ -26,16 +30,20 @@ def _days_around(first: int, last: int) -> WindowSpec:
 
 
 def price_validity_intervals(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Each product's gap-free price periods, up to but excluding `valid_until`; null is open-ended."""
+    """Each product's gap-free price periods, each ending before `valid_until`, if ever."""
     until = F.when(F.col("valid_to") < date.max, F.date_add("valid_to", 1)).alias("valid_until")
     periods = price_days(Inputs(spark, source_dir)["raw_prices"])
     return periods.select("product_id", "valid_from", until, "price_rows", "min_price", "max_price")
 
 
 def price_day_in_force(spark: SparkSession, source_dir: str) -> DataFrame:
-    """For each product and day with sales: when its price was set and how old it was, if it had one."""
+    """For each product and day with sales: when the price in force, if any, was set."""
     inputs = Inputs(spark, source_dir)
-    days = sales_lines(inputs["raw_sales"]).groupBy("product_id", "sale_date").agg(F.count("*").alias("line_count"))
+    days = (
+        sales_lines(inputs["raw_sales"])
+        .groupBy("product_id", "sale_date")
+        .agg(F.count("*").alias("line_count"))
+    )
     return with_price_day(days.dropna(), inputs["raw_prices"]).select(
         *days.columns,
         F.col("valid_from").alias("price_date"),
@@ -62,15 +70,20 @@ def price_change_impact(spark: SparkSession, source_dir: str, span_days: int = 2
     """
     inputs = Inputs(spark, source_dir)
     history = Window.partitionBy("product_id").orderBy("valid_from")
-    changes = price_days(inputs["raw_prices"]).select(
+    steps = price_days(inputs["raw_prices"]).select(
         "product_id",
         F.col("valid_from").alias("change_date"),
         F.lag("max_price").over(history).alias("old_price"),
         F.col("max_price").alias("new_price"),
-    ).where("old_price != new_price")
-    timeline = union_all([changes, _daily_units(inputs["raw_sales"])])
-    spans = {"units_before": _days_around(-span_days, -1), "units_after": _days_around(0, span_days - 1)}
-    return timeline.withColumn("_day", F.unix_date(F.coalesce("change_date", "sale_date"))).select(
-        *changes.columns,
-        *(F.coalesce(F.sum("units").over(span), F.lit(0)).alias(name) for name, span in spans.items()),
-    ).where(F.col("change_date").isNotNull())
+    )
+    timeline = union_all([steps.where("old_price != new_price"), _daily_units(inputs["raw_sales"])])
+    return (
+        timeline.withColumn("_day", F.unix_date(F.coalesce("change_date", "sale_date")))
+        .select(
+            *steps.columns,
+            F.sum("units").over(_days_around(-span_days, -1)).alias("units_before"),
+            F.sum("units").over(_days_around(0, span_days - 1)).alias("units_after"),
+        )
+        .where(F.col("change_date").isNotNull())
+        .fillna(0, ["units_before", "units_after"])
+    )

@@ -21,7 +21,9 @@ RECOMMENDED_SETTINGS = {
 }
 
 
-def start_session(master: str | None = None, settings: Mapping[str, str] | None = None) -> SparkSession:
+def start_session(
+    master: str | None = None, settings: Mapping[str, str] | None = None
+) -> SparkSession:
     """A session with the recommended settings; without a master, `spark-submit` supplies one."""
     builder = SparkSession.builder.appName("starwright")
     builder = builder.config(map={**RECOMMENDED_SETTINGS, **(settings or {})})

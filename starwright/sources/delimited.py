@@ -18,9 +18,13 @@ def decode_delimited(files: DataFrame, columns: Sequence[str], separator: str) -
     Values stay as written and empty fields are null. A line with the wrong number of fields has
     no values; instead it has its text as `line`, and a `reason`.
     """
-    lines = files.select(
-        "file_name", F.posexplode_outer(F.split(_file_text(), r"\r\n|\n|\r")).alias("position", "line")
-    ).where("line IS NULL OR (position > 0 AND line != '')")
+    lines = (
+        files.select(
+            "file_name",
+            F.posexplode_outer(F.split(_file_text(), r"\r\n|\n|\r")).alias("position", "line"),
+        )
+        .where("line IS NULL OR (position > 0 AND line != '')")
+    )
     split = lines.withColumn("fields", F.split("line", re.escape(separator)))
     return _records(split, columns)
 
@@ -53,8 +57,15 @@ def read_delimited(
 def _file_text() -> Column:
     """The file as text, with U+FFFD for undecodable bytes; null if its charset is not supported."""
     charset = F.upper(F.coalesce("charset", F.lit("UTF-8")))
-    utf8 = F.make_valid_utf8(F.col("content").cast("string"))
-    return F.when(charset == "UTF-8", utf8).when(charset == "ISO-8859-1", F.decode("content", "ISO-8859-1"))
+    latin = F.decode("content", "ISO-8859-1")
+    # Spark lacks the Windows code page, which differs from ISO-8859-1 in these bytes only.
+    extras = bytes(range(0x80, 0xA0))
+    windows = F.translate(latin, extras.decode("latin-1"), extras.decode("cp1252", "replace"))
+    return (
+        F.when(charset == "UTF-8", F.make_valid_utf8(F.col("content").cast("string")))
+        .when(charset == "ISO-8859-1", latin)
+        .when(charset == "WINDOWS-1252", windows)
+    )
 
 
 def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:

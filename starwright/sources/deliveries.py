@@ -13,7 +13,9 @@ from pyspark.sql.types import StructType
 _ROWS_PER_BATCH = 10_000
 
 
-def read_deliveries(spark: SparkSession, path: str, feed: str, charset: str | None = None) -> DataFrame:
+def read_deliveries(
+    spark: SparkSession, path: str, feed: str, charset: str | None = None
+) -> DataFrame:
     """The files under a path or glob, in the shape of the `inbound_files` table."""
     return spark.read.format("binaryFile").load(path).select(
         F.col("path").alias("file_name"),

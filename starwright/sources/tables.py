@@ -64,9 +64,9 @@ class Inputs:
     def __init__(self, spark: SparkSession, location: str) -> None:
         self.spark = spark
         self._store = Store(spark, location)
+        self.location = self._store.location
 
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._store:
             return self._store.read(name)
-        path = f"{self._store.folder.path}/{name}.parquet"
-        return self.spark.read.schema(SCHEMAS[name]).parquet(path)
+        return self.spark.read.schema(SCHEMAS[name]).parquet(f"{self.location}/{name}.parquet")

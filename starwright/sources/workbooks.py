@@ -20,7 +20,14 @@ from starwright.sources.tables import text_schema
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
 # What a cut-off, corrupted, encrypted or incomplete archive raises.
-_DAMAGE = (zipfile.BadZipFile, zlib.error, EOFError, RuntimeError, LookupError, ElementTree.ParseError)
+_DAMAGE = (
+    zipfile.BadZipFile,
+    zlib.error,
+    EOFError,
+    RuntimeError,
+    LookupError,
+    ElementTree.ParseError,
+)
 
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 

@@ -5,6 +5,7 @@ import json
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.operators.stacking import labelled_summaries
 from starwright.storage.spec import Field, TableSpec
 from starwright.storage.store import Store
 
@@ -18,13 +19,13 @@ def register_table(store: Store, spec: TableSpec, namespace: str) -> str:
     table is external: registering it again replaces the entry and touches no file.
     """
     spark, name, stored = store.spark, f"{namespace}.{spec.name}", store.tables[spec.name]
-    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(store.folder.path)}")
+    spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(store.location)}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} already exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
 
-    location = f"{store.folder.path}/{spec.name}"
+    location = f"{store.location}/{spec.name}"
     partitions = [folder.split("/") for folder in stored["folders"]]
     partition_types = dict(store.read(spec.name).select(*stored["partition_by"]).dtypes)
     if len({steps[0] for steps in partitions}) == 1:
@@ -54,20 +55,21 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per data column of a registered table: its declaration and its stored nulls."""
     stored = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_DECLARATION}')").first()
     declaration = json.loads(stored["value"])
-    descriptions = [
-        F.struct(
-            F.lit(name.rpartition(".")[2]).alias("table_name"),
-            F.lit(column.name).alias("column_name"),
+    table = spark.table(name)
+    partitions = {column.name for column in spark.catalog.listColumns(name) if column.isPartition}
+    descriptions = {
+        column: [
             F.lit(data_type).alias("data_type"),
-            F.lit(column.name in declaration["required"]).alias("is_required"),
-            F.lit(column.name == declaration["primary_key"]).alias("is_primary"),
-            F.lit(declaration["parents"].get(column.name)).cast("string").alias("parent_table"),
-            F.count_if(F.col(column.name).isNull()).alias("null_rows"),
-        )
-        for column, (_, data_type) in zip(spark.catalog.listColumns(name), spark.table(name).dtypes, strict=True)
-        if not column.isPartition
-    ]
-    return spark.table(name).agg(F.array(*descriptions).alias("columns")).select(F.inline("columns"))
+            F.lit(column in declaration["required"]).alias("is_required"),
+            F.lit(column == declaration["primary_key"]).alias("is_primary"),
+            F.lit(declaration["parents"].get(column)).cast("string").alias("parent_table"),
+            F.count_if(F.col(column).isNull()).alias("null_rows"),
+        ]
+        for column, data_type in table.dtypes
+        if column not in partitions
+    }
+    described = labelled_summaries(table, "column_name", descriptions)
+    return described.select(F.lit(name.rpartition(".")[2]).alias("table_name"), "*")
 
 
 def _column_definition(field: Field) -> str:

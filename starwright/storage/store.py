@@ -11,15 +11,17 @@ Nothing is changed in place or removed. `Store.unused_folders` tells a retention
 clear away.
 """
 
-from collections.abc import Mapping, Sequence
+from collections.abc import Iterable, Mapping, Sequence
 from datetime import UTC, datetime
 from functools import partial
 from typing import Any, TypedDict
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
+from starwright.operators.stacking import union_labelled
 from starwright.session import side_by_side
 from starwright.storage.files import Folder
 from starwright.storage.scratch import scratch_location
@@ -44,6 +46,7 @@ class Store:
     def __init__(self, spark: SparkSession, location: str | None = None) -> None:
         self.spark = spark
         self.folder = Folder(spark, location or scratch_location(spark, "store"))
+        self.location = self.folder.path
         self._releases = self.folder / "_releases"
         published = self._releases.records()
         latest = self._releases.read_record(published[-1]) if published else {}
@@ -64,13 +67,25 @@ class Store:
     def read(self, name: str, folders: Sequence[str] | None = None) -> DataFrame:
         """A table's rows, or those in some of its folders."""
         if name not in self:
-            raise LookupError(f"{self.folder.path} holds no table {name}")
-        table, root = self.tables[name], f"{self.folder.path}/{name}"
+            raise LookupError(f"{self.location} holds no table {name}")
+        table, root = self.tables[name], f"{self.location}/{name}"
         schema = StructType.fromJson(table["schema"])
         chosen = table["folders"] if folders is None else folders
         reader = self.spark.read.schema(schema).option("basePath", root)
         return reader.parquet(*(f"{root}/{folder}" for folder in chosen)).drop("write")
 
+    def read_last_write(self, name: str) -> DataFrame:
+        """The rows that were added to a table most recently."""
+        folders = self.tables[name]["folders"]
+        return self.read(
+            name, [path for path in folders if _write_of(path) == _write_of(folders[-1])]
+        )
+
+    def row_counts(self, names: Iterable[str]) -> DataFrame:
+        """The number of rows stored in each of the named tables."""
+        counts = {name: self.read(name).agg(F.count("*").alias("row_count")) for name in names}
+        return union_labelled("table_name", counts)
+
     def replace(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
         """Make the rows the table's whole content."""
         self._write(name, rows, partition_by, kept=[])
@@ -113,12 +128,12 @@ class Store:
     def unused_folders(self) -> list[str]:
         """The written folders that this release does not read: replaced or never published."""
         used = {
-            (name, folder.split("/")[0])
+            (name, _write_of(folder))
             for name, table in self.tables.items()
             for folder in table["folders"]
         }
         return [
-            f"{self.folder.path}/{name}/{write}"
+            f"{self.location}/{name}/{write}"
             for name in self.folder.names()
             for write in (self.folder / name).names()
             if write.startswith("write=") and (name, write) not in used
@@ -147,3 +162,7 @@ class Store:
             partition_by=list(partition_by),
             folders=kept + written,
         )
+
+
+def _write_of(folder: str) -> str:
+    return folder.partition("/")[0]

@@ -1,7 +1,7 @@
 """Applying each micro-batch to the warehouse exactly once, and replaying tables as streams."""
 
 import threading
-from collections.abc import Callable, Iterator
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,6 +9,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.model.warehouse import Warehouse
+from starwright.plans.load_order import load_missing
 from starwright.sources.tables import SCHEMAS, Inputs
 from starwright.storage.scratch import scratch_location
 
@@ -18,9 +19,15 @@ _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProv
 _starting = threading.Lock()
 
 
-def watch_folder(spark: SparkSession, table: str, folder: str, max_files: int = 10_000) -> DataFrame:
+def watch_folder(
+    spark: SparkSession, table: str, folder: str, max_files: int = 10_000
+) -> DataFrame:
     """Parquet files that arrive in a folder, as a stream with an input table's declared schema."""
-    return spark.readStream.schema(SCHEMAS[table]).option("maxFilesPerTrigger", max_files).parquet(folder)
+    return (
+        spark.readStream.schema(SCHEMAS[table])
+        .option("maxFilesPerTrigger", max_files)
+        .parquet(folder)
+    )
 
 
 def start_stream(
@@ -34,7 +41,7 @@ def start_stream(
 
     The batch's number is published in the same release as its changes, so a batch that Spark
     delivers again after a failure is recognized. The stream runs at the interval `every`, such as
-    '1 minute', or without one until it has caught up.
+    '1 minute', or without one until it has caught up. It must be the location's only writer.
     """
     spark, progress = rows.sparkSession, f"last batch of {name}"
 
@@ -60,7 +67,7 @@ def start_stream(
 
 @contextmanager
 def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a query starts: no row is ever too late, so state outgrows memory."""
+    """Default to RocksDB while a query starts: no row is too late, so state outgrows memory."""
     with _starting:
         if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
             yield
@@ -73,15 +80,22 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
 
 
 def replay(
-    inputs: Inputs, table: str, start: Callable[[DataFrame], StreamingQuery], instalments: int = 3
-) -> None:
-    """Backfill a streaming job from a staged table, in instalments.
-
-    The job is started for each instalment and stops when it has caught up, so it resumes from its
-    saved progress just as it would between scheduled runs.
+    inputs: Inputs,
+    table: str,
+    start: Callable[[DataFrame, str], StreamingQuery],
+    needs: Sequence[str] = (),
+    instalments: int = 3,
+) -> Warehouse:
+    """Run a streaming job over a staged table, into a scratch warehouse with the tables it `needs`.
+
+    The rows arrive in instalments. The job is started for each and stops when it has caught up, so
+    it resumes from its saved progress just as it would between scheduled runs.
     """
-    rows, inbox = inputs[table], scratch_location(inputs.spark, "inbox")
+    spark, rows = inputs.spark, inputs[table]
+    warehouse_dir = load_missing(inputs, Warehouse(spark), *needs).location
+    inbox = scratch_location(spark, "inbox")
     instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(instalments))
     for number in range(instalments):
         rows.where(instalment == number).write.mode("append").parquet(inbox)
-        start(watch_folder(inputs.spark, table, inbox)).awaitTermination()
+        start(watch_folder(spark, table, inbox), warehouse_dir).awaitTermination()
+    return Warehouse(spark, warehouse_dir)

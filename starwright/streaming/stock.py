@@ -1,7 +1,7 @@
 """Streaming jobs over arriving stock counts and stock files.
 
-Each `start_...` function takes a streaming DataFrame. The `stream_...` function beside it
-backfills that job from the staged table and returns the result.
+Each `start_...` function takes a streaming DataFrame. The `stream_...` function beside it runs
+that job over the staged table and returns the result.
 """
 
 from functools import partial
@@ -12,17 +12,16 @@ from pyspark.sql.streaming import StreamingQuery
 
 from starwright.functions.dates import read_us_moment
 from starwright.functions.text import is_filled
-from starwright.model.star import StoredStar
 from starwright.model.typed import stock_counts
 from starwright.model.warehouse import Warehouse
 from starwright.operators.ranking import top_k
-from starwright.plans.steps import load_tables
 from starwright.plans.stock_updates import StockIntake
 from starwright.session import side_by_side
 from starwright.sources.feeds import STOCK
 from starwright.sources.tables import Inputs
+from starwright.star.stored import StoredStar
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import scratch_location, temporary_table
+from starwright.storage.scratch import temporary_table
 from starwright.streaming.batches import replay, start_stream
 
 LOADED_DELIVERIES = "fact_inventory.loaded_deliveries"
@@ -34,18 +33,26 @@ def latest_stock(warehouse: Warehouse) -> KeyedTable:
     return KeyedTable(warehouse, "latest_stock", "product_id")
 
 
-def start_stock_levels(raw_stock: DataFrame, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
+def start_stock_levels(
+    raw_stock: DataFrame, warehouse_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Keep each product's level at its latest counted moment, the lowest if counts tie.
 
     Counts are compared by when they were taken, so an old one arriving late changes no level.
     """
-    counts = stock_counts(raw_stock).where(is_filled("product_id")).dropna(subset=["stock_date", "stock_quantity"])
+    counts = (
+        stock_counts(raw_stock)
+        .where(is_filled("product_id"))
+        .dropna(subset=["stock_date", "stock_quantity"])
+    )
     precedence = F.struct(
         read_us_moment("stock_time").alias("counted_at"),
         (-F.col("stock_quantity").cast("bigint")).alias("lowest_first"),
         "stock_quantity",
     )
-    latest = counts.groupBy("product_id").agg(F.max(precedence).alias("latest"), F.count("*").alias("readings"))
+    latest = counts.groupBy("product_id").agg(
+        F.max(precedence).alias("latest"), F.count("*").alias("readings")
+    )
     levels = latest.select("product_id", "latest.counted_at", "latest.stock_quantity", "readings")
 
     def upsert(changed: DataFrame, warehouse: Warehouse) -> None:
@@ -56,9 +63,7 @@ def start_stock_levels(raw_stock: DataFrame, warehouse_dir: str, every: str | No
 
 def stream_latest_stock(spark: SparkSession, source_dir: str) -> DataFrame:
     """Find each product's current stock from the staged counts, read as an unordered stream."""
-    warehouse_dir = scratch_location(spark, "store")
-    replay(Inputs(spark, source_dir), "raw_stock", lambda counts: start_stock_levels(counts, warehouse_dir))
-    return latest_stock(Warehouse(spark, warehouse_dir)).read()
+    return latest_stock(replay(Inputs(spark, source_dir), "raw_stock", start_stock_levels)).read()
 
 
 def load_new_deliveries(inbound_files: DataFrame, warehouse: Warehouse) -> None:
@@ -72,23 +77,24 @@ def load_new_deliveries(inbound_files: DataFrame, warehouse: Warehouse) -> None:
         deliveries = deliveries.join(warehouse.read(LOADED_DELIVERIES), "digest", "anti")
     intake = StockIntake(warehouse)
     with temporary_table(deliveries) as new:
-        lines = intake.examine(new)
+        lines, receipts = intake.examine(new), new.select("digest", "file_name", "delivered_at")
         side_by_side(
             warehouse.spark,
             partial(intake.append, lines),
             partial(warehouse.append, REJECTED_LINES, lines.where(F.col("reason").isNotNull())),
-            partial(warehouse.append, LOADED_DELIVERIES, new.select("digest", "file_name", "delivered_at")),
+            partial(warehouse.append, LOADED_DELIVERIES, receipts),
         )
 
 
-def start_stock_intake(inbound_files: DataFrame, warehouse_dir: str, every: str | None = None) -> StreamingQuery:
+def start_stock_intake(
+    inbound_files: DataFrame, warehouse_dir: str, every: str | None = None
+) -> StreamingQuery:
     """Load arriving stock files into the inventory fact of a warehouse that has its products."""
     return start_stream("stock_intake", inbound_files, warehouse_dir, load_new_deliveries, every)
 
 
 def stream_stock_files(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Load the delivered stock files as a stream, from raw bytes to fact rows, each delivery once."""
+    """Stream the delivered stock files from raw bytes to fact rows, loading each delivery once."""
     inputs = Inputs(spark, source_dir)
-    warehouse_dir = load_tables(inputs, Warehouse(spark), "dim_product").folder.path
-    replay(inputs, "inbound_files", lambda files: start_stock_intake(files, warehouse_dir))
-    return StoredStar(Warehouse(spark, warehouse_dir)).inventory("date_key", "product_id", "stock_quantity")
+    warehouse = replay(inputs, "inbound_files", start_stock_intake, needs=["dim_product"])
+    return StoredStar(warehouse).inventory("date_key", "product_id", "stock_quantity")

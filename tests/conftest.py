@@ -19,8 +19,9 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
         "spark.sql.shuffle.partitions": "8",
         "spark.checkpoint.dir": str(tmp_path_factory.mktemp("checkpoints")),
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("catalog")),
-        # A zone with daylight saving, so that any dependence on the session's zone shows.
+        # Two different zones, so that any dependence on the session's or the machine's shows.
         "spark.sql.session.timeZone": "America/New_York",
+        "spark.driver.extraJavaOptions": "-Duser.timezone=Asia/Kolkata",
     }
     session = start_session("local[*]", settings)
     session.sparkContext.setLogLevel("OFF")

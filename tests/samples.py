@@ -56,11 +56,24 @@ SMALL_BUSINESS = {
 }
 
 
-def pulled(row_id: int, pull: int, invoice: str | None, day: str | None, product: str, units: int | None) -> tuple:
+def pulled(
+    row_id: int, pull: int, invoice: str | None, day: str | None, product: str, units: int | None
+) -> tuple:
     """A row of `billing_extract`, pulled on a day of September 2009."""
     sold = datetime.fromisoformat(day) if day else None
     source = "historical" if sold and sold.year < 2009 else "current"
-    return row_id, source, datetime(2009, 9, pull), invoice, sold, "C1", "E1", product, units, "East"
+    return (
+        row_id,
+        source,
+        datetime(2009, 9, pull),
+        invoice,
+        sold,
+        "C1",
+        "E1",
+        product,
+        units,
+        "East",
+    )
 
 
 def odd_rows() -> dict[str, list[tuple]]:

@@ -95,19 +95,20 @@ def setting(spark: SparkSession, name: str, value: str) -> Iterator[None]:
             spark.conf.set(name, before)
 
 
-def delivery(name: str, feed: str, content: bytes, day: int = 1, charset: str | None = None) -> tuple:
+def delivery(
+    name: str, feed: str, content: bytes, day: int = 1, charset: str | None = None
+) -> tuple:
     """A row of `inbound_files`, delivered on a day of September 2009."""
     return name, feed, datetime(2009, 9, day), charset, content
 
 
 def customer_file(*records: Mapping[str, str | None], encoding: str = "UTF-8") -> bytes:
     """An XML file with one customer element per record; None leaves a child out."""
-    customers = "".join(
-        "<customer>"
-        + "".join(f"<{tag}>{escape(text)}</{tag}>" for tag, text in record.items() if text is not None)
-        + "</customer>"
-        for record in records
-    )
+    customers = ""
+    for record in records:
+        filled = {tag: escape(text) for tag, text in record.items() if text is not None}
+        children = "".join(f"<{tag}>{text}</{tag}>" for tag, text in filled.items())
+        customers += f"<customer>{children}</customer>"
     text = f'<?xml version="1.0" encoding="{encoding}"?><customers>{customers}</customers>'
     return text.encode(encoding, "xmlcharrefreplace")
 
@@ -153,7 +154,9 @@ def _tuples(arrow: pa.Table) -> list[tuple]:
 
 
 def _order(row: tuple) -> list[tuple]:
-    return [(value is None, round(value, 6) if isinstance(value, float) else value) for value in row]
+    return [
+        (value is None, round(value, 6) if isinstance(value, float) else value) for value in row
+    ]
 
 
 def _alike(left: tuple, right: tuple) -> bool:

@@ -22,5 +22,17 @@ def test_parameters_become_options(spark, small_dir, tmp_path, capsys):
 
 def test_sliced_result_is_saved(spark, small_dir, tmp_path):
     saved = str(tmp_path / "trend")
-    main(["report_monthly_trend", small_dir, "--category", "Cola", "Beer", "--year", "2009", "--save", saved])
+    main(
+        [
+            "report_monthly_trend",
+            small_dir,
+            "--category",
+            "Cola",
+            "Beer",
+            "--year",
+            "2009",
+            "--save",
+            saved,
+        ]
+    )
     assert rows(spark.read.parquet(saved).select("month", "units")) == [(6, 4), (7, 3)]

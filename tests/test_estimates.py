@@ -8,7 +8,7 @@ import pytest
 
 from starwright.analytics.categories import learn_product_category
 from starwright.analytics.customers import segment_customers
-from starwright.analytics.demand import extrapolate, forecast_monthly_litres
+from starwright.analytics.forecast import extrapolate, forecast_monthly_litres
 from starwright.analytics.sketches import (
     PERCENTILES,
     approx_active_customers,
@@ -52,7 +52,9 @@ def test_percentiles_are_actual_grosses_near_their_rank(spark, source):
     for year, gross in rows(query(source, invoices).fetchall()):
         grosses[year].append(gross)
     found = rows(approx_invoice_quantiles(spark, source))
-    assert [row[:2] for row in found] == [(year, level) for year in grosses for level in PERCENTILES]
+    assert [row[:2] for row in found] == [
+        (year, level) for year in grosses for level in PERCENTILES
+    ]
     assert found == sorted(found, key=lambda row: (row[0], row[3]))
     for year, level, count, gross in found:
         assert count == len(grosses[year]) and gross in grosses[year]
@@ -71,20 +73,17 @@ def test_heavy_keys_are_complete_and_closely_counted(spark, source):
 
 
 def test_segments_are_tighter_than_grouping_by_largest_share(spark, source):
-    mixes = """
-        SELECT buyer, sum(units), [coalesce(list_sum([l.units FOR l IN list({'units': units, 'kind': category})
-                                                      IF l.kind = kind]), 0) / sum(units)
-                                   FOR kind IN ['Cola', 'Beer', 'Soda', 'Juices', 'Energy Drinks', 'Otros']]
-        FROM typed_sales JOIN listed_products USING (product)
-        WHERE buyer <> '' AND units > 0 GROUP BY buyer"""
     found = rows(segment_customers(spark, source))
-    expected = rows(query(source, mixes).fetchall())
+    expected = rows(query(source, "SELECT * FROM category_mixes").fetchall())
     shares, segments = np.array([row[2:8] for row in found]), np.array([row[8] for row in found])
     assert [row[:2] for row in found] == [row[:2] for row in expected]
-    assert shares == pytest.approx(np.array([row[2] for row in expected]))
+    assert shares == pytest.approx(np.array([row[2:] for row in expected]))
 
     def spread(groups):
-        return sum(shares[groups == group].var(axis=0).sum() * (groups == group).sum() for group in set(groups))
+        return sum(
+            shares[groups == group].var(axis=0).sum() * (groups == group).sum()
+            for group in set(groups)
+        )
 
     assert set(segments) <= set(range(6))
     assert spread(segments) < spread(shares.argmax(axis=1))
@@ -105,7 +104,13 @@ def test_forecast_ignores_the_held_out_months(spark, odd_dir, tmp_path):
     litres = {row[:4]: row[4] for row in query(odd_dir, monthly).fetchall()}
     series = {key[:2] for key in litres if key[2:] < (2009, 3)}
     assert [row[:6] for row in found] == rows(
-        (*name, 2009, month, litres.get((*name, 2009, month), 0), litres.get((*name, 2008, month), 0))
+        (
+            *name,
+            2009,
+            month,
+            litres.get((*name, 2009, month), 0),
+            litres.get((*name, 2008, month), 0),
+        )
         for name in series
         for month in range(3, 9)
     )
@@ -129,7 +134,9 @@ def test_extrapolation_recovers_trend_and_season():
 
 def test_categories_are_learned_well_enough_to_suggest(spark, data_dir):
     found = rows(learn_product_category(spark, str(data_dir / "sf0.1")))
-    products = query(data_dir / "sf0.1", "SELECT DISTINCT product, detail, category FROM listed_products")
+    products = query(
+        data_dir / "sf0.1", "SELECT DISTINCT product, detail, category FROM listed_products"
+    )
     assert [row[:3] for row in found] == rows(products.fetchall())
     hits = [label == predicted for _, _, label, role, predicted in found if role == "test"]
     assert len(hits) >= 50 and np.mean(hits) >= 0.7
@@ -138,7 +145,9 @@ def test_categories_are_learned_well_enough_to_suggest(spark, data_dir):
 def test_category_model_sees_neither_keywords_nor_test_labels(spark, tmp_path):
     def predictions(folder: str, details: dict[str, str]) -> dict[str, str | None]:
         catalogue = [(key, detail, "Keg") for key, detail in details.items()]
-        learned = learn_product_category(spark, write_inputs(tmp_path / folder, {"raw_products": catalogue}))
+        learned = learn_product_category(
+            spark, write_inputs(tmp_path / folder, {"raw_products": catalogue})
+        )
         return dict(rows(learned.select("product_id", "predicted_category")))
 
     train = {"P1": "Pale Beer", "P2": "Pale Cerveza", "P3": "Cherry Cola"}

@@ -40,7 +40,15 @@ READINGS = {
     ),
     dates.read_iso_day: (
         {"2002-01-05": JAN_5, " 2002-1-5 25:61 whatever": JAN_5, "1582-10-10": date(1582, 10, 10)},
-        ["2002-02-30", "2002-01", "2002", "2002-01-05T10:00", "02-01-05", "0000-01-01", "2002-1-5\t"],
+        [
+            "2002-02-30",
+            "2002-01",
+            "2002",
+            "2002-01-05T10:00",
+            "02-01-05",
+            "0000-01-01",
+            "2002-1-5\t",
+        ],
     ),
     dates.read_us_day: (
         {"01/05/2002": JAN_5, " 1/5/2002 11:59:00 p.m.": JAN_5, "2/29/2004": date(2004, 2, 29)},
@@ -81,7 +89,9 @@ def test_reader_accepts_its_format_and_nothing_else(spark, reader, ansi):
 
 def test_cleaning_touches_spaces_only_and_counts_code_points(spark):
     values = table(spark, "v string", [(" p1 ",), ("\té😀x\t ",), (" ",), (None,)])
-    cleaned = values.select(text.clean_text("v", 3), text.normal_id("v"), text.initial("v"), text.is_filled("v"))
+    cleaned = values.select(
+        text.clean_text("v", 3), text.normal_id("v"), text.initial("v"), text.is_filled("v")
+    )
     assert set(rows(cleaned)) == {
         ("p1", " P1", "P", True),
         ("\té😀", "\tÉ😀X\t", "\t", True),
@@ -94,7 +104,10 @@ def test_date_keys_round_trip_and_ages_turn_on_birthdays(spark):
     days = [date(2000, 2, 28), date(2009, 2, 28), date(2009, 3, 1), date(2012, 2, 29)]
     key = dates.date_key("day")
     described = table(spark, "day date", zip(days)).select(
-        dates.day_of_key(key), key, dates.is_weekend("day"), dates.age_on("day", F.lit(date(2000, 2, 29)))
+        dates.day_of_key(key),
+        key,
+        dates.is_weekend("day"),
+        dates.age_on("day", F.lit(date(2000, 2, 29))),
     )
     assert rows(described) == [
         (days[0], 20000228, False, -1),
@@ -122,12 +135,16 @@ def test_discount_and_net_are_each_rounded_once(spark, invoices):
     )
     exact = [(total * rate / 100, total - total * rate / 100) for total, rate in invoices]
     cent = Decimal("0.01")
-    assert rows(amounts) == rows([value.quantize(cent, ROUND_HALF_UP) for value in pair] for pair in exact)
+    assert rows(amounts) == rows(
+        [value.quantize(cent, ROUND_HALF_UP) for value in pair] for pair in exact
+    )
 
 
 def test_first_matching_rule_wins(spark):
     words = table(spark, "word string", [("AB",), ("b",), ("c",), (None,)])
-    labels = words.select("word", classify("word", {"first": ["a%"], "second": ["x", "%b"]}, "other"))
+    labels = words.select(
+        "word", classify("word", {"first": ["a%"], "second": ["x", "%b"]}, "other")
+    )
     assert dict(rows(labels)) == {"AB": "first", "b": "second", "c": "other", None: "other"}
 
 
@@ -145,7 +162,9 @@ def test_standard_package_rules_keep_their_known_quirks(spark):
     ]
     derived = STANDARD_RULES.attributes()
     packages = table(spark, "package string", [row[:1] for row in expected])
-    found = packages.select("package", derived["presentation"], derived["container"], derived["capacity_litres"])
+    found = packages.select(
+        "package", derived["presentation"], derived["container"], derived["capacity_litres"]
+    )
     assert rows(found) == rows(expected)
 
 

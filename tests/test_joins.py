@@ -41,7 +41,9 @@ def test_table_is_broadcast_only_if_its_measured_bytes_fit(spark):
 def test_lookup_equals_a_plain_join(spark, how):
     key = F.expr("CASE id % 3 WHEN 0 THEN 7 WHEN 1 THEN id % 50 END")
     facts = spark.range(20_000, numPartitions=8).withColumn("key", key)
-    members = table(spark, "key bigint, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (99, "e")])
+    members = table(
+        spark, "key bigint, name string", [(7, "a"), (7, "b"), (8, "c"), (None, "d"), (99, "e")]
+    )
     joined = Lookup(members, "key").join(facts, how)
     assert_same_rows(joined, facts.join(members, "key", how).select(*joined.columns))
 
@@ -51,7 +53,9 @@ def test_lookup_equals_a_plain_join(spark, how):
 def test_identical_hot_rows_are_spread_over_tasks(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     facts = spark.range(200_000, numPartitions=32).select(key.alias("key"))
-    joined = Lookup(spark.range(1000).selectExpr("id AS key", "id AS value"), "key").join(facts, "left")
+    joined = Lookup(
+        spark.range(1000).selectExpr("id AS key", "id AS value"), "key"
+    ).join(facts, "left")
     loads = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 200_000
     assert max(loads) < 200_000 / 4
@@ -60,16 +64,27 @@ def test_identical_hot_rows_are_spread_over_tasks(spark, hot_key):
 @pytest.mark.usefixtures("at_either_size")
 def test_as_of_join_matches_every_entry_of_the_latest_day(spark):
     random = Random(1)
-    history = [(random.choice(["a", "b", "c", None]), some_day(random), random.choice([1, 2, None])) for _ in range(90)]
+    history = [
+        (random.choice(["a", "b", "c", None]), some_day(random), random.choice([1, 2, None]))
+        for _ in range(90)
+    ]
     events = [(random.choice(["a", "b", "z", None]), some_day(random)) for _ in range(300)]
     expected = []
     for key, day in events:
-        earlier = [entry[1:] for entry in history if key and day and entry[0] == key and entry[1] and entry[1] <= day]
+        earlier = [
+            entry[1:]
+            for entry in history
+            if key and day and entry[0] == key and entry[1] and entry[1] <= day
+        ]
         latest = max((start for start, _ in earlier), default=None)
         expected += [(key, day, value) for start, value in earlier if start == latest]
 
-    periods = history_periods(table(spark, "key string, valid_from date, value int", history), ["key"])
-    joined = PeriodLookup(periods, ["key"], HORIZON, 8).join(table(spark, "key string, day date", events), "day")
+    periods = history_periods(
+        table(spark, "key string, valid_from date, value int", history), ["key"]
+    )
+    joined = PeriodLookup(periods, ["key"], HORIZON, 8).join(
+        table(spark, "key string, day date", events), "day"
+    )
     assert_same_rows(joined.select("key", "day", "value"), expected)
 
 
@@ -84,8 +99,12 @@ def test_band_join_matches_each_containing_period_once(spark):
         for start, end, least in bands
         if None not in (day, amount, start, end, least) and start <= day <= end and amount >= least
     ]
-    lookup = PeriodLookup(table(spark, "valid_from date, valid_to date, least int", bands), [], HORIZON, 4)
-    joined = lookup.join(table(spark, "day date, amount int", events), "day", condition=F.expr("amount >= least"))
+    lookup = PeriodLookup(
+        table(spark, "valid_from date, valid_to date, least int", bands), [], HORIZON, 4
+    )
+    joined = lookup.join(
+        table(spark, "day date, amount int", events), "day", condition=F.expr("amount >= least")
+    )
     assert_same_rows(joined, expected)
     assert "NestedLoopJoin" not in plan_of(joined)
 
@@ -94,9 +113,14 @@ def test_band_join_matches_each_containing_period_once(spark):
 def test_overlaps_are_counted_with_both_ends_included(spark):
     random = Random(3)
     ends = [(some_day(random), some_day(random)) for _ in range(80)]
-    periods = [tuple(sorted(pair)) for pair in ends if all(pair)] + [(HORIZON.first, HORIZON.first)] * 2
+    periods = (
+        [tuple(sorted(pair)) for pair in ends if all(pair)] + [(HORIZON.first, HORIZON.first)] * 2
+    )
     expected = [(a, b, sum(c <= b and a <= d for c, d in periods) - 1) for a, b in periods]
-    assert_same_rows(with_overlap_count(table(spark, "valid_from date, valid_to date", periods), "others"), expected)
+    assert_same_rows(
+        with_overlap_count(table(spark, "valid_from date, valid_to date", periods), "others"),
+        expected,
+    )
 
 
 def test_reversed_day_range_is_refused():
@@ -109,7 +133,9 @@ def edit_distance(left: str, right: str) -> int:
     for row, a in enumerate(left, 1):
         current = [row]
         for column, b in enumerate(right):
-            current.append(min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1))
+            current.append(
+                min(previous[column] + (a != b), previous[column + 1] + 1, current[-1] + 1)
+            )
         previous = current
     return previous[-1]
 
@@ -119,10 +145,18 @@ def test_near_matches_miss_no_pair(spark, max_edits):
     random = Random(max_edits)
 
     def words() -> set[tuple[int, str]]:
-        return {(random.randrange(2), "".join(random.choices("añ😀\t", k=random.randrange(9)))) for _ in range(200)}
+        return {
+            (random.randrange(2), "".join(random.choices("añ😀\t", k=random.randrange(9))))
+            for _ in range(200)
+        }
 
     texts, known = words(), words()
-    pairs = [(group, a, b, edit_distance(a, b)) for group, a in texts for other, b in known if group == other]
+    pairs = [
+        (group, a, b, edit_distance(a, b))
+        for group, a in texts
+        for other, b in known
+        if group == other
+    ]
     found = near_matches(
         table(spark, "state int, city string", texts),
         "city",

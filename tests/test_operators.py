@@ -32,16 +32,23 @@ def test_ordered_keys_do_not_depend_on_partitions_or_files(spark, partitions):
 
 @pytest.mark.usefixtures("as_if_large")
 def test_numbering_splits_a_group_of_equal_rows(spark):
-    copies = spark.range(80_000, numPartitions=16).select(F.greatest("id", F.lit(60_000)).alias("value"))
+    copies = spark.range(80_000, numPartitions=16).select(
+        F.greatest("id", F.lit(60_000)).alias("value")
+    )
     keyed = with_ordered_key(copies, "key", ["value"])
     assert max(spark.read.parquet(path).count() for path in keyed.inputFiles()) < 80_000 / 4
-    assert rows(keyed.agg(F.count_distinct("key"), F.min("key"), F.max("key"))) == [(80_000, 1, 80_000)]
+    assert rows(keyed.agg(F.count_distinct("key"), F.min("key"), F.max("key"))) == [
+        (80_000, 1, 80_000),
+    ]
 
 
 @pytest.mark.usefixtures("at_either_size")
 def test_running_sums_continue_across_blocks(spark):
     random = Random(2)
-    groups = {name: [random.randrange(-9, 99) for _ in range(size)] for name, size in {"a": 3, "hot": 500, "z": 1}.items()}
+    groups = {
+        name: [random.randrange(-9, 99) for _ in range(size)]
+        for name, size in {"a": 3, "hot": 500, "z": 1}.items()
+    }
     expected = [
         (name, step, value, running, step + 1, sum(values))
         for name, values in groups.items()
@@ -49,18 +56,24 @@ def test_running_sums_continue_across_blocks(spark):
     ]
     source = table(spark, "name string, step int, value int", [row[:3] for row in expected])
     summed = with_running_sum(source, "value", ["step"], by=["name"])
-    assert_same_rows(summed.select(*source.columns, "running_sum", "position", "group_sum"), expected)
+    assert_same_rows(
+        summed.select(*source.columns, "running_sum", "position", "group_sum"), expected
+    )
 
 
 @pytest.mark.usefixtures("as_if_large")
 def test_tied_values_share_a_rank(spark):
     values = [5] * 300 + list(range(100))
     expected = [(value, sum(other > value for other in values), 400) for value in set(values)]
-    assert_same_rows(value_ranks(table(spark, "value int", zip(values)), "value", descending=True), expected)
+    assert_same_rows(
+        value_ranks(table(spark, "value int", zip(values)), "value", descending=True), expected
+    )
 
 
 def test_top_k_is_cut_before_the_shuffle(spark):
-    top = top_k(spark.range(1000).withColumn("side", F.col("id") % 2), ["side"], [F.desc("id")], 2, "rank")
+    top = top_k(
+        spark.range(1000).withColumn("side", F.col("id") % 2), ["side"], [F.desc("id")], 2, "rank"
+    )
     assert "row_number(), 2, Partial" in plan_of(top)
     assert rows(top) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
 
@@ -68,11 +81,21 @@ def test_top_k_is_cut_before_the_shuffle(spark):
 def test_cube_counts_steady_and_mixed_entities_exactly(spark):
     random = Random(3)
     lines = [
-        (entity, random.choice("xyz"), entity % 3 if random.random() < 0.9 else None, entity % 2, random.randrange(9))
+        (
+            entity,
+            random.choice("xyz"),
+            entity % 3 if random.random() < 0.9 else None,
+            entity % 2,
+            random.randrange(9),
+        )
         for entity in random.choices(range(80), k=400)
     ]
     source = table(spark, "entity int, a string, b int, c int, amount int", lines)
-    expected = source.cube("a", "b", "c").agg(F.grouping_id().alias("rolled_up"), F.sum("amount").alias("amount"), F.count_distinct("entity").alias("entities"))
+    expected = source.cube("a", "b", "c").agg(
+        F.grouping_id().alias("rolled_up"),
+        F.sum("amount").alias("amount"),
+        F.count_distinct("entity").alias("entities"),
+    )
     cube = cube_with_distinct(source, ["a", "b", "c"], ["amount"], "entity", steady=["b", "c"])
     assert_same_rows(cube, expected.select(*cube.columns))
 
@@ -83,9 +106,14 @@ def test_components_of_a_long_chain_a_star_and_a_cycle(spark):
     star = [(1000, n) for n in range(1001, 1400)]
     odd = [(-1, -2), (-2, -3), (-3, -1), (-1, -2), (-9, -9), (-8, None)]
     members = defaultdict(set)
-    for node, component in rows(connected_components(table(spark, "a int, b int", chain + star + odd))):
+    edges = table(spark, "a int, b int", chain + star + odd)
+    for node, component in rows(connected_components(edges)):
         members[component].add(node)
-    assert sorted(members.values(), key=min) == [{-1, -2, -3}, set(range(101)), set(range(1000, 1400))]
+    assert sorted(members.values(), key=min) == [
+        {-1, -2, -3},
+        set(range(101)),
+        set(range(1000, 1400)),
+    ]
 
 
 @pytest.fixture
@@ -93,9 +121,12 @@ def baskets() -> list[set[str]]:
     """Small and large random baskets, some of which hold a bundle of five items."""
     random = Random(4)
     items = [f"item{n:02}" for n in range(40)]
-    sizes = [random.randrange(1, 5) for _ in range(120)] + [random.randrange(5, 14) for _ in range(12)] + [40]
+    sizes = [*random.choices(range(1, 5), k=120), *random.choices(range(5, 14), k=12), 40]
     bundles = [set(items[:5]) if random.random() < 0.05 else set() for _ in sizes]
-    return [set(random.sample(items, size)) | bundle for size, bundle in zip(sizes, bundles, strict=True)]
+    return [
+        set(random.sample(items, size)) | bundle
+        for size, bundle in zip(sizes, bundles, strict=True)
+    ]
 
 
 def mined(spark, baskets: list[set[str]], min_count: int) -> Baskets:
@@ -127,7 +158,9 @@ def test_sets_of_any_size_are_exact(spark, baskets):
         for chosen, count in set_counts(baskets, size).items()
         if count >= 4
     ]
-    expected = [(chosen, count, top) for chosen, count, top in candidates if 100 * count >= 25 * top]
+    expected = [
+        (chosen, count, top) for chosen, count, top in candidates if 100 * count >= 25 * top
+    ]
     assert len(candidates) > len(expected) and max(len(row[0]) for row in expected) == 5
     assert_same_rows(mined(spark, baskets, 4).sets(min_percent=25), expected)
 
@@ -136,7 +169,9 @@ def test_a_basket_of_every_item_is_counted_without_pairing_it_up(spark):
     """Pairing the 100,000 items of basket -1 would give five billion rows."""
     items = spark.range(100_000).selectExpr("explode(array(-1, id DIV 2)) AS basket", "id AS item")
     pairs = Baskets(items, min_count=2).pairs()
-    assert rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count()) == [(1, 2, 50_000)]
+    assert rows(pairs.groupBy(F.col("item_b") - F.col("item_a"), "baskets").count()) == [
+        (1, 2, 50_000),
+    ]
 
 
 def test_heavy_values_are_found_however_they_are_spread(spark):

@@ -1,6 +1,5 @@
 """Reading files and databases. The damaged files here are made up for the tests."""
 
-from datetime import datetime
 from uuid import uuid4
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -13,7 +12,7 @@ from starwright.sources import feeds
 from starwright.sources.databases import DatabaseTable
 from starwright.sources.delimited import read_delimited
 from starwright.sources.deliveries import read_deliveries
-from starwright.sources.tables import RAW_COLUMNS, SCHEMAS
+from starwright.sources.tables import RAW_COLUMNS
 from starwright.sources.xml_records import read_xml
 from starwright.storage.store import Store
 from tests.support import (
@@ -23,7 +22,6 @@ from tests.support import (
     query,
     read_inputs,
     rows,
-    table,
     workbook,
     write_inputs,
 )
@@ -31,13 +29,25 @@ from tests.support import (
 
 def test_lines_with_a_wrong_field_count_are_set_aside(spark, tmp_path):
     files = [
-        delivery("a", "regions", 'H\r\n Cañada |"NM||West\r\n\r\nshort|line'.encode("latin-1"), charset="ISO-8859-1"),
+        delivery(
+            "a",
+            "regions",
+            'H\r\n Cañada |"NM||West\r\n\r\nshort|line'.encode("latin-1"),
+            charset="ISO-8859-1",
+        ),
+        delivery("w", "products", b"H\nP1\t\x80 \x93\xe9\x81\tKeg", charset="windows-1252"),
         delivery("b", "stock", b"H\n1;2;3;4\n"),
         delivery("c", "stock", b"H\n1;2;3\n", charset="KLINGON"),
     ]
-    source, staging = write_inputs(tmp_path / "in", {"inbound_files": files}), str(tmp_path / "staging")
+    source, staging = (
+        write_inputs(tmp_path / "in", {"inbound_files": files}),
+        str(tmp_path / "staging"),
+    )
     landed = landing.land_delimited_files(spark, source, staging)
-    assert rows(landed) == [("a", "regions", " Cañada ", '"NM', None, "West", *[None] * 5)]
+    assert rows(landed) == [
+        ("a", "regions", " Cañada ", '"NM', None, "West", *[None] * 5),
+        ("w", "products", *[None] * 4, "P1", "€ “é\ufffd", "Keg", None, None),
+    ]
     assert rows(Store(spark, staging).read("unreadable_lines")) == [
         ("a", "regions", "short|line", "wrong number of fields"),
         ("b", "stock", "1;2;3;4", "wrong number of fields"),
@@ -46,7 +56,8 @@ def test_lines_with_a_wrong_field_count_are_set_aside(spark, tmp_path):
 
 
 def test_both_ways_of_reading_a_folder_of_text_agree(spark, tmp_path):
-    text = 'CITY|STATE|CODE|REGION\r\n Cañada |"NM|00501|\r\n\r\nshort|line\r\na|b|c|d|e\r\ncut|off|0|We'
+    lines = ["H|E|A|D", ' Cañada |"NM|00501|', "", "short|line", "a|b|c|d|e", "cut|off|0|We"]
+    text = "\r\n".join(lines)
     (tmp_path / "regions.txt").write_bytes(text.encode("latin-1"))
     split = read_delimited(spark, str(tmp_path), RAW_COLUMNS["raw_geography"], "|", "ISO-8859-1")
     whole = feeds.REGIONS.decode(read_deliveries(spark, str(tmp_path), "regions", "ISO-8859-1"))
@@ -57,18 +68,25 @@ def test_both_ways_of_reading_a_folder_of_text_agree(spark, tmp_path):
 
 def test_xml_values_are_resolved_and_damaged_files_give_nothing(spark, tmp_path):
     spelled = (
-        b"<customers><customer><customer_id>\n 007\t</customer_id><full_name>A &amp; <!-- x -->B</full_name>"
-        b"<city><![CDATA[<O'Hare>]]></city><state> </state><birth_date/><remark>x</remark>"
-        b"</customer><customer/></customers>"
+        b"<customers><customer><customer_id>\n 007\t</customer_id>"
+        b"<full_name>A &amp; <!-- x -->B</full_name><city><![CDATA[<O'Hare>]]></city>"
+        b"<state> </state><birth_date/><remark>x</remark></customer><customer/></customers>"
     )
     files = [
         delivery("spelled", "retail", spelled),
-        delivery("latin", "wholesale", customer_file({"company_name": "Almacén Ω"}, encoding="ISO-8859-1")),
+        delivery(
+            "latin",
+            "wholesale",
+            customer_file({"company_name": "Almacén Ω"}, encoding="ISO-8859-1"),
+        ),
         delivery("cut", "retail", spelled[:-5]),
         delivery("empty", "retail", b""),
         delivery("alien", "retail", b'<?xml version="1.0" encoding="KLINGON"?><customers/>'),
     ]
-    source, staging = write_inputs(tmp_path / "in", {"inbound_files": files}), str(tmp_path / "staging")
+    source, staging = (
+        write_inputs(tmp_path / "in", {"inbound_files": files}),
+        str(tmp_path / "staging"),
+    )
     assert rows(landing.land_customer_xml(spark, source, staging)) == [
         ("latin", "wholesale", None, None, "Almacén Ω", None, None, None, None),
         ("spelled", "retail", "007", "A & B", None, None, "<O'Hare>", None, None),
@@ -80,7 +98,9 @@ def test_xml_values_are_resolved_and_damaged_files_give_nothing(spark, tmp_path)
 
 def test_delivered_xml_agrees_with_another_parser(spark, odd_dir):
     def value(record, tag):
-        nodes = [node for element in record.getElementsByTagName(tag)[:1] for node in element.childNodes]
+        nodes = [
+            node for element in record.getElementsByTagName(tag)[:1] for node in element.childNodes
+        ]
         return "".join(node.data for node in nodes).strip() or None
 
     expected = []
@@ -89,7 +109,10 @@ def test_delivered_xml_agrees_with_another_parser(spark, odd_dir):
             records = minidom.parseString(content).getElementsByTagName("customer")
         except ExpatError:
             continue
-        expected += [(name, feed, *(value(record, tag) for tag in feeds.CUSTOMER_FIELDS)) for record in records]
+        expected += [
+            (name, feed, *(value(record, tag) for tag in feeds.CUSTOMER_FIELDS))
+            for record in records
+        ]
     assert expected
     assert_same_rows(landing.land_customer_xml(spark, odd_dir), expected)
 
@@ -108,7 +131,11 @@ def test_workbook_cells_come_as_stored_and_in_their_columns(spark, tmp_path):
         '<row r="3"><c r="A3"/><c r="B3" t="s"><v>2</v></c></row>'
         '<row r="7"><c r="B7" t="inlineStr"><is><t> é </t></is></c><c r="AB7"><v>1</v></c></row>'
         '<row><c t="str"><f>A1</f><v>x</v></c><c><v>0</v></c><c r="G8"><v>7</v></c></row>',
-        shared=["<t>DATE</t>", "<r><t>New </t></r><r><t>Year</t></r><rPh><t>hint</t></rPh>", "<t/>"],
+        shared=[
+            "<t>DATE</t>",
+            "<r><t>New </t></r><r><t>Year</t></r><rPh><t>hint</t></rPh>",
+            "<t/>",
+        ],
     )
     files = [
         delivery("days", "holidays", content),
@@ -118,15 +145,21 @@ def test_workbook_cells_come_as_stored_and_in_their_columns(spark, tmp_path):
         delivery("dangling", "holidays", workbook('<row><c t="s"><v>5</v></c></row>')),
         delivery("empty", "employees", b""),
     ]
-    source, staging = write_inputs(tmp_path / "in", {"inbound_files": files}), str(tmp_path / "staging")
+    source, staging = (
+        write_inputs(tmp_path / "in", {"inbound_files": files}),
+        str(tmp_path / "staging"),
+    )
     landed = landing.land_workbooks(spark, source, staging)
-    assert rows(landed.where("feed = 'holidays'").select("sheet_row", "serial", "holiday_name")) == [
+    holidays = landed.where("feed = 'holidays'").select("sheet_row", "serial", "holiday_name")
+    assert rows(holidays) == [
         (1, "DATE", None),
         (2, "40179.75", "New Year"),
         (7, None, " é "),
         (8, "x", "0"),
     ]
-    staff = landed.where("feed = 'employees'").select("sheet_row", "employee_id", "education_level", "serial")
+    staff = landed.where("feed = 'employees'").select(
+        "sheet_row", "employee_id", "education_level", "serial"
+    )
     assert rows(staff) == [(2, "40179.75", None, None), (7, None, None, None), (8, "x", "7", None)]
     assert Store(spark, staging).read("unreadable_workbooks").count() == 4
 
@@ -134,36 +167,55 @@ def test_workbook_cells_come_as_stored_and_in_their_columns(spark, tmp_path):
 @pytest.fixture
 def embedded_database(spark) -> str:
     """The URL of an in-memory database inside Spark's own process; it opens no port."""
-    spark._jvm.System.setProperty("derby.stream.error.method", "java.io.OutputStream.nullOutputStream")
+    spark._jvm.System.setProperty(
+        "derby.stream.error.method", "java.io.OutputStream.nullOutputStream"
+    )
     return f"jdbc:derby:memory:test_{uuid4().hex};create=true"
 
 
 def test_databases_are_extracted_whole_in_pieces(spark, embedded_database):
-    # This time does not exist in the session's zone, whose clocks skip from 02:00 to 03:00.
-    skipped, pull = datetime(2009, 3, 8, 2, 30, 0, 999_999), datetime(2009, 9, 1)
-    lines = [(key, "current", pull, " f1 ", skipped, "", None, "é", -3, "East") for key in (-5, 1, 2, 999, 2**40)]
-    for name, content in {"current_sales": lines, "old_sales": [], "one_sale": lines[:1]}.items():
-        table(spark, SCHEMAS["billing_extract"], content).write.jdbc(embedded_database, name)
-    sources = [DatabaseTable(embedded_database, name, pieces=3) for name in ("current_sales", "old_sales", "one_sale")]
+    keys = {"current_sales": [-5, 1, 2, 999, 2**40], "old_sales": [], "one_sale": [7]}
+    statement = spark._jvm.java.sql.DriverManager.getConnection(embedded_database).createStatement()
+    for name, row_ids in keys.items():
+        statement.execute(
+            f"""CREATE TABLE {name} ("row_id" BIGINT, source_db VARCHAR(9), invoice_id VARCHAR(9),
+                sale_time TIMESTAMP, customer_id VARCHAR(9), employee_id VARCHAR(9),
+                product_id VARCHAR(9), quantity INT, region VARCHAR(9))"""
+        )
+        for row_id in row_ids:
+            # This time does not exist in the session's zone, whose clocks skip to 03:00 that night.
+            statement.execute(
+                f"""INSERT INTO {name} VALUES ({row_id}, 'current', ' f1 ',
+                    '2009-03-08 02:30:00.999999', '', NULL, 'é', -3, 'East')"""
+            )
+    sources = [DatabaseTable(embedded_database, name, pieces=3) for name in keys]
     assert sources[0].read(spark).rdd.getNumPartitions() == 3
     assert rows(landing.extract_sales_databases(spark, sources)) == [
-        (key, "current", " f1 ", "2009-03-08 02:30:00", "", None, "é", "-3", "East") for key in (-5, -5, 1, 2, 999, 2**40)
+        (row_id, "current", " f1 ", "2009-03-08 02:30:00", "", None, "é", "-3", "East")
+        for row_id in (-5, 1, 2, 7, 999, 2**40)
     ]
 
 
 def test_whole_load_stages_every_source_and_can_be_rerun(spark, odd_dir, tmp_path):
-    places = {"staging_dir": str(tmp_path / "staging"), "warehouse_dir": str(tmp_path / "warehouse")}
+    places = {
+        "staging_dir": str(tmp_path / "staging"),
+        "warehouse_dir": str(tmp_path / "warehouse"),
+    }
     counts = rows(sources_to_warehouse(spark, odd_dir, **places))
     assert rows(sources_to_warehouse(spark, odd_dir, **places)) == counts
 
     staged = read_inputs(odd_dir)
-    staged["raw_sales"] = query(odd_dir, "SELECT * EXCLUDE (origin) FROM union_sales_sources").fetchall()
+    staged["raw_sales"] = query(
+        odd_dir, "SELECT * EXCLUDE (origin) FROM union_sales_sources"
+    ).fetchall()
     for job in (landing.land_delimited_files, landing.land_customer_xml, landing.land_workbooks):
         for record in job(spark, odd_dir).withColumnRenamed("holiday_name", "name").collect():
             name = next(feed.table for feed in feeds.ALL_FEEDS if feed.name == record.feed)
             staged[name].append(tuple(record[column] for column in RAW_COLUMNS[name]))
     by_hand = write_inputs(tmp_path / "by hand", staged)
-    loaded = query(by_hand, "SELECT 'warehouse', table_name, row_count FROM warehouse_refresh").fetchall()
+    loaded = query(
+        by_hand, "SELECT 'warehouse', table_name, row_count FROM warehouse_refresh"
+    ).fetchall()
     assert counts == rows([("staging", name, len(staged[name])) for name in RAW_COLUMNS] + loaded)
 
 

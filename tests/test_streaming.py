@@ -2,6 +2,7 @@
 
 from datetime import date
 from decimal import Decimal
+from functools import partial
 
 import pytest
 from pyspark.errors import StreamingQueryException
@@ -43,9 +44,10 @@ def deliver_and_crash(request, monkeypatch):
         raise ConnectionError("lost the cluster")
 
     def deliver(arrivals, *records):
-        with monkeypatch.context() as patched, pytest.raises(StreamingQueryException, match="lost the"):
+        with monkeypatch.context() as patched:
             patched.setattr(Warehouse, "publish", crash)
-            arrivals.deliver(*records)
+            with pytest.raises(StreamingQueryException, match="lost the cluster"):
+                arrivals.deliver(*records)
 
     return deliver
 
@@ -56,7 +58,7 @@ def sale(day: str, units: int, product: str = "P1") -> tuple:
 
 def test_lines_are_priced_exactly_once(spark, small_dir, tmp_path, deliver_and_crash):
     prices, _ = prices_and_rules(Inputs(spark, small_dir))
-    job = Arrivals(spark, tmp_path, "raw_sales", lambda lines, to: sales.start_pricing(lines, prices, to))
+    job = Arrivals(spark, tmp_path, "raw_sales", partial(sales.start_pricing, prices=prices))
     deliver_and_crash(job, sale("2008-01-01", 1), sale("2001-01-01", 1), sale("soon", 1))
     warehouse = job.deliver(sale("2008-01-01", 1), sale("2006-01-01", 1))
     amounts = warehouse.read("priced_lines").select("line_amount")
@@ -68,9 +70,9 @@ def test_lines_are_priced_exactly_once(spark, small_dir, tmp_path, deliver_and_c
 def test_late_lines_earn_and_lose_a_discount(spark, small_dir, tmp_path, deliver_and_crash):
     inputs = Inputs(spark, small_dir)
     prices, rules = prices_and_rules(inputs)
-
-    def start(lines, location):
-        return sales.start_invoicing(lines, prices, rules, location, inputs["raw_sales"])
+    start = partial(
+        sales.start_invoicing, prices=prices, rules=rules, typical_sales=inputs["raw_sales"]
+    )
 
     def invoice_after(*lines) -> tuple:
         [(_, line_count, *amounts)] = rows(sales.live_invoices(job.deliver(*lines)).read())
@@ -83,10 +85,14 @@ def test_late_lines_earn_and_lose_a_discount(spark, small_dir, tmp_path, deliver
 
 
 def test_redelivered_lines_count_once(spark, small_dir, tmp_path, deliver_and_crash):
-    catalogue = product_attributes(Inputs(spark, small_dir)["raw_products"], "category", "capacity_litres")
-    products = Lookup(catalogue, "product_id")
-    job = Arrivals(spark, tmp_path, "raw_sales", lambda lines, to: sales.start_consumption_totals(lines, products, to))
-    deliver_and_crash(job, sale("2090-01-01", 1), sale("2007-01-01", 3, "P2"), sale("2007-01-01", 3, "P2"))
+    catalogue = product_attributes(
+        Inputs(spark, small_dir)["raw_products"], "category", "capacity_litres"
+    )
+    start = partial(sales.start_consumption_totals, products=Lookup(catalogue, "product_id"))
+    job = Arrivals(spark, tmp_path, "raw_sales", start)
+    deliver_and_crash(
+        job, sale("2090-01-01", 1), sale("2007-01-01", 3, "P2"), sale("2007-01-01", 3, "P2")
+    )
     warehouse = job.deliver(sale("2007-01-01", 3, "P2"), sale("2007-01-01", 3, "p2"))
     assert rows(warehouse.read("daily_consumption")) == [
         (date(2007, 1, 1), "Beer", 2, 6, Decimal("1.98")),
@@ -97,7 +103,9 @@ def test_redelivered_lines_count_once(spark, small_dir, tmp_path, deliver_and_cr
 def test_older_count_never_replaces_a_newer_one(spark, tmp_path, deliver_and_crash):
     job = Arrivals(spark, tmp_path, "raw_stock", stock.start_stock_levels)
     deliver_and_crash(job, ("1/2/2003 01:00:00 p.m.", "P1", "7"), ("1/2/2003", "P2", "7"))
-    warehouse = job.deliver(("1/2/2003 12:00:00 p.m.", "p1", "1"), ("1/2/2003 12:00:00 a.m.", "P2", "6"))
+    warehouse = job.deliver(
+        ("1/2/2003 12:00:00 p.m.", "p1", "1"), ("1/2/2003 12:00:00 a.m.", "P2", "6")
+    )
     assert rows(stock.latest_stock(warehouse).read()) == [
         ("P1", "2003-01-02 13:00:00", 7, 2),
         ("P2", "2003-01-02 00:00:00", 6, 2),
@@ -110,7 +118,12 @@ def test_same_bytes_load_once_under_any_name(spark, small_dir, tmp_path, deliver
     dim_product(spark, small_dir, job.location)
     content = stock_file("9/1/2009;P1;5", "9/1/2009;P1;five")
     deliver_and_crash(job, delivery("a", "stock", content), delivery("b", "stock", content))
-    warehouse = job.deliver(delivery("c", "stock", content), delivery("a", "stock", stock_file("9/1/2009;P1;5")))
-    assert rows(warehouse.read("fact_inventory").select("inventory_key", "stock_quantity")) == [(1, 5), (2, 5)]
-    assert rows(warehouse.read(stock.REJECTED_LINES).select("file_name", "reason")) == [("a", "unreadable quantity")]
+    warehouse = job.deliver(
+        delivery("c", "stock", content), delivery("a", "stock", stock_file("9/1/2009;P1;5"))
+    )
+    fact = warehouse.read("fact_inventory")
+    assert rows(fact.select("inventory_key", "stock_quantity")) == [(1, 5), (2, 5)]
+    assert rows(warehouse.read(stock.REJECTED_LINES).select("file_name", "reason")) == [
+        ("a", "unreadable quantity"),
+    ]
     assert warehouse.read(stock.LOADED_DELIVERIES).count() == 2

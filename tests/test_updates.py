@@ -35,7 +35,11 @@ def location(tmp_path) -> str:
 @pytest.fixture
 def business_with(tmp_path_factory):
     """Write the small business's inputs with some tables added or replaced."""
-    return lambda **tables: write_inputs(tmp_path_factory.mktemp("in"), {**SMALL_BUSINESS, **tables})
+
+    def write(**tables) -> str:
+        return write_inputs(tmp_path_factory.mktemp("in"), {**SMALL_BUSINESS, **tables})
+
+    return write
 
 
 def person(customer_id: str, name: str | None, city: str = "Austin") -> dict[str, str | None]:
@@ -55,7 +59,9 @@ SECOND_PULL = [
 ]
 
 
-@pytest.mark.parametrize("pulls", [(FIRST_PULL, SECOND_PULL, SECOND_PULL), (SECOND_PULL, FIRST_PULL)])
+@pytest.mark.parametrize(
+    "pulls", [(FIRST_PULL, SECOND_PULL, SECOND_PULL), (SECOND_PULL, FIRST_PULL)]
+)
 def test_pulls_give_one_result_in_any_order(spark, business_with, location, pulls):
     for pull in pulls:
         ledger = upsert_sales_invoices(spark, business_with(billing_extract=pull), location)
@@ -77,8 +83,13 @@ def test_reloading_a_year_touches_no_other(spark, odd_dir, location, tmp_path):
     summary = """SELECT year, month, count(*), count(DISTINCT invoice_id), sum(units), sum(litres),
                         max(invoice_net) FROM sales_star WHERE year {} 2009 GROUP BY ALL"""
     surviving = query(odd_dir, "SELECT * FROM surviving_sales").fetchall()
-    corrected = write_inputs(tmp_path / "corrected", {**read_inputs(odd_dir), "raw_sales": surviving})
-    expected = query(odd_dir, summary.format("<>")).fetchall() + query(corrected, summary.format("=")).fetchall()
+    corrected = write_inputs(
+        tmp_path / "corrected", {**read_inputs(odd_dir), "raw_sales": surviving}
+    )
+    expected = (
+        query(odd_dir, summary.format("<>")).fetchall()
+        + query(corrected, summary.format("=")).fetchall()
+    )
     for _ in range(2):
         assert_same_rows(reload_sales_year(spark, odd_dir, location), expected)
     assert closed_files() == before
@@ -104,7 +115,10 @@ def merged_by_hand(spark, source: str, tmp_path) -> list[tuple]:
 
     master = "SELECT * EXCLUDE (candidates) FROM customer_master"
     old = {row[0]: row[1:] for row in query(source, master).fetchall()}
-    new = {row[0]: row[1:] for row in query(write_inputs(tmp_path / "latest", latest), master).fetchall()}
+    new = {
+        row[0]: row[1:]
+        for row in query(write_inputs(tmp_path / "latest", latest), master).fetchall()
+    }
     return [
         (key, "inserted" if key not in old else "unchanged" if row == old[key] else "updated", *row)
         for key, row in {**old, **new}.items()
@@ -123,7 +137,11 @@ def test_merge_and_repair_agree_with_brute_force(spark, data_dir, tmp_path):
     inserted = {row[0]: (row[4], row[-1]) for row in expected if row[1] == "inserted"}
     waiting = """SELECT billed_customer_id, count(*), sum(litres), min(sale_date), max(sale_date)
                  FROM sales_star WHERE customer_id = 'Unknown' GROUP BY ALL"""
-    moved = [(key, *inserted[key], *sales) for key, *sales in query(source, waiting).fetchall() if key in inserted]
+    moved = [
+        (key, *inserted[key], *sales)
+        for key, *sales in query(source, waiting).fetchall()
+        if key in inserted
+    ]
     assert moved
     assert_same_rows(rekey_late_customers(spark, source), moved)
 
@@ -135,11 +153,18 @@ def test_keys_survive_later_merges_and_old_files_change_nothing(spark, business_
 
     newer = [
         delivery("a", "retail", customer_file(person("C1", "Loses the tie")), day=2),
-        delivery("b", "retail", customer_file(person("c1", "Ana Moved"), person("B1", "New")), day=2),
+        delivery(
+            "b", "retail", customer_file(person("c1", "Ana Moved"), person("B1", "New")), day=2
+        ),
         delivery("c", "retail", customer_file(person("C1", None)), day=3),
     ]
-    older = delivery("z", "retail", customer_file(person("C1", "Stale"), person("A1", "Late", "Atlantis")))
-    untouched = [("C2", 2, "unchanged", "Bo Li", "Unknown"), ("W1", 3, "unchanged", "Acme LLC", "South")]
+    older = delivery(
+        "z", "retail", customer_file(person("C1", "Stale"), person("A1", "Late", "Atlantis"))
+    )
+    untouched = [
+        ("C2", 2, "unchanged", "Bo Li", "Unknown"),
+        ("W1", 3, "unchanged", "Acme LLC", "South"),
+    ]
     assert merge(*newer) == [
         ("B1", 4, "inserted", "New", "South"),
         ("C1", 1, "updated", "Ana Moved", "South"),
@@ -154,7 +179,9 @@ def test_keys_survive_later_merges_and_old_files_change_nothing(spark, business_
 
 
 def test_repair_changes_two_keys_of_waiting_rows_only(spark, business_with, location):
-    still_unknown = [("I5", "2008-01-01", customer, "E1", "P1", "1", None) for customer in ("C9", None)]
+    still_unknown = [
+        ("I5", "2008-01-01", customer, "E1", "P1", "1", None) for customer in ("C9", None)
+    ]
     source = business_with(
         raw_sales=SMALL_BUSINESS["raw_sales"] + still_unknown,
         inbound_files=[delivery("late", "retail", customer_file(person("c8", "Late Buyer")))],
@@ -162,7 +189,9 @@ def test_repair_changes_two_keys_of_waiting_rows_only(spark, business_with, loca
     fact_sales(spark, source, location)
     before = Warehouse(spark, location).read("fact_sales")
 
-    assert [row[:4] for row in rows(rekey_late_customers(spark, source, location))] == [("C8", "Minorista", "South", 1)]
+    assert [row[:4] for row in rows(rekey_late_customers(spark, source, location))] == [
+        ("C8", "Minorista", "South", 1),
+    ]
     assert rows(rekey_late_customers(spark, source, location)) == []
 
     after = Warehouse(spark, location).read("fact_sales")
@@ -191,4 +220,8 @@ def test_stock_files_load_whole_and_once(spark, business_with, small_dir, locati
     assert stored(FILE_VIOLATIONS, "file_name", "reason") == [("fixed later", "unreadable day")]
 
     assert load("9/30/2009;P2;7") == {"good": "loaded", "fixed later": "loaded"}
-    assert stored("fact_inventory", "inventory_key", "stock_quantity")[2:] == [(3, 5), (4, 6), (5, 7)]
+    assert stored("fact_inventory", "inventory_key", "stock_quantity")[2:] == [
+        (3, 5),
+        (4, 6),
+        (5, 7),
+    ]

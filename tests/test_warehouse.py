@@ -1,21 +1,29 @@
 """Full loads: a small business worked out by hand, recovery, the catalog and stored reports."""
 
+from dataclasses import replace
 from datetime import date
 from decimal import Decimal
 
 import pytest
 
+from starwright.model.products import STANDARD_RULES
 from starwright.model.schema import TABLES
-from starwright.model.star import DerivedStar, Slicers, StoredStar, open_star
-from starwright.model.warehouse import Warehouse
+from starwright.model.warehouse import ConstraintViolation, Warehouse
 from starwright.plans import steps
+from starwright.plans.load_order import STEPS, load_tables
 from starwright.plans.publishing import publish_staging_views, register_warehouse, warehouse_catalog
 from starwright.plans.refresh import warehouse_refresh
 from starwright.reports.consumption import holiday_weekend_effect
 from starwright.reports.dashboard import FLAVOURED_BOTTLES, dashboard_refresh
 from starwright.reports.revenue import net_revenue_by_month
 from starwright.reports.stock import report_stock_by_category
-from tests.support import assert_same_rows, plan_of, query, rows
+from starwright.sources.tables import Inputs
+from starwright.star import open_star
+from starwright.star.derived import DerivedStar
+from starwright.star.slicers import Slicers
+from starwright.star.stored import StoredStar
+from tests.samples import SMALL_BUSINESS
+from tests.support import assert_same_rows, plan_of, query, rows, write_inputs
 
 
 @pytest.fixture(scope="module")
@@ -51,8 +59,10 @@ def test_small_sales_fact_is_as_worked_out_by_hand(small):
 
 
 def test_small_reports_are_as_worked_out_by_hand(spark, small):
-    assert sum(row[-1] for row in rows(net_revenue_by_month(spark, small.folder.path))) == Decimal("163.97")
-    assert rows(report_stock_by_category(spark, small.folder.path)) == [(2002, 1, "Cola", 25, 1)]
+    assert sum(row[-1] for row in rows(net_revenue_by_month(spark, small.location))) == Decimal(
+        "163.97"
+    )
+    assert rows(report_stock_by_category(spark, small.location)) == [(2002, 1, "Cola", 25, 1)]
     holidays = small.read("dim_date").where("is_holiday").select("calendar_date")
     assert rows(holidays) == [(date(2002, 1, 1),), (date(2008, 12, 25),)]
 
@@ -74,7 +84,9 @@ def test_every_candidate_row_is_loaded_or_rejected_with_a_reason(spark, odd_dir,
     assert all(warehouse.read(name).where("reason IS NOT NULL").count() for name in companions)
 
 
-@pytest.mark.parametrize("slicers", [Slicers(), FLAVOURED_BOTTLES, Slicers(region=["Unknown"], year=[2007])])
+@pytest.mark.parametrize(
+    "slicers", [Slicers(), FLAVOURED_BOTTLES, Slicers(region=["Unknown"], year=[2007])]
+)
 def test_stored_and_derived_stars_agree(spark, odd_dir, loaded, slicers):
     stored, derived = open_star(spark, loaded, slicers), open_star(spark, odd_dir, slicers)
     assert isinstance(stored, StoredStar) and isinstance(derived, DerivedStar)
@@ -86,9 +98,13 @@ def test_stored_and_derived_stars_agree(spark, odd_dir, loaded, slicers):
     assert_same_rows(stored.inventory(*stock), derived.inventory(*stock))
 
 
-@pytest.mark.parametrize("report", [dashboard_refresh, holiday_weekend_effect, net_revenue_by_month])
+@pytest.mark.parametrize(
+    "report", [dashboard_refresh, holiday_weekend_effect, net_revenue_by_month]
+)
 def test_report_on_a_loaded_warehouse_matches_its_sql(spark, odd_dir, loaded, report):
-    assert_same_rows(report(spark, loaded), query(odd_dir, f"SELECT * FROM {report.__name__}").fetchall())
+    assert_same_rows(
+        report(spark, loaded), query(odd_dir, f"SELECT * FROM {report.__name__}").fetchall()
+    )
 
 
 def test_stored_report_reads_only_its_years_and_columns(spark, loaded):
@@ -98,34 +114,65 @@ def test_stored_report_reads_only_its_years_and_columns(spark, loaded):
     assert "ReadSchema: struct<date_key:int,litres:decimal(12,3)>" in plan_of(sales)
 
 
-def test_failed_load_stays_hidden_and_resumes_without_redoing_steps(spark, small_dir, small, tmp_path, monkeypatch):
+def test_failed_load_stays_hidden_and_resumes_without_redoing_steps(
+    spark, small_dir, small, tmp_path, monkeypatch
+):
     def crash(inputs, warehouse):
         steps.load_invoice_totals(inputs, warehouse)
         raise ConnectionError("lost the cluster")
 
     def writes() -> dict[str, int]:
-        return {name: len(list((tmp_path / name).glob("write=*"))) for name in steps.STEPS}
+        return {name: len(list((tmp_path / name).glob("write=*"))) for name in STEPS}
 
     with monkeypatch.context() as patched, pytest.raises(ConnectionError):
-        patched.setitem(steps.STEPS, "invoice_totals", crash)
+        patched.setitem(STEPS, "invoice_totals", crash)
         warehouse_refresh(spark, small_dir, str(tmp_path), load_id="monday")
     assert not Warehouse(spark, str(tmp_path)).tables
 
     resumed = rows(warehouse_refresh(spark, small_dir, str(tmp_path), load_id="monday"))
     assert rows(warehouse_refresh(spark, small_dir, str(tmp_path), load_id="monday")) == resumed
-    assert writes() == {**dict.fromkeys(steps.STEPS, 1), "invoice_totals": 2}
+    assert writes() == {**dict.fromkeys(STEPS, 1), "invoice_totals": 2}
     warehouse = Warehouse(spark, str(tmp_path))
     assert warehouse.release == 1
     for name in small.tables:
         assert_same_rows(warehouse.read(name), small.read(name))
 
 
+def test_repeated_ids_can_multiply_be_resolved_or_stop_the_load(spark, tmp_path):
+    catalogue = [*SMALL_BUSINESS["raw_products"], ("p1", "Diet Cola", "2 Liter")]
+    inputs = Inputs(spark, write_inputs(tmp_path, {**SMALL_BUSINESS, "raw_products": catalogue}))
+
+    def product_keys(policy: str) -> list[tuple]:
+        warehouse = Warehouse(spark, repeated_ids=policy)
+        load_tables(inputs, warehouse, "dim_product", "fact_inventory")
+        return rows(warehouse.read("fact_inventory").select("product_key"))
+
+    assert product_keys("all") == [(1,), (1,), (4,), (4,)]
+    assert product_keys("first") == [(1,), (1,)]
+    with pytest.raises(ConstraintViolation, match="'P1'"):
+        product_keys("error")
+    with pytest.raises(ValueError, match="must be one of"):
+        product_keys("last")
+
+
+def test_product_rules_can_be_replaced(spark, small_dir):
+    rules = replace(
+        STANDARD_RULES, categories={"Fizzy": ["%cola%", "root%"]}, other_category="Still"
+    )
+    warehouse = Warehouse(spark, product_rules=rules)
+    products = load_tables(Inputs(spark, small_dir), warehouse, "dim_product").read("dim_product")
+    assert rows(products.select("category")) == [("Fizzy",), ("Fizzy",), ("Still",)]
+
+
 def test_catalog_describes_every_column(spark, small_dir, tmp_path):
     described = warehouse_catalog(spark, small_dir, str(tmp_path), namespace="described").collect()
     assert len(described) == 59
-    assert {row.column_name for row in described if row.is_primary} == {spec.key for spec in TABLES.values()}
+    assert {row.column_name for row in described if row.is_primary} == {
+        spec.key for spec in TABLES.values()
+    }
     assert sum(row.parent_table is not None for row in described) == 8
-    assert {(row.table_name, row.column_name): row.null_rows for row in described if not row.is_required} == {
+    optional = [row for row in described if not row.is_required]
+    assert {(row.table_name, row.column_name): row.null_rows for row in optional} == {
         ("dim_customer", "birth_date"): 3,
         ("dim_employee", "birth_date"): 2,
         ("dim_employee", "category"): 1,
@@ -149,8 +196,11 @@ def test_catalog_never_replaces_a_managed_table(spark, small):
 
 
 def test_views_read_the_loaded_dimensions_and_join_with_them(spark, small_dir, small):
-    publish_staging_views(spark, small_dir, small.folder.path, namespace="star")
+    publish_staging_views(spark, small_dir, small.location, namespace="star")
     assert any("/dim_customer/" in path for path in spark.table("stg_sales").inputFiles())
     assert "ExistingRDD" not in plan_of(spark.table("stg_sales"))
-    units = spark.sql("SELECT category, sum(units) FROM stg_sales JOIN star.dim_product USING (product_key) GROUP BY 1")
+    units = spark.sql(
+        "SELECT category, sum(units) "
+        "FROM stg_sales JOIN star.dim_product USING (product_key) GROUP BY category"
+    )
     assert rows(units) == [("Beer", 4), ("Cola", 15), ("Juices", 4)]
