@@ -9,7 +9,7 @@ from starwright.functions.dates import read_any_day
 from starwright.functions.text import is_filled, match_key, normal_id
 from starwright.model.geography import PLACE_COLUMNS, TOWN, addresses_by_town, places_by_town
 from starwright.model.schema import DIM_CUSTOMER
-from starwright.operators.lookups import LiveLookup, Lookup
+from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN, UNKNOWN_KEY
 from starwright.operators.screening import Screened, missing, screen
 from starwright.operators.stacking import union_labelled
@@ -42,16 +42,16 @@ def clean_customers(raw_retail: DataFrame, raw_wholesale: DataFrame) -> Screened
 
 
 def locate_customers(
-    records: DataFrame, customer_places: DataFrame, lookup: type[LiveLookup] = Lookup
+    records: DataFrame, customer_places: DataFrame, live: bool = False
 ) -> DataFrame:
     """The rows of the customer dimension without their keys: one per record and place in its town.
 
     The record's own postal code plays no part, so a town with two codes lists its customers twice.
     A record whose town is not known points to the unknown place.
     """
-    towns = lookup(places_by_town(customer_places).select(*TOWN, "customer_geo_key"), *TOWN)
-    located = towns.join(records, "left").fillna({"customer_geo_key": UNKNOWN_KEY})
-    return located.select(*DIM_CUSTOMER.attributes)
+    towns = places_by_town(customer_places).select(*TOWN, "customer_geo_key")
+    located = Lookup(towns, *TOWN, live=live).join(records, "left")
+    return located.fillna({"customer_geo_key": UNKNOWN_KEY}).select(*DIM_CUSTOMER.attributes)
 
 
 def master_records(records: DataFrame, places: DataFrame, per: Sequence[str] = ()) -> DataFrame:

@@ -9,7 +9,7 @@ from starwright.functions.dates import date_key
 from starwright.functions.measures import MONEY, litres
 from starwright.functions.rules import first_that_holds
 from starwright.model.typed import stock_counts, with_normal_ids
-from starwright.operators.lookups import LiveLookup
+from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 
@@ -20,9 +20,9 @@ INVOICE_AMOUNTS = ("invoice_gross", "invoice_discount", "invoice_net")
 class SalesDimensions:
     """What a sales line looks up, each by normal id. The customer brings the sale's place."""
 
-    products: LiveLookup
-    customers: LiveLookup
-    employees: LiveLookup
+    products: Lookup
+    customers: Lookup
+    employees: Lookup
 
     def attach(self, priced_lines: DataFrame, probe: DataFrame) -> DataFrame:
         """Pair priced lines with their dimension rows and add `litres`.
@@ -58,7 +58,7 @@ def invoice_out_of_range() -> Column:
 
 
 def sales_candidates(
-    priced_lines: DataFrame, invoices: LiveLookup, dimensions: SalesDimensions, calendar: DayRange
+    priced_lines: DataFrame, invoices: Lookup, dimensions: SalesDimensions, calendar: DayRange
 ) -> DataFrame:
     """The sales fact's rows before they are numbered, with a `reason` on those to reject.
 
@@ -95,7 +95,7 @@ def stock_fault(calendar: DayRange) -> Column:
 
 
 def inventory_candidates(
-    raw_stock: DataFrame, products: LiveLookup, calendar: DayRange
+    raw_stock: DataFrame, products: Lookup, calendar: DayRange
 ) -> DataFrame:
     """One row per stock count and catalogue row of its product, with a `reason` on those to reject.
 

@@ -4,6 +4,7 @@ from collections.abc import Callable
 from functools import partial
 
 from pyspark.sql import Column, DataFrame
+from pyspark.sql import functions as F
 
 from starwright.functions.dates import read_iso_day, read_us_day
 from starwright.functions.measures import PERCENT, PRICE
@@ -89,9 +90,10 @@ def stock_counts(raw_stock: DataFrame) -> DataFrame:
 
     The source calls the quantity a variation, but it is the level in stock.
     """
-    return with_normal_ids(raw_stock).withColumns(
-        {
-            "stock_date": read_column("raw_stock", "stock_time"),
-            "stock_quantity": read_column("raw_stock", "variation"),
-        }
+    readings = F.struct(
+        read_column("raw_stock", "stock_time").alias("stock_date"),
+        read_column("raw_stock", "variation").alias("stock_quantity"),
     )
+    # Spark copies a plain column's expression into every filter on it, but not a generator's. This
+    # way the day, which is slow to read, is read once.
+    return with_normal_ids(raw_stock).select("*", F.inline(F.array(readings)))

@@ -21,7 +21,7 @@ from starwright.model.schema import (
 )
 from starwright.model.typed import with_normal_ids
 from starwright.operators.constraints import measure_constraints, repeated_keys
-from starwright.operators.lookups import LiveLookup, Lookup
+from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 from starwright.session import side_by_side
@@ -75,23 +75,24 @@ class Warehouse(Store):
         """A dimension's rows without its unknown member, which must never match a business key."""
         return self.read(spec.name).where(F.col(spec.key) != UNKNOWN_KEY)
 
-    def product_lookup(self, lookup: type[LiveLookup] = Lookup) -> LiveLookup:
+    def product_lookup(self, live: bool = False) -> Lookup:
         """The keys and capacities of the stored products, by normal id."""
         products = self.members(DIM_PRODUCT).select("product_id", "product_key", "capacity_litres")
-        return self._by_id(products, lookup)
+        return self._by_id(products, live)
 
-    def sales_dimensions(self, lookup: type[LiveLookup] = Lookup) -> SalesDimensions:
+    def sales_dimensions(self, live: bool = False) -> SalesDimensions:
         """The surrogate keys that a sales line needs from the stored dimensions."""
 
-        def customers() -> LiveLookup:
+        def customers() -> Lookup:
             roles = to_sale_places(self.members(DIM_CUSTOMER_GEO), self.members(DIM_SALE_GEO))
-            places = lookup(roles.select("customer_geo_key", "sale_geo_key"), "customer_geo_key")
+            keys = roles.select("customer_geo_key", "sale_geo_key")
+            places = Lookup(keys, "customer_geo_key", live=live)
             placed = places.join(self.members(DIM_CUSTOMER), "left")
-            return self._by_id(placed.select("customer_id", "customer_key", "sale_geo_key"), lookup)
+            return self._by_id(placed.select("customer_id", "customer_key", "sale_geo_key"), live)
 
         staff = self.members(DIM_EMPLOYEE).select("employee_id", "employee_key")
-        products = partial(self.product_lookup, lookup)
-        employees = partial(self._by_id, staff, lookup)
+        products = partial(self.product_lookup, live)
+        employees = partial(self._by_id, staff, live)
         return SalesDimensions(*side_by_side(self.spark, products, customers, employees))
 
     def publish(self) -> None:
@@ -108,7 +109,7 @@ class Warehouse(Store):
         super().publish()
         self._published = self._folders()
 
-    def _by_id(self, members: DataFrame, lookup: type[LiveLookup]) -> LiveLookup:
+    def _by_id(self, members: DataFrame, live: bool) -> Lookup:
         """Look members up by their first column, a business id, minding `repeated_ids`."""
         members, (id_column, *others) = with_normal_ids(members), members.columns
         policy = self.notes.get("repeated ids", "all")
@@ -117,7 +118,7 @@ class Warehouse(Store):
             members = firsts.select(id_column, "first.*")
         elif policy == "error" and (example := repeated_keys(members, [id_column]).first()):
             raise ConstraintViolation(f"a repeated id would multiply facts: {example.asDict()}")
-        return lookup(members, id_column)
+        return Lookup(members, id_column, live=live)
 
     def _folders(self) -> dict[str, set[str]]:
         return {name: set(self.tables[name]["folders"]) for name in TABLES if name in self}

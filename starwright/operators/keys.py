@@ -36,14 +36,22 @@ def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame
 
 
 def with_ordered_key(
-    rows: DataFrame, key: str, order_by: Sequence[str], after: int = 0
+    rows: DataFrame, key: str, order_by: Sequence[str], after: int = 0, tasks: int | None = None
 ) -> DataFrame:
     """Number the rows from `after` + 1 in ascending order, nulls first.
 
     If `order_by` names every column, the result depends on nothing but the rows themselves. Ties
     are also ordered by input partition, which lets the sort split a large group of equal rows.
+    Where such groups are expected, fix the number of `tasks`: left to itself Spark sizes them by
+    compressed bytes, and would put the well-compressing copies back together.
     """
-    ordered = rows.withColumn("_origin", F.spark_partition_id()).orderBy(*order_by, "_origin")
+    order = [*order_by, "_origin"]
+    ranges = [tasks, *order] if tasks else order
+    ordered = (
+        rows.withColumn("_origin", F.spark_partition_id())
+        .repartitionByRange(*ranges)
+        .sortWithinPartitions(*order_by)
+    )
     return number_stored_rows(scratch_table(ordered.drop("_origin")), key, after)
 
 

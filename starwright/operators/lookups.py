@@ -31,15 +31,25 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
-class LiveLookup:
-    """A table to be joined on the columns `on`, read anew each time; Spark picks the strategy.
+class Lookup:
+    """A table that is measured once, then broadcast or joined with salted keys on the columns `on`.
 
-    Views use this, because they must not hold a copy of the tables that they read.
+    The table is computed once and checkpointed, unless it is `live`. A view needs that, because it
+    must not hold a copy of the tables that it reads.
     """
 
-    def __init__(self, table: DataFrame, *on: str) -> None:
-        self.table = table
+    def __init__(self, table: DataFrame, *on: str, live: bool = False) -> None:
+        measures = F.count("*").alias("rows"), F.sum(_row_bytes(table.schema)).alias("bytes")
+        if live:
+            self.table, size = table, table.agg(*measures).first()
+        else:
+            observation = Observation()
+            self.table = checkpoint(table.observe(observation, *measures))
+            size = observation.get
         self.on = on
+        self.row_count = size["rows"]
+        self.is_empty = self.row_count == 0
+        self._fits = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
         self,
@@ -54,29 +64,6 @@ class LiveLookup:
         equal keys. Where hot keys have to be found, they are looked for in `probe`, a DataFrame
         that has about the same keys as `rows` but is cheaper to compute. A stream needs one.
         """
-        return _join(rows, self.table, self.on, how, condition)
-
-
-class Lookup(LiveLookup):
-    """A table that is computed and measured once, then broadcast or joined with salted keys."""
-
-    def __init__(self, table: DataFrame, *on: str) -> None:
-        size = Observation()
-        measured = table.observe(
-            size, F.count("*").alias("rows"), F.sum(_row_bytes(table.schema)).alias("bytes")
-        )
-        super().__init__(checkpoint(measured), *on)
-        self.row_count = size.get["rows"]
-        self.is_empty = self.row_count == 0
-        self._fits = (size.get["bytes"] or 0) <= broadcast_limit(table.sparkSession)
-
-    def join(
-        self,
-        rows: DataFrame,
-        how: str = "inner",
-        condition: Column | None = None,
-        probe: DataFrame | None = None,
-    ) -> DataFrame:
         if self._fits:
             return _join(rows, F.broadcast(self.table), self.on, how, condition)
 

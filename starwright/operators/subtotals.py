@@ -1,59 +1,69 @@
-"""Cubes with an exact distinct count in every cell."""
+"""Cubes over a few attributes with few values, with an exact distinct count in every subtotal.
 
-from collections.abc import Sequence
+A distinct count does not add up across cells, so a plain cube shuffles every row once per subset
+of the attributes. Here each entity's cells are brought together once. Within a subtotal the entity
+is counted at the first of its cells only, and which subtotals those are follows from how a cell
+differs from the entity's earlier ones. That makes the count additive like any sum.
+"""
 
-from pyspark.sql import DataFrame, Window
+from collections.abc import Mapping, Sequence
+
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starwright.storage.scratch import checkpoint
+# The 2^5 ways in which two cells can differ are kept as the bits of one number.
+_MAX_ATTRIBUTES = 5
 
 
 def cube_with_distinct(
-    rows: DataFrame,
-    attributes: Sequence[str],
-    sums: Sequence[str],
-    entity: str,
-    steady: Sequence[str],
+    rows: DataFrame, attributes: Sequence[str], sums: Sequence[str], entity: str
 ) -> DataFrame:
     """Every subtotal over `attributes`, with the `sums` and the number of different `entities`.
 
     `rolled_up` has one bit per attribute that is left out, the last attribute being the lowest.
-
-    A distinct count does not add up across cells, so a plain cube shuffles each entity once per
-    subtotal. But an entity that has a single combination of the `steady` attributes, as most do,
-    can be counted once and then added up over those. Only the others are expanded in full.
+    However many rows an entity has, it is reduced to at most one per cell before it is gathered.
     """
+    if len(attributes) > _MAX_ATTRIBUTES:
+        raise ValueError(f"a cube takes at most {_MAX_ATTRIBUTES} attributes")
     bits = {name: 1 << position for position, name in enumerate(reversed(attributes))}
-
-    def leaving_out(cells: DataFrame, optional: Sequence[str]) -> DataFrame:
-        allowed = sum(bits[name] for name in optional)
-        subsets = [mask for mask in range(allowed + 1) if mask & allowed == mask]
-        kept = {
-            name: F.when(F.col("_mask").bitwiseAND(bits[name]) == 0, F.col(name))
-            for name in optional
-        }
-        expanded = cells.withColumn("_mask", F.explode(F.lit(subsets)))
-        return (
-            expanded.withColumns({**kept, "rolled_up": F.col("rolled_up") + F.col("_mask")})
-            .drop("_mask")
-        )
-
     totals = [F.sum(name).alias(name) for name in sums]
-    whole_entity, combination = Window.partitionBy(entity), F.struct(*steady)
-    is_steady = F.min(combination).over(whole_entity) == F.max(combination).over(whole_entity)
-    visits = rows.groupBy(entity, *attributes).agg(*totals)
-    visits = checkpoint(visits.withColumns({"_is_steady": is_steady, "rolled_up": F.lit(0)}))
-
-    def counted(cells: DataFrame) -> DataFrame:
-        return cells.groupBy("rolled_up", *attributes).agg(
-            *totals, F.count_distinct(entity).alias("entities")
-        )
-
-    varying = [name for name in attributes if name not in steady]
-    simple = leaving_out(counted(leaving_out(visits.where("_is_steady"), varying)), steady)
-    mixed = counted(leaving_out(visits.where("NOT _is_steady"), attributes))
+    cells = (
+        rows.groupBy(entity, *attributes)
+        .agg(*totals)
+        .groupBy(entity)
+        .agg(F.collect_list(F.struct(*attributes, *sums)).alias("cells"))
+        .select(F.inline(_with_differences("cells", bits)))
+        .select("cell.*", "differences")
+        .groupBy(*attributes, "differences")
+        .agg(*totals, F.count("*").alias("entities"))
+    )
+    is_first = F.col("differences").bitwiseAND(F.col("hidden")) == 0
+    shown = {name: F.expr(f"IF(rolled_up & {bit} = 0, {name}, NULL)") for name, bit in bits.items()}
     return (
-        simple.unionByName(mixed)
+        cells.select("*", F.inline(_subtotals(len(attributes))))
+        .withColumns(shown)
         .groupBy("rolled_up", *attributes)
-        .agg(*totals, F.sum("entities").alias("entities"))
+        .agg(*totals, F.sum(F.when(is_first, F.col("entities"))).alias("entities"))
+    )
+
+
+def _with_differences(cells: str, bits: Mapping[str, int]) -> Column:
+    """Each `cell` with its `differences` from the cells before it.
+
+    Bit d is set if an earlier cell differs in exactly the attributes whose bits make up d.
+    """
+    differing = " + ".join(f"IF(cell.{name} <=> other.{name}, 0, {bits[name]})" for name in bits)
+    earlier = f"slice({cells}, 1, position)"
+    differences = f"aggregate({earlier}, 0L, (seen, other) -> seen | shiftleft(1L, {differing}))"
+    return F.expr(
+        f"transform({cells}, (cell, position) -> struct(cell, {differences} AS differences))"
+    )
+
+
+def _subtotals(attribute_count: int) -> Column:
+    """Each value of `rolled_up`, with the differences that are `hidden` by leaving those out."""
+    masks = range(1 << attribute_count)
+    hidden = {out: sum(1 << mask for mask in masks if mask & out == mask) for out in masks}
+    return F.array(
+        *(F.expr(f"struct({out} AS rolled_up, {word}L AS hidden)") for out, word in hidden.items())
     )

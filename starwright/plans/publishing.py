@@ -10,7 +10,6 @@ from starwright.model.geography import clean_places
 from starwright.model.products import clean_products
 from starwright.model.schema import DIM_CUSTOMER_GEO, FACT_INVENTORY, FACT_SALES, TABLES
 from starwright.model.warehouse import Warehouse
-from starwright.operators.lookups import LiveLookup
 from starwright.operators.stacking import union_all, union_labelled
 from starwright.plans.load_order import STEPS, load_missing, load_tables
 from starwright.plans.steps import assemble_sales
@@ -43,19 +42,18 @@ def warehouse_catalog(
 def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     """What each table would be loaded with, before it gets its own keys and unknown member.
 
-    Nothing is computed or copied: the customer and fact views join the loaded tables when read.
+    No rows are copied: the customer and fact views join the loaded tables whenever they are read.
     """
     records = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
-    stock = inventory_candidates(
-        inputs["raw_stock"], warehouse.product_lookup(LiveLookup), warehouse.calendar
-    )
-    sales = assemble_sales(warehouse, LiveLookup)
+    products = warehouse.product_lookup(live=True)
+    stock = inventory_candidates(inputs["raw_stock"], products, warehouse.calendar)
+    sales = assemble_sales(warehouse, live=True)
     return {
         "stg_geography": clean_places(inputs["raw_geography"]).accepted,
         "stg_date": calendar_days(inputs["raw_holidays"], warehouse.calendar),
-        "stg_product": clean_products(inputs["raw_products"]).accepted,
+        "stg_product": clean_products(inputs["raw_products"], warehouse.product_rules).accepted,
         "stg_employee": clean_employees(inputs["raw_employees"]).accepted,
-        "stg_customer": locate_customers(records, warehouse.members(DIM_CUSTOMER_GEO), LiveLookup),
+        "stg_customer": locate_customers(records, warehouse.members(DIM_CUSTOMER_GEO), live=True),
         "stg_inventory": stock.where("reason IS NULL").select(*FACT_INVENTORY.attributes),
         "stg_sales": sales.where("reason IS NULL").select(*FACT_SALES.attributes),
     }

@@ -38,7 +38,9 @@ _LINE_ORDER = (
 
 def key_surrogate(spark: SparkSession, source_dir: str) -> DataFrame:
     """The staged sales with a dense `line_key` that is the same however the input is split."""
-    return with_ordered_key(Inputs(spark, source_dir)["raw_sales"], "line_key", _LINE_ORDER)
+    lines = Inputs(spark, source_dir)["raw_sales"]
+    tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
+    return with_ordered_key(lines, "line_key", _LINE_ORDER, tasks=tasks)
 
 
 def extract_as_text(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -30,12 +30,11 @@ def test_ordered_keys_do_not_depend_on_partitions_or_files(spark, partitions):
     assert last_key(keyed.limit(0), "key") == 0
 
 
-@pytest.mark.usefixtures("as_if_large")
 def test_numbering_splits_a_group_of_equal_rows(spark):
     copies = spark.range(80_000, numPartitions=16).select(
         F.greatest("id", F.lit(60_000)).alias("value")
     )
-    keyed = with_ordered_key(copies, "key", ["value"])
+    keyed = with_ordered_key(copies, "key", ["value"], tasks=8)
     assert max(spark.read.parquet(path).count() for path in keyed.inputFiles()) < 80_000 / 4
     assert rows(keyed.agg(F.count_distinct("key"), F.min("key"), F.max("key"))) == [
         (80_000, 1, 80_000),
@@ -78,7 +77,7 @@ def test_top_k_is_cut_before_the_shuffle(spark):
     assert rows(top) == [(996, 0, 2), (997, 1, 2), (998, 0, 1), (999, 1, 1)]
 
 
-def test_cube_counts_steady_and_mixed_entities_exactly(spark):
+def test_cube_counts_each_entity_once_per_subtotal(spark):
     random = Random(3)
     lines = [
         (
@@ -96,7 +95,7 @@ def test_cube_counts_steady_and_mixed_entities_exactly(spark):
         F.sum("amount").alias("amount"),
         F.count_distinct("entity").alias("entities"),
     )
-    cube = cube_with_distinct(source, ["a", "b", "c"], ["amount"], "entity", steady=["b", "c"])
+    cube = cube_with_distinct(source, ["a", "b", "c"], ["amount"], "entity")
     assert_same_rows(cube, expected.select(*cube.columns))
 
 
