@@ -1,6 +1,7 @@
 -- Ids joined by chains of equal name and postal code.
 WITH RECURSIVE records AS (
-    SELECT DISTINCT upper(trim(customer_id, ' ')) AS id, nullif(upper(trim(full_name, ' ')), '') AS name,
+    SELECT DISTINCT upper(trim(customer_id, ' ')) AS id,
+           nullif(upper(trim(full_name, ' ')), '') AS name,
            nullif(upper(trim(postal_code, ' ')), '') AS code
     FROM labelled_customers
     WHERE trim(customer_id, ' ') <> ''

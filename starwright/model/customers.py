@@ -41,16 +41,14 @@ def clean_customers(raw_retail: DataFrame, raw_wholesale: DataFrame) -> Screened
     return Screened(records.drop("postal_code"), rejected)
 
 
-def locate_customers(
-    records: DataFrame, customer_places: DataFrame, live: bool = False
-) -> DataFrame:
+def locate_customers(records: DataFrame, customer_places: DataFrame) -> DataFrame:
     """The rows of the customer dimension without their keys: one per record and place in its town.
 
     The record's own postal code plays no part, so a town with two codes lists its customers twice.
     A record whose town is not known points to the unknown place.
     """
     towns = places_by_town(customer_places).select(*TOWN, "customer_geo_key")
-    located = Lookup(towns, *TOWN, live=live).join(records, "left")
+    located = Lookup(towns, *TOWN, live=True).join(records, "left")
     return located.fillna({"customer_geo_key": UNKNOWN_KEY}).select(*DIM_CUSTOMER.attributes)
 
 

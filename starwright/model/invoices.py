@@ -60,9 +60,8 @@ class DiscountRules:
 
     def matches(self, days: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each invoice day with the rules that it qualifies the invoice for."""
-        return self._periods.join(
-            days, "sale_date", how, F.col("invoice_gross") >= F.col("min_gross")
-        )
+        reaches_threshold = F.col("invoice_gross") >= F.col("min_gross")
+        return self._periods.join(days, "sale_date", how, reaches_threshold)
 
     def best(self, days: DataFrame) -> DataFrame:
         """The `best_percent` of each invoice that qualifies for a rule."""
@@ -71,9 +70,8 @@ class DiscountRules:
 
     def apply(self, days: DataFrame) -> DataFrame:
         """Every invoice with its line count, gross and `best_percent`, null if it earns none."""
-        return self.matches(days, "left").groupBy("invoice_id", "line_count", "invoice_gross").agg(
-            F.max("rule_percent").alias("best_percent")
-        )
+        invoices = self.matches(days, "left").groupBy("invoice_id", "line_count", "invoice_gross")
+        return invoices.agg(F.max("rule_percent").alias("best_percent"))
 
 
 def prices_and_rules(

@@ -8,7 +8,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.measures import CAPACITY
-from starwright.functions.rules import Rules, classify, first_that_holds, like_any
+from starwright.functions.rules import Rules, classify, like_any
 from starwright.functions.text import is_filled, normal_id
 from starwright.model.schema import DIM_PRODUCT
 from starwright.operators.screening import Screened, missing, screen
@@ -30,20 +30,15 @@ class ProductRules:
         """The derived columns of the product dimension, over the uncut raw text."""
         own_words = DIM_PRODUCT.clean("presentation", "package")
         known_package = classify("package", self.presentations, None)
-        litres = {
-            size: known_package.isin(self._holding(size)) for size in self.capacities.values()
-        }
+        sizes = F.create_map(*(F.lit(value) for pair in self.capacities.items() for value in pair))
         return {
             "category": classify("detail", self.categories, self.other_category),
             "presentation": F.coalesce(known_package, own_words),
             "container": classify("package", self.containers, self.other_container),
             "is_diet": like_any("detail", self.diet),
-            "capacity_litres": first_that_holds(litres, Decimal(0)).cast(CAPACITY),
+            "capacity_litres": F.coalesce(sizes[known_package], F.lit(0)).cast(CAPACITY),
         }
 
-    def _holding(self, size: Decimal) -> list[str]:
-        return [name for name, litres in self.capacities.items() if litres == size]
-
 
 # The distributor's classification. It is loose on purpose, to agree with the figures reported so
 # far: 'Chocolate' is a cola, '250 ml' holds two litres, and any package with an L is a bottle.

@@ -16,7 +16,8 @@ SELECT * EXCLUDE (size),
 FROM (
     SELECT *,
            list_position([regexp_matches(lower(package), pattern, 's')
-                          FOR pattern IN ['1.*l', '2.*l', '670.*(cm3|cc)', '330.*(cm3|cc)', '500.*(cm3|cc)']],
+                          FOR pattern IN ['1.*l', '2.*l', '670.*(cm3|cc)', '330.*(cm3|cc)',
+                              '500.*(cm3|cc)']],
                          true) AS size
     FROM raw_products
 )

@@ -7,9 +7,12 @@ SELECT * FROM (
            coalesce(c.customer_type, 'Unknown') AS customer_type, c.birth_date,
            coalesce(e.seller, 'Unknown') AS employee_id,
            coalesce(c.city, 'Unknown') AS city, coalesce(c.state, 'Unknown') AS state,
-           coalesce(c.postal_code, 'Unknown') AS postal_code, coalesce(c.region, 'Unknown') AS region,
-           c.region IS NOT NULL AS has_place, l.region AS billed_region, l.buyer AS billed_customer_id,
-           l.units, TRY_CAST(l.units::DECIMAL(19, 0) * p.capacity_litres AS DECIMAL(12, 3)) AS litres,
+           coalesce(c.postal_code, 'Unknown') AS postal_code,
+           coalesce(c.region, 'Unknown') AS region,
+           c.region IS NOT NULL AS has_place, l.region AS billed_region,
+           l.buyer AS billed_customer_id,
+           l.units, TRY_CAST(l.units::DECIMAL(19, 0) * p.capacity_litres AS DECIMAL(12, 3))
+               AS litres,
            round(l.unit_price, 2)::DECIMAL(12, 2) AS unit_price,
            i.invoice_gross, i.invoice_discount, i.invoice_net
     FROM priced_sales l

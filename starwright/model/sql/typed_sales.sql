@@ -1,4 +1,4 @@
--- Sales lines with their day and quantity read, and their ids in normal spelling beside the raw ones.
+-- Sales lines with their day and quantity read, and normal ids beside the raw ones.
 SELECT *,
        upper(rtrim(invoice_id, ' ')) AS invoice,
        upper(rtrim(customer_id, ' ')) AS buyer,

@@ -75,13 +75,13 @@ class Warehouse(Store):
         """A dimension's rows without its unknown member, which must never match a business key."""
         return self.read(spec.name).where(F.col(spec.key) != UNKNOWN_KEY)
 
-    def product_lookup(self, live: bool = False) -> Lookup:
+    def product_lookup(self) -> Lookup:
         """The keys and capacities of the stored products, by normal id."""
         products = self.members(DIM_PRODUCT).select("product_id", "product_key", "capacity_litres")
-        return self._by_id(products, live)
+        return self._by_id(products, live=True)
 
     def sales_dimensions(self, live: bool = False) -> SalesDimensions:
-        """The surrogate keys that a sales line needs from the stored dimensions."""
+        """The surrogate keys that a sales line needs; if `live`, no rows are copied for them."""
 
         def customers() -> Lookup:
             roles = to_sale_places(self.members(DIM_CUSTOMER_GEO), self.members(DIM_SALE_GEO))
@@ -91,9 +91,8 @@ class Warehouse(Store):
             return self._by_id(placed.select("customer_id", "customer_key", "sale_geo_key"), live)
 
         staff = self.members(DIM_EMPLOYEE).select("employee_id", "employee_key")
-        products = partial(self.product_lookup, live)
-        employees = partial(self._by_id, staff, live)
-        return SalesDimensions(*side_by_side(self.spark, products, customers, employees))
+        employees = partial(self._by_id, staff, live=True)
+        return SalesDimensions(*side_by_side(self.spark, self.product_lookup, customers, employees))
 
     def publish(self) -> None:
         """Check required columns and keys on what has changed, then show it to readers at once."""

@@ -9,7 +9,7 @@ from collections.abc import Sequence
 from functools import reduce
 from operator import and_
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
@@ -34,22 +34,16 @@ def broadcast_limit(spark: SparkSession) -> int:
 class Lookup:
     """A table that is measured once, then broadcast or joined with salted keys on the columns `on`.
 
-    The table is computed once and checkpointed, unless it is `live`. A view needs that, because it
-    must not hold a copy of the tables that it reads.
+    The table is computed once and checkpointed. A `live` one is read anew for every join instead,
+    which suits a plain scan, and a view, which must not hold a copy of the tables that it reads.
     """
 
     def __init__(self, table: DataFrame, *on: str, live: bool = False) -> None:
-        measures = F.count("*").alias("rows"), F.sum(_row_bytes(table.schema)).alias("bytes")
-        if live:
-            self.table, size = table, table.agg(*measures).first()
-        else:
-            observation = Observation()
-            self.table = checkpoint(table.observe(observation, *measures))
-            size = observation.get
+        self.table = table if live else checkpoint(table)
         self.on = on
-        self.row_count = size["rows"]
+        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
         self.is_empty = self.row_count == 0
-        self._fits = (size["bytes"] or 0) <= broadcast_limit(table.sparkSession)
+        self._fits = (size or 0) <= broadcast_limit(table.sparkSession)
 
     def join(
         self,

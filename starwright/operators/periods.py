@@ -14,7 +14,6 @@ from pyspark.sql import functions as F
 
 from starwright.operators.lookups import Lookup
 from starwright.operators.ranking import with_running_sum
-from starwright.operators.stacking import union_labelled
 
 _NO_DAY = -(2**31)
 
@@ -31,6 +30,7 @@ class DayRange:
             raise ValueError(f"the range starts on {self.first}, after its end {self.last}")
 
     def contains(self, day: Column) -> Column:
+        """Whether a day lies in the range."""
         return day.between(self.first, self.last)
 
     def days(self, spark: SparkSession, name: str) -> DataFrame:
@@ -106,23 +106,16 @@ def with_overlap_count(periods: DataFrame, name: str) -> DataFrame:
     """Add how many other periods share a day with each one, without pairing any of them up.
 
     Those are the periods that have started by its end, less the ones that ended before its start.
+    The rows must differ from each other in some column.
     """
-    starts = periods.select(F.col("valid_from").alias("day"), F.lit(1).alias("count"))
-    ends = periods.select(F.col("valid_to").alias("day"), F.lit(1).alias("count"))
-    days = starts.unionByName(ends).select("day", F.lit(0).alias("count"))
-    events = union_labelled(
-        "event", {"start": starts.unionByName(days), "end": ends.unionByName(days)}
+    both_ends = F.expr("stack(2, valid_from, 1, valid_to, 0) AS (_day, _starts)")
+    events = with_running_sum(
+        periods.select("*", both_ends), "_starts", ["_day", F.desc("_starts")]
     )
-    daily = events.groupBy("event", "day").agg(F.sum("count").alias("count"))
-    totals = with_running_sum(daily, "count", ["day"], by=["event"])
-    started = totals.where("event = 'start'").selectExpr(
-        "day AS valid_to", "running_sum AS _started"
-    )
-    ended = totals.where("event = 'end'").selectExpr(
-        "day AS valid_from", "running_sum - count AS _ended"
-    )
-    counted = periods.join(started, "valid_to").join(ended, "valid_from")
-    return counted.select(*periods.columns, (F.col("_started") - F.col("_ended") - 1).alias(name))
+    started_by_end = F.expr("max(IF(_starts = 0, running_sum, NULL))")
+    ended_before_start = F.expr("max(IF(_starts = 1, position - running_sum, NULL))")
+    others = started_by_end - ended_before_start - 1
+    return events.groupBy(*periods.columns).agg(others.alias(name))
 
 
 def every_day(daily: DataFrame, day: str, by: Sequence[str]) -> DataFrame:

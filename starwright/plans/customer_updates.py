@@ -48,7 +48,7 @@ def delivered_customers(inputs: Inputs) -> DataFrame:
     )
     records = checkpoint(clean_customers(retail, wholesale).accepted)
     deliveries = files.select("file_name", F.struct("delivered_at", "file_name").alias("delivery"))
-    dated = Lookup(deliveries, "file_name").join(records)
+    dated = Lookup(deliveries, "file_name", live=True).join(records)
     return (
         master_records(dated, clean_places(inputs["raw_geography"]).accepted, per=["delivery"])
         .groupBy("customer_id")

@@ -20,7 +20,7 @@ _PHASES = (
             "dim_customer": steps.load_customers,
         },
         {"dim_date": steps.load_dates},
-        {"dim_product": steps.load_products},
+        {"dim_product": steps.load_products, "fact_inventory": steps.load_inventory},
         {"dim_employee": steps.load_employees},
         {
             "priced_lines": steps.load_priced_lines,
@@ -28,7 +28,7 @@ _PHASES = (
             "best_discounts": steps.load_best_discounts,
         },
     ),
-    ({"fact_inventory": steps.load_inventory}, {"fact_sales": steps.load_sales}),
+    ({"fact_sales": steps.load_sales},),
 )
 
 STEPS = {name: step for phase in _PHASES for chain in phase for name, step in chain.items()}

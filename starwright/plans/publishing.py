@@ -45,7 +45,7 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     No rows are copied: the customer and fact views join the loaded tables whenever they are read.
     """
     records = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
-    products = warehouse.product_lookup(live=True)
+    products = warehouse.product_lookup()
     stock = inventory_candidates(inputs["raw_stock"], products, warehouse.calendar)
     sales = assemble_sales(warehouse, live=True)
     return {
@@ -53,7 +53,7 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
         "stg_date": calendar_days(inputs["raw_holidays"], warehouse.calendar),
         "stg_product": clean_products(inputs["raw_products"], warehouse.product_rules).accepted,
         "stg_employee": clean_employees(inputs["raw_employees"]).accepted,
-        "stg_customer": locate_customers(records, warehouse.members(DIM_CUSTOMER_GEO), live=True),
+        "stg_customer": locate_customers(records, warehouse.members(DIM_CUSTOMER_GEO)),
         "stg_inventory": stock.where("reason IS NULL").select(*FACT_INVENTORY.attributes),
         "stg_sales": sales.where("reason IS NULL").select(*FACT_SALES.attributes),
     }

@@ -7,5 +7,6 @@ FROM customer_homes h
 WHERE h.customer_id <> ''
 WINDOW same_id AS (PARTITION BY upper(rtrim(h.customer_id, ' ')))
 QUALIFY 1 = row_number() OVER (
-    same_id ORDER BY h.city IS NULL, (upper(h.postal_code) = own_postal_code) IS NOT TRUE, customer_type,
+    same_id ORDER BY h.city IS NULL, (upper(h.postal_code) = own_postal_code) IS NOT TRUE,
+    customer_type,
                      full_name, birth_date NULLS LAST, h.postal_code, h.region, h.city, h.state)

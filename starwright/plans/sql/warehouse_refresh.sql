@@ -6,8 +6,11 @@ FROM (
     UNION ALL SELECT 'dim_date', count(*), 0, NULL FROM dim_date
     UNION ALL SELECT 'dim_product', count(*), 0, NULL FROM dim_product
     UNION ALL SELECT 'dim_employee', count(*), 1, NULL FROM dim_employee
-    UNION ALL SELECT 'dim_customer', count(*) + 1, count(*) + 1 - count(city), NULL FROM customer_homes
-    UNION ALL SELECT 'fact_inventory', count(*), 0, coalesce(sum(stock_quantity), 0) FROM inventory_star
-    UNION ALL SELECT 'fact_sales', count(*), count(*) FILTER (NOT has_place OR employee_id = 'Unknown'),
+    UNION ALL SELECT 'dim_customer', count(*) + 1, count(*) + 1 - count(city), NULL
+              FROM customer_homes
+    UNION ALL SELECT 'fact_inventory', count(*), 0, coalesce(sum(stock_quantity), 0)
+              FROM inventory_star
+    UNION ALL SELECT 'fact_sales', count(*),
+                     count(*) FILTER (NOT has_place OR employee_id = 'Unknown'),
                      coalesce(sum(units), 0) FROM sales_star
 ) measured(table_name, row_count, unknown_rows, quantity_total)

@@ -84,7 +84,7 @@ def dim_customer(
 ) -> DataFrame:
     """Load retail and wholesale customers as one dimension, and list them with their places."""
     warehouse = _load(spark, source_dir, warehouse_dir, "dim_customer_geo", "dim_customer")
-    places = Lookup(warehouse.read("dim_customer_geo"), "customer_geo_key")
+    places = Lookup(warehouse.read("dim_customer_geo"), "customer_geo_key", live=True)
     return places.join(warehouse.read("dim_customer")).drop("customer_geo_key")
 
 

@@ -15,7 +15,6 @@ from starwright.model.invoices import (
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
 from starwright.model.typed import billed_lines, sales_lines, with_normal_ids
-from starwright.operators.keys import with_ordered_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import every_day
@@ -24,24 +23,6 @@ from starwright.sources.databases import as_text
 from starwright.sources.tables import Inputs
 from starwright.storage.scratch import checkpoint
 
-# The order in which staged lines are numbered. It names every column, so it leaves nothing open.
-_LINE_ORDER = (
-    "invoice_id",
-    "product_id",
-    "sale_time",
-    "customer_id",
-    "employee_id",
-    "quantity",
-    "region",
-)
-
-
-def key_surrogate(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The staged sales with a dense `line_key` that is the same however the input is split."""
-    lines = Inputs(spark, source_dir)["raw_sales"]
-    tasks = max(lines.rdd.getNumPartitions(), spark.sparkContext.defaultParallelism)
-    return with_ordered_key(lines, "line_key", _LINE_ORDER, tasks=tasks)
-
 
 def extract_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
     """The typed billing extract as the text that staging would hold."""

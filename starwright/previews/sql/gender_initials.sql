@@ -1,2 +1,3 @@
 -- The initial of each gender text.
-SELECT gender, count(*) AS row_count, upper(trim(gender, ' ')[1]) AS read_as FROM raw_employees GROUP BY gender
+SELECT gender, count(*) AS row_count, upper(trim(gender, ' ')[1]) AS read_as FROM raw_employees
+GROUP BY gender

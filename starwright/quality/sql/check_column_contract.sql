@@ -16,7 +16,8 @@ WITH cells(table_name, column_name, text) AS (
 ), declared(table_name, column_name, declared_width) AS (
     VALUES ('raw_geography', 'city', 100), ('raw_geography', 'state', 100),
            ('raw_geography', 'postal_code', 20), ('raw_geography', 'region', 50),
-           ('raw_products', 'product_id', 50), ('raw_products', 'detail', 150), ('raw_products', 'package', 50),
+           ('raw_products', 'product_id', 50), ('raw_products', 'detail', 150),
+           ('raw_products', 'package', 50),
            ('raw_employees', 'employee_id', 50), ('raw_employees', 'full_name', 150),
            ('raw_retail', 'customer_id', 50), ('raw_retail', 'full_name', 150),
            ('raw_wholesale', 'customer_id', 50), ('raw_wholesale', 'company_name', 150),
@@ -25,5 +26,6 @@ WITH cells(table_name, column_name, text) AS (
 SELECT table_name, column_name, declared_width,
        count(c.table_name) - count(width) AS null_rows,
        count(*) FILTER (width > declared_width) AS too_wide_rows, max(width)::INTEGER AS widest
-FROM declared LEFT JOIN (SELECT *, length(trim(text, ' ')) AS width FROM cells) c USING (table_name, column_name)
+FROM declared LEFT JOIN (SELECT *, length(trim(text, ' ')) AS width
+    FROM cells) c USING (table_name, column_name)
 GROUP BY table_name, column_name, declared_width

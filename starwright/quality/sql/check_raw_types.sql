@@ -2,16 +2,23 @@
 WITH cells(table_name, column_name, text, is_read) AS (
     SELECT 'raw_sales', 'sale_time', sale_time, sale_date IS NOT NULL FROM typed_sales
     UNION ALL SELECT 'raw_sales', 'quantity', quantity, units IS NOT NULL FROM typed_sales
-    UNION ALL SELECT 'raw_prices', 'effective_time', effective_time, price_date IS NOT NULL FROM typed_prices
+    UNION ALL SELECT 'raw_prices', 'effective_time', effective_time, price_date IS NOT NULL
+              FROM typed_prices
     UNION ALL SELECT 'raw_prices', 'price', price, unit_price IS NOT NULL FROM typed_prices
-    UNION ALL SELECT 'raw_discounts', 'valid_from', written.valid_from, valid_from IS NOT NULL FROM typed_rules
-    UNION ALL SELECT 'raw_discounts', 'valid_to', written.valid_to, valid_to IS NOT NULL FROM typed_rules
-    UNION ALL SELECT 'raw_discounts', 'min_gross', written.min_gross, min_gross IS NOT NULL FROM typed_rules
-    UNION ALL SELECT 'raw_discounts', 'percent', written.percent, rule_percent IS NOT NULL FROM typed_rules
+    UNION ALL SELECT 'raw_discounts', 'valid_from', written.valid_from, valid_from IS NOT NULL
+              FROM typed_rules
+    UNION ALL SELECT 'raw_discounts', 'valid_to', written.valid_to, valid_to IS NOT NULL
+              FROM typed_rules
+    UNION ALL SELECT 'raw_discounts', 'min_gross', written.min_gross, min_gross IS NOT NULL
+              FROM typed_rules
+    UNION ALL SELECT 'raw_discounts', 'percent', written.percent, rule_percent IS NOT NULL
+              FROM typed_rules
     UNION ALL SELECT 'raw_stock', 'stock_time', stock_time, stock_date IS NOT NULL FROM typed_stock
-    UNION ALL SELECT 'raw_stock', 'variation', variation, stock_quantity IS NOT NULL FROM typed_stock
+    UNION ALL SELECT 'raw_stock', 'variation', variation, stock_quantity IS NOT NULL
+              FROM typed_stock
     UNION ALL SELECT 'raw_employees', name, text,
-                     try_strptime(regexp_extract(text, '^ *(\d\d?/\d\d?/\d{4})( |$)', 1), '%m/%d/%Y') IS NOT NULL
+                     try_strptime(regexp_extract(text, '^ *(\d\d?/\d\d?/\d{4})( |$)', 1),
+                         '%m/%d/%Y') IS NOT NULL
               FROM raw_employees UNPIVOT INCLUDE NULLS (text FOR name IN (hire_date, birth_date))
 ), checked(table_name, column_name) AS (
     SELECT 'raw_sales', unnest(['sale_time', 'quantity'])

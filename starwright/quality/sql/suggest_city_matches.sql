@@ -3,7 +3,8 @@ WITH known AS (
     SELECT DISTINCT lower(city) AS city, lower(state) AS state FROM distinct_places
 ), unmatched AS (
     SELECT city, state, count(*) AS customer_rows
-    FROM (SELECT lower(trim(city, ' ')) AS city, lower(trim(state, ' ')) AS state FROM labelled_customers)
+    FROM (SELECT lower(trim(city, ' ')) AS city, lower(trim(state, ' ')) AS state
+          FROM labelled_customers)
     ANTI JOIN known USING (city, state)
     WHERE city <> '' AND state <> ''
     GROUP BY city, state
@@ -11,8 +12,10 @@ WITH known AS (
     -- DuckDB counts edits in bytes, so each pair is first respelled in one-byte characters.
     SELECT u.city, u.state, k.city AS suggested_city,
            list_sort(list_distinct(string_split(u.city || k.city, ''))) AS alphabet,
-           levenshtein(array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(u.city, '')], ''),
-                       array_to_string([chr(list_position(alphabet, c)) FOR c IN string_split(k.city, '') IF c <> ''], '')
+           levenshtein(array_to_string([chr(list_position(alphabet, c))
+               FOR c IN string_split(u.city, '')], ''),
+                       array_to_string([chr(list_position(alphabet, c))
+                           FOR c IN string_split(k.city, '') IF c <> ''], '')
            )::INTEGER AS edit_count
     FROM unmatched u JOIN known k ON u.state = k.state AND abs(length(u.city) - length(k.city)) <= 2
 )

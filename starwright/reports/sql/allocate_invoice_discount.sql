@@ -1,7 +1,8 @@
 -- Each invoice's discount, spread over its products by cumulative rounding in order of id.
 SELECT invoice_id, product_id, product_amount, best_percent,
        round(sum(exact) OVER (PARTITION BY invoice_id), 2)::DECIMAL(22, 2) AS invoice_discount,
-       (round(sum(exact) OVER so_far, 2) - round(sum(exact) OVER so_far - exact, 2))::DECIMAL(22, 2) AS discount_share
+       (round(sum(exact) OVER so_far, 2) - round(sum(exact) OVER so_far - exact, 2))::DECIMAL(22, 2)
+           AS discount_share
 FROM (
     SELECT d.invoice_id, product AS product_id, best_percent, sum(line_amount) AS product_amount,
            product_amount * best_percent * 0.01 AS exact

@@ -129,7 +129,7 @@ class DerivedStar(Star):
     def _products(self, needed: set[str]) -> Lookup:
         columns = attributes_among(DIM_PRODUCT, needed - {"product_id"})
         products = product_attributes(self._inputs["raw_products"], *columns)
-        return Lookup(self.slicers.apply(products), "product_id")
+        return Lookup(self.slicers.apply(products), "product_id", live=True)
 
     def _customers(self, needed: set[str]) -> Lookup:
         customers = self.customer_places().select(
@@ -142,7 +142,8 @@ class DerivedStar(Star):
 
     def _employees(self) -> Lookup:
         staff = employee_attributes(self._inputs["raw_employees"])
-        return Lookup(staff.withColumn("listed_employee_id", F.col("employee_id")), "employee_id")
+        listed = staff.withColumn("listed_employee_id", F.col("employee_id"))
+        return Lookup(listed, "employee_id", live=True)
 
 
 def _with_unknown_labels(rows: DataFrame) -> DataFrame:

@@ -53,4 +53,4 @@ class StoredStar(Star):
         rows = self._warehouse.read(spec.name).select(spec.key, *attributes_among(spec, needed))
         is_unknown = F.col(spec.key) == UNKNOWN_KEY
         respelled = with_normal_ids(rows.where(~is_unknown)).unionByName(rows.where(is_unknown))
-        return Lookup(self.slicers.apply(respelled), spec.key)
+        return Lookup(self.slicers.apply(respelled), spec.key, live=True)

@@ -18,33 +18,27 @@ def register_table(store: Store, spec: TableSpec, namespace: str) -> str:
     Parquet tables cannot have constraints, so required columns and keys are a table property. The
     table is external: registering it again replaces the entry and touches no file.
     """
-    spark, name, stored = store.spark, f"{namespace}.{spec.name}", store.tables[spec.name]
+    spark, name = store.spark, f"{namespace}.{spec.name}"
     spark.sql(f"CREATE DATABASE IF NOT EXISTS {namespace} LOCATION {_literal(store.location)}")
     if spark.catalog.tableExists(name):
         if spark.catalog.getTable(name).tableType != "EXTERNAL":
             raise ValueError(f"{name} already exists and is not an external table")
         spark.sql(f"DROP TABLE {name}")
 
-    location = f"{store.location}/{spec.name}"
-    partitions = [folder.split("/") for folder in stored["folders"]]
-    partition_types = dict(store.read(spec.name).select(*stored["partition_by"]).dtypes)
-    if len({steps[0] for steps in partitions}) == 1:
-        location = f"{location}/{partitions[0][0]}"
-        partitions = [steps[1:] for steps in partitions if steps[1:]]
-    else:
-        partition_types = {"write": "string", **partition_types}
-
     declaration = {
         "primary_key": spec.key,
         "required": [field.name for field in spec.fields if field.required],
         "parents": {field.name: field.parent for field in spec.foreign_keys},
     }
-    partition_columns = ", ".join(f"{column} {kind}" for column, kind in partition_types.items())
+    location, partition_columns, partitions = _layout(store, spec.name)
+    partitioning = f"PARTITIONED BY ({', '.join(partition_columns)})" if partition_columns else ""
     spark.sql(
-        f"CREATE TABLE {name} ({', '.join(map(_column_definition, spec.fields))}) USING parquet "
-        + (f"PARTITIONED BY ({partition_columns}) " if partition_columns else "")
-        + f"LOCATION {_literal(location)} "
-        + f"TBLPROPERTIES ('{_DECLARATION}' = {_literal(json.dumps(declaration))})"
+        f"""
+        CREATE TABLE {name} ({", ".join(map(_column_definition, spec.fields))})
+        USING parquet {partitioning}
+        LOCATION {_literal(location)}
+        TBLPROPERTIES ('{_DECLARATION}' = {_literal(json.dumps(declaration))})
+        """
     )
     if partitions:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, partitions))}")
@@ -72,12 +66,27 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return described.select(F.lit(name.rpartition(".")[2]).alias("table_name"), "*")
 
 
+def _layout(store: Store, name: str) -> tuple[str, list[str], list[str]]:
+    """A stored table's location, its partition columns and its partitions' relative folders.
+
+    The write that a row came from is a partition column too, unless there was just one.
+    """
+    stored, root = store.tables[name], f"{store.location}/{name}"
+    types = store.read(name).select(*stored["partition_by"]).dtypes
+    columns = [f"{column} {data_type}" for column, data_type in types]
+    folders = [folder.partition("/") for folder in stored["folders"]]
+    writes = {write for write, _, _ in folders}
+    if len(writes) == 1:
+        return f"{root}/{writes.pop()}", columns, [rest for _, _, rest in folders if rest]
+    return root, ["write string", *columns], stored["folders"]
+
+
 def _column_definition(field: Field) -> str:
     return f"{field.name} {f'varchar({field.width})' if field.width else field.type}"
 
 
-def _partition_clause(steps: list[str]) -> str:
-    values = (step.split("=", 1) for step in steps)
+def _partition_clause(folder: str) -> str:
+    values = (step.split("=", 1) for step in folder.split("/"))
     return f"PARTITION ({', '.join(f'{column} = {_literal(value)}' for column, value in values)})"
 
 

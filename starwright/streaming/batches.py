@@ -1,7 +1,7 @@
-"""Applying each micro-batch to the warehouse exactly once, and replaying tables as streams."""
+"""Applying each micro-batch to the warehouse exactly once, and backfilling from tables."""
 
 import threading
-from collections.abc import Callable, Iterator, Sequence
+from collections.abc import Callable, Iterator
 from contextlib import contextmanager
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,13 +9,13 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.model.warehouse import Warehouse
-from starwright.plans.load_order import load_missing
 from starwright.sources.tables import SCHEMAS, Inputs
-from starwright.storage.scratch import scratch_location
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
 
+_INSTALMENTS = 3
+
 _starting = threading.Lock()
 
 
@@ -79,23 +79,25 @@ def _state_on_disk(spark: SparkSession) -> Iterator[None]:
             spark.conf.unset(_STATE_STORE_SETTING)
 
 
-def replay(
+def backfill(
     inputs: Inputs,
     table: str,
     start: Callable[[DataFrame, str], StreamingQuery],
-    needs: Sequence[str] = (),
-    instalments: int = 3,
+    warehouse_dir: str | None,
 ) -> Warehouse:
-    """Run a streaming job over a staged table, into a scratch warehouse with the tables it `needs`.
+    """Bring a streaming job up to date with a staged table; doing so again adds nothing.
 
     The rows arrive in instalments. The job is started for each and stops when it has caught up, so
     it resumes from its saved progress just as it would between scheduled runs.
     """
     spark, rows = inputs.spark, inputs[table]
-    warehouse_dir = load_missing(inputs, Warehouse(spark), *needs).location
-    inbox = scratch_location(spark, "inbox")
-    instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(instalments))
-    for number in range(instalments):
-        rows.where(instalment == number).write.mode("append").parquet(inbox)
-        start(watch_folder(spark, table, inbox), warehouse_dir).awaitTermination()
-    return Warehouse(spark, warehouse_dir)
+    warehouse = Warehouse(spark, warehouse_dir)
+    inbox = warehouse.folder / f"_backfill/{table}"
+    instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(_INSTALMENTS))
+    for number in range(_INSTALMENTS):
+        folder = inbox / str(number)
+        if "_SUCCESS" not in folder.names():
+            rows.where(instalment == number).write.mode("append").parquet(folder.path)
+        arrivals = watch_folder(spark, table, f"{inbox.path}/*")
+        start(arrivals, warehouse.location).awaitTermination()
+    return Warehouse(spark, warehouse.location)

@@ -1,7 +1,7 @@
 """Streaming jobs over arriving stock counts and stock files.
 
-Each `start_...` function takes a streaming DataFrame. The `stream_...` function beside it runs
-that job over the staged table and returns the result.
+Each `start_...` function takes a streaming DataFrame. The `stream_...` function beside it
+backfills that job from the staged table and returns the result.
 """
 
 from functools import partial
@@ -15,6 +15,7 @@ from starwright.functions.text import is_filled
 from starwright.model.typed import stock_counts
 from starwright.model.warehouse import Warehouse
 from starwright.operators.ranking import top_k
+from starwright.plans.load_order import load_missing
 from starwright.plans.stock_updates import StockIntake
 from starwright.session import side_by_side
 from starwright.sources.feeds import STOCK
@@ -22,7 +23,7 @@ from starwright.sources.tables import Inputs
 from starwright.star.stored import StoredStar
 from starwright.storage.keyed import KeyedTable
 from starwright.storage.scratch import temporary_table
-from starwright.streaming.batches import replay, start_stream
+from starwright.streaming.batches import backfill, start_stream
 
 LOADED_DELIVERIES = "fact_inventory.loaded_deliveries"
 REJECTED_LINES = "fact_inventory.rejected_lines"
@@ -61,9 +62,12 @@ def start_stock_levels(
     return start_stream("stock_levels", levels, warehouse_dir, upsert, every)
 
 
-def stream_latest_stock(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_latest_stock(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Find each product's current stock from the staged counts, read as an unordered stream."""
-    return latest_stock(replay(Inputs(spark, source_dir), "raw_stock", start_stock_levels)).read()
+    warehouse = backfill(Inputs(spark, source_dir), "raw_stock", start_stock_levels, warehouse_dir)
+    return latest_stock(warehouse).read()
 
 
 def load_new_deliveries(inbound_files: DataFrame, warehouse: Warehouse) -> None:
@@ -93,8 +97,11 @@ def start_stock_intake(
     return start_stream("stock_intake", inbound_files, warehouse_dir, load_new_deliveries, every)
 
 
-def stream_stock_files(spark: SparkSession, source_dir: str) -> DataFrame:
+def stream_stock_files(
+    spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
+) -> DataFrame:
     """Stream the delivered stock files from raw bytes to fact rows, loading each delivery once."""
     inputs = Inputs(spark, source_dir)
-    warehouse = replay(inputs, "inbound_files", start_stock_intake, needs=["dim_product"])
+    location = load_missing(inputs, Warehouse(spark, warehouse_dir), "dim_product").location
+    warehouse = backfill(inputs, "inbound_files", start_stock_intake, location)
     return StoredStar(warehouse).inventory("date_key", "product_id", "stock_quantity")

@@ -1,5 +1,7 @@
 """Running jobs from the command line."""
 
+from pathlib import Path
+
 import pytest
 
 from starwright.cli import main
@@ -36,3 +38,9 @@ def test_sliced_result_is_saved(spark, small_dir, tmp_path):
         ]
     )
     assert rows(spark.read.parquet(saved).select("month", "units")) == [(6, 4), (7, 3)]
+
+
+def test_readme_names_every_job_but_the_previews():
+    readme = (Path(__file__).parents[1] / "README.md").read_text()
+    names = set(find_jobs()) - set(find_jobs("previews"))
+    assert [name for name in names if f"`{name}`" not in readme] == []

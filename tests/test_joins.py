@@ -61,6 +61,23 @@ def test_identical_hot_rows_are_spread_over_tasks(spark, hot_key):
     assert max(loads) < 200_000 / 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_salted_join_survives_lost_shuffle_output(spark):
+    facts = spark.range(50_000, numPartitions=8).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
+    lookup = Lookup(spark.range(50_000).selectExpr("id AS key", "-id AS value"), "key")
+    context = spark.sparkContext._jsc.sc()
+    first_shuffle = context.newShuffleId()
+    joined = lookup.join(facts.repartition(8, "id"))
+    before = sorted(joined.collect())
+
+    # This is what Spark does to the output of an executor that has gone away.
+    tracker, executor = context.env().mapOutputTracker(), context.env().blockManager()
+    shuffles = list(filter(tracker.containsShuffle, range(first_shuffle, context.newShuffleId())))
+    for shuffle in shuffles:
+        tracker.unregisterMapOutput(shuffle, 0, executor.blockManagerId())
+    assert shuffles and sorted(joined.collect()) == before
+
+
 @pytest.mark.usefixtures("at_either_size")
 def test_as_of_join_matches_every_entry_of_the_latest_day(spark):
     random = Random(1)
@@ -116,11 +133,10 @@ def test_overlaps_are_counted_with_both_ends_included(spark):
     periods = (
         [tuple(sorted(pair)) for pair in ends if all(pair)] + [(HORIZON.first, HORIZON.first)] * 2
     )
-    expected = [(a, b, sum(c <= b and a <= d for c, d in periods) - 1) for a, b in periods]
-    assert_same_rows(
-        with_overlap_count(table(spark, "valid_from date, valid_to date", periods), "others"),
-        expected,
-    )
+    numbered = [(number, *period) for number, period in enumerate(periods)]
+    expected = [(n, a, b, sum(c <= b and a <= d for c, d in periods) - 1) for n, a, b in numbered]
+    source = table(spark, "number int, valid_from date, valid_to date", numbered)
+    assert_same_rows(with_overlap_count(source, "others"), expected)
 
 
 def test_reversed_day_range_is_refused():

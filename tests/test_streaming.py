@@ -127,3 +127,25 @@ def test_same_bytes_load_once_under_any_name(spark, small_dir, tmp_path, deliver
         ("a", "unreadable quantity"),
     ]
     assert warehouse.read(stock.LOADED_DELIVERIES).count() == 2
+
+
+def test_backfilling_again_adds_nothing(spark, small_dir, tmp_path):
+    for _ in range(2):
+        assert sales.stream_priced_lines(spark, small_dir, str(tmp_path)).count() == 6
+    assert Warehouse(spark, str(tmp_path)).release > 1
+
+
+def test_stream_with_an_interval_follows_arrivals(spark, tmp_path):
+    inbox, location = tmp_path / "inbox", str(tmp_path / "warehouse")
+    inbox.mkdir()
+    counts = watch_folder(spark, "raw_stock", str(inbox))
+    running = stock.start_stock_levels(counts, location, every="100 milliseconds")
+    try:
+        for day in (1, 2):
+            arrived = table(spark, SCHEMAS["raw_stock"], [(f"1/{day}/2003", "P1", str(day))])
+            arrived.write.mode("append").parquet(str(inbox))
+            running.processAllAvailable()
+            levels = stock.latest_stock(Warehouse(spark, location)).read()
+            assert rows(levels.select("stock_quantity", "readings")) == [(day, day)]
+    finally:
+        running.stop()

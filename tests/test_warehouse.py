@@ -107,6 +107,11 @@ def test_report_on_a_loaded_warehouse_matches_its_sql(spark, odd_dir, loaded, re
     )
 
 
+def test_single_slicer_value_is_not_mistaken_for_its_letters():
+    with pytest.raises(TypeError, match="list of values"):
+        Slicers(region="East")
+
+
 def test_stored_report_reads_only_its_years_and_columns(spark, loaded):
     sales = open_star(spark, loaded, Slicers(year=[2007])).sales("month", "litres")
     assert "Join" not in plan_of(sales)
