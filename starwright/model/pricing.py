@@ -34,7 +34,10 @@ class PriceList:
     """The price history, prepared once for pricing any number of batches of lines."""
 
     def __init__(self, raw_prices: DataFrame, calendar: DayRange = CALENDAR) -> None:
-        periods = history_periods(price_history(raw_prices), ["product_id"])
+        # Copies of a price are only counted here, and repeat a line once it has been matched.
+        history = price_history(raw_prices)
+        entries = history.groupBy(*history.columns).agg(F.count("*").cast("int").alias("_copies"))
+        periods = history_periods(entries, ["product_id"])
         self._periods = PeriodLookup(periods, ["product_id"], calendar, _CELL_DAYS)
 
     def price(self, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
@@ -44,8 +47,9 @@ class PriceList:
         null price is in force like any other. For `probe`, see `Lookup.join`.
         """
         matched = self._periods.join(lines, "sale_date", probe=probe)
+        repeated = matched.withColumn("_copy", F.explode(F.array_repeat(F.lit(0), "_copies")))
         amount = line_amount(F.col("units"), F.col("unit_price"))
-        return matched.select(*lines.columns, "unit_price", amount.alias("line_amount"))
+        return repeated.select(*lines.columns, "unit_price", amount.alias("line_amount"))
 
     def price_as_billed(self, raw_sales: DataFrame) -> DataFrame:
         """Price raw lines, leaving their ids spelled as they were billed."""

@@ -73,7 +73,7 @@ def price_history(raw_prices: DataFrame) -> DataFrame:
     """Each product's prices by the day they took effect. The price itself may be null."""
     history = raw_prices.select(
         normal_id("product_id").alias("product_id"),
-        read_column("raw_prices", "effective_time").alias("valid_from"),
+        _once(read_column("raw_prices", "effective_time")).alias("valid_from"),
         read_column("raw_prices", "price").alias("unit_price"),
     )
     return history.dropna(subset=["product_id", "valid_from"])
@@ -90,10 +90,13 @@ def stock_counts(raw_stock: DataFrame) -> DataFrame:
 
     The source calls the quantity a variation, but it is the level in stock.
     """
-    readings = F.struct(
-        read_column("raw_stock", "stock_time").alias("stock_date"),
-        read_column("raw_stock", "variation").alias("stock_quantity"),
+    return (
+        with_normal_ids(raw_stock)
+        .withColumn("stock_date", _once(read_column("raw_stock", "stock_time")))
+        .withColumn("stock_quantity", read_column("raw_stock", "variation"))
     )
-    # Spark copies a plain column's expression into every filter on it, but not a generator's. This
-    # way the day, which is slow to read, is read once.
-    return with_normal_ids(raw_stock).select("*", F.inline(F.array(readings)))
+
+
+def _once(reading: Column) -> Column:
+    """Spark copies a plain column's expression into every filter on it, but not a generator's."""
+    return F.explode(F.array(reading))

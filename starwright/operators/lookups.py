@@ -6,7 +6,7 @@ all. If not, the join shuffles, and each hot key is split over as many tasks as
 
 import re
 from collections.abc import Sequence
-from functools import reduce
+from functools import cached_property, reduce
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -18,8 +18,13 @@ from starwright.storage.scratch import checkpoint
 # Spark's own default is far lower, but it applies that to a guess from compressed file sizes.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# Hot keys are looked for in this share of the rows, where one must turn up too often for chance.
 _PROBED_SHARE = 0.01
+_MIN_SIGHTINGS = 10
+
+# Slices are smaller than partitions, so that it does little harm when two land in the same one.
 _SLICES_PER_PARTITION = 4
+_NOT_HOT = -1
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -61,34 +66,58 @@ class Lookup:
         if self._fits:
             return _join(rows, F.broadcast(self.table), self.on, how, condition)
 
-        # A hot key's rows are dealt into slices, and every slice gets the table's matches. A row's
-        # slice follows from its input partition. That separates even identical rows and, unlike a
-        # random salt, comes out the same when a lost task runs again.
-        hot = F.broadcast(hot_keys(rows if probe is None else probe, self.on))
-        slices = F.coalesce("_slices", F.lit(1))
+        hot_in_rows = hot_keys(rows if probe is None else probe, self.on)
+        rows, table = _slice(rows, self.table, self.on, hot_in_rows, "_slice")
+        can_split_table = how == "inner" or (how == "left" and condition is None)
+        if not can_split_table or self._hot_in_table.isEmpty():
+            joined = _join(rows, table.hint("merge"), [*self.on, "_slice"], how, condition)
+            return joined.drop("_slice")
 
-        def sliced(side: DataFrame, number: Column) -> DataFrame:
-            marked = side.withColumn("_hash", F.xxhash64(*self.on)).join(hot, "_hash", "left")
-            return marked.select(*side.columns, number.alias("_slice"))
+        # Where the table itself repeats a key very often, the roles are reversed. Such a key always
+        # matches, so a copy of a row that meets an empty part is not an unmatched row.
+        table, rows = _slice(table, rows, self.on, self._hot_in_table, "_part")
+        marked = table.withColumn("_matched", F.lit(True)).hint("merge")
+        joined = _join(rows, marked, [*self.on, "_slice", "_part"], how, condition)
+        return joined.where(f"_matched OR _part = {_NOT_HOT}").drop("_slice", "_part", "_matched")
 
-        dealt = sliced(rows, F.spark_partition_id() % slices)
-        copied = sliced(self.table, F.explode(F.sequence(F.lit(0), slices - 1))).hint("merge")
-        return _join(dealt, copied, [*self.on, "_slice"], how, condition).drop("_slice")
+    @cached_property
+    def _hot_in_table(self) -> DataFrame:
+        return hot_keys(self.table.dropna(subset=self.on), self.on)
 
 
 def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """The `_hash` of each key that would overload a task, with the `_slices` that it needs.
+    """Each `_key` that would overload a task, with the `_slices` that it needs.
 
     Shares are estimated from a sample. That only decides where rows are sent, never which rows a
     join returns. A key is hot when it holds more than one slice's share of the rows, so there are
-    fewer hot keys than slices, however large the table is.
+    fewer hot keys than slices, however large the table is, and they can always be broadcast.
     """
     partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.xxhash64(*on).alias("_hash")).sample(_PROBED_SHARE, seed=0)
-    counts = sample.groupBy("_hash").count()
+    sample = rows.select(F.struct(*on).alias("_key")).sample(_PROBED_SHARE, seed=0)
+    counts = sample.groupBy("_key").count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
     slices = F.ceil(share * partitions * _SLICES_PER_PARTITION).cast("int")
-    return checkpoint(counts.select("_hash", slices.alias("_slices")).where("_slices > 1"))
+    frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
+    return checkpoint(frequent.select("_key", slices.alias("_slices")).where("_slices > 1"))
+
+
+def _slice(
+    dealt: DataFrame, copied: DataFrame, on: Sequence[str], hot: DataFrame, name: str
+) -> tuple[DataFrame, DataFrame]:
+    """Deal one side's hot rows into slices, and copy the other side's matches to every slice.
+
+    A row's slice follows from its input partition. That separates even identical rows and, unlike
+    a random salt, comes out the same when a lost task runs again.
+    """
+
+    def numbered(side: DataFrame, number: Column) -> DataFrame:
+        marked = side.withColumn("_key", F.struct(*on)).join(F.broadcast(hot), "_key", "left")
+        return marked.select(*side.columns, number.alias(name))
+
+    slices, not_hot = F.col("_slices"), F.lit(_NOT_HOT)
+    own_slice = F.coalesce(F.spark_partition_id() % slices, not_hot)
+    every_slice = F.explode(F.coalesce(F.sequence(F.lit(0), slices - 1), F.array(not_hot)))
+    return numbered(dealt, own_slice), numbered(copied, every_slice)
 
 
 def _join(

@@ -35,6 +35,7 @@ from starwright.session import side_by_side
 from starwright.sources.tables import Inputs
 from starwright.star.base import Star, attributes_among
 from starwright.star.slicers import EVERYTHING, Slicers
+from starwright.storage.scratch import scratch_table
 
 # Below this gross no invoice amount overflows ten digits, even at a percent of +/-999.99.
 _SAFE_GROSS = 900_000_000
@@ -86,7 +87,7 @@ class DerivedStar(Star):
         suspects = Lookup(large.select(*flagged), "invoice_id")
         if suspects.is_empty:
             return suspects
-        amounts = self._invoice_amounts(suspects.join(lines, "semi"))
+        amounts = self._invoice_amounts(scratch_table(suspects.join(lines, "semi")))
         return Lookup(amounts.where(invoice_out_of_range()).select(*flagged), "invoice_id")
 
     def _sales(self, needed: set[str]) -> DataFrame:

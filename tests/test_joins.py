@@ -61,6 +61,42 @@ def test_identical_hot_rows_are_spread_over_tasks(spark, hot_key):
     assert max(loads) < 200_000 / 4
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["inner", "left"])
+def test_key_that_the_table_repeats_is_spread_too(spark, how):
+    members = spark.range(100_000, numPartitions=12).selectExpr(
+        "IF(id % 2 = 0, 0, id) AS key", "id"
+    )
+    facts = table(spark, "key bigint", [(0,), (0,), (1,), (2,), (None,)])
+    joined = Lookup(members, "key").join(facts, how)
+    assert_same_rows(joined, facts.join(members, "key", how))
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 40_000
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_key_may_be_hot_on_both_sides(spark):
+    def side(name: str):
+        return spark.range(6000, numPartitions=5).selectExpr(
+            "IF(id % 3 = 0, 0, id) AS key", f"id AS {name}"
+        )
+
+    joined = Lookup(side("b"), "key").join(side("a"), "left")
+    assert rows(joined.agg(F.count("*"), F.count_distinct("a", "b"))) == [(2000**2 + 4000,) * 2]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_rows_without_a_key_stay_when_the_table_has_many_too(spark):
+    members = spark.range(9000, numPartitions=4).selectExpr("IF(id % 2 = 1, id, NULL) AS key", "id")
+    facts = table(spark, "key bigint", [(1,), (None,)])
+    assert rows(Lookup(members, "key").join(facts, "left")) == [(1, 1), (None, None)]
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_key_matches_across_integer_widths(spark):
+    facts = spark.range(9000, numPartitions=4).selectExpr("int(id % 2) AS key")
+    assert Lookup(spark.range(2).toDF("key"), "key").join(facts).count() == 9000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_salted_join_survives_lost_shuffle_output(spark):
     facts = spark.range(50_000, numPartitions=8).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
