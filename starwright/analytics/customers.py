@@ -68,7 +68,10 @@ def purchases(raw_sales: DataFrame) -> DataFrame:
 
 
 def customer_cohort_retention(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Of the customers who first bought in a month, the share that buys in each later month."""
+    """Of the customers who first bought in a month, the share that buys in each later month.
+
+    Purchases are reduced to one row per customer and month before any window is applied.
+    """
     active_months = (
         purchases(Inputs(spark, source_dir)["raw_sales"])
         .where(CALENDAR.contains(F.col("sale_date")))

@@ -19,6 +19,8 @@ RULE_COLUMNS = ("valid_from", "valid_to", "min_gross", "rule_percent")
 # About as long as a promotion lasts, so an invoice meets only the rules of its own fortnight.
 RULE_CELL_DAYS = 16
 
+_TOTALS = ("line_count", "invoice_gross")
+
 
 def total_invoices(priced_lines: DataFrame, *per: str) -> DataFrame:
     """Each invoice's `line_count` and unrounded `invoice_gross`, optionally per further columns.
@@ -31,20 +33,19 @@ def total_invoices(priced_lines: DataFrame, *per: str) -> DataFrame:
     )
 
 
-def invoice_days(priced_lines: DataFrame, totals: DataFrame | None = None) -> DataFrame:
+def add_up_days(daily_totals: DataFrame) -> DataFrame:
+    """`total_invoices` from those totals per `sale_date`."""
+    return daily_totals.groupBy("invoice_id").agg(*(F.sum(name).alias(name) for name in _TOTALS))
+
+
+def invoice_days(priced_lines: DataFrame) -> DataFrame:
     """One row per invoice and `sale_date`, each with the whole invoice's line count and gross.
 
-    The totals are taken from `totals` if they are already stored. Lines are reduced to days
-    before any shuffle, so even the largest invoice is only as many rows as it has days.
+    Lines are reduced to days first, so even the largest invoice's window has only a row per day.
     """
-    identified = priced_lines.where(F.col("invoice_id").isNotNull())
-    daily = total_invoices(identified, "sale_date")
-    if totals is not None:
-        return daily.select("invoice_id", "sale_date").join(totals, "invoice_id")
+    daily = total_invoices(priced_lines.where(F.col("invoice_id").isNotNull()), "sale_date")
     invoice = Window.partitionBy("invoice_id")
-    return daily.withColumns(
-        {name: F.sum(name).over(invoice) for name in ("line_count", "invoice_gross")}
-    )
+    return daily.withColumns({name: F.sum(name).over(invoice) for name in _TOTALS})
 
 
 class DiscountRules:

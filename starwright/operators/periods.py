@@ -69,12 +69,13 @@ class PeriodLookup:
         # evaluate the day a second time, and days are often parsed from text.
         position = {"_cell": self._cell(day), "_day": F.coalesce(F.unix_date(day), F.lit(_NO_DAY))}
         within = F.col("_day").between(F.unix_date("valid_from"), F.unix_date("valid_to"))
-        return self._lookup.join(
+        joined = self._lookup.join(
             rows.withColumns(position),
             how,
             within if condition is None else within & condition,
             None if probe is None else probe.withColumns(position),
-        ).drop(*position)
+        )
+        return joined.drop(*position)
 
     def _cell(self, day: str) -> Column:
         first, last = F.lit(self._horizon.first), F.lit(self._horizon.last)

@@ -48,12 +48,12 @@ def with_running_sum(
     )
 
     so_far = Window.partitionBy(*block).orderBy(*order_by).rowsBetween(Window.unboundedPreceding, 0)
-    return blocks.join(offsets, block).withColumns(
-        {
-            "running_sum": F.col("running_sum") + F.sum(value).over(so_far),
-            "position": F.col("position") + F.row_number().over(so_far),
-        }
-    ).drop("_block")
+    return (
+        blocks.join(offsets, block)
+        .withColumn("running_sum", F.col("running_sum") + F.sum(value).over(so_far))
+        .withColumn("position", F.col("position") + F.row_number().over(so_far))
+        .drop("_block")
+    )
 
 
 def value_ranks(

@@ -13,7 +13,7 @@ from starwright.model.customers import clean_customers, locate_customers
 from starwright.model.employees import clean_employees
 from starwright.model.facts import inventory_candidates, sales_candidates
 from starwright.model.geography import clean_places
-from starwright.model.invoices import DiscountRules, invoice_amounts, invoice_days, total_invoices
+from starwright.model.invoices import DiscountRules, add_up_days, invoice_amounts, total_invoices
 from starwright.model.pricing import PriceList
 from starwright.model.products import clean_products
 from starwright.model.schema import (
@@ -101,14 +101,17 @@ def load_priced_lines(inputs: Inputs, warehouse: Warehouse) -> None:
 
 
 def load_invoice_totals(inputs: Inputs, warehouse: Warehouse) -> None:
-    """Store the total of each invoice among the stored priced lines."""
-    warehouse.replace("invoice_totals", total_invoices(warehouse.read("priced_lines")))
+    """Store each invoice's totals, also per day, which spares discounts a pass over the lines."""
+    daily = total_invoices(warehouse.read("priced_lines"), "sale_date")
+    warehouse.replace("invoice_totals.daily", daily)
+    warehouse.replace("invoice_totals", add_up_days(warehouse.read("invoice_totals.daily")))
 
 
 def load_best_discounts(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the best discount of each stored invoice, and the rules with malformed values."""
     raw_discounts = inputs["raw_discounts"]
-    days = invoice_days(warehouse.read("priced_lines"), warehouse.read("invoice_totals"))
+    dates = warehouse.read("invoice_totals.daily").select("invoice_id", "sale_date")
+    days = dates.join(warehouse.read("invoice_totals"), "invoice_id")
     warehouse.replace_all(
         {
             "best_discounts": DiscountRules(raw_discounts, warehouse.calendar).best(days),

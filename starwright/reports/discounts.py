@@ -14,7 +14,10 @@ from starwright.sources.tables import Inputs
 
 
 def eligible_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every complete rule that each invoice qualifies for; `is_best` marks the highest percent."""
+    """Every complete rule that each invoice qualifies for; `is_best` marks the highest percent.
+
+    However large an invoice is, it has at most one row per rule by the time they are compared.
+    """
     inputs = Inputs(spark, source_dir)
     prices, rules = prices_and_rules(inputs)
     matches = rules.matches(invoice_days(prices.price(sales_lines(inputs["raw_sales"]))))

@@ -1,4 +1,7 @@
-"""The first sheet of .xlsx workbooks, for which Spark has no reader of its own."""
+"""The first sheet of workbooks, for which Spark has no reader of its own.
+
+The .xlsx format needs only the standard library. Legacy .xls needs `xlrd` on the executors.
+"""
 
 import io
 import posixpath
@@ -29,6 +32,8 @@ _DAMAGE = (
     ElementTree.ParseError,
 )
 
+_LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
+
 _RELATION_ID = "{http://schemas.openxmlformats.org/officeDocument/2006/relationships}id"
 
 
@@ -47,6 +52,8 @@ def parse_first_sheet(content: bytes, width: int) -> list[list[int | str | None]
 
     Cells come as stored: text untrimmed, and numbers as their digits even if styled as dates.
     """
+    if content.startswith(_LEGACY_SIGNATURE):
+        return _parse_legacy_sheet(content, width)
     try:
         with zipfile.ZipFile(io.BytesIO(content)) as archive:
             sheet, shared_strings = _open_first_sheet(archive)
@@ -61,6 +68,25 @@ def parse_first_sheet(content: bytes, width: int) -> list[list[int | str | None]
         raise ValueError(f"not a readable workbook: {error}") from error
 
 
+def _parse_legacy_sheet(content: bytes, width: int) -> list[list[int | str | None]]:
+    try:
+        import xlrd
+    except ImportError as error:
+        raise ValueError("a legacy .xls workbook needs the xlrd package") from error
+    try:
+        sheet = xlrd.open_workbook(file_contents=content).sheet_by_index(0)
+    except Exception as error:
+        # On a damaged file xlrd raises whatever error it happens to run into.
+        raise ValueError(f"not a readable workbook: {error}") from error
+    rows = []
+    for index in range(sheet.nrows):
+        values = sheet.row_values(index)
+        cells = [value or None if isinstance(value, str) else f"{value:.15g}" for value in values]
+        if any(cells):
+            rows.append([index + 1, *cells[:width], *[None] * (width - len(cells))])
+    return rows
+
+
 def _open_first_sheet(archive: zipfile.ZipFile) -> tuple[ElementTree.Element, list[str]]:
     def part(target: str) -> ElementTree.Element:
         path = posixpath.normpath(posixpath.join("/xl", target))

@@ -28,10 +28,12 @@ class TableSpec:
 
     @property
     def key(self) -> str:
+        """The primary key's column."""
         return self.fields[0].name
 
     @property
     def columns(self) -> list[str]:
+        """All columns, in order."""
         return [field.name for field in self.fields]
 
     @property
@@ -41,6 +43,7 @@ class TableSpec:
 
     @property
     def foreign_keys(self) -> list[Field]:
+        """The fields that refer to another table."""
         return [field for field in self.fields if field.parent]
 
     @property

@@ -53,9 +53,8 @@ def test_lookup_equals_a_plain_join(spark, how):
 def test_identical_hot_rows_are_spread_over_tasks(spark, hot_key):
     key = F.when(F.col("id") % 2 == 0, F.lit(hot_key)).otherwise(F.col("id") % 1000)
     facts = spark.range(200_000, numPartitions=32).select(key.alias("key"))
-    joined = Lookup(
-        spark.range(1000).selectExpr("id AS key", "id AS value"), "key"
-    ).join(facts, "left")
+    members = spark.range(1000).selectExpr("id AS key", "id AS value")
+    joined = Lookup(members, "key").join(facts, "left")
     loads = [count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())]
     assert sum(loads) == 200_000
     assert max(loads) < 200_000 / 4

@@ -1,5 +1,7 @@
 """Reading files and databases. The damaged files here are made up for the tests."""
 
+import sys
+from unittest.mock import Mock
 from uuid import uuid4
 from xml.dom import minidom
 from xml.parsers.expat import ExpatError
@@ -13,6 +15,7 @@ from starwright.sources.databases import DatabaseTable
 from starwright.sources.delimited import read_delimited
 from starwright.sources.deliveries import read_deliveries
 from starwright.sources.tables import RAW_COLUMNS
+from starwright.sources.workbooks import parse_first_sheet
 from starwright.sources.xml_records import read_xml
 from starwright.storage.store import Store
 from tests.support import (
@@ -164,6 +167,21 @@ def test_workbook_cells_come_as_stored_and_in_their_columns(spark, tmp_path):
     assert Store(spark, staging).read("unreadable_workbooks").count() == 4
 
 
+def test_legacy_workbook_is_read_where_its_optional_reader_is_installed(monkeypatch):
+    content = b"\xd0\xcf\x11\xe0 made up"
+    monkeypatch.setitem(sys.modules, "xlrd", None)
+    with pytest.raises(ValueError, match="needs the xlrd package"):
+        parse_first_sheet(content, width=2)
+
+    values = [["DATE", "NAME", "NOTE"], ["", ""], [40179.0, " é "], [40179.75]]
+    reader = Mock()
+    sheet = reader.open_workbook.return_value.sheet_by_index.return_value
+    sheet.nrows, sheet.row_values = len(values), values.__getitem__
+    monkeypatch.setitem(sys.modules, "xlrd", reader)
+    expected = [[1, "DATE", "NAME"], [3, "40179", " é "], [4, "40179.75", None]]
+    assert parse_first_sheet(content, width=2) == expected
+
+
 @pytest.fixture
 def embedded_database(spark) -> str:
     """The URL of an in-memory database inside Spark's own process; it opens no port."""

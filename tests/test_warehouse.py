@@ -13,6 +13,7 @@ from starwright.plans import steps
 from starwright.plans.load_order import STEPS, load_tables
 from starwright.plans.publishing import publish_staging_views, register_warehouse, warehouse_catalog
 from starwright.plans.refresh import warehouse_refresh
+from starwright.quality.load_audits import audit_rejected_rows
 from starwright.reports.consumption import holiday_weekend_effect
 from starwright.reports.dashboard import FLAVOURED_BOTTLES, dashboard_refresh
 from starwright.reports.revenue import net_revenue_by_month
@@ -80,8 +81,25 @@ def test_every_candidate_row_is_loaded_or_rejected_with_a_reason(spark, odd_dir,
         ("HUGE GROSS", "invoice amount out of range"),
         ("HUGE DISCOUNT", "invoice amount out of range"),
     } <= set(rows(rejected.select("invoice_id", "reason")))
-    companions = [name for name in warehouse.tables if "." in name]
-    assert all(warehouse.read(name).where("reason IS NOT NULL").count() for name in companions)
+
+
+def test_rows_set_aside_are_counted_by_table_and_reason(spark, odd_dir, loaded):
+    counts = {row[:2]: row[2] for row in rows(audit_rejected_rows(spark, odd_dir, loaded))}
+    assert len({name for name, _ in counts}) == 9 and all(reason for _, reason in counts)
+    sources = {
+        ("dim_product.rejected", "missing product_id"): "raw_products WHERE product_id IS NULL",
+        ("dim_customer.rejected", "missing customer_id"): (
+            "labelled_customers WHERE customer_id IS NULL"
+        ),
+        ("priced_lines.malformed_sales", "malformed sale_time"): (
+            "typed_sales WHERE trim(sale_time) <> '' AND sale_date IS NULL"
+        ),
+        ("fact_inventory.rejected", "unreadable day"): (
+            "typed_stock JOIN listed_products USING (product) WHERE stock_date IS NULL"
+        ),
+    }
+    for finding, source in sources.items():
+        assert query(odd_dir, f"SELECT count(*) FROM {source}").fetchall() == [(counts[finding],)]
 
 
 @pytest.mark.parametrize(
