@@ -11,9 +11,10 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.operators.lookups import Lookup
-from starwright.storage.scratch import scratch_table
+from starwright.storage.scratch import releasing_scratch, scratch_table
 
 
+@releasing_scratch
 def connected_components(edges: DataFrame) -> DataFrame:
     """Each `node` that has a neighbour in the two-column `edges`, with its `component`.
 

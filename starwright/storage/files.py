@@ -19,6 +19,11 @@ class Folder:
     def __truediv__(self, name: str) -> "Folder":
         return Folder(self.spark, f"{self.path}/{name}")
 
+    @property
+    def uri(self) -> str:
+        """The folder's full address, for libraries that do not share Spark's defaults."""
+        return self._files.makeQualified(self._hadoop_path(self.path)).toUri().toASCIIString()
+
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
         path = self._hadoop_path(self.path)
@@ -40,15 +45,19 @@ class Folder:
 
     def add_record(self, name: str, content: Any) -> None:
         """Write a record that appears whole or not at all, and never replaces another."""
+        self.add_file(f"{name}.json", json.dumps(content, indent=1).encode())
+
+    def add_file(self, name: str, content: bytes) -> None:
+        """Write a small file that appears whole or not at all, and never replaces another."""
         partial = self._hadoop_path(f"{self.path}/{name}.{uuid4().hex}.partial")
-        target = self._hadoop_path(f"{self.path}/{name}.json")
+        target = self._hadoop_path(f"{self.path}/{name}")
         stream = self._files.create(partial, False)
         try:
-            stream.write(json.dumps(content, indent=1).encode())
+            stream.write(content)
         finally:
             stream.close()
         if self._files.exists(target) or not self._files.rename(partial, target):
-            raise FileExistsError(f"{self.path}/{name}.json was written by another job")
+            raise FileExistsError(f"{self.path}/{name} was written by another job")
 
 
 class TemporaryFolder(Folder):

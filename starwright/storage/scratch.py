@@ -6,8 +6,10 @@ Intermediate results go there and not to executors' disks, so losing an executor
 import atexit
 import tempfile
 import threading
-from collections.abc import Iterator, Sequence
+from collections.abc import Callable, Iterator, Sequence
 from contextlib import contextmanager
+from contextvars import ContextVar
+from functools import wraps
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -17,6 +19,7 @@ from starwright.storage.files import TemporaryFolder
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
 
 _choosing_root = threading.Lock()
+_scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
 
 
 def scratch_root(spark: SparkSession) -> str:
@@ -55,7 +58,30 @@ def checkpoint(rows: DataFrame) -> DataFrame:
 
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute the rows now into Parquet files; for large results that are read back in part."""
-    return _through_parquet(rows, scratch_location(rows.sparkSession, "table"), ())
+    return _through_parquet(rows, _table_location(rows.sparkSession), ())
+
+
+@contextmanager
+def scratch_scope(spark: SparkSession) -> Iterator[None]:
+    """Remove the scratch tables that are made within a `with` block when it ends."""
+    with TemporaryFolder(spark, scratch_root(spark)) as folder:
+        outer = _scope.set(folder.path)
+        try:
+            yield
+        finally:
+            _scope.reset(outer)
+
+
+def releasing_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
+    """Make an operator on a DataFrame store its result and remove its other scratch tables."""
+
+    @wraps(operator)
+    def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
+        kept = _table_location(rows.sparkSession)
+        with scratch_scope(rows.sparkSession):
+            return _through_parquet(operator(rows, *args, **options), kept, ())
+
+    return run
 
 
 @contextmanager
@@ -66,6 +92,10 @@ def temporary_table(rows: DataFrame, partition_by: Sequence[str] = ()) -> Iterat
         yield _through_parquet(rows, f"{folder.path}/rows", partition_by)
 
 
+def _table_location(spark: SparkSession) -> str:
+    return f"{_scope.get() or scratch_root(spark)}/table-{uuid4().hex}"
+
+
 def _through_parquet(rows: DataFrame, path: str, partition_by: Sequence[str]) -> DataFrame:
     rows.write.partitionBy(*partition_by).parquet(path)
     return rows.sparkSession.read.schema(rows.schema).parquet(path)
