@@ -1,9 +1,9 @@
 """A quality classifier on supervised subword embeddings.
 
-The method is that of Joulin et al., "Bag of tricks for efficient text classification" (2017). Words
-and character n-grams are hashed to rows of an embedding table. A document is the mean of its rows,
-and a softmax layer turns that into class probabilities. Both are learned together by stochastic
-gradient descent on a bounded sample. Scoring is one pass over the texts, with no shuffle.
+The method is that of Joulin et al., "Bag of tricks for efficient text classification" (2017). Words,
+word pairs and character n-grams are hashed to rows of an embedding table. A document is the mean of
+its rows, and a softmax layer turns that into class probabilities. Both are learned together by
+stochastic gradient descent on a bounded sample. Scoring is one pass, with no shuffle.
 """
 
 from dataclasses import dataclass
@@ -50,7 +50,7 @@ def fit_quality_model(
     bucket_bits: int = 18,
     dimensions: int = 8,
     steps: int = 12_000,
-    learning_rate: float = 1.0,
+    learning_rate: float = 2.0,
     seed: int = 0,
 ) -> QualityModel:
     """Learn the column `label` (0 or 1) of `labels` from the texts with the same `doc_id`.
@@ -91,26 +91,26 @@ def drop_low_quality(docs: DataFrame, model: QualityModel, min_score: float = 0.
 
 
 class _Features(NamedTuple):
-    """The buckets of some texts: of the n-grams that end at each character, and of each word."""
+    """The buckets of the n-grams that end at each character, and at each word, of some texts."""
 
     letters: Characters
-    grams: list[np.ndarray]
-    words: np.ndarray
-    word_bounds: np.ndarray
+    character_grams: list[np.ndarray]
+    word_grams: list[np.ndarray]
+    word_counts: np.ndarray
 
     def means(self, values: np.ndarray) -> np.ndarray:
         """Each text's mean of one value per bucket."""
-        word_counts = np.diff(self.word_bounds)
-        owners = np.repeat(np.arange(len(word_counts)), word_counts)
-        sums = self.letters.sums(sum(values.take(buckets) for buckets in self.grams))
-        sums += np.bincount(owners, values.take(self.words), len(word_counts))
-        positions = self.letters.ends - self.letters.starts + 1
-        return sums / (len(self.grams) * positions + word_counts)
+        by_character = sum(values.take(buckets) for buckets in self.character_grams)
+        by_word = sum(values.take(buckets) for buckets in self.word_grams)
+        sums = self.letters.sums(by_character)
+        sums += np.bincount(np.repeat(np.arange(len(sums)), self.word_counts), by_word, len(sums))
+        counts = len(self.character_grams) * (self.letters.ends - self.letters.starts + 1)
+        return sums / (counts + len(self.word_grams) * self.word_counts)
 
     def bag(self) -> tuple[np.ndarray, np.ndarray]:
         """The different buckets of a single text, and their shares."""
         own = slice(self.letters.starts[0], self.letters.ends[0] + 1)
-        found = np.concatenate([self.words, *(buckets[own] for buckets in self.grams)])
+        found = np.concatenate([*self.word_grams, *(grams[own] for grams in self.character_grams)])
         buckets, counts = np.unique(found, return_counts=True)
         return buckets, (counts / len(found)).astype(np.float32)
 
@@ -118,10 +118,16 @@ class _Features(NamedTuple):
 def _features(texts: list[str], buckets: int) -> _Features:
     letters = characters(texts, spelling("visible", lower=False))
     shift = np.uint32(33 - buckets.bit_length())
-    hashes, grams = np.ones(len(letters.codes), np.uint32), []
+    hashes, character_grams = np.ones(len(letters.codes), np.uint32), []
     for length in range(1, max(GRAM_LENGTHS) + 1):
         hashes[1:] = (hashes[:-1] + letters.codes[1:]) * _MULTIPLIER
         if length in GRAM_LENGTHS:
-            grams.append(hashes >> shift)
+            character_grams.append(hashes >> shift)
+
+    # A pair of words is hashed by their difference. All doubled words then share one embedding,
+    # so stuttering is recognised even in words that were never seen to stutter.
     words = letters.words()
-    return _Features(letters, grams, words.hashes.astype(np.uint32) >> shift, words.bounds)
+    previous = np.insert(words.hashes, 0, 0)
+    previous[words.bounds] = 0
+    word_grams = [own.astype(np.uint32) >> shift for own in (words.hashes, words.hashes - previous[:-1])]
+    return _Features(letters, character_grams, word_grams, np.diff(words.bounds))

@@ -16,6 +16,7 @@ probability are calibrated on all labelled documents, each with dictionaries tha
 import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
+from itertools import compress
 from typing import NamedTuple
 
 import numpy as np
@@ -30,11 +31,11 @@ from starwright.llm.text import characters, spelling
 from starwright.operators.lookups import Lookup
 from starwright.storage.scratch import scratch_scope, scratch_table
 
-WINDOW_CODES = 32
+WINDOW_CODES = 16
 STEM_LETTERS = 5
 FOLDS = 5
 
-# A code sets a class apart if it is in this many times as large a share of its texts.
+# A code marks toxic text if it is in this many times as large a share of the toxic texts.
 _MIN_CONTRAST = 20
 # Each text backs only its most telling codes, so that copies of a text cannot bring in all of it.
 _CODES_PER_TEXT = 3
@@ -57,6 +58,15 @@ class Dictionaries(NamedTuple):
     ordinary: bytes
     toxic: bytes
 
+    @classmethod
+    def train(cls, ordinary: list[np.ndarray], toxic: list[np.ndarray], size: int) -> "Dictionaries":
+        """Dictionaries of up to `size` bytes from the different codes of each class's texts.
+
+        The ordinary one is no larger than the toxic one, so that it does not win by size alone.
+        """
+        content = _content(toxic, ordinary, size, _MIN_CONTRAST)
+        return cls(_content(ordinary, toxic, len(content), min_contrast=1), content)
+
     def gains(self, coded: list[np.ndarray]) -> list[np.ndarray]:
         """For each window of each coded text, the bytes that the toxic dictionary saves, or 0."""
         ordinary, toxic = map(_compressor, self)
@@ -105,9 +115,8 @@ def fit_toxicity_model(
         sets, folds = [np.unique(_coded([text])[0]) for text in texts], _folds(texts)
 
         def train(chosen: np.ndarray) -> Dictionaries:
-            ordinary, toxic = ([sets[i] for i in np.flatnonzero(chosen & (classes == kind))] for kind in (0, 1))
-            size = dictionary_bytes // 8
-            return Dictionaries(_content(ordinary, toxic, size), _content(toxic, ordinary, size))
+            ordinary, toxic = (list(compress(sets, chosen & (classes == kind))) for kind in (0, 1))
+            return Dictionaries.train(ordinary, toxic, dictionary_bytes)
 
         unseen = _unseen_gains(docs, labels, [train(folds != fold) for fold in range(FOLDS)])
         threshold = _window_threshold(unseen)
@@ -145,8 +154,8 @@ def _compressor(content: bytes) -> Callable[[bytes], bytes]:
     return zstandard.ZstdCompressor(dict_data=dictionary, compression_params=settings).compress
 
 
-def _content(own: list[np.ndarray], other: list[np.ndarray], size: int) -> bytes:
-    """Up to `size` codes that set the `own` texts apart, the most telling last."""
+def _content(own: list[np.ndarray], other: list[np.ndarray], size: int, min_contrast: int) -> bytes:
+    """Up to `size` bytes of codes that set the `own` texts apart, the most telling last."""
     if not own or not other:
         return b""
     codes, here = np.unique(np.concatenate(own), return_counts=True)
@@ -156,10 +165,11 @@ def _content(own: list[np.ndarray], other: list[np.ndarray], size: int) -> bytes
     votes = np.zeros(len(codes), int)
     for text in own:
         places = np.searchsorted(codes, text)
-        places = places[contrast[places] >= _MIN_CONTRAST]
+        places = places[contrast[places] >= min_contrast]
         votes[places[np.argsort(contrast[places], kind="stable")[-_CODES_PER_TEXT:]]] += 1
     backed = np.flatnonzero(votes > 1)
-    return codes[backed[np.argsort(contrast[backed], kind="stable")[-size:]]].astype("<u8").tobytes()
+    best = backed[np.argsort(-contrast[backed], kind="stable")[: size // 8]]
+    return codes[best[::-1]].astype("<u8").tobytes()
 
 
 def _folds(texts: list[str]) -> np.ndarray:
