@@ -13,18 +13,23 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
+from starwright.session import shuffle_partitions
 from starwright.storage.scratch import checkpoint
 
 # Spark's own default is far lower, but it applies that to a guess from compressed file sizes.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
 
+# A table is hashed instead of sorted if a task's part of it is no larger than this.
+_HASHED_BYTES = 16 * 1024 * 1024
+
 # Hot keys are looked for in this share of the rows, where one must turn up too often for chance.
-_PROBED_SHARE = 0.01
+PROBED_SHARE = 0.01
 _MIN_SIGHTINGS = 10
 
 # Slices are smaller than partitions, so that it does little harm when two land in the same one.
 _SLICES_PER_PARTITION = 4
 _NOT_HOT = -1
+_UNHASHED_TYPES = r"\b(?:double|float|map|variant)\b"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -36,6 +41,22 @@ def broadcast_limit(spark: SparkSession) -> int:
     return int(number) * 1024 ** ("", "k", "m", "g", "t", "p").index(unit)
 
 
+class Probe:
+    """One sample of a large table for all its joins to find their hot keys in.
+
+    It is drawn when a join first needs it, unless `rows` is already `PROBED_SHARE` of the table.
+    """
+
+    def __init__(self, rows: DataFrame, is_sample: bool = False) -> None:
+        self._rows = rows
+        self._is_sample = is_sample
+
+    @cached_property
+    def sample(self) -> DataFrame:
+        """The sampled rows."""
+        return self._rows if self._is_sample else checkpoint(_sample(self._rows))
+
+
 class Lookup:
     """A table that is measured once, then broadcast or joined with salted keys on the columns `on`.
 
@@ -48,57 +69,74 @@ class Lookup:
         self.on = on
         self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
         self.is_empty = self.row_count == 0
-        self._fits = (size or 0) <= broadcast_limit(table.sparkSession)
+        self._size = size or 0
+        self.is_broadcast = self._size <= broadcast_limit(table.sparkSession)
 
     def join(
         self,
         rows: DataFrame,
         how: str = "inner",
         condition: Column | None = None,
-        probe: DataFrame | None = None,
+        probe: DataFrame | Probe | None = None,
     ) -> DataFrame:
         """Join `rows` (on the left) to the table as 'inner', 'left', 'semi' or 'anti'.
 
         Null keys match nothing and repeated keys multiply rows. `condition` must hold besides the
-        equal keys. Where hot keys have to be found, they are looked for in `probe`, a DataFrame
-        that has about the same keys as `rows` but is cheaper to compute. A stream needs one.
+        equal keys. Where hot keys have to be found, they are looked for in `probe`, which has about
+        the same keys as `rows` but is cheaper to compute. A stream needs one.
         """
-        if self._fits:
+        if self.is_broadcast:
             return _join(rows, F.broadcast(self.table), self.on, how, condition)
 
-        hot_in_rows = hot_keys(rows if probe is None else probe, self.on)
-        rows, table = _slice(rows, self.table, self.on, hot_in_rows, "_slice")
+        table, on = self.table, list(self.on)
+        if (hot_in_rows := hot_keys(rows if probe is None else probe, self.on)) is not None:
+            rows, table = _slice(rows, table, self.on, hot_in_rows, "_slice")
+            on.append("_slice")
         can_split_table = how == "inner" or (how == "left" and condition is None)
-        if not can_split_table or self._hot_in_table.isEmpty():
-            joined = _join(rows, table.hint("merge"), [*self.on, "_slice"], how, condition)
-            return joined.drop("_slice")
+        if not can_split_table or self._hot_in_table is None:
+            return _join(rows, table.hint(self._strategy), on, how, condition).drop("_slice")
 
         # Where the table itself repeats a key very often, the roles are reversed. Such a key always
         # matches, so a copy of a row that meets an empty part is not an unmatched row.
         table, rows = _slice(table, rows, self.on, self._hot_in_table, "_part")
         marked = table.withColumn("_matched", F.lit(True)).hint("merge")
-        joined = _join(rows, marked, [*self.on, "_slice", "_part"], how, condition)
+        joined = _join(rows, marked, [*on, "_part"], how, condition)
         return joined.where(f"_matched OR _part = {_NOT_HOT}").drop("_slice", "_part", "_matched")
 
     @cached_property
-    def _hot_in_table(self) -> DataFrame:
+    def _hot_in_table(self) -> DataFrame | None:
+        if self.row_count * PROBED_SHARE < _MIN_SIGHTINGS:
+            return None
         return hot_keys(self.table.dropna(subset=self.on), self.on)
 
+    @cached_property
+    def _strategy(self) -> str:
+        """A hash join spares sorting the large side, but cannot spill."""
+        per_task = self._size / shuffle_partitions(self.table.sparkSession)
+        is_even = self._size <= _HASHED_BYTES or self._hot_in_table is None
+        return "shuffle_hash" if per_task <= _HASHED_BYTES and is_even else "merge"
+
 
-def hot_keys(rows: DataFrame, on: Sequence[str]) -> DataFrame:
-    """Each `_key` that would overload a task, with the `_slices` that it needs.
+def hot_keys(rows: DataFrame | Probe, on: Sequence[str]) -> DataFrame | None:
+    """Each `_key` that would overload a task, with the `_slices` that it needs; None if none would.
 
     Shares are estimated from a sample. That only decides where rows are sent, never which rows a
     join returns. A key is hot when it holds more than one slice's share of the rows, so there are
     fewer hot keys than slices, however large the table is, and they can always be broadcast.
     """
-    partitions = int(rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
-    sample = rows.select(F.struct(*on).alias("_key")).sample(_PROBED_SHARE, seed=0)
-    counts = sample.groupBy("_key").count()
+    sample = rows.sample if isinstance(rows, Probe) else _sample(rows.select(*on))
+    spark = sample.sparkSession
+    counts = sample.groupBy(F.struct(*on).alias("_key")).count()
     share = F.col("count") / counts.agg(F.sum("count")).scalar()
-    slices = F.ceil(share * partitions * _SLICES_PER_PARTITION).cast("int")
+    slices = F.ceil(share * shuffle_partitions(spark) * _SLICES_PER_PARTITION).cast("int")
     frequent = counts.where(F.col("count") >= _MIN_SIGHTINGS)
-    return checkpoint(frequent.select("_key", slices.alias("_slices")).where("_slices > 1"))
+    hot = frequent.select("_key", slices.alias("_slices")).where("_slices > 1")
+    found = hot.toArrow()
+    return spark.createDataFrame(found, hot.schema) if len(found) else None
+
+
+def _sample(rows: DataFrame) -> DataFrame:
+    return rows.sample(PROBED_SHARE, seed=0)
 
 
 def _slice(
@@ -106,8 +144,9 @@ def _slice(
 ) -> tuple[DataFrame, DataFrame]:
     """Deal one side's hot rows into slices, and copy the other side's matches to every slice.
 
-    A row's slice follows from its input partition. That separates even identical rows and, unlike
-    a random salt, comes out the same when a lost task runs again.
+    A row's slice follows from its values and its input partition. That separates the rows of one
+    partition, and identical rows of different ones. Unlike a random salt, it comes out the same
+    when a lost task runs again; floating-point values might not, so they are left out.
     """
 
     def numbered(side: DataFrame, number: Column) -> DataFrame:
@@ -115,9 +154,10 @@ def _slice(
         return marked.select(*side.columns, number.alias(name))
 
     slices, not_hot = F.col("_slices"), F.lit(_NOT_HOT)
-    own_slice = F.coalesce(F.spark_partition_id() % slices, not_hot)
+    steady = [column for column, kind in dealt.dtypes if not re.search(_UNHASHED_TYPES, kind)]
+    own_slice = (F.pmod(F.hash(F.lit(0), *steady), slices) + F.spark_partition_id()) % slices
     every_slice = F.explode(F.coalesce(F.sequence(F.lit(0), slices - 1), F.array(not_hot)))
-    return numbered(dealt, own_slice), numbered(copied, every_slice)
+    return numbered(dealt, F.coalesce(own_slice, not_hot)), numbered(copied, every_slice)
 
 
 def _join(

@@ -6,6 +6,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators import lookups
 from starwright.operators.lookups import DEFAULT_BROADCAST_LIMIT, Lookup, broadcast_limit
 from starwright.operators.periods import DayRange, PeriodLookup, history_periods, with_overlap_count
 from starwright.operators.similarity import near_matches
@@ -32,8 +33,23 @@ def test_table_is_broadcast_only_if_its_measured_bytes_fit(spark):
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10k"):
         narrow = Lookup(keys.withColumn("note", F.lit("x")), "id")
         wide = Lookup(keys.withColumn("note", F.lit("x" * 200)), "id")
-        assert "SortMergeJoin" not in plan_of(narrow.join(spark.range(10_000)))
-        assert "SortMergeJoin" in plan_of(wide.join(spark.range(10_000)))
+        assert "BroadcastHashJoin" in plan_of(narrow.join(spark.range(10_000)))
+        assert "BroadcastHashJoin" not in plan_of(wide.join(spark.range(10_000)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_table_is_hashed_only_if_a_task_can_hold_its_part(spark, monkeypatch):
+    keys = spark.range(100)
+    assert "ShuffledHashJoin" in plan_of(Lookup(keys, "id").join(spark.range(10_000)))
+    monkeypatch.setattr(lookups, "_HASHED_BYTES", 100)
+    assert "SortMergeJoin" in plan_of(Lookup(keys, "id").join(spark.range(10_000)))
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_rows_of_a_single_partition_are_spread_over_tasks(spark):
+    facts = spark.range(100_000, numPartitions=1).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
+    joined = Lookup(spark.range(10).toDF("key"), "key").join(facts, "left")
+    assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 30_000
 
 
 @pytest.mark.usefixtures("at_either_size")
