@@ -14,9 +14,11 @@ from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
 
+from starwright.session import default_setting
 from starwright.storage.files import TemporaryFolder
 
 CHECKPOINT_SETTING = "spark.checkpoint.dir"
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 _choosing_root = threading.Lock()
 _scope: ContextVar[str | None] = ContextVar("scratch_scope", default=None)
@@ -73,12 +75,16 @@ def scratch_scope(spark: SparkSession) -> Iterator[None]:
 
 
 def releasing_scratch(operator: Callable[..., DataFrame]) -> Callable[..., DataFrame]:
-    """Make an operator on a DataFrame store its result and remove its other scratch tables."""
+    """Make an operator on a DataFrame store its result and remove its other scratch tables.
+
+    Each of its steps ends in a table, so shuffle files are removed as soon as a step is done.
+    """
 
     @wraps(operator)
     def run(rows: DataFrame, *args: object, **options: object) -> DataFrame:
-        kept = _table_location(rows.sparkSession)
-        with scratch_scope(rows.sparkSession):
+        spark = rows.sparkSession
+        kept = _table_location(spark)
+        with scratch_scope(spark), default_setting(spark, _SHUFFLE_CLEANUP, "true"):
             return _through_parquet(operator(rows, *args, **options), kept, ())
 
     return run
