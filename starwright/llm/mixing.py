@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from starwright.llm.rows import keyed, one_per_key, row_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.ranking import with_running_sum
+from starwright.session import shuffle_partitions
 from starwright.storage.scratch import scratch_table
 
 _BLANKS = r"\x20\x09-\x0D"
@@ -144,12 +145,12 @@ def _seats(sources: DataFrame, max_epochs: int, block_words: int, shard_blocks:
     # Rounding moves each source by at most half a seat, which bounds what any of them can win.
     within_reach = F.ceil(F.col("target") / (votes or 1) * (house + parties / 2) + 0.5)
     claims = F.least(within_reach, F.ceil(F.col("source_size") * max_epochs / block_words))
-    partitions = int(sources.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    draws = f"sequence(low, least(low + {_CLAIMS_PER_ROW}, claims) - 1)"
     claims = (
         sources.select("stream", "source", "target", claims.alias("claims"))
         .selectExpr("*", f"explode(sequence(0, claims - 1, {_CLAIMS_PER_ROW})) AS low")
-        .repartition(partitions, "stream", "low")
-        .selectExpr("*", f"explode(sequence(low, least(low + {_CLAIMS_PER_ROW}, claims) - 1)) AS draw")
+        .repartition(shuffle_partitions(sources.sparkSession), "stream", "low")
+        .selectExpr("*", f"explode({draws}) AS draw")
         .selectExpr("stream", "source", "draw", "target / (2 * draw + 1) AS quotient", "1 AS seat")
     )
     ranked = with_running_sum(claims, "seat", [F.desc("quotient"), "stream"])

@@ -19,6 +19,7 @@ from starwright.llm.linking import link_meetings, linked_classes, tile_meetings
 from starwright.llm.rows import keep_firsts, row_key, with_first_of_class
 from starwright.llm.tasks import per_text
 from starwright.operators.lookups import Lookup
+from starwright.session import shuffle_partitions
 from starwright.storage.scratch import releasing_scratch, scratch_table
 
 SHINGLE_SEED = 42
@@ -93,7 +94,7 @@ def _mark_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFram
         raise ValueError("shingle_words must be positive, and max_bits from 0 to 63")
     prints = scratch_table(docs.select(row_key(), fingerprint("text", shingle_words).alias("node")))
     # Each row is about to become dozens, so the rows are spread wider than their size suggests.
-    partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    partitions = shuffle_partitions(docs.sparkSession)
     nodes = scratch_table(prints.select("node").distinct().repartition(partitions, "node"))
     return with_first_of_class(prints, linked_classes(near_links(nodes, max_bits)))
 
