@@ -36,7 +36,7 @@ _CALIBRATION_SHARE = 10
 # Beyond about this many characters, texts differ more by subject than by chance.
 _STEADY_LENGTH = 1000
 
-_VERDICT = "struct<lang: string, score: double, cross_entropy: double, length: long, rejected: boolean>"
+_VERDICT = "lang string, score double, cross_entropy double, length long, rejected boolean"
 
 
 class SortedHashes(NamedTuple):
@@ -94,8 +94,8 @@ class LanguageModel:
         places, different = pd.factorize(grams)
         scored = _is_scored(different)
         lengths = letters.sums(scored.take(places))
-        costs = [-np.log2(model.probabilities(different)) * scored for model in self.models.values()]
-        entropies = np.array([letters.sums(cost.take(places)) for cost in costs])
+        costs = (-np.log2(model.probabilities(different)) for model in self.models.values())
+        entropies = np.array([letters.sums((cost * scored).take(places)) for cost in costs])
         entropies /= np.maximum(lengths, 1)
 
         lowest, names = entropies.min(axis=0), np.array(list(self.models))[entropies.argmin(axis=0)]
@@ -154,7 +154,7 @@ def _grams(texts: list[str]) -> tuple[Characters, np.ndarray]:
     symbols[wide] = 0xD800 + symbols[wide] % 2048
     grams = symbols.copy()
     for back in range(1, ORDER):
-        grams[back:] |= symbols[:-back] << np.uint64(16 * back)
+        grams |= np.roll(symbols, back) << np.uint64(16 * back)
     return letters, grams
 
 
@@ -180,7 +180,8 @@ def _count(batch: pa.RecordBatch) -> Iterator[tuple]:
 
 def _estimate(counts: DataFrame, max_grams: int) -> dict[str, CharacterModel]:
     """Kneser-Ney models from counts of the highest order."""
-    top = counts.groupBy("lang", F.lit(ORDER).alias("order"), "gram").agg(F.sum("count").alias("count"))
+    top = counts.groupBy("lang", F.lit(ORDER).alias("order"), "gram")
+    top = top.agg(F.sum("count").alias("count"))
     # Below the highest order, an n-gram counts the different characters that precede it.
     extended = counts.selectExpr("lang", "gram", f"explode(sequence(1, {ORDER - 1})) AS order")
     extended = extended.selectExpr(

@@ -2,8 +2,8 @@
 
 A signature holds, for each of many universal hash permutations, the smallest permuted shingle.
 Texts whose signatures agree in a whole band are candidates, and candidates are linked only if the
-Jaccard similarity of their shingle sets reaches the threshold. That takes two passes, so that a huge
-group of near copies is not compared pair by pair:
+Jaccard similarity of their shingle sets reaches the threshold. That takes two passes, so that a
+huge group of near copies is not compared pair by pair:
 
 1. Every candidate is checked against the smallest text that it shares a band with.
 2. Where a band is still shared by several classes, their texts are all compared, in tiles, except
@@ -61,7 +61,13 @@ class MinHash:
         """The share of equal values in two signatures, which estimates the Jaccard similarity."""
         places = F.sequence(F.lit(1), F.lit(self.permutations * _VALUE_BYTES), F.lit(_VALUE_BYTES))
         width = F.lit(_VALUE_BYTES)
-        equal = F.filter(places, lambda at: left.substr(at, width) == right.substr(at, width))
+
+        def equal_values(pair: Column) -> Column:
+            one, other = pair[0], pair[1]
+            return F.filter(places, lambda at: one.substr(at, width) == other.substr(at, width))
+
+        # A lambda may not call Python, so the signatures are passed to it as a value.
+        equal = F.transform(F.array(F.array(left, right)), equal_values)[0]
         return F.size(equal) / self.permutations
 
     def bands(self, signature: Column) -> Column:
@@ -118,7 +124,8 @@ def near_duplicate_classes(
     node = text_hash("text").alias("node")
     weight = (F.coalesce(F.length("text"), F.lit(0)) + _TEXT_OVERHEAD).alias("weight")
     signed = docs.select(row_key(), node, weight, family.signature("text").alias("signature"))
-    sketches = scratch_table(signed.withColumn("bands", family.bands(signed.signature)).drop("signature"))
+    banded = signed.withColumn("bands", family.bands(F.col("signature")))
+    sketches = scratch_table(banded.drop("signature"))
 
     members = _shared_bands(sketches.drop("key"))
     candidates = HashFilter(members.select("node"))

@@ -36,6 +36,7 @@ from starwright.llm.warc_format import (
     read_records,
 )
 from starwright.operators.lookups import Lookup
+from starwright.operators.stacking import union_all
 from starwright.storage.files import Folder
 from starwright.storage.scratch import scratch_scope, scratch_table
 
@@ -154,9 +155,8 @@ def _responses_and_revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
     revisits = marked.where("serial != earliest.serial")
     revisits = revisits.selectExpr("key.id AS page_id", "url", original)
     responses = keep_firsts(large, key, marked).withColumn("sole", F.lit(True))
-    if revisit_bytes > 0:
-        responses = responses.union(pages.where(size < revisit_bytes))
-    return responses.unionByName(revisits, allowMissingColumns=True)
+    small = [pages.where(size < revisit_bytes)] if revisit_bytes > 0 else []
+    return union_all([responses, revisits, *small])
 
 
 def _train_dictionary(
