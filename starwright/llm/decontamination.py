@@ -42,9 +42,9 @@ def find_contamination(
 ) -> DataFrame:
     """One row for each document and each item (`item_id`, `text`) of which it holds a copy.
 
-    Returns `doc_id`, `item_id`, the best copy's `score` (1 is verbatim) and its range of code points
-    from `start` up to `end`; of equal copies, the first. A copy scores `min_score` or more, within
-    the limits `LEAST_WORDS` and `ENOUGH_WORDS`, and keeps one rare seed: `seed_words` words in a row
+    Returns `doc_id`, `item_id`, the best copy's `score` (1 is verbatim) and its code points from
+    `start` up to `end`; of equal copies, the first. A copy scores `min_score` or more, within the
+    limits `LEAST_WORDS` and `ENOUGH_WORDS`, and keeps one rare seed: `seed_words` words in a row
     whose frequencies multiply to at most `max_chance`, or that are in the item's rarer half.
 
     Words are runs of letters and digits in any case. Texts that are null or shorter than a seed
@@ -71,7 +71,7 @@ def drop_contaminated(
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:
-    """The points of the best local alignment, and the range of the passage's words that it covers."""
+    """The points of the best local alignment, and the range of passage words that it covers."""
     # A cell keeps its points in the high half and its path's first column in the low half.
     unit = 1 << 32
     fresh = np.arange(len(passage) + 1, dtype=np.int64)
@@ -115,11 +115,9 @@ def _copies(
     needed = F.greatest(F.col("size") * min_score, F.least("size", F.lit(LEAST_WORDS)))
     copies = aligned.where(F.col("points") >= MATCH * F.least(needed, F.lit(ENOUGH_WORDS)))
     best = F.min(F.struct((-F.col("points")).alias("loss"), "start", "end")).alias("best")
-    return (
-        copies.groupBy("key", "item", "item_id", "size")
-        .agg(best)
-        .selectExpr("key", "item_id", f"-best.loss / ({MATCH} * size) AS score", "best.start", "best.end")
-    )
+    found = copies.groupBy("key", "item", "item_id", "size").agg(best)
+    score = -F.col("best.loss") / (MATCH * F.col("size"))
+    return found.select("key", "item_id", score.alias("score"), "best.start", "best.end")
 
 
 def _normalised(texts: list[str]) -> Characters:
@@ -183,7 +181,7 @@ def _rare_seeds(
 
 
 def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) -> DataFrame:
-    """The `text` around each stretch of `reach` words that may hold rare `seeds`, and its `offset`."""
+    """The `text` and `offset` around each stretch of `reach` words that may hold rare `seeds`."""
     cells = HashFilter(seeds.select("seed")).to_numpy()
 
     def cut(batch: pa.RecordBatch) -> Iterator[tuple]:
@@ -205,12 +203,10 @@ def _passages(docs: DataFrame, seeds: DataFrame, seed_words: int, reach: int) ->
             high = np.minimum(stretches + 2 * reach, words.bounds[owners + 1])
             starts = words.starts[low] - letters.starts[owners]
             ends = words.ends[high - 1] - letters.starts[owners]
-            yield (
-                batch["key"][rows].take(owners),
-                starts,
-                [texts[own][start:end] for own, start, end in zip(owners, starts, ends, strict=True)],
-                np.split(runs[hits].view(np.int64), firsts[1:]),
-            )
+            spans = zip(owners, starts, ends, strict=True)
+            excerpts = [texts[owner][start:end] for owner, start, end in spans]
+            found = np.split(runs[hits].view(np.int64), firsts[1:])
+            yield batch["key"][rows].take(owners), starts, excerpts, found
 
     passages = per_batch(docs, cut, f"key {KEY_TYPE}, offset long, text string, seeds array<long>")
     return passages.withColumn("seeds", F.array_distinct("seeds"))
@@ -227,4 +223,5 @@ def _align_batch(batch: pa.RecordBatch) -> Iterator[tuple]:
             found.append((len(item), points, words.starts[low + start], words.ends[low + end - 1]))
         sizes, points, starts, ends = np.array(found).T
         shift = part["offset"].to_numpy() - letters.starts
-        yield part["key"], part["item"], part["item_id"], sizes, points, starts + shift, ends + shift
+        pairs = part["key"], part["item"], part["item_id"]
+        yield *pairs, sizes, points, starts + shift, ends + shift

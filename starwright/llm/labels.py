@@ -8,10 +8,11 @@ from starwright.llm.tasks import strings
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
-    """One `label`, 0 or 1, per `doc_id`. Null ids and other values are ignored; 1 wins a conflict."""
+    """One `label`, 0 or 1, per `doc_id`. Nulls and other values are ignored; 1 wins a conflict."""
     label = F.col(column).cast("int")
     known = labels.where(F.col("doc_id").isNotNull() & label.isin(0, 1))
-    return known.groupBy(F.col("doc_id").cast("long").alias("doc_id")).agg(F.max(label).alias("label"))
+    doc_id = F.col("doc_id").cast("long").alias("doc_id")
+    return known.groupBy(doc_id).agg(F.max(label).alias("label"))
 
 
 def labelled_sample(
@@ -25,10 +26,11 @@ def labelled_sample(
     lot = [F.xxhash64("doc_id"), "doc_id"]
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = F.broadcast(present.orderBy(*lot).limit(max_rows))
-    texts = docs.select("doc_id", F.coalesce("text", F.lit("")).alias("text")).join(chosen, "doc_id")
     sample = (
-        texts.groupBy("doc_id", "label")
-        .agg(F.max("text").alias("text"))
+        docs.select("doc_id", "text")
+        .join(chosen, "doc_id")
+        .groupBy("doc_id", "label")
+        .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
         .where(F.length("text") <= max_chars // 10)
         .withColumn("filled", F.sum(F.length("text")).over(Window.orderBy(*lot)))
         .where(F.col("filled") <= max_chars)

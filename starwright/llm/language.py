@@ -59,7 +59,7 @@ class SortedHashes(NamedTuple):
 
 
 class CharacterModel(NamedTuple):
-    """Each n-gram's discounted probability, and what each context leaves to the next lower order."""
+    """Each n-gram's discounted probability, and what each context leaves to the lower orders."""
 
     grams: SortedHashes
     contexts: SortedHashes
@@ -76,7 +76,7 @@ class CharacterModel(NamedTuple):
 
 @dataclass(frozen=True)
 class LanguageModel:
-    """A model per language, its usual cross-entropy, and the excess over that which is tolerated."""
+    """A model per language, its usual cross-entropy, and the excess that is tolerated."""
 
     models: Mapping[str, CharacterModel]
     usual: Mapping[str, float]

@@ -41,7 +41,7 @@ class Mix(NamedTuple):
         return self.seats.groupBy("shard", "source").agg(F.count("*").alias("blocks"))
 
     def usage(self) -> DataFrame:
-        """Each input row's `size`, its source's size and `target`, and the words `taken` from it."""
+        """Each input row's `size`, its source's size and `target`, and its words `taken`."""
         taken = self.spans.groupBy("serial").agg(F.sum("words").alias("taken"))
         return self.units.join(taken, "serial", "left").selectExpr(
             "key.id AS doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source"
@@ -160,15 +160,16 @@ def _seats(sources: DataFrame, max_epochs: int, block_words: int, shard_blocks:
 
 def _pieces(units: DataFrame, max_epochs: int, block: int, seed: int) -> DataFrame:
     """The part of each document in each `block`, and the `draw` at which that block is chosen."""
-    units = units.where("size > 0 AND target > 0").select(
-        "serial", "key", "size", "stream", "source_size", F.xxhash64(F.lit(seed), "key").alias("lot")
-    )
+    lot = F.xxhash64(F.lit(seed), "key").alias("lot")
+    units = units.where("size > 0 AND target > 0")
+    units = units.select("serial", "key", "size", "stream", "source_size", lot)
+    blocks = f"sequence(low DIV {block}, (low + size - 1) DIV {block})"
     # A block belongs to the `lap` of the source in which it ends.
     return (
         with_running_sum(scratch_table(units), "size", ["lot", "serial"], ["stream"])
         .selectExpr("*", f"explode(sequence(0, {max_epochs - 1})) AS epoch")
         .selectExpr("*", "epoch * source_size + running_sum - size AS low")
-        .selectExpr("*", f"explode(sequence(low DIV {block}, (low + size - 1) DIV {block})) AS block")
+        .selectExpr("*", f"explode({blocks}) AS block")
         .selectExpr(
             "*",
             f"greatest(block * {block} - low, 0) AS first_word",

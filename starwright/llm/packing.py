@@ -76,7 +76,8 @@ class PackedWriter:
         self._stream.write(_FOOTER.pack(self.tokens, self.documents, BLOCK_IDS, self._bits, MAGIC))
 
     def _write_block(self) -> None:
-        block, self._waiting = pack(self._waiting[:BLOCK_IDS], self._bits), self._waiting[BLOCK_IDS:]
+        block = pack(self._waiting[:BLOCK_IDS], self._bits)
+        self._waiting = self._waiting[BLOCK_IDS:]
         self._stream.write(block)
         self._offsets.append(self._offsets[-1] + len(block))
 

@@ -1,6 +1,6 @@
 """A quality classifier on supervised subword embeddings.
 
-The method is that of Joulin et al., "Bag of tricks for efficient text classification" (2017). Words,
+The method follows Joulin et al., "Bag of tricks for efficient text classification" (2017). Words,
 word pairs and character n-grams are hashed to rows of an embedding table. A document is the mean of
 its rows, and a softmax layer turns that into class probabilities. Both are learned together by
 stochastic gradient descent on a bounded sample. Scoring is one pass, with no shuffle.
@@ -129,5 +129,6 @@ def _features(texts: list[str], buckets: int) -> _Features:
     words = letters.words()
     previous = np.insert(words.hashes, 0, 0)
     previous[words.bounds] = 0
-    word_grams = [own.astype(np.uint32) >> shift for own in (words.hashes, words.hashes - previous[:-1])]
+    pairs = words.hashes - previous[:-1]
+    word_grams = [grams.astype(np.uint32) >> shift for grams in (words.hashes, pairs)]
     return _Features(letters, character_grams, word_grams, np.diff(words.bounds))

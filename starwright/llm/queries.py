@@ -42,7 +42,7 @@ def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The documents that hold a copy of a benchmark item, with the item, its score and its place."""
+    """The documents that hold a copy of a benchmark item, with the item, score and place."""
     docs, items = (read_table(spark, source_dir, name) for name in ("documents", "benchmark"))
     return find_contamination(docs, items)
 

@@ -100,7 +100,7 @@ def _mark_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFram
 
 
 def _variants(nodes: DataFrame, max_bits: int) -> DataFrame:
-    """One row per fingerprint and bit. `group` hashes the bit's place and the rest of its segment."""
+    """One row per fingerprint and bit. `group` hashes its place and the rest of its segment."""
     segments = max_bits // 2 + 1
     cuts = [64 * segment // segments for segment in range(segments + 1)]
     rests = [

@@ -1,8 +1,8 @@
 """A corpus as bit-packed token files, in the order of its ids.
 
-The texts are sorted once. Each task then tokenises its range and streams it into files of the format
-in `packing`, at the fewest bits that the vocabulary needs. The Parquet table `index` beside them
-lists the files, and where each starts in the whole sequence.
+The texts are sorted once. Each task then tokenises its range and streams it into files of the
+format in `packing`, at the fewest bits that the vocabulary needs. The Parquet table `index` beside
+them lists the files, and where each starts in the whole sequence.
 """
 
 from collections.abc import Iterator

@@ -17,7 +17,7 @@ import zlib
 from collections.abc import Callable
 from dataclasses import dataclass
 from itertools import compress
-from typing import NamedTuple
+from typing import NamedTuple, Self
 
 import numpy as np
 import zstandard
@@ -59,7 +59,7 @@ class Dictionaries(NamedTuple):
     toxic: bytes
 
     @classmethod
-    def train(cls, ordinary: list[np.ndarray], toxic: list[np.ndarray], size: int) -> "Dictionaries":
+    def train(cls, ordinary: list[np.ndarray], toxic: list[np.ndarray], size: int) -> Self:
         """Dictionaries of up to `size` bytes from the different codes of each class's texts.
 
         The ordinary one is no larger than the toxic one, so that it does not win by size alone.
@@ -86,7 +86,7 @@ class ToxicityModel:
     intercept: float
 
     def score(self, text: Column | str) -> Column:
-        """The probability that a whole text is toxic. One without words, or null, has the lowest."""
+        """The probability that a whole text is toxic. Null and empty texts have the lowest."""
 
         def compute(texts: list[str]) -> list[np.ndarray]:
             return self.dictionaries.gains(_coded(texts))
@@ -194,7 +194,7 @@ def _unseen_gains(docs: DataFrame, labels: DataFrame, by_fold: list[Dictionaries
 
 
 def _window_threshold(unseen: DataFrame) -> float:
-    """The logarithmic mean of the two classes' gains per window, as in a CUSUM test of two rates."""
+    """The logarithmic mean of the classes' gains per window, as in a CUSUM test of two rates."""
     windows = unseen.select("label", F.explode("gains").alias("gain"))
     rates = dict(windows.groupBy("label").agg((F.sum("gain") + 1) / F.count("*")).collect())
     ordinary, toxic = rates.get(0, 1.0), rates.get(1, 1.0)

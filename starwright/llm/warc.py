@@ -68,9 +68,9 @@ def write_warc(
     """Write one record per row (`page_id`, `url`, `html`) to a new or empty folder.
 
     The payload is the html in UTF-8; null is empty. Of the pages with equal payloads of at least
-    `revisit_bytes`, the smallest id, nulls last, is the `response` and all others are revisits, even
-    repeats of that very row. A null or empty url is written as `about:blank`, and what a URI cannot
-    hold is percent-encoded. Other columns are ignored, and no rows give no files.
+    `revisit_bytes`, the smallest id, nulls last, is the `response` and all others are revisits,
+    even repeats of that very row. A null or empty url is written as `about:blank`, and what a URI
+    cannot hold is percent-encoded. Other columns are ignored, and no rows give no files.
 
     The dictionary is trained on at most `sample_records`. If they are too few to train one, files
     have none. A file is closed once it has `file_bytes`. Returns the index: each record's `file`,
@@ -119,7 +119,7 @@ def warc_index(spark: SparkSession, path: str) -> DataFrame:
 def read_warc(spark: SparkSession, path: str) -> DataFrame:
     """The pages' records, read from the files that the folder's index names.
 
-    Returns `page_id`, `url`, `record_type`, `refers_to` (a revisit's original page), `payload_bytes`
+    Returns `page_id`, `url`, `record_type`, `refers_to` (a revisit's original), `payload_bytes`
     and `payload_digest` of the full payload, and a response's `payload`. A damaged file, a wrong
     digest or a missing record is an error.
     """
@@ -141,10 +141,11 @@ def read_warc(spark: SparkSession, path: str) -> DataFrame:
 
 
 def _responses_and_revisits(pages: DataFrame, revisit_bytes: int) -> DataFrame:
-    """Pages with a `payload`, of which they may be the `sole` copy, and pages with an `original`."""
+    """Pages with a `payload`, which may be its `sole` copy, and pages with an `original`."""
     key, size = row_key("page_id", "payload"), F.length("payload")
     large = pages.where(size >= revisit_bytes)
-    captures = large.select(key, "url", F.unhex(F.sha1("payload")).alias("sha1"), size.alias("size"))
+    sha1 = F.unhex(F.sha1("payload"))
+    captures = large.select(key, "url", sha1.alias("sha1"), size.alias("size"))
     captures = scratch_table(captures.withColumn("serial", F.monotonically_increasing_id()))
     earliest = F.min(F.struct("key", "serial", "url")).alias("earliest")
     shared = captures.groupBy("sha1").agg(earliest, F.count("*").alias("pages")).where("pages > 1")
@@ -235,7 +236,7 @@ def _page_row(record: Record) -> tuple:
 
 
 def _in_columns(rows: Iterator[tuple]) -> Iterator[list[tuple]]:
-    """Batches of rows as lists of columns, bounded in number and in the bytes of the last column."""
+    """Batches of rows as lists of columns, bounded in rows and in the last column's bytes."""
     held, size = [], 0
     for row in rows:
         held.append(row)

@@ -1,7 +1,7 @@
 """WARC 1.1 records, and `.warc.zst` files with an embedded dictionary.
 
-Such a file starts with a skippable frame that holds a Zstandard dictionary. Each record follows as a
-frame of its own, so it can be read from its offset with nothing but that dictionary.
+Such a file starts with a skippable frame that holds a Zstandard dictionary. Each record follows as
+a frame of its own, so it can be read from its offset with nothing but that dictionary.
 """
 
 import io
@@ -46,7 +46,9 @@ def format_record(fields: Mapping[str, object], block: bytes) -> bytes:
 
 def dictionary_frame(dictionary: bytes) -> bytes:
     """The frame that starts a file; nothing if there is no dictionary."""
-    return _DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary if dictionary else b""
+    if not dictionary:
+        return b""
+    return _DICTIONARY_MAGIC + struct.pack("<I", len(dictionary)) + dictionary
 
 
 def read_records(file: BinaryIO, offset: int | None = None) -> Iterator[Record]:

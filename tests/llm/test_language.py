@@ -18,7 +18,8 @@ TRAINING = [(lang, prose(n, 40, sounds)) for lang, sounds in LANGUAGES.items() f
 @pytest.fixture(scope="module")
 def model(spark):
     odd = [(None, "ignored"), ("aa", None), ("aa", ""), ("mute", "123")]
-    return fit_language_model(with_clashing(table(spark, "lang string, text string", TRAINING + odd)))
+    docs = table(spark, "lang string, text string", TRAINING + odd)
+    return fit_language_model(with_clashing(docs, "held_out"))
 
 
 def four_grams(text: str) -> list[str]:

@@ -37,7 +37,8 @@ def test_sources_come_near_their_capped_targets(spark, tmp_path):
     targets = plain_targets(sizes, {"Z": 5, "a": 2, "b": 1, "é": 5, None: 2}, 1.5 * sizes.total())
     assert targets["Z"] == 2 * sizes["Z"]
 
-    found, taken = rows(source_mix(spark, write_corpus(tmp_path, {"documents": records}))), Counter()
+    found = rows(source_mix(spark, write_corpus(tmp_path, {"documents": records})))
+    taken = Counter()
     assert Counter(row[0] for row in found) == Counter(row[0] for row in records)
     for _, size, source_size, target, words, source in found:
         assert (source_size, target) == (sizes[source], pytest.approx(targets[source]))

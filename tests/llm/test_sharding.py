@@ -16,7 +16,7 @@ KEYS = 30_000
 
 
 def moves(spark, before: ShardTree, after: ShardTree) -> dict[tuple[int, int], int]:
-    places = (tree.shard_of(F.col("id")).alias(name) for name, tree in (("a", before), ("b", after)))
+    places = before.shard_of(F.col("id")).alias("a"), after.shard_of(F.col("id")).alias("b")
     return {(a, b): count for a, b, count in rows(spark.range(KEYS).groupBy(*places).count())}
 
 

@@ -26,7 +26,8 @@ def test_each_payload_is_stored_once_by_its_smallest_id(spark, tmp_path):
         kind = ("revisit", originals[payload]) if payload in originals else ("response", None)
         originals.setdefault(payload, key)
         expected.append((key, len(payload), b32encode(sha1(payload).digest()).decode(), *kind))
-    assert_same_rows(archived_pages(spark, write_corpus(tmp_path, {"pages": pages[::-1]})), expected)
+    folder = write_corpus(tmp_path, {"pages": pages[::-1]})
+    assert_same_rows(archived_pages(spark, folder), expected)
 
 
 def test_record_is_read_from_its_offset_with_the_embedded_dictionary(spark, tmp_path):
@@ -48,8 +49,8 @@ def test_record_is_read_from_its_offset_with_the_embedded_dictionary(spark, tmp_
     assert sum(row[2] for row in index) < 0.7 * plain_bytes
 
     stored = rows(read_warc(spark, str(tmp_path)).select("page_id", "url", "payload"))
-    assert stored[:310] == [(n, url, html.encode() if n < 300 else None) for n, url, html in pages[:310]]
-    assert stored[310:] == [
+    assert stored == [
+        *((n, url, html.encode() if n < 300 else None) for n, url, html in pages[:310]),
         (400, "http://example.org/a%20b%0D%0A%C3%A9", b"tiny"),
         (401, "about:blank", b"tiny"),
     ]
