@@ -2,7 +2,7 @@
 
 Each stage takes the session, the documents that the stage before it kept, and the folder with the
 `labels` and `benchmark` tables. All but the last return the columns of `documents` and drop any
-others. A null text counts as empty, ids may be null or repeated, and no documents give no documents.
+others. A null text counts as empty, ids may be null or repeated, and no rows give no rows.
 """
 
 from pyspark.sql import DataFrame, SparkSession
