@@ -9,6 +9,7 @@ from typing import Any
 
 from starwright.jobs import Job, find_jobs
 from starwright.session import start_session
+from starwright.sources.databases import DatabaseTable
 from starwright.star.slicers import Slicers
 
 _SLICERS = [field.name for field in dataclasses.fields(Slicers)]
@@ -56,6 +57,10 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         group = command.add_argument_group("slicers", "any of these replaces the saved selection")
         for name in _SLICERS:
             group.add_argument(_flag(name), nargs="+", type=int if name == "year" else str)
+    elif parameter.annotation == Sequence[DatabaseTable]:
+        command.add_argument(
+            _flag(parameter.name), nargs="+", type=_database_table, default=(), metavar="TABLE@URL"
+        )
     else:
         parse = _PARSERS.get(parameter.annotation, str)
         command.add_argument(
@@ -66,6 +71,11 @@ def _add_option(command: argparse.ArgumentParser, parameter: inspect.Parameter)
         )
 
 
+def _database_table(text: str) -> DatabaseTable:
+    table, url = text.split("@", 1)
+    return DatabaseTable(url, table)
+
+
 def _value(given: argparse.Namespace, parameter: inspect.Parameter) -> Any:
     if parameter.annotation is not Slicers:
         return getattr(given, parameter.name)

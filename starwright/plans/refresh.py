@@ -1,6 +1,6 @@
 """The full load: all eleven steps, resumable after a failure and published as one release."""
 
-from collections.abc import Collection
+from collections.abc import Collection, Sequence
 from uuid import uuid4
 
 from pyspark.sql import DataFrame, SparkSession
@@ -13,6 +13,7 @@ from starwright.operators.constraints import measure_constraints
 from starwright.operators.stacking import union_labelled
 from starwright.plans.landing import stage_sources
 from starwright.plans.load_order import STEPS, in_load_order, run_step
+from starwright.sources.databases import DatabaseTable
 from starwright.sources.tables import RAW_COLUMNS, Inputs
 from starwright.storage.store import Store
 
@@ -116,12 +117,17 @@ def sources_to_warehouse(
     source_dir: str,
     staging_dir: str | None = None,
     warehouse_dir: str | None = None,
+    deliveries_dir: str | None = None,
+    charset: str = "UTF-8",
+    databases: Sequence[DatabaseTable] = (),
 ) -> DataFrame:
     """Land files and billing extracts in staging, then load the warehouse from there.
 
-    Returns the row count of every staging and warehouse table.
+    Files may lie in `deliveries_dir`, one subfolder per feed, and sales in `databases`; see
+    `stage_sources`. Returns the row count of every staging and warehouse table.
     """
-    staging = stage_sources(Inputs(spark, source_dir), Store(spark, staging_dir))
+    staging = Store(spark, staging_dir)
+    stage_sources(Inputs(spark, source_dir), staging, deliveries_dir, charset, databases)
     warehouse = Warehouse(spark, warehouse_dir)
     LoadAttempt(Inputs(spark, staging.location), warehouse).complete()
     layers = {

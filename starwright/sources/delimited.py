@@ -61,13 +61,29 @@ def _file_text() -> Column:
     # Spark lacks the Windows code page, which differs from ISO-8859-1 in these bytes only.
     extras = bytes(range(0x80, 0xA0))
     windows = F.translate(latin, extras.decode("latin-1"), extras.decode("cp1252", "replace"))
+    marked_little = F.substring("content", 1, 2) == F.lit(b"\xff\xfe")
     return (
         F.when(charset == "UTF-8", F.make_valid_utf8(F.col("content").cast("string")))
         .when(charset == "ISO-8859-1", latin)
         .when(charset == "WINDOWS-1252", windows)
+        .when(charset == "US-ASCII", F.regexp_replace(latin, r"[^\x00-\x7F]", "\ufffd"))
+        .when((charset == "UTF-16LE") | ((charset == "UTF-16") & marked_little), _utf16("LE"))
+        .when(charset.isin("UTF-16", "UTF-16BE"), _utf16("BE"))
     )
 
 
+def _utf16(byte_order: str) -> Column:
+    """The file as UTF-16. Spark's decoder fails on damage, so that is first mended in hex."""
+
+    def unit(high: str, low: str = "..") -> str:
+        return high + low if byte_order == "BE" else low + high
+
+    sound = f"{unit('[^D].')}|{unit('D[0-7]')}|{unit('D[89AB]')}{unit('D[C-F]')}"
+    up_to_damage = rf"\G((?:{sound})*+)(?:....|..)"
+    mended = F.regexp_replace(F.hex("content"), up_to_damage, "$1" + unit("FF", "FD"))
+    return F.decode(F.unhex(mended), f"UTF-16{byte_order}")
+
+
 def _records(lines: DataFrame, columns: Sequence[str]) -> DataFrame:
     is_whole = F.size("fields") == len(columns)
     values = [

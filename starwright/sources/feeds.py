@@ -4,13 +4,15 @@ from collections.abc import Callable, Sequence
 from dataclasses import dataclass
 from functools import partial
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from starwright.sources.delimited import decode_delimited
+from starwright.sources.deliveries import read_deliveries
 from starwright.sources.tables import RAW_COLUMNS
 from starwright.sources.workbooks import decode_workbooks
 from starwright.sources.xml_records import decode_xml
+from starwright.storage.files import Folder
 
 # Both customer feeds share one record layout; each staging table takes the fields it knows.
 CUSTOMER_FIELDS = (
@@ -53,3 +55,14 @@ EMPLOYEES = Feed("employees", "raw_employees", partial(decode_workbooks, skip_he
 HOLIDAYS = Feed("holidays", "raw_holidays", partial(decode_workbooks, skip_header=False))
 
 ALL_FEEDS = (REGIONS, PRODUCTS, STOCK, RETAIL, WHOLESALE, EMPLOYEES, HOLIDAYS)
+
+
+def delivered_files(spark: SparkSession, deliveries_dir: str, charset: str) -> list[DataFrame]:
+    """The files in a folder's subfolders, each named after a feed, as rows of `inbound_files`."""
+    folder, known = Folder(spark, deliveries_dir), [feed.name for feed in ALL_FEEDS]
+    if not folder.exists():
+        raise FileNotFoundError(deliveries_dir)
+    names = [name for name in folder.names() if not name.startswith(("_", "."))]
+    if strays := sorted(set(names) - set(known)):
+        raise ValueError(f"{deliveries_dir} holds {strays}, but the feeds are {known}")
+    return [read_deliveries(spark, (folder / name).path, name, charset) for name in names]

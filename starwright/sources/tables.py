@@ -66,6 +66,15 @@ class Inputs:
         self._store = Store(spark, location)
         self.location = self._store.location
 
+    def __contains__(self, name: str) -> bool:
+        return name in self._store or (self._store.folder / f"{name}.parquet").exists()
+
+    def or_empty(self, name: str) -> DataFrame:
+        """A table, which has no rows if the location lacks it."""
+        if name in self:
+            return self[name]
+        return self.spark.createDataFrame([], SCHEMAS[name]).limit(0)
+
     def __getitem__(self, name: str) -> DataFrame:
         if name in self._store:
             return self._store.read(name)

@@ -7,7 +7,6 @@ import io
 import posixpath
 import sys
 import zipfile
-import zlib
 from collections.abc import Sequence
 from functools import partial
 from xml.etree import ElementTree
@@ -22,15 +21,7 @@ from starwright.sources.tables import text_schema
 # The parser travels with its tasks, so executors need not have this package installed.
 cloudpickle.register_pickle_by_value(sys.modules[__name__])
 
-# What a cut-off, corrupted, encrypted or incomplete archive raises.
-_DAMAGE = (
-    zipfile.BadZipFile,
-    zlib.error,
-    EOFError,
-    RuntimeError,
-    LookupError,
-    ElementTree.ParseError,
-)
+_LAST_ROW = 2**31 - 1
 
 _LEGACY_SIGNATURE = b"\xd0\xcf\x11\xe0"
 
@@ -60,11 +51,14 @@ def parse_first_sheet(content: bytes, width: int) -> list[list[int | str | None]
         rows, number = [], 0
         for row in sheet.iterfind("{*}sheetData/{*}row"):
             number = int(row.get("r", number + 1))
+            if not 0 <= number <= _LAST_ROW:
+                raise ValueError(f"no sheet has a row {number}")
             cells = _cells(row, shared_strings)
             if any(cells.values()):
                 rows.append([number, *(cells.get(column + 1) or None for column in range(width))])
         return rows
-    except _DAMAGE as error:
+    except Exception as error:
+        # Only bytes in memory are read here, so whatever a decoder runs into is the file's fault.
         raise ValueError(f"not a readable workbook: {error}") from error
 
 

@@ -39,12 +39,13 @@ def read_xml(
 
 
 def parse_records(content: bytes, columns: Sequence[str], row_tag: str) -> list[list[str | None]]:
-    """The records of one file, in the encoding that it declares. Blank values are None."""
+    """The records of one file, in its own encoding and any namespace. Blank values are None."""
     try:
         document = ElementTree.fromstring(content)
     except (ElementTree.ParseError, LookupError) as error:
         raise ValueError(f"not well-formed XML: {error}") from error
-    return [[_text(record.find(name)) for name in columns] for record in document.iter(row_tag)]
+    records = (found for found in document.iter() if found.tag.rpartition("}")[2] == row_tag)
+    return [[_text(record.find("{*}" + name)) for name in columns] for record in records]
 
 
 def _text(element: ElementTree.Element | None) -> str | None:

@@ -26,10 +26,16 @@ class Folder:
 
     def names(self) -> list[str]:
         """The names of the folder's entries, sorted."""
-        path = self._hadoop_path(self.path)
-        if not self._files.exists(path):
-            return []
-        return sorted(entry.getPath().getName() for entry in self._files.listStatus(path))
+        entries = self._files.listStatus(self._hadoop_path(self.path)) if self.exists() else []
+        return sorted(entry.getPath().getName() for entry in entries)
+
+    def exists(self) -> bool:
+        """Whether there is anything at the path."""
+        return self._files.exists(self._hadoop_path(self.path))
+
+    def size(self) -> int:
+        """The bytes in all files under the folder."""
+        return self._files.getContentSummary(self._hadoop_path(self.path)).getLength()
 
     def records(self) -> list[str]:
         """The names of the records in the folder, sorted."""

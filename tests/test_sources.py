@@ -1,6 +1,7 @@
 """Reading files and databases. The damaged files here are made up for the tests."""
 
 import sys
+from contextlib import suppress
 from unittest.mock import Mock
 from uuid import uuid4
 from xml.dom import minidom
@@ -14,10 +15,11 @@ from starwright.sources import feeds
 from starwright.sources.databases import DatabaseTable
 from starwright.sources.delimited import read_delimited
 from starwright.sources.deliveries import read_deliveries
-from starwright.sources.tables import RAW_COLUMNS
+from starwright.sources.tables import RAW_COLUMNS, SCHEMAS
 from starwright.sources.workbooks import parse_first_sheet
 from starwright.sources.xml_records import read_xml
 from starwright.storage.store import Store
+from tests.samples import SMALL_BUSINESS
 from tests.support import (
     assert_same_rows,
     customer_file,
@@ -25,6 +27,7 @@ from tests.support import (
     query,
     read_inputs,
     rows,
+    table,
     workbook,
     write_inputs,
 )
@@ -240,3 +243,85 @@ def test_whole_load_stages_every_source_and_can_be_rerun(spark, odd_dir, tmp_pat
 def test_staging_over_the_sources_is_refused(spark, small_dir):
     with pytest.raises(ValueError, match="location of its own"):
         sources_to_warehouse(spark, small_dir, staging_dir=small_dir)
+
+
+def staff_workbook(*staff: tuple) -> bytes:
+    cell = '<c t="inlineStr"><is><t>{}</t></is></c>'
+    sheet = [RAW_COLUMNS["raw_employees"], *staff]
+    return workbook("".join(f"<row>{''.join(map(cell.format, row))}</row>" for row in sheet))
+
+
+def test_no_flipped_bit_makes_a_workbook_worse_than_unreadable():
+    content = staff_workbook(("E1", "Sam Roe"))
+    for bit in range(8 * len(content)):
+        damaged = bytearray(content)
+        damaged[bit // 8] ^= 1 << bit % 8
+        with suppress(ValueError):
+            parse_first_sheet(bytes(damaged), width=2)
+
+
+def test_staging_lands_any_charset_and_namespace_and_lists_bad_files(spark, tmp_path):
+    text = "H\nP1\té😀\tKeg"
+    # The archive now claims that its deflated parts are in bzip2.
+    mislabelled = staff_workbook(("E1", "Sam")).replace(b"\0\0\x08\0", b"\0\0\x0c\0")
+    customers = customer_file({"customer_id": "C1"}).replace(b"<customers", b'<customers xmlns="x"')
+    files = [
+        *(
+            delivery(charset, "products", text.encode(charset), charset=charset)
+            for charset in ("UTF-16", "UTF-16BE", "utf-16le")
+        ),
+        delivery("cut", "products", "H\nP2\tCola\tK😀".encode("utf-16")[:-1], charset="UTF-16"),
+        delivery("ascii", "products", b"H\nP3\tCol\xe1\tKeg", charset="US-ASCII"),
+        delivery("spaced", "retail", customers),
+        delivery("bad", "employees", mislabelled),
+    ]
+    source, staging = write_inputs(tmp_path / "in", {"inbound_files": files}), str(tmp_path / "stg")
+    assert dict(rows(landing.refresh_staging(spark, source, staging)))["raw_retail"] == 1
+    assert rows(Store(spark, staging).read("raw_products")) == [
+        *[("P1", "é😀", "Keg")] * 3,
+        ("P2", "Cola", "K\ufffd\ufffd"),
+        ("P3", "Col\ufffd", "Keg"),
+    ]
+    assert [row[0] for row in rows(Store(spark, staging).read("unreadable_deliveries"))] == ["bad"]
+
+
+def test_one_call_loads_the_star_from_folders_and_databases(spark, tmp_path, embedded_database):
+    def delimited(name: str, separator: str) -> bytes:
+        lines = (separator.join(cell or "" for cell in row) for row in SMALL_BUSINESS[name])
+        return "\n".join(["header", *lines]).encode()
+
+    def xml(name: str) -> bytes:
+        records = (zip(RAW_COLUMNS[name], row, strict=True) for row in SMALL_BUSINESS[name])
+        return customer_file(*map(dict, records))
+
+    files = {
+        "regions/r.txt": delimited("raw_geography", "|"),
+        "products/p.txt": delimited("raw_products", "\t"),
+        "stock/s.txt": delimited("raw_stock", ";"),
+        "retail/r.xml": xml("raw_retail"),
+        "wholesale/w.xml": xml("raw_wholesale"),
+        "employees/e.xlsx": staff_workbook(*SMALL_BUSINESS["raw_employees"]),
+        "employees/cut.xlsx": staff_workbook()[:-9],
+    }
+    for name, content in files.items():
+        (tmp_path / "files" / name).parent.mkdir(parents=True, exist_ok=True)
+        (tmp_path / "files" / name).write_bytes(content)
+    for name in ("raw_prices", "raw_discounts"):
+        given = table(spark, SCHEMAS[name], SMALL_BUSINESS[name])
+        given.write.parquet(f"{tmp_path}/{name}.parquet")
+
+    urls = [embedded_database, embedded_database.replace("test_", "other_")]
+    columns = ", ".join(f"{name} VARCHAR(20)" for name in RAW_COLUMNS["raw_sales"])
+    for half, url in enumerate(urls):
+        statement = spark._jvm.java.sql.DriverManager.getConnection(url).createStatement()
+        statement.execute(f'CREATE TABLE sales ("row_id" INT, {columns})')
+        for row_id, line in enumerate(SMALL_BUSINESS["raw_sales"][half::2]):
+            statement.execute(f"INSERT INTO sales VALUES {(row_id, *line)}")
+
+    databases = [DatabaseTable(url, "sales", pieces=2) for url in urls]
+    counts = sources_to_warehouse(
+        spark, str(tmp_path), deliveries_dir=str(tmp_path / "files"), databases=databases
+    )
+    loaded = dict(rows(counts.select("table_name", "row_count")))
+    expected = {"fact_sales": 6, "fact_inventory": 2, "dim_customer": 4, "dim_employee": 2}
+    assert expected.items() <= loaded.items()
