@@ -86,7 +86,7 @@ def approx_invoice_quantiles(spark: SparkSession, source_dir: str) -> DataFrame:
 def approx_heavy_keys(spark: SparkSession, source_dir: str, min_percent: float = 1) -> DataFrame:
     """The invoices, customers, sellers and products that hold `min_percent` of the staged sales.
 
-    Line counts are too low by less than a fifth of that percent of the table.
+    A fixed-size summary names the candidates, and only their lines are counted.
     """
     ids = with_normal_ids(Inputs(spark, source_dir)["raw_sales"].select(*ID_COLUMNS))
-    return heavy_values(ids, min_share=min_percent / 100, error=min_percent / 500)
+    return heavy_values(ids, min_share=min_percent / 100)

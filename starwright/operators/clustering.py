@@ -10,29 +10,29 @@ from starwright.functions.rules import first_that_holds
 
 # Centres have settled once none moves by more than a percentage point.
 _SETTLED = 0.01
-_MAX_ITERATIONS = 20
 
 
-def cluster_shares(rows: DataFrame, shares: Sequence[str]) -> Column:
+def cluster_shares(rows: DataFrame, shares: Sequence[str], max_iterations: int = 1000) -> Column:
     """Fit up to one cluster per share to all rows; return the expression for a row's cluster.
 
     The fit starts from grouping rows by their largest share and can only improve on that, which
     Spark's own k-means cannot promise from its random start. Centres are summed as decimals, so the
-    result does not depend on partitioning either. `rows` is read once per iteration.
+    result does not depend on partitioning either. `rows` is read once per iteration. Centres that
+    have not settled after `max_iterations` are an error.
     """
     largest = {number: F.col(name) == F.greatest(*shares) for number, name in enumerate(shares)}
     cluster = first_that_holds(largest)
     means = [F.avg(F.col(name).cast("decimal(13,12)")).cast("double") for name in shares]
     centres: dict[int, list[float]] = {}
-    for _ in range(_MAX_ITERATIONS):
+    for _ in range(max_iterations):
         found = rows.groupBy(cluster.alias("cluster")).agg(*means).collect()
         previous, centres = centres, {number: centre for number, *centre in found}
         if len(centres) < 2:
-            break
+            return cluster
         cluster = _nearest(centres, shares)
         if previous and all(dist(centres[key], previous[key]) < _SETTLED for key in centres):
-            break
-    return cluster
+            return cluster
+    raise RuntimeError(f"the clusters have not settled after {max_iterations} iterations")
 
 
 def _nearest(centres: Mapping[int, Sequence[float]], shares: Sequence[str]) -> Column:

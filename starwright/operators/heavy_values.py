@@ -1,38 +1,21 @@
-"""Finding the values that dominate a column, in one pass and without shuffling the others."""
+"""Finding the values that dominate a column, without shuffling the others."""
 
-from collections.abc import Iterable, Iterator
-
-import pyarrow as pa
-import pyarrow.compute as pc
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starwright.storage.scratch import checkpoint
-
 
-def heavy_values(rows: DataFrame, min_share: float, error: float) -> DataFrame:
+def heavy_values(rows: DataFrame, min_share: float) -> DataFrame:
     """The non-null values of each text column that hold at least `min_share` of the `total_rows`.
 
-    This is lossy counting. Each batch of rows reports only the values with at least `error` of its
-    rows, so `approx_rows` is too low by less than that share of the table. Values within `error`
-    below `min_share` may be returned too.
+    One pass keeps a Misra-Gries summary per column, which is sure to hold those values among a
+    bounded number of others. A second counts just these candidates, so `approx_rows` is exact.
     """
-
-    def report(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        names = ["column_name", "key_value", "approx_rows"]
-        for batch in batches:
-            nothing = pa.nulls(1, pa.string())
-            yield pa.record_batch([nothing, nothing, [batch.num_rows]], names=names)
-            for column, cells in zip(batch.column_names, batch.columns, strict=True):
-                values, counts = pc.value_counts(cells.drop_null()).flatten()
-                tally = pa.record_batch(
-                    [pa.repeat(column, len(values)), values, counts], names=names
-                )
-                yield tally.filter(pc.greater_equal(counts, error * batch.num_rows))
-
-    reports = rows.mapInArrow(report, "column_name string, key_value string, approx_rows bigint")
-    estimate = F.sum("approx_rows").alias("approx_rows")
-    estimates = checkpoint(reports.groupBy("column_name", "key_value").agg(estimate))
-    total = estimates.where("column_name IS NULL").select("approx_rows").scalar()
-    named = estimates.where("column_name IS NOT NULL").withColumn("total_rows", total)
-    return named.where(F.col("approx_rows") >= F.col("total_rows") * (min_share - error))
+    summaries = rows.freqItems(rows.columns, support=min_share / 2).first()
+    candidates = {
+        name: F.when(F.col(name).isin(frequent), F.col(name))
+        for name, frequent in zip(rows.columns, summaries, strict=True)
+    }
+    values = rows.withColumns(candidates).unpivot([], rows.columns, "column_name", "key_value")
+    counts = values.dropna().groupBy(*values.columns).agg(F.count("*").alias("approx_rows"))
+    counts = counts.withColumn("total_rows", rows.agg(F.count("*")).scalar())
+    return counts.where(F.col("approx_rows") / F.col("total_rows") >= min_share)

@@ -7,6 +7,7 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.operators.clustering import cluster_shares
 from starwright.operators.components import connected_components
 from starwright.operators.heavy_values import heavy_values
 from starwright.operators.itemsets import Baskets
@@ -178,8 +179,16 @@ def test_heavy_values_are_found_however_they_are_spread(spark):
                     WHEN id % 211 = 0 THEN 'light' WHEN id % 2 = 0 THEN string(id) END AS value"""
     values = spark.range(200_000, numPartitions=5).selectExpr(value)
     exact = dict(rows(values.groupBy("value").count()))
-    found = rows(heavy_values(values, min_share=0.01, error=0.002))
+    found = rows(heavy_values(values, min_share=0.01))
     assert [row[1] for row in found] == ["bunched", "even"]
     for _, key, estimate, total in found:
         assert total == 200_000
-        assert 0 <= exact[key] - estimate < 0.002 * total
+        assert estimate == exact[key]
+
+
+def test_clusters_that_have_not_settled_are_an_error(spark):
+    shares = table(spark, "a double, b double", [(1.0, 0.0), (0.55, 0.45), (0.45, 0.55)])
+    with pytest.raises(RuntimeError, match="not settled"):
+        cluster_shares(shares, ["a", "b"], max_iterations=2)
+    settled = shares.select("a", cluster_shares(shares, ["a", "b"]))
+    assert rows(settled) == [(0.45, 1), (0.55, 1), (1, 0)]
