@@ -9,7 +9,7 @@ from starwright.operators.periods import DayRange
 
 
 def day_attributes(day: Column | str) -> dict[str, Column]:
-    """What the calendar says about a day, apart from holidays. Names are in English."""
+    """What the calendar says about a day, apart from holidays. Names are English; Sunday is 1."""
     return {
         "date_key": date_key(day),
         "year": F.year(day),
@@ -17,6 +17,7 @@ def day_attributes(day: Column | str) -> dict[str, Column]:
         "month": F.month(day),
         "month_name": F.date_format(day, "MMMM"),
         "day": F.dayofmonth(day),
+        "weekday": F.dayofweek(day),
         "weekday_name": F.date_format(day, "EEEE"),
         "is_weekend": is_weekend(day),
     }

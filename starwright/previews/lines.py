@@ -1,9 +1,11 @@
 """The steps that turn billed lines into fact rows, one at a time."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starwright.functions.measures import litres
+from starwright.functions.measures import PERCENT, litres
 from starwright.model.invoices import (
     RULE_COLUMNS,
     DiscountRules,
@@ -14,14 +16,14 @@ from starwright.model.invoices import (
 )
 from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
+from starwright.model.schema import CALENDAR
 from starwright.model.typed import billed_lines, sales_lines, with_normal_ids
 from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
-from starwright.operators.periods import every_day
+from starwright.operators.periods import DayRange
 from starwright.previews.members import keyed_employees
 from starwright.sources.databases import as_text
 from starwright.sources.tables import Inputs
-from starwright.storage.scratch import checkpoint
 
 
 def extract_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -82,19 +84,26 @@ def best_percents(spark: SparkSession, source_dir: str) -> DataFrame:
     return rules.best(days)
 
 
-def invoice_percents(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every invoice with its best percent, which is null if it earns no discount."""
+def earned_percents(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Every invoice with its best percent, which is 0 if it earns no discount."""
     rules, days = _rules_and_days(spark, source_dir)
-    return rules.apply(days)
+    percent = F.coalesce("best_percent", F.lit(0).cast(PERCENT))
+    return rules.apply(days).withColumn("best_percent", percent)
 
 
 def settled_invoices(spark: SparkSession, source_dir: str) -> DataFrame:
     """Every invoice's gross, discount and net, each rounded to cents on its own."""
-    return invoice_amounts(invoice_percents(spark, source_dir))
+    return invoice_amounts(earned_percents(spark, source_dir))
 
 
-def sales_calendar(spark: SparkSession, source_dir: str) -> DataFrame:
-    """Every day from the first sale to the last with its lines, to choose the calendar's range."""
+def sales_calendar(
+    spark: SparkSession,
+    source_dir: str,
+    first_day: date = CALENDAR.first,
+    last_day: date = CALENDAR.last,
+) -> DataFrame:
+    """Every day from `first_day` to `last_day`, with the number of lines billed on it."""
     lines = billed_lines(Inputs(spark, source_dir)["raw_sales"])
-    daily = checkpoint(lines.groupBy("sale_date").agg(F.count("*").alias("line_count")))
-    return every_day(daily, "sale_date", []).fillna(0)
+    daily = lines.groupBy("sale_date").agg(F.count("*").alias("line_count"))
+    days = DayRange(first_day, last_day).days(spark, "sale_date")
+    return days.join(daily, "sale_date", "left").fillna(0)

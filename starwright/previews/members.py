@@ -2,17 +2,11 @@
 
 from pyspark.sql import DataFrame, SparkSession
 
-from starwright.model.customers import clean_customers, unite_customers
+from starwright.model.customers import clean_customers, locate_customers, unite_customers
 from starwright.model.employees import clean_employees, with_employee_id
-from starwright.model.geography import (
-    PLACE_COLUMNS,
-    TOWN,
-    clean_places,
-    places_by_town,
-    with_postal_code,
-)
+from starwright.model.geography import PLACE_COLUMNS, clean_places, with_postal_code
 from starwright.model.schema import DIM_CUSTOMER_GEO, DIM_EMPLOYEE
-from starwright.operators.lookups import Lookup
+from starwright.operators.keys import with_ordered_key
 from starwright.operators.members import as_dimension, distinct_ignoring_case
 from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
@@ -59,11 +53,11 @@ def customer_records(spark: SparkSession, source_dir: str) -> DataFrame:
     return clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
 
 
-def customer_homes(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The places that each customer's town matches; null where there is none."""
+def located_customers(spark: SparkSession, source_dir: str) -> DataFrame:
+    """Each customer with the key of each place in their town, ignoring case, or with -1."""
     places = clean_places(Inputs(spark, source_dir)["raw_geography"]).accepted
-    towns = Lookup(places_by_town(places), *TOWN)
-    return towns.join(customer_records(spark, source_dir), "left").drop(*TOWN)
+    keyed = with_ordered_key(places, DIM_CUSTOMER_GEO.key, PLACE_COLUMNS)
+    return locate_customers(customer_records(spark, source_dir), keyed)
 
 
 def customer_sale_places(spark: SparkSession, source_dir: str) -> DataFrame:

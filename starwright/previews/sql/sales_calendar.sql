@@ -1,7 +1,5 @@
--- Every day from the first sale to the last, with its lines.
+-- Every day of the standard calendar, with its lines.
 SELECT sale_date, count(sale_time) AS line_count
-FROM (SELECT unnest(generate_series(min(sale_date), max(sale_date), INTERVAL 1 DAY))::DATE
-                 AS sale_date
-      FROM typed_sales)
+FROM (SELECT calendar_date AS sale_date FROM dim_date)
 LEFT JOIN typed_sales USING (sale_date)
 GROUP BY sale_date

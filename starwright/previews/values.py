@@ -12,7 +12,8 @@ from starwright.functions.rules import like_any
 from starwright.functions.text import initial, trim_lower
 from starwright.model.calendar import day_attributes, with_holiday_flag
 from starwright.model.products import STANDARD_RULES
-from starwright.model.typed import billed_lines, read_column
+from starwright.model.typed import READERS, billed_lines, read_column
+from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
 
 
@@ -87,9 +88,13 @@ def gender_initials(spark: SparkSession, source_dir: str) -> DataFrame:
     return tally(Inputs(spark, source_dir)["raw_employees"], "gender", read_as=initial("gender"))
 
 
-def quantity_readings(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The integer that each sales quantity is read as."""
-    return _typed(spark, source_dir, "raw_sales", "quantity")
+def number_readings(spark: SparkSession, source_dir: str) -> DataFrame:
+    """What each quantity, price and percent is read as: an integer, and four and two places."""
+    inputs = Inputs(spark, source_dir)
+    sources = {"raw_sales": "quantity", "raw_prices": "price", "raw_discounts": "percent"}
+    cells = union_all(inputs[name].select(column).toDF("cell") for name, column in sources.items())
+    readings = {f"as_{column}": READERS[name][column]("cell") for name, column in sources.items()}
+    return tally(cells, "cell", **readings)
 
 
 def price_day_readings(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -133,8 +138,8 @@ def sale_day_keys(spark: SparkSession, source_dir: str) -> DataFrame:
 
 
 def sale_day_parts(spark: SparkSession, source_dir: str) -> DataFrame:
-    """The year, quarter, month and day of each day with sales."""
-    return _sale_days(spark, source_dir, "year", "quarter", "month", "day")
+    """The year, quarter, month, day and weekday number (Sunday is 1) of each day with sales."""
+    return _sale_days(spark, source_dir, "year", "quarter", "month", "day", "weekday")
 
 
 def sale_day_names(spark: SparkSession, source_dir: str) -> DataFrame:
