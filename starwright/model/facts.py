@@ -8,8 +8,8 @@ from pyspark.sql import functions as F
 from starwright.functions.dates import date_key
 from starwright.functions.measures import MONEY, litres
 from starwright.functions.rules import first_that_holds
-from starwright.model.typed import stock_counts, with_normal_ids
-from starwright.operators.lookups import Lookup
+from starwright.model.typed import ID_COLUMNS, stock_counts, with_normal_ids
+from starwright.operators.lookups import Lookup, Probe
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 
@@ -24,7 +24,7 @@ class SalesDimensions:
     customers: Lookup
     employees: Lookup
 
-    def attach(self, priced_lines: DataFrame, probe: DataFrame) -> DataFrame:
+    def attach(self, priced_lines: DataFrame, probe: Probe) -> DataFrame:
         """Pair priced lines with their dimension rows and add `litres`.
 
         A line needs a listed product, but not a listed customer or employee. An id that is listed
@@ -32,13 +32,17 @@ class SalesDimensions:
         """
         lines = self.products.join(priced_lines, probe=probe)
         lines = self.employees.join(lines, "left", probe=probe)
-        lines = self.customers.join(lines, "left", probe=probe)
-        return lines.withColumns(
-            {
-                "litres": litres(F.col("units"), F.col("capacity_litres")),
-                "unit_price": F.col("unit_price").cast(MONEY),
-            }
-        )
+        return with_measures(self.customers.join(lines, "left", probe=probe))
+
+
+def with_measures(lines: DataFrame) -> DataFrame:
+    """Priced lines that know their product's capacity, with `litres` and the price in cents."""
+    return lines.withColumns(
+        {
+            "litres": litres(F.col("units"), F.col("capacity_litres")),
+            "unit_price": F.col("unit_price").cast(MONEY),
+        }
+    )
 
 
 def line_faults(calendar: DayRange) -> dict[str, Column]:
@@ -66,7 +70,8 @@ def sales_candidates(
     customer is not listed keeps the billed id as `unlisted_customer_id`, for a later repair.
     """
     lines = with_normal_ids(priced_lines.where(F.col("invoice_id").isNotNull()))
-    rows = invoices.join(dimensions.attach(lines, probe=lines), probe=lines)
+    probe = Probe.of(lines.select(*ID_COLUMNS))
+    rows = invoices.join(dimensions.attach(lines, probe), probe=probe)
     faults = {**line_faults(calendar), "invoice amount out of range": invoice_out_of_range()}
     optional_keys = ("customer_key", "employee_key", "sale_geo_key")
     return rows.select(

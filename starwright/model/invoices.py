@@ -8,9 +8,8 @@ from pyspark.sql import functions as F
 from starwright.functions.measures import MONEY, TOTAL_AMOUNT, discount_amount, net_amount
 from starwright.functions.text import normal_id
 from starwright.model.pricing import PriceList
-from starwright.model.schema import CALENDAR
 from starwright.model.typed import discount_rules
-from starwright.operators.periods import DayRange, PeriodLookup
+from starwright.operators.periods import PeriodLookup, usual_days
 from starwright.session import side_by_side
 from starwright.sources.tables import Inputs
 
@@ -55,9 +54,10 @@ class DiscountRules:
     the period. A missing threshold, start or end qualifies nothing. Discounts never add up.
     """
 
-    def __init__(self, raw_discounts: DataFrame, calendar: DayRange = CALENDAR) -> None:
-        rules = discount_rules(raw_discounts).distinct()
-        self._periods = PeriodLookup(rules, [], calendar, RULE_CELL_DAYS)
+    def __init__(self, raw_discounts: DataFrame) -> None:
+        rules = discount_rules(raw_discounts)
+        horizon = usual_days(rules, "valid_from")
+        self._periods = PeriodLookup(rules.distinct(), [], horizon, RULE_CELL_DAYS)
 
     def matches(self, days: DataFrame, how: str = "inner") -> DataFrame:
         """Pair each invoice day with the rules that it qualifies the invoice for."""
@@ -75,14 +75,12 @@ class DiscountRules:
         return invoices.agg(F.max("rule_percent").alias("best_percent"))
 
 
-def prices_and_rules(
-    inputs: Inputs, calendar: DayRange = CALENDAR
-) -> tuple[PriceList, DiscountRules]:
+def prices_and_rules(inputs: Inputs) -> tuple[PriceList, DiscountRules]:
     """The staged prices and discount rules: all that it takes to turn lines into invoices."""
     prices, rules = side_by_side(
         inputs.spark,
-        partial(PriceList, inputs["raw_prices"], calendar),
-        partial(DiscountRules, inputs["raw_discounts"], calendar),
+        partial(PriceList, inputs["raw_prices"]),
+        partial(DiscountRules, inputs["raw_discounts"]),
     )
     return prices, rules
 

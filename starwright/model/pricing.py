@@ -5,10 +5,11 @@ from pyspark.sql import functions as F
 
 from starwright.functions.measures import line_amount
 from starwright.functions.text import normal_id
-from starwright.model.schema import CALENDAR
 from starwright.model.typed import billed_lines, price_history, sales_lines
-from starwright.operators.periods import DayRange, PeriodLookup, history_periods, with_valid_to
+from starwright.operators.lookups import Probe
+from starwright.operators.periods import PeriodLookup, history_periods, usual_days, with_valid_to
 from starwright.sources.tables import Inputs
+from starwright.storage.scratch import checkpoint
 
 # About as long as a price lasts, so a line meets one or two periods and a period few cells.
 _CELL_DAYS = 128
@@ -26,21 +27,24 @@ def price_days(raw_prices: DataFrame) -> DataFrame:
 
 def with_price_day(lines: DataFrame, raw_prices: DataFrame, how: str = "left") -> DataFrame:
     """Attach the row of `price_days` in force to lines with normal ids; no line is multiplied."""
-    days = PeriodLookup(price_days(raw_prices), ["product_id"], CALENDAR, _CELL_DAYS)
-    return days.join(lines, "sale_date", how)
+    days = checkpoint(price_days(raw_prices))
+    periods = PeriodLookup(days, ["product_id"], usual_days(days, "valid_from"), _CELL_DAYS)
+    return periods.join(lines, "sale_date", how)
 
 
 class PriceList:
     """The price history, prepared once for pricing any number of batches of lines."""
 
-    def __init__(self, raw_prices: DataFrame, calendar: DayRange = CALENDAR) -> None:
+    def __init__(self, raw_prices: DataFrame) -> None:
         # Copies of a price are only counted here, and repeat a line once it has been matched.
         history = price_history(raw_prices)
         entries = history.groupBy(*history.columns).agg(F.count("*").cast("int").alias("_copies"))
+        entries = checkpoint(entries)
         periods = history_periods(entries, ["product_id"])
-        self._periods = PeriodLookup(periods, ["product_id"], calendar, _CELL_DAYS)
+        horizon = usual_days(entries, "valid_from")
+        self._periods = PeriodLookup(periods, ["product_id"], horizon, _CELL_DAYS)
 
-    def price(self, lines: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    def price(self, lines: DataFrame, probe: DataFrame | Probe | None = None) -> DataFrame:
         """Add `unit_price` and `line_amount` to `sales_lines`, dropping those with no price yet.
 
         Days are compared without clock times. Several prices on one day each give a row, and a

@@ -5,7 +5,7 @@ all. If not, the join shuffles, and each hot key is split over as many tasks as
 """
 
 import re
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
 from operator import and_
 
@@ -42,19 +42,27 @@ def broadcast_limit(spark: SparkSession) -> int:
 
 
 class Probe:
-    """One sample of a large table for all its joins to find their hot keys in.
+    """One sample of a large table, for all its joins to find their hot keys in.
 
-    It is drawn when a join first needs it, unless `rows` is already `PROBED_SHARE` of the table.
+    `draw` gives `PROBED_SHARE` of the rows. It is called once, and only if a join has to shuffle.
     """
 
-    def __init__(self, rows: DataFrame, is_sample: bool = False) -> None:
-        self._rows = rows
-        self._is_sample = is_sample
+    def __init__(self, draw: Callable[[], DataFrame]) -> None:
+        self._draw = draw
+
+    @classmethod
+    def of(cls, rows: DataFrame) -> "Probe":
+        """A probe that takes a pass of its own over the rows."""
+        return cls(lambda: checkpoint(_sample(rows)))
 
     @cached_property
     def sample(self) -> DataFrame:
         """The sampled rows."""
-        return self._rows if self._is_sample else checkpoint(_sample(self._rows))
+        return self._draw()
+
+    def transform(self, step: Callable[[DataFrame], DataFrame]) -> "Probe":
+        """The probe of a table that is derived from this one row by row."""
+        return Probe(lambda: step(self.sample))
 
 
 class Lookup:

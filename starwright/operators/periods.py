@@ -12,7 +12,7 @@ from datetime import date
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from starwright.operators.lookups import Lookup
+from starwright.operators.lookups import Lookup, Probe
 from starwright.operators.ranking import with_running_sum
 
 _NO_DAY = -(2**31)
@@ -39,6 +39,18 @@ class DayRange:
         return offsets.select(F.date_add(F.lit(self.first), F.col("id").cast("int")).alias(name))
 
 
+def usual_days(rows: DataFrame, day: str) -> DayRange:
+    """The range in which nearly all the rows' days lie, to serve as a `PeriodLookup`'s horizon.
+
+    It reaches beyond the middle nine tenths by at most half their span, so mistyped years do not
+    stretch it. Without any day, it is an arbitrary one.
+    """
+    marks = rows.agg(F.percentile_approx(day, [0.001, 0.05, 0.95, 0.999], 2000)).first()[0]
+    lowest, low, high, highest = (mark.toordinal() for mark in marks or [date(2000, 1, 1)] * 4)
+    reach = (high - low) // 2
+    return DayRange(*map(date.fromordinal, (max(lowest, low - reach), min(highest, high + reach))))
+
+
 class PeriodLookup:
     """Periods from `valid_from` to `valid_to`, both included, ready to be joined to days.
 
@@ -62,7 +74,7 @@ class PeriodLookup:
         day: str,
         how: str = "inner",
         condition: Column | None = None,
-        probe: DataFrame | None = None,
+        probe: DataFrame | Probe | None = None,
     ) -> DataFrame:
         """Pair each row with the periods of its key that contain its `day`; see `Lookup.join`."""
         # Neither helper column can be null. Otherwise Spark adds null checks to the scan, which
@@ -73,7 +85,7 @@ class PeriodLookup:
             rows.withColumns(position),
             how,
             within if condition is None else within & condition,
-            None if probe is None else probe.withColumns(position),
+            None if probe is None else probe.transform(lambda keys: keys.withColumns(position)),
         )
         return joined.drop(*position)
 

@@ -90,7 +90,7 @@ def load_priced_lines(inputs: Inputs, warehouse: Warehouse) -> None:
     """Store the priced lines, and the sales and price rows that hold malformed values."""
 
     def store_lines() -> None:
-        prices = PriceList(inputs["raw_prices"], warehouse.calendar)
+        prices = PriceList(inputs["raw_prices"])
         warehouse.replace("priced_lines", prices.price_as_billed(inputs["raw_sales"]))
 
     malformed = {
@@ -114,7 +114,7 @@ def load_best_discounts(inputs: Inputs, warehouse: Warehouse) -> None:
     days = dates.join(warehouse.read("invoice_totals"), "invoice_id")
     warehouse.replace_all(
         {
-            "best_discounts": DiscountRules(raw_discounts, warehouse.calendar).best(days),
+            "best_discounts": DiscountRules(raw_discounts).best(days),
             "best_discounts.malformed_rules": malformed_rows(raw_discounts, "raw_discounts"),
         }
     )

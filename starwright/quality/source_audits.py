@@ -8,10 +8,10 @@ from starwright.functions.numbers import sum_or_zero
 from starwright.functions.text import normal_id, trim_lower
 from starwright.model.invoices import RULE_CELL_DAYS, RULE_COLUMNS
 from starwright.model.products import STANDARD_RULES, screen_products
-from starwright.model.schema import CALENDAR, DIM_PRODUCT
+from starwright.model.schema import DIM_PRODUCT
 from starwright.model.typed import discount_rules, price_history, sales_lines
 from starwright.operators.lookups import Lookup
-from starwright.operators.periods import PeriodLookup, with_overlap_count
+from starwright.operators.periods import PeriodLookup, usual_days, with_overlap_count
 from starwright.sources.tables import RAW_COLUMNS, Inputs
 
 # A number and its unit of volume, as in '330 cm3' or '1.5l'.
@@ -59,7 +59,7 @@ def audit_discount_overlaps(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def _dominated(rules: DataFrame) -> DataFrame:
     """The rules that another beats outright. Only those in force on a rule's first day can."""
-    rivals = PeriodLookup(rules, [], CALENDAR, RULE_CELL_DAYS)
+    rivals = PeriodLookup(rules, [], usual_days(rules, "valid_from"), RULE_CELL_DAYS)
     contenders = rules.selectExpr("struct(*) AS own", "valid_from AS first_day")
     rival_is_better = (
         (F.col("valid_to") >= F.col("own.valid_to"))

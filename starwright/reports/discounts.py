@@ -11,6 +11,10 @@ from starwright.operators.lookups import Lookup
 from starwright.operators.ranking import with_running_sum
 from starwright.operators.stacking import union_all
 from starwright.sources.tables import Inputs
+from starwright.storage.scratch import checkpoint
+
+# An invoice with more lines than this is summed in blocks instead of one window.
+_WINDOW_LINES = 100_000
 
 
 def eligible_discounts(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -58,15 +62,25 @@ def allocate_invoice_discount(spark: SparkSession, source_dir: str) -> DataFrame
     """
     inputs = Inputs(spark, source_dir)
     prices, rules = prices_and_rules(inputs)
-    lines = sales_lines(inputs["raw_sales"])
-    discounted = Lookup(rules.best(invoice_days(prices.price(lines))).dropna(), "invoice_id")
+    priced = prices.price(sales_lines(inputs["raw_sales"]))
+    lines = checkpoint(priced.select("invoice_id", "product_id", "sale_date", "line_amount"))
+    invoices = rules.apply(invoice_days(lines)).dropna(subset=["best_percent"])
+    discounted = Lookup(invoices.drop("invoice_gross"), "invoice_id")
     amounts = (
-        prices.price(discounted.join(lines), probe=lines)
-        .groupBy("invoice_id", "product_id", "best_percent")
+        discounted.join(lines)
+        .groupBy("invoice_id", "product_id", "best_percent", "line_count")
         .agg(F.sum("line_amount").cast(TOTAL_AMOUNT).alias("product_amount"))
         .dropna()
     )
-    running = with_running_sum(amounts, "product_amount", ["product_id"], by=["invoice_id"])
+    is_huge, total = F.col("line_count") > _WINDOW_LINES, F.sum("product_amount")
+    invoice = Window.partitionBy("invoice_id")
+    running = amounts.where(~is_huge).withColumns(
+        {"running_sum": total.over(invoice.orderBy("product_id")), "group_sum": total.over(invoice)}
+    )
+    if discounted.table.where(is_huge).count():
+        huge = amounts.where(is_huge)
+        huge = with_running_sum(huge, "product_amount", ["product_id"], by=["invoice_id"])
+        running = union_all([running, huge])
     so_far, percent = F.col("running_sum"), F.col("best_percent")
     share = percent_of(so_far, percent) - percent_of(so_far - F.col("product_amount"), percent)
     return running.select(

@@ -10,10 +10,10 @@ from starwright.model.customers import clean_customers
 from starwright.model.employees import employee_attributes
 from starwright.model.facts import (
     INVOICE_AMOUNTS,
-    SalesDimensions,
     inventory_candidates,
     invoice_out_of_range,
     line_faults,
+    with_measures,
 )
 from starwright.model.geography import (
     PLACE_COLUMNS,
@@ -26,19 +26,23 @@ from starwright.model.invoices import invoice_amounts, invoice_days, prices_and_
 from starwright.model.pricing import PriceList
 from starwright.model.products import product_attributes
 from starwright.model.schema import CALENDAR, DIM_CUSTOMER, DIM_PRODUCT, DIM_SALE_GEO
-from starwright.model.typed import invoiced_lines, price_history, sales_lines, with_normal_ids
-from starwright.operators.lookups import Lookup
+from starwright.model.typed import invoiced_lines, price_history, with_normal_ids
+from starwright.operators.lookups import PROBED_SHARE, Lookup, Probe
 from starwright.operators.members import UNKNOWN
 from starwright.operators.periods import DayRange
 from starwright.operators.screening import screen
 from starwright.session import side_by_side
 from starwright.sources.tables import Inputs
-from starwright.star.base import Star, attributes_among
+from starwright.star.base import ATTRIBUTES, Star, attributes_among
 from starwright.star.slicers import EVERYTHING, Slicers
-from starwright.storage.scratch import scratch_table
+from starwright.storage.scratch import checkpoint
 
 # Below this gross no invoice amount overflows ten digits, even at a percent of +/-999.99.
 _SAFE_GROSS = 900_000_000
+# This many of the dearest products are bounded by their own prices, the rest by their lowest.
+_DEAR_PRODUCTS = 10_000
+
+_CUSTOMER_COLUMNS = {*ATTRIBUTES[DIM_CUSTOMER], *ATTRIBUTES[DIM_SALE_GEO], "has_place"}
 
 
 class DerivedStar(Star):
@@ -68,64 +72,97 @@ class DerivedStar(Star):
     def oversized_invoices(self) -> Lookup:
         """The invoices whose amounts the fact cannot store, flagged `is_oversized`.
 
-        Reports that show no money still have to leave these out. An invoice's gross is at most its
-        units times the dearest price day, so only the few that might be too large are priced.
+        Reports that show no money still have to leave these out.
         """
-        dearest_day = (
-            price_history(self._inputs["raw_prices"])
-            .groupBy("product_id", "valid_from")
-            .agg(F.sum(F.abs(F.col("unit_price").cast("double"))).alias("price"))
-            .agg(F.max("price"))
-        )
-        lines = sales_lines(self._inputs["raw_sales"])
-        large = (
-            lines.groupBy("invoice_id")
-            .agg(F.sum(F.abs(F.col("units").cast("double"))).alias("units"))
-            .where(F.col("units") * dearest_day.scalar() >= _SAFE_GROSS)
-        )
-        flagged = ["invoice_id", F.lit(True).alias("is_oversized")]
-        suspects = Lookup(large.select(*flagged), "invoice_id")
-        if suspects.is_empty:
-            return suspects
-        amounts = self._invoice_amounts(scratch_table(suspects.join(lines, "semi")))
-        return Lookup(amounts.where(invoice_out_of_range()).select(*flagged), "invoice_id")
+        return self._first_pass()[0]
 
     def _sales(self, needed: set[str]) -> DataFrame:
         shows_money = not needed.isdisjoint(INVOICE_AMOUNTS)
-        prices, invoices, *dimensions = side_by_side(
+        prices, (invoices, probe), products, customers, employees = side_by_side(
             self.spark,
-            partial(PriceList, self._inputs["raw_prices"], self._calendar),
-            self._storable_invoices if shows_money else self.oversized_invoices,
+            partial(PriceList, self._inputs["raw_prices"]),
+            self._storable_invoices if shows_money else self._first_pass,
             partial(self._products, needed | {"capacity_litres"}),
             partial(self._customers, needed),
-            self._employees,
+            partial(self._employees, needed),
         )
-        lines = self.slicers.apply(
-            invoiced_lines(self._inputs["raw_sales"])
-            .withColumnRenamed("region", "billed_region")
-            .withColumns(_month_of("sale_date"))
-        )
-        paired = SalesDimensions(*dimensions).attach(prices.price(lines), probe=lines)
-        rows = screen(paired, line_faults(self._calendar)).accepted
-        if shows_money:
-            rows = invoices.join(rows, probe=lines)
-        elif not invoices.is_empty:
-            rows = invoices.join(rows, "anti", probe=lines)
+        probe = probe.transform(self._selected)
+        rows = self._selected(invoiced_lines(self._inputs["raw_sales"]))
+
+        # The joins that drop lines come first.
+        rows, optional = products.join(rows, probe=probe), [employees]
+        if self._selects_unlisted_customers():
+            optional.append(customers)
+        else:
+            rows = customers.join(rows, probe=probe)
+        rows, _ = screen(with_measures(prices.price(rows, probe)), line_faults(self._calendar))
+        if shows_money or not invoices.is_empty:
+            rows = invoices.join(rows, "inner" if shows_money else "anti", probe=probe)
+        for members in optional:
+            rows = _with_members(rows, members, probe)
         return self.slicers.apply(_with_unknown_labels(rows))
 
+    def _selected(self, lines: DataFrame) -> DataFrame:
+        billed = lines.withColumnRenamed("region", "billed_region")
+        added = {"billed_customer_id": F.col("customer_id"), **_month_of("sale_date")}
+        return self.slicers.apply(billed.withColumns(added))
+
+    def _selects_unlisted_customers(self) -> bool:
+        chosen = self.slicers.region, self.slicers.customer_type
+        return all(UNKNOWN in values for values in chosen if values)
+
+    def _first_pass(self) -> tuple[Lookup, Probe]:
+        """The `oversized_invoices` and a probe of the lines, from one scan of the sales.
+
+        A line is worth at most its units times its product's dearest price day. Only the rare
+        invoices that might be too large by that bound are read again and priced.
+        """
+        dearest = (
+            price_history(self._inputs["raw_prices"])
+            .repartition("product_id")
+            .groupBy("product_id", "valid_from")
+            .agg(F.sum(F.abs(F.col("unit_price").cast("double"))).alias("price"))
+            .groupBy("product_id")
+            .agg(F.max("price").alias("price"))
+            .orderBy(F.desc("price"))
+            .limit(_DEAR_PRODUCTS)
+        )
+        price = F.coalesce("price", dearest.agg(F.min("price")).scalar())
+        lines = invoiced_lines(self._inputs["raw_sales"])
+        # Every line counts towards its invoice, and a sampled one also forms a group of its own.
+        roles = F.when(F.rand(0) < PROBED_SHARE, F.lit([False, True])).otherwise(F.lit([False]))
+        keys = F.struct("sale_date", "product_id", "customer_id", "employee_id")
+        groups = checkpoint(
+            lines.join(F.broadcast(dearest), "product_id", "left")
+            .withColumn("is_sample", F.explode(roles))
+            .groupBy("invoice_id", F.when(F.col("is_sample"), keys).alias("line"))
+            .agg(F.sum(F.abs(F.col("units") * price)).alias("bound"), F.count("*").alias("_copies"))
+            .where(F.col("line").isNotNull() | (F.col("bound") >= _SAFE_GROSS))
+        )
+        sample = groups.where("line IS NOT NULL").select("invoice_id", "line.*", "_copies")
+
+        flagged = ["invoice_id", F.lit(True).alias("is_oversized")]
+        found = Lookup(groups.where("line IS NULL").select(*flagged), "invoice_id", live=True)
+        if not found.is_empty:
+            amounts = self._invoice_amounts(checkpoint(found.join(lines, "semi")))
+            found = Lookup(amounts.where(invoice_out_of_range()).select(*flagged), "invoice_id")
+        return found, Probe(partial(_repeated, sample))
+
     def _inventory(self, needed: set[str]) -> DataFrame:
         products = self._products(needed)
         candidates = inventory_candidates(self._inputs["raw_stock"], products, self._calendar)
         rows = candidates.where(F.col("reason").isNull()).withColumns(_month_of("stock_date"))
         return self.slicers.apply(rows)
 
-    def _invoice_amounts(self, lines: DataFrame) -> DataFrame:
-        prices, rules = prices_and_rules(self._inputs, self._calendar)
-        return invoice_amounts(rules.apply(invoice_days(prices.price(lines))))
+    def _invoice_amounts(self, lines: DataFrame, probe: Probe | None = None) -> DataFrame:
+        prices, rules = prices_and_rules(self._inputs)
+        return invoice_amounts(rules.apply(invoice_days(prices.price(lines, probe))))
 
-    def _storable_invoices(self) -> Lookup:
-        amounts = self._invoice_amounts(sales_lines(self._inputs["raw_sales"]))
-        return Lookup(amounts.where(~invoice_out_of_range()), "invoice_id")
+    def _storable_invoices(self) -> tuple[Lookup, Probe]:
+        lines = invoiced_lines(self._inputs["raw_sales"])
+        probe = Probe.of(lines)
+        amounts = self._invoice_amounts(lines, probe)
+        return Lookup(amounts.where(~invoice_out_of_range()), "invoice_id"), probe
 
     def _products(self, needed: set[str]) -> Lookup:
         columns = attributes_among(DIM_PRODUCT, needed - {"product_id"})
@@ -133,26 +170,50 @@ class DerivedStar(Star):
         return Lookup(self.slicers.apply(products), "product_id", live=True)
 
     def _customers(self, needed: set[str]) -> Lookup:
+        if needed.isdisjoint(_CUSTOMER_COLUMNS):
+            return _repeats(self.customer_places(), "customer_id")
         customers = self.customer_places().select(
             *attributes_among(DIM_CUSTOMER, needed | {"customer_id"}),
             *attributes_among(DIM_SALE_GEO, needed),
             F.col("customer_id").alias("listed_customer_id"),
             F.col("region").isNotNull().alias("has_place"),
         )
+        if not self._selects_unlisted_customers():
+            customers = self.slicers.apply(_with_unknown_labels(customers))
         return Lookup(customers, "customer_id")
 
-    def _employees(self) -> Lookup:
+    def _employees(self, needed: set[str]) -> Lookup:
         staff = employee_attributes(self._inputs["raw_employees"])
+        if "employee_id" not in needed:
+            return _repeats(staff, "employee_id")
         listed = staff.withColumn("listed_employee_id", F.col("employee_id"))
         return Lookup(listed, "employee_id", live=True)
 
 
+def _repeats(members: DataFrame, id_column: str) -> Lookup:
+    """The ids with several `_copies`: all that matters of a dimension that is not shown."""
+    counts = members.groupBy(id_column).agg(F.count("*").alias("_copies"))
+    return Lookup(counts.where("_copies > 1"), id_column)
+
+
+def _with_members(rows: DataFrame, members: Lookup, probe: Probe) -> DataFrame:
+    """The rows once for each member with their id, or once if there is none."""
+    if "_copies" not in members.table.columns:
+        return members.join(rows, "left", probe=probe)
+    return rows if members.is_empty else _repeated(members.join(rows, "left", probe=probe))
+
+
+def _repeated(rows: DataFrame) -> DataFrame:
+    copies = F.array_repeat(F.lit(0), F.coalesce("_copies", F.lit(1)).cast("int"))
+    return rows.withColumn("_copy", F.explode(copies)).drop("_copy", "_copies")
+
+
 def _with_unknown_labels(rows: DataFrame) -> DataFrame:
     """Show 'Unknown' wherever a lookup found nothing, as the stored unknown members do."""
-    sources = {name: name for name in ("customer_type", *PLACE_COLUMNS) if name in rows.columns}
+    sources = {name: name for name in ("customer_type", *PLACE_COLUMNS)}
     sources |= {"customer_id": "listed_customer_id", "employee_id": "listed_employee_id"}
-    labels = {name: F.coalesce(source, F.lit(UNKNOWN)) for name, source in sources.items()}
-    return rows.withColumns({"billed_customer_id": F.col("customer_id"), **labels})
+    present = {name: source for name, source in sources.items() if source in rows.columns}
+    return rows.withColumns({name: F.coalesce(present[name], F.lit(UNKNOWN)) for name in present})
 
 
 def _month_of(day: str) -> dict[str, Column]:

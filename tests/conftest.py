@@ -32,6 +32,8 @@ def spark(tmp_path_factory) -> Iterator[SparkSession]:
 @pytest.fixture(scope="session")
 def data_dir() -> Path:
     """The folder that holds the sample tables at each scale."""
+    if "TEST_DATA_DIR" not in os.environ:
+        pytest.fail("set TEST_DATA_DIR to the folder that holds sf0.001, sf0.01 and sf0.1")
     return Path(os.environ["TEST_DATA_DIR"])
 
 
@@ -51,6 +53,16 @@ def small_dir(tmp_path_factory) -> str:
     return write_inputs(tmp_path_factory.mktemp("small"), SMALL_BUSINESS)
 
 
+@pytest.fixture
+def business_with(tmp_path_factory):
+    """Write the small business's inputs with some tables added or replaced."""
+
+    def write(**tables) -> str:
+        return write_inputs(tmp_path_factory.mktemp("in"), {**SMALL_BUSINESS, **tables})
+
+    return write
+
+
 @pytest.fixture
 def as_if_large(spark) -> Iterator[None]:
     """Treat small data like large: broadcast nothing, and keep every shuffle partition apart."""

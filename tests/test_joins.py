@@ -6,10 +6,12 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from starwright.model.pricing import PriceList
 from starwright.operators import lookups
 from starwright.operators.lookups import DEFAULT_BROADCAST_LIMIT, Lookup, broadcast_limit
 from starwright.operators.periods import DayRange, PeriodLookup, history_periods, with_overlap_count
 from starwright.operators.similarity import near_matches
+from starwright.sources.tables import SCHEMAS
 from tests.support import assert_same_rows, plan_of, rows, setting, table
 
 HORIZON = DayRange(date(2005, 1, 1), date(2005, 2, 15))
@@ -112,6 +114,13 @@ def test_hot_key_matches_across_integer_widths(spark):
     assert Lookup(spark.range(2).toDF("key"), "key").join(facts).count() == 9000
 
 
+@pytest.mark.usefixtures("as_if_large")
+def test_hot_key_may_be_a_struct_with_nulls_and_bytes(spark):
+    key = "struct(nullif(id % 2, 0) AS number, binary('é') AS bytes, true AS flag) AS key"
+    members = Lookup(spark.range(2).selectExpr(key), "key")
+    assert members.join(spark.range(9000, numPartitions=4).selectExpr(key)).count() == 9000
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_salted_join_survives_lost_shuffle_output(spark):
     facts = spark.range(50_000, numPartitions=8).withColumn("key", F.expr("IF(id % 2 = 0, 0, id)"))
@@ -233,3 +242,16 @@ def test_near_matches_miss_no_pair(spark, max_edits):
         max_edits,
     )
     assert_same_rows(found, [pair for pair in pairs if pair[3] <= max_edits])
+
+
+@pytest.mark.parametrize("first_year", [2002, 2022])
+def test_long_price_history_is_cut_into_cells_in_any_years(spark, first_year):
+    days = [date(first_year, 1, 1) + timedelta(offset) for offset in range(2900)]
+    days += [date(1900, 1, 1), date(2999, 1, 1)]
+    history = [("P", day.isoformat(), str(place)) for place, day in enumerate(days)]
+    prices = PriceList(table(spark, SCHEMAS["raw_prices"], history))
+    lines = [("P", day, place) for place, day in enumerate(days)]
+    priced = prices.price(table(spark, "product_id string, sale_date date, units int", lines))
+    assert rows(priced.select("units", "unit_price")) == [(n, n) for n in range(len(days))]
+    cells = dict(rows(prices._periods._lookup.table.groupBy("_cell").count()))
+    assert len(cells) < 30 and max(cells.values()) < 150
