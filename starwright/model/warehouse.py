@@ -1,11 +1,14 @@
 """The stored star schema, which publishes nothing that breaks its declared constraints."""
 
+import warnings
+from collections.abc import Callable
 from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from starwright.functions.dates import date_key
 from starwright.model.facts import SalesDimensions
 from starwright.model.geography import to_sale_places
 from starwright.model.products import STANDARD_RULES, ProductRules
@@ -25,17 +28,25 @@ from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 from starwright.session import side_by_side
+from starwright.storage.catalog import namespaces_of, register_table
 from starwright.storage.scratch import checkpoint
 from starwright.storage.spec import TableSpec
 from starwright.storage.store import Store
 
 REPEATED_ID_POLICIES = ("all", "first", "error")
 
+# For each session, the warehouse that its views read, and how to define them anew.
+_views: dict[SparkSession, tuple[str, Callable[["Warehouse"], None]]] = {}
+
 
 class ConstraintViolation(Exception):
     """A load was not published because it would have left the star schema inconsistent."""
 
 
+class OverwideText(UserWarning):
+    """A load stored text beyond its column's width, because cutting it could merge ids."""
+
+
 class Warehouse(Store):
     """A store for the star schema, its auxiliary tables and its rejected rows.
 
@@ -95,18 +106,49 @@ class Warehouse(Store):
         return SalesDimensions(*side_by_side(self.spark, self.product_lookup, customers, employees))
 
     def publish(self) -> None:
-        """Check required columns and keys on what has changed, then show it to readers at once."""
-        unchecked = self._unchecked_rows()
-        if unchecked:
-            referred = {field.parent for spec in unchecked for field in spec.foreign_keys}
-            parents = {TABLES[name]: self.read(name) for name in sorted(referred) if name in self}
-            self.checks = checkpoint(measure_constraints(unchecked, parents))
-            broken = "distinct_keys < row_count OR incomplete_rows > 0 OR orphan_rows > 0"
-            failures = [row.asDict() for row in self.checks.where(broken).collect()]
-            if failures:
-                raise ConstraintViolation(f"the load breaks declared constraints: {failures}")
+        """Check what has changed, then show it to readers at once, also in the catalog and views.
+
+        A missing value or a broken key stops the load. Text beyond its width is stored whole, with
+        a warning, and the new rows that have some are counted in the note 'overwide rows'.
+        """
+        if unchecked := self._unchecked_rows():
+            self._check(unchecked)
         super().publish()
-        self._published = self._folders()
+        before, self._published = self._published, self._folders()
+        for namespace in namespaces_of(self, TABLES):
+            for name, folders in self._published.items():
+                if folders != before.get(name):
+                    register_table(self, TABLES[name], namespace)
+        location, define_views = _views.get(self.spark, (None, None))
+        if location == self.location:
+            define_views(self)
+
+    def keep_views_current(self, define: Callable[["Warehouse"], None]) -> None:
+        """Define the session's views now, and again whenever it publishes to this location."""
+        define(self)
+        _views[self.spark] = self.location, define
+
+    def _check(self, unchecked: dict[TableSpec, DataFrame]) -> None:
+        referred = {field.parent for spec in unchecked for field in spec.foreign_keys}
+        parents = {TABLES[name]: self._parent(name) for name in sorted(referred)}
+        self.checks = checkpoint(measure_constraints(unchecked, parents))
+        measured = self.checks.collect()
+        if failures := [
+            row.asDict()
+            for row in measured
+            if row.distinct_keys < row.row_count or row.incomplete_rows or row.orphan_rows
+        ]:
+            raise ConstraintViolation(f"the load breaks declared constraints: {failures}")
+        overwide = {row.table_name: row.overwide_rows for row in measured if row.overwide_rows}
+        self.notes["overwide rows"] = overwide
+        if overwide:
+            warnings.warn(f"rows with overwide text: {overwide}", OverwideText, stacklevel=3)
+
+    def _parent(self, name: str) -> DataFrame:
+        """A table that is referred to. A calendar that is not stored yet still has its days."""
+        if name == DIM_DATE.name and name not in self:
+            return self.calendar.days(self.spark, "day").select(date_key("day").alias(DIM_DATE.key))
+        return self.read(name)
 
     def _by_id(self, members: DataFrame, live: bool) -> Lookup:
         """Look members up by their first column, a business id, minding `repeated_ids`."""

@@ -4,7 +4,7 @@ from collections.abc import Mapping, Sequence
 from functools import reduce
 from operator import or_
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from starwright.functions.numbers import sum_or_zero
@@ -12,6 +12,8 @@ from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.stacking import union_all, with_every_label
 from starwright.storage.spec import TableSpec
 
+_FLAGGED = ("incomplete_rows", "overwide_rows", "unknown_rows")
+
 
 def repeated_keys(rows: DataFrame, key: Sequence[str]) -> DataFrame:
     """The key values that several rows hold, with their `row_count`."""
@@ -35,62 +37,56 @@ def measure_constraints(
     """One row per table that says how well its rows keep to their declaration.
 
     `distinct_keys` counts the different primary keys, `incomplete_rows` the rows with a null in a
-    required column, and `unknown_rows` those that are or point to an unknown member. `orphan_rows`
-    counts a row once for each foreign key that is absent from its table among `parents`.
-    """
-    parts = union_all([_key_blocks(tables), *_orphans(tables, parents)])
-    measures = ("row_count", "distinct_keys", "incomplete_rows", "unknown_rows", "orphan_rows")
-    return (
-        with_every_label(parts, "table_name", (spec.name for spec in tables))
-        .groupBy("table_name")
-        .agg(*(sum_or_zero(name).alias(name) for name in measures))
-    )
-
+    required column, `overwide_rows` those with text beyond its declared width, and `unknown_rows`
+    those that are or point to an unknown member. `orphan_rows` counts a row once for each foreign
+    key that is absent from its table among `parents`. Each table is scanned once.
 
-def _key_blocks(tables: Mapping[TableSpec, DataFrame]) -> DataFrame:
-    """The row-wise measures per block of 64 consecutive keys.
-
-    Different keys are counted as the bits of one word per block. Stored keys run in sequence, so
-    a 64th of the rows is shuffled where a distinct count would shuffle them all.
+    Different keys are counted as the bits of one word per block of 64. Stored keys run in sequence,
+    so a 64th of the rows is shuffled where a distinct count would shuffle them all.
     """
-    rows = union_all(_flags(spec, table) for spec, table in tables.items())
-    return rows.groupBy("table_name", F.shiftright("key", 6).alias("block")).agg(
+    entries = union_all(_entries(spec, table) for spec, table in tables.items())
+    groups = entries.groupBy("table_name", "parent", "value").agg(
         F.count("*").alias("row_count"),
         F.bit_count(F.bit_or(F.expr("shiftleft(1L, int(key & 63))"))).alias("distinct_keys"),
-        F.count_if("is_incomplete").alias("incomplete_rows"),
-        F.count_if("is_unknown").alias("unknown_rows"),
-        F.lit(0).alias("orphan_rows"),
+        *(F.count_if(name).alias(name) for name in _FLAGGED),
+    )
+    is_orphan = F.expr("parent IS NOT NULL AND value IS NOT NULL")
+    if parents:
+        present = union_all(
+            table.select(F.lit(spec.name).alias("parent"), _as_key(spec.key).alias("value"))
+            for spec, table in parents.items()
+        )
+        present = present.distinct().withColumn("is_present", F.lit(True))
+        groups = groups.join(present, ["parent", "value"], "left")
+        is_orphan &= F.isnull("is_present")
+
+    own = ("row_count", "distinct_keys", *_FLAGGED)
+    return (
+        with_every_label(groups, "table_name", (spec.name for spec in tables))
+        .groupBy("table_name")
+        .agg(
+            *(sum_or_zero(F.when(F.isnull("parent"), F.col(name))).alias(name) for name in own),
+            sum_or_zero(F.when(is_orphan, F.col("row_count"))).alias("orphan_rows"),
+        )
     )
 
 
-def _flags(spec: TableSpec, table: DataFrame) -> DataFrame:
+def _entries(spec: TableSpec, table: DataFrame) -> DataFrame:
+    """Each row once with its key's block as `value`, and once for its key to each `parent`."""
+    key, links = _as_key(spec.key), [_as_key(field.name) for field in spec.foreign_keys]
     nulls = [F.col(field.name).isNull() for field in spec.fields if field.required]
-    keys = [F.col(name) for name in (spec.key, *(field.name for field in spec.foreign_keys))]
-    return table.select(
-        F.lit(spec.name).alias("table_name"),
-        F.col(spec.key).cast("bigint").alias("key"),
-        reduce(or_, nulls).alias("is_incomplete"),
-        F.lit(UNKNOWN_KEY).isin(*keys).alias("is_unknown"),
+    overwide = [F.length(name) > width for name, width in spec.widths.items()]
+    flagged = table.select(
+        key.alias("key"),
+        reduce(or_, nulls).alias("incomplete_rows"),
+        reduce(or_, overwide, F.lit(False)).alias("overwide_rows"),
+        F.lit(UNKNOWN_KEY).isin(key, *links).alias("unknown_rows"),
+        F.array(F.shiftright(key, 6), *links).alias("values"),
     )
+    entries = flagged.select("key", *_FLAGGED, F.posexplode("values").alias("place", "value"))
+    names = F.lit([None, *(field.parent for field in spec.foreign_keys)]).cast("array<string>")
+    return entries.withColumns({"table_name": F.lit(spec.name), "parent": F.get(names, "place")})
 
 
-def _orphans(
-    tables: Mapping[TableSpec, DataFrame], parents: Mapping[TableSpec, DataFrame]
-) -> list[DataFrame]:
-    def keys(table: DataFrame, parent: str, column: str) -> DataFrame:
-        return table.select(
-            F.lit(parent).alias("parent"), F.col(column).cast("bigint").alias("key")
-        )
-
-    known = {spec.name for spec in parents}
-    references = [
-        keys(table, field.parent, field.name).withColumn("table_name", F.lit(spec.name))
-        for spec, table in tables.items()
-        for field in spec.foreign_keys
-        if field.parent in known
-    ]
-    if not references:
-        return []
-    parent_keys = union_all(keys(table, spec.name, spec.key) for spec, table in parents.items())
-    orphans = orphan_keys(union_all(references), parent_keys, ["parent", "key"])
-    return [orphans.select("table_name", F.col("row_count").alias("orphan_rows"))]
+def _as_key(column: str) -> Column:
+    return F.col(column).cast("bigint")

@@ -1,8 +1,7 @@
 """Dense surrogate keys for tables of any size.
 
-Rows are written to files first. A row's key is its index within its file plus the number of rows
-in the files before it. Only the row count of each file goes through a single task, and because
-the files never change, a task that runs again hands out the same keys.
+A row's key is its index within its file or partition, plus the number of rows in those before it.
+Only one count per file or partition goes through a single task.
 """
 
 from collections.abc import Sequence
@@ -19,7 +18,8 @@ _MAX_BROADCAST_FILES = 1_000_000
 def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame:
     """Number the rows of one Parquet write from `after` + 1, in the order they were written.
 
-    `stored` must read its files whole: it may be filtered on partition columns only.
+    `stored` must read its files whole: it may be filtered on partition columns only. The files
+    never change, so a task that runs again hands out the same keys.
     """
     located = stored.select(
         "*", F.col("_metadata.file_name").alias("_file"), F.col("_metadata.row_index").alias("_row")
@@ -29,12 +29,30 @@ def number_stored_rows(stored: DataFrame, key: str, after: int = 0) -> DataFrame
     written_order = Window.orderBy(task, F.length("_file"), "_file")
     rows_before = F.sum("count").over(written_order) - F.col("count")
     offsets = located.groupBy("_file").count().select("_file", rows_before.alias("_offset"))
-    if len(stored.inputFiles()) <= _MAX_BROADCAST_FILES:
+    if len(stored._jdf.inputFiles()) <= _MAX_BROADCAST_FILES:
         offsets = F.broadcast(offsets)
     number = F.col("_offset") + F.col("_row") + after + 1
     return located.join(offsets, "_file").select(number.alias(key), *stored.columns)
 
 
+def number_cached_rows(cached: DataFrame, key: str, after: int = 0) -> DataFrame:
+    """Number the rows of a persisted table, or some of them, from `after` + 1 in any order.
+
+    Persisting fixes the partitions. One that is lost is computed again with the same rows, though
+    perhaps in another order, so write the result without shuffling it: then each task hands out
+    its own range of keys completely or not at all.
+    """
+    part = F.spark_partition_id().alias("_part")
+    rows_before = F.sum("count").over(Window.orderBy("_part")) - F.col("count")
+    counts = cached.select(part).groupBy("_part").count()
+    offsets = F.broadcast(counts.select("_part", rows_before.alias("_offset")))
+    # The low 33 bits of this id are the row's index within its partition.
+    index = F.monotonically_increasing_id().bitwiseAND(2**33 - 1).alias("_row")
+    number = F.col("_offset") + F.col("_row") + after + 1
+    located = cached.select("*", part, index).join(offsets, "_part")
+    return located.select(number.alias(key), *cached.columns)
+
+
 def with_ordered_key(
     rows: DataFrame, key: str, order_by: Sequence[str], after: int = 0, tasks: int | None = None
 ) -> DataFrame:

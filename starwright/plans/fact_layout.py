@@ -7,10 +7,9 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starwright.model.schema import FACT_INVENTORY, FACT_SALES
-from starwright.operators.keys import number_stored_rows
+from starwright.operators.keys import number_cached_rows
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.screening import Screened
-from starwright.storage.scratch import temporary_table
 from starwright.storage.spec import TableSpec
 
 # Facts are stored by year, which reports slice on and reloads replace. Sales of unlisted customers
@@ -22,15 +21,13 @@ SALES_PARTITIONS = ("partition_year", "partition_customer")
 @contextmanager
 def numbered(candidates: DataFrame, spec: TableSpec, after: int = 0) -> Iterator[Screened]:
     """Compute a fact's candidate rows once; number those without a `reason` from `after` + 1."""
-
-    def with_year(rows: DataFrame) -> DataFrame:
-        year = (F.col("date_key") / 10000).cast("int")
-        return rows.drop("verdict").withColumn("partition_year", year)
-
-    verdict = F.when(F.col("reason").isNull(), "accepted").otherwise("rejected")
-    with temporary_table(candidates.withColumn("verdict", verdict), ["verdict"]) as stored:
-        accepted = number_stored_rows(stored.where("verdict = 'accepted'"), spec.key, after)
-        yield Screened(with_year(accepted), with_year(stored.where("verdict = 'rejected'")))
+    year = (F.col("date_key") / 10000).cast("int")
+    rows = candidates.withColumn("partition_year", year).persist()
+    try:
+        accepted = number_cached_rows(rows.where("reason IS NULL"), spec.key, after)
+        yield Screened(accepted, rows.where("reason IS NOT NULL"))
+    finally:
+        rows.unpersist()
 
 
 def as_stored_sales(rows: DataFrame) -> DataFrame:

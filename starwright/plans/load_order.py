@@ -34,7 +34,8 @@ _PHASES = (
 STEPS = {name: step for phase in _PHASES for chain in phase for name, step in chain.items()}
 
 # The sales fact with all that it is built from.
-SALES_TABLES = tuple(name for name in STEPS if name not in ("dim_date", "fact_inventory"))
+SALES_TABLES = tuple(name for name in STEPS if name != "fact_inventory")
+INVENTORY_DIMENSIONS = ("dim_date", "dim_product")
 
 
 def in_load_order(spark: SparkSession, names: Collection[str], run: Callable[[str], None]) -> None:

@@ -18,7 +18,7 @@ from starwright.storage.catalog import describe_table, register_table
 
 
 def register_warehouse(warehouse: Warehouse, namespace: str) -> list[str]:
-    """Name each loaded table of the star schema in the catalog. Repeat this after every load."""
+    """Name each loaded table of the star schema in the catalog. Later loads keep them current."""
     return [
         register_table(warehouse, spec, namespace)
         for name, spec in TABLES.items()
@@ -69,12 +69,18 @@ def publish_staging_views(
 
     The dimensions and auxiliary tables behind them are loaded if the warehouse lacks them. The
     dimensions are named in `namespace`, so that one statement can join views and dimensions.
+    Both follow the loads that this session publishes later.
     """
     inputs, warehouse = Inputs(spark, source_dir), Warehouse(spark, warehouse_dir)
     load_missing(inputs, warehouse, *(name for name in STEPS if not name.startswith("fact_")))
     register_warehouse(warehouse, namespace)
-    views = staging_views(inputs, warehouse)
-    for name, view in views.items():
-        view.createOrReplaceTempView(name)
+    views = {}
+
+    def define(current: Warehouse) -> None:
+        views.update(staging_views(Inputs(spark, source_dir), current))
+        for name, view in views.items():
+            view.createOrReplaceTempView(name)
+
+    warehouse.keep_views_current(define)
     counts = {name: spark.sql(f"SELECT count(*) AS row_count FROM {name}") for name in views}
     return union_labelled("view_name", counts)

@@ -20,7 +20,7 @@ from starwright.operators.lookups import Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 from starwright.operators.stacking import union_labelled
-from starwright.plans.load_order import SALES_TABLES, load_tables
+from starwright.plans.load_order import INVENTORY_DIMENSIONS, SALES_TABLES, load_tables
 from starwright.sources.tables import Inputs
 from starwright.star.stored import StoredStar
 
@@ -151,7 +151,7 @@ def fact_inventory(
     spark: SparkSession, source_dir: str, warehouse_dir: str | None = None
 ) -> DataFrame:
     """Load the inventory fact: the readable stock counts of listed products."""
-    warehouse = _load(spark, source_dir, warehouse_dir, "dim_product", "fact_inventory")
+    warehouse = _load(spark, source_dir, warehouse_dir, *INVENTORY_DIMENSIONS, "fact_inventory")
     return StoredStar(warehouse).inventory(
         "inventory_key", "date_key", "product_id", "stock_quantity"
     )

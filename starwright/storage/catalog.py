@@ -1,6 +1,7 @@
 """Naming stored tables in Spark's catalog, together with their declarations."""
 
 import json
+from collections.abc import Collection
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -10,6 +11,7 @@ from starwright.storage.spec import Field, TableSpec
 from starwright.storage.store import Store
 
 _DECLARATION = "starwright.declaration"
+_NAMESPACES = "_catalog"
 
 
 def register_table(store: Store, spec: TableSpec, namespace: str) -> str:
@@ -26,6 +28,7 @@ def register_table(store: Store, spec: TableSpec, namespace: str) -> str:
         spark.sql(f"DROP TABLE {name}")
 
     declaration = {
+        "store": store.location,
         "primary_key": spec.key,
         "required": [field.name for field in spec.fields if field.required],
         "parents": {field.name: field.parent for field in spec.foreign_keys},
@@ -42,14 +45,25 @@ def register_table(store: Store, spec: TableSpec, namespace: str) -> str:
     )
     if partitions:
         spark.sql(f"ALTER TABLE {name} ADD {' '.join(map(_partition_clause, partitions))}")
+    if namespace not in (store.folder / _NAMESPACES).records():
+        (store.folder / _NAMESPACES).add_record(namespace, {})
     return name
 
 
+def namespaces_of(store: Store, tables: Collection[str]) -> list[str]:
+    """The namespaces in which this session's catalog names one of the store's tables."""
+
+    def is_ours(name: str) -> bool:
+        exists = store.spark.catalog.tableExists(name)
+        return exists and _declaration(store.spark, name).get("store") == store.location
+
+    used = (store.folder / _NAMESPACES).records()
+    return [space for space in used if any(is_ours(f"{space}.{table}") for table in tables)]
+
+
 def describe_table(spark: SparkSession, name: str) -> DataFrame:
     """One row per data column of a registered table: its declaration and its stored nulls."""
-    stored = spark.sql(f"SHOW TBLPROPERTIES {name} ('{_DECLARATION}')").first()
-    declaration = json.loads(stored["value"])
-    table = spark.table(name)
+    declaration, table = _declaration(spark, name), spark.table(name)
     partitions = {column.name for column in spark.catalog.listColumns(name) if column.isPartition}
     descriptions = {
         column: [
@@ -66,6 +80,11 @@ def describe_table(spark: SparkSession, name: str) -> DataFrame:
     return described.select(F.lit(name.rpartition(".")[2]).alias("table_name"), "*")
 
 
+def _declaration(spark: SparkSession, name: str) -> dict:
+    properties = dict(spark.sql(f"SHOW TBLPROPERTIES {name}").collect())
+    return json.loads(properties.get(_DECLARATION, "{}"))
+
+
 def _layout(store: Store, name: str) -> tuple[str, list[str], list[str]]:
     """A stored table's location, its partition columns and its partitions' relative folders.
 
