@@ -14,7 +14,7 @@ from starwright.operators.keys import last_key
 from starwright.operators.lookups import Lookup
 from starwright.operators.stacking import union_all
 from starwright.plans.fact_layout import INVENTORY_PARTITIONS, as_stored_inventory, numbered
-from starwright.plans.load_order import load_missing
+from starwright.plans.load_order import INVENTORY_DIMENSIONS, load_missing
 from starwright.session import side_by_side
 from starwright.sources.feeds import STOCK
 from starwright.sources.tables import RAW_COLUMNS, Inputs
@@ -22,9 +22,10 @@ from starwright.storage.scratch import checkpoint, temporary_table
 
 UNLISTED_PRODUCT = "unlisted product"
 
-# Both tables describe what was appended to the fact, so a full load of the fact forgets them.
+# These tables describe what was appended to the fact, so a full load of the fact forgets them.
 FILE_VERDICTS = "fact_inventory.file_verdicts"
 FILE_VIOLATIONS = "fact_inventory.file_violations"
+LOADED_DELIVERIES = "fact_inventory.loaded_deliveries"
 
 
 class StockIntake:
@@ -54,7 +55,17 @@ class StockIntake:
         if name in warehouse:
             after = last_key(warehouse.read_last_write(name), FACT_INVENTORY.key)
         with numbered(candidates, FACT_INVENTORY, after) as rows:
-            warehouse.append(name, as_stored_inventory(rows.accepted), INVENTORY_PARTITIONS)
+            warehouse.accumulate(name, as_stored_inventory(rows.accepted), INVENTORY_PARTITIONS)
+
+
+def with_digest(files: DataFrame) -> DataFrame:
+    """The files with the `digest` of their bytes."""
+    return files.withColumn("digest", F.sha2("content", 256))
+
+
+def receipts(files: DataFrame, streamed: bool) -> DataFrame:
+    """The rows of `LOADED_DELIVERIES`, by which each loader sees what the other has loaded."""
+    return files.select("digest", "file_name", "delivered_at", F.lit(streamed).alias("streamed"))
 
 
 def judge_files(files: DataFrame, lines: DataFrame) -> DataFrame:
@@ -79,19 +90,25 @@ def load_whole_files(warehouse: Warehouse, inbound_files: DataFrame) -> DataFram
     """Load each stock file entirely or not at all, and return the verdict on every file so far.
 
     A file that has been loaded is skipped by name from then on; a refused one is judged again.
+    Bytes that the stock stream has loaded get their verdict, but are not loaded a second time.
     """
-    files, earlier = STOCK.files(inbound_files), []
+    files, earlier = with_digest(STOCK.files(inbound_files)), []
     if FILE_VERDICTS in warehouse:
         loaded = warehouse.read(FILE_VERDICTS).where("status = 'loaded'")
         files, earlier = files.join(loaded, "file_name", "anti"), [loaded]
     intake = StockIntake(warehouse)
     with warehouse, temporary_table(intake.examine(files)) as lines:
         verdicts = checkpoint(judge_files(files, lines))
-        refused = Lookup(verdicts.where("status = 'refused'").select("file_name"), "file_name")
+        sound = verdicts.where("status = 'loaded'")
+        new = receipts(files, streamed=False).join(sound, "file_name", "semi")
+        if LOADED_DELIVERIES in warehouse:
+            new = new.join(warehouse.read(LOADED_DELIVERIES).where("streamed"), "digest", "anti")
+        accepted = Lookup(new, "file_name")
         violations = lines.where(F.col("reason") != UNLISTED_PRODUCT)
         side_by_side(
             warehouse.spark,
-            partial(intake.append, refused.join(lines, "anti")),
+            partial(intake.append, accepted.join(lines, "semi")),
+            partial(warehouse.accumulate, LOADED_DELIVERIES, accepted.table),
             partial(warehouse.replace, FILE_VIOLATIONS, violations),
             partial(warehouse.replace, FILE_VERDICTS, union_all([*earlier, verdicts])),
         )
@@ -103,5 +120,5 @@ def guarded_inventory_load(
 ) -> DataFrame:
     """Append the delivered stock files to the inventory fact, refusing any with a bad line."""
     inputs = Inputs(spark, source_dir)
-    warehouse = load_missing(inputs, Warehouse(spark, warehouse_dir), "dim_product")
+    warehouse = load_missing(inputs, Warehouse(spark, warehouse_dir), *INVENTORY_DIMENSIONS)
     return load_whole_files(warehouse, inputs["inbound_files"])

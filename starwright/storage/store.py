@@ -26,6 +26,9 @@ from starwright.session import side_by_side
 from starwright.storage.files import Folder
 from starwright.storage.scratch import scratch_location
 
+# The most writes that a table which is added to batch after batch consists of.
+MAX_WRITES = 32
+
 
 class StoredTable(TypedDict):
     """What a release says about one table. Folders are relative to the table's own."""
@@ -101,6 +104,21 @@ class Store:
         else:
             self.replace(name, rows, partition_by)
 
+    def accumulate(self, name: str, rows: DataFrame, partition_by: Sequence[str] = ()) -> None:
+        """Append rows, and beyond `MAX_WRITES` fold them together with the smaller earlier writes.
+
+        Small writes merge with their like, so a row is rewritten only a few times.
+        """
+        self.append(name, rows, partition_by)
+        folders = self.tables[name]["folders"]
+        writes = list(dict.fromkeys(map(_write_of, folders)))
+        if len(writes) > MAX_WRITES:
+            by_size = sorted(writes[:-1], key=lambda write: (self.folder / name / write).size())
+            chosen = {writes[-1], *by_size[: MAX_WRITES // 2]}
+            folded = self.read(name, [path for path in folders if _write_of(path) in chosen])
+            kept = [path for path in folders if _write_of(path) not in chosen]
+            self._extend(name, folded.hint("rebalance"), kept)
+
     def replace_partition(self, name: str, partition: Mapping[str, Any], rows: DataFrame) -> None:
         """Swap the rows stored under some partition values for new ones; other files stay."""
         if not set(partition) <= set(self.tables[name]["partition_by"]):

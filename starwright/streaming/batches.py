@@ -1,15 +1,16 @@
 """Applying each micro-batch to the warehouse exactly once, and backfilling from tables."""
 
 import threading
-from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from collections.abc import Callable
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
 
 from starwright.model.warehouse import Warehouse
+from starwright.session import default_setting
 from starwright.sources.tables import SCHEMAS, Inputs
+from starwright.storage.scratch import scratch_scope, temporary_table
 
 _STATE_STORE_SETTING = "spark.sql.streaming.stateStore.providerClass"
 _ROCKSDB = "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider"
@@ -51,7 +52,7 @@ def start_stream(
             # Spark saves a batch's state only while the batch is read.
             batch.write.format("noop").mode("append").save()
             return
-        with warehouse:
+        with scratch_scope(spark), warehouse:
             apply(batch, warehouse)
             warehouse.notes[progress] = batch_id
 
@@ -61,43 +62,36 @@ def start_stream(
         .option("checkpointLocation", f"{warehouse_dir}/_streams/{name}")
         .trigger(**({"processingTime": every} if every else {"availableNow": True}))
     )
-    with _state_on_disk(spark):
+    # No row is too late, so state outgrows memory and is kept in RocksDB.
+    with _starting, default_setting(spark, _STATE_STORE_SETTING, _ROCKSDB):
         return writer.start()
 
 
-@contextmanager
-def _state_on_disk(spark: SparkSession) -> Iterator[None]:
-    """Default to RocksDB while a query starts: no row is too late, so state outgrows memory."""
-    with _starting:
-        if spark.conf.get(_STATE_STORE_SETTING, None) is not None:
-            yield
-            return
-        spark.conf.set(_STATE_STORE_SETTING, _ROCKSDB)
-        try:
-            yield
-        finally:
-            spark.conf.unset(_STATE_STORE_SETTING)
-
-
 def backfill(
     inputs: Inputs,
     table: str,
     start: Callable[[DataFrame, str], StreamingQuery],
     warehouse_dir: str | None,
 ) -> Warehouse:
-    """Bring a streaming job up to date with a staged table; doing so again adds nothing.
+    """Bring a streaming job up to date with a staged table, however often the table has grown.
 
-    The rows arrive in instalments. The job is started for each and stops when it has caught up, so
-    it resumes from its saved progress just as it would between scheduled runs.
+    The rows that have not been delivered before arrive in instalments. A row that the table now
+    holds once more is delivered once more; one that it no longer holds is not taken back. The job
+    is started for each instalment and stops when it has caught up, so it resumes from its saved
+    progress just as it would between scheduled runs.
     """
     spark, rows = inputs.spark, inputs[table]
     warehouse = Warehouse(spark, warehouse_dir)
     inbox = warehouse.folder / f"_backfill/{table}"
+    if inbox.names():
+        rows = rows.exceptAll(spark.read.schema(SCHEMAS[table]).parquet(f"{inbox.path}/*"))
     instalment = F.pmod(F.xxhash64(*rows.columns), F.lit(_INSTALMENTS))
-    for number in range(_INSTALMENTS):
-        folder = inbox / str(number)
-        if "_SUCCESS" not in folder.names():
-            rows.where(instalment == number).write.mode("append").parquet(folder.path)
-        arrivals = watch_folder(spark, table, f"{inbox.path}/*")
-        start(arrivals, warehouse.location).awaitTermination()
+    with temporary_table(rows.withColumn("_instalment", instalment), ["_instalment"]) as new:
+        for number in range(_INSTALMENTS):
+            arriving = new.where(F.col("_instalment") == number).drop("_instalment")
+            # Even an empty first delivery makes the job create its tables.
+            if not inbox.names() or not arriving.isEmpty():
+                arriving.write.parquet((inbox / str(len(inbox.names()))).path)
+            arrivals = watch_folder(spark, table, f"{inbox.path}/*")
+            start(arrivals, warehouse.location).awaitTermination()
     return Warehouse(spark, warehouse.location)

@@ -15,8 +15,8 @@ from starwright.functions.text import is_filled
 from starwright.model.typed import stock_counts
 from starwright.model.warehouse import Warehouse
 from starwright.operators.ranking import top_k
-from starwright.plans.load_order import load_missing
-from starwright.plans.stock_updates import StockIntake
+from starwright.plans.load_order import INVENTORY_DIMENSIONS, load_missing
+from starwright.plans.stock_updates import LOADED_DELIVERIES, StockIntake, receipts, with_digest
 from starwright.session import side_by_side
 from starwright.sources.feeds import STOCK
 from starwright.sources.tables import Inputs
@@ -25,7 +25,6 @@ from starwright.storage.keyed import KeyedTable
 from starwright.storage.scratch import temporary_table
 from starwright.streaming.batches import backfill, start_stream
 
-LOADED_DELIVERIES = "fact_inventory.loaded_deliveries"
 REJECTED_LINES = "fact_inventory.rejected_lines"
 
 
@@ -71,22 +70,22 @@ def stream_latest_stock(
 
 
 def load_new_deliveries(inbound_files: DataFrame, warehouse: Warehouse) -> None:
-    """Append the stock files whose bytes have not been loaded before, under whatever name.
+    """Append the stock files whose bytes no loader has loaded before, under whatever name.
 
     A bad line is set aside with a reason, and the rest of its file still loads.
     """
-    files = STOCK.files(inbound_files).withColumn("digest", F.sha2("content", 256))
+    files = with_digest(STOCK.files(inbound_files))
     deliveries = top_k(files, ["digest"], ["delivered_at", "file_name"], k=1, rank="copy")
     if LOADED_DELIVERIES in warehouse:
         deliveries = deliveries.join(warehouse.read(LOADED_DELIVERIES), "digest", "anti")
     intake = StockIntake(warehouse)
     with temporary_table(deliveries) as new:
-        lines, receipts = intake.examine(new), new.select("digest", "file_name", "delivered_at")
+        lines = intake.examine(new)
         side_by_side(
             warehouse.spark,
             partial(intake.append, lines),
-            partial(warehouse.append, REJECTED_LINES, lines.where(F.col("reason").isNotNull())),
-            partial(warehouse.append, LOADED_DELIVERIES, receipts),
+            partial(warehouse.accumulate, REJECTED_LINES, lines.where("reason IS NOT NULL")),
+            partial(warehouse.accumulate, LOADED_DELIVERIES, receipts(new, streamed=True)),
         )
 
 
@@ -102,6 +101,6 @@ def stream_stock_files(
 ) -> DataFrame:
     """Stream the delivered stock files from raw bytes to fact rows, loading each delivery once."""
     inputs = Inputs(spark, source_dir)
-    location = load_missing(inputs, Warehouse(spark, warehouse_dir), "dim_product").location
+    location = load_missing(inputs, Warehouse(spark, warehouse_dir), *INVENTORY_DIMENSIONS).location
     warehouse = backfill(inputs, "inbound_files", start_stock_intake, location)
     return StoredStar(warehouse).inventory("date_key", "product_id", "stock_quantity")

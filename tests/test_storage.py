@@ -10,8 +10,14 @@ from pyspark.sql import functions as F
 from starwright.model.warehouse import ConstraintViolation, Warehouse
 from starwright.plans import tables
 from starwright.storage import keyed
+from starwright.storage import store as stores
 from starwright.storage.keyed import KeyedTable
-from starwright.storage.scratch import scratch_root, temporary_table
+from starwright.storage.scratch import (
+    releasing_scratch,
+    scratch_root,
+    scratch_table,
+    temporary_table,
+)
 from starwright.storage.store import Store
 from tests.support import rows, table
 
@@ -84,6 +90,27 @@ def test_scratch_lies_in_the_shared_folder_and_is_tidied(spark):
     assert not written.exists()
 
 
+def test_operator_keeps_its_result_and_releases_its_other_tables(spark):
+    @releasing_scratch
+    def doubled(numbers):
+        return scratch_table(scratch_table(numbers).selectExpr("2 * id AS id"))
+
+    root = Path(scratch_root(spark).removeprefix("file:"))
+    before = set(root.iterdir())
+    assert rows(doubled(spark.range(2))) == [(0,), (2,)]
+    assert len(set(root.iterdir()) - before) == 1
+
+
+def test_many_batches_leave_few_folders_and_all_rows(spark, location, monkeypatch):
+    monkeypatch.setattr(stores, "MAX_WRITES", 4)
+    for batch in range(12):
+        with Store(spark, location) as store:
+            store.accumulate("log", table(spark, "id int, odd int", [(batch, batch % 2)]), ["odd"])
+        assert len({path.split("/")[0] for path in store.tables["log"]["folders"]}) <= 4
+        assert rows(store.read_last_write("log"))[-1] == (batch, batch % 2)
+    assert rows(store.read("log")) == [(batch, batch % 2) for batch in range(12)]
+
+
 def test_cluster_without_a_shared_folder_is_refused():
     context = SimpleNamespace(master="yarn", getCheckpointDir=lambda: None)
     with pytest.raises(RuntimeError, match="spark.checkpoint.dir"):

@@ -13,9 +13,10 @@ from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import Lookup
 from starwright.plans.tables import dim_product
 from starwright.sources.tables import SCHEMAS, Inputs
-from starwright.streaming import sales, stock
+from starwright.streaming import batches, sales, stock
 from starwright.streaming.batches import watch_folder
-from tests.support import delivery, rows, stock_file, table
+from tests.samples import SMALL_BUSINESS
+from tests.support import assert_same_rows, delivery, query, rows, stock_file, table
 
 
 class Arrivals:
@@ -135,6 +136,35 @@ def test_backfilling_again_adds_nothing(spark, small_dir, tmp_path):
     assert Warehouse(spark, str(tmp_path)).release > 1
 
 
+@pytest.mark.parametrize(
+    "job",
+    [
+        sales.stream_priced_lines,
+        sales.stream_invoice_discounts,
+        sales.stream_daily_consumption,
+        stock.stream_latest_stock,
+        stock.stream_stock_files,
+    ],
+)
+def test_backfill_catches_up_with_a_grown_source(spark, business_with, tmp_path, monkeypatch, job):
+    monkeypatch.setattr(batches, "_INSTALMENTS", 1)
+    first = {
+        "raw_sales": SMALL_BUSINESS["raw_sales"],
+        "raw_stock": SMALL_BUSINESS["raw_stock"],
+        "inbound_files": [delivery("a", "stock", stock_file("9/9/2009;P1;5"), day=9)],
+    }
+    late = {
+        "raw_sales": sale("2006-02-01", 3),
+        "raw_stock": ("01/01/2002", "P1", "1"),
+        "inbound_files": delivery("b", "stock", stock_file("9/1/2009;P1;6")),
+    }
+    grown = business_with(**{name: [*held, held[0], late[name]] for name, held in first.items()})
+    before = rows(job(spark, business_with(**first), str(tmp_path)))
+    after = rows(job(spark, grown, str(tmp_path)))
+    assert after != before
+    assert_same_rows(after, query(grown, f"SELECT * FROM {job.__name__}").fetchall())
+
+
 def test_stream_with_an_interval_follows_arrivals(spark, tmp_path):
     inbox, location = tmp_path / "inbox", str(tmp_path / "warehouse")
     inbox.mkdir()

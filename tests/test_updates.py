@@ -6,14 +6,15 @@ from decimal import Decimal
 import pytest
 from pyspark.sql import functions as F
 
-from starwright.model.warehouse import Warehouse
+from starwright.model.warehouse import OverwideText, Warehouse
 from starwright.plans.billing_updates import reload_sales_year, upsert_sales_invoices
 from starwright.plans.customer_updates import merge_customer_updates, rekey_late_customers
 from starwright.plans.landing import land_customer_xml
-from starwright.plans.publishing import register_warehouse
+from starwright.plans.publishing import publish_staging_views, register_warehouse
 from starwright.plans.stock_updates import FILE_VIOLATIONS, guarded_inventory_load
 from starwright.plans.tables import fact_inventory, fact_sales
 from starwright.sources.tables import RAW_COLUMNS
+from starwright.streaming.stock import stream_stock_files
 from tests.samples import SMALL_BUSINESS, pulled
 from tests.support import (
     assert_same_rows,
@@ -32,16 +33,6 @@ def location(tmp_path) -> str:
     return str(tmp_path / "warehouse")
 
 
-@pytest.fixture
-def business_with(tmp_path_factory):
-    """Write the small business's inputs with some tables added or replaced."""
-
-    def write(**tables) -> str:
-        return write_inputs(tmp_path_factory.mktemp("in"), {**SMALL_BUSINESS, **tables})
-
-    return write
-
-
 def person(customer_id: str, name: str | None, city: str = "Austin") -> dict[str, str | None]:
     return {"customer_id": customer_id, "full_name": name, "city": city, "state": "TX"}
 
@@ -225,3 +216,31 @@ def test_stock_files_load_whole_and_once(spark, business_with, small_dir, locati
         (4, 6),
         (5, 7),
     ]
+
+
+def test_stock_file_loads_once_whichever_loader_sees_it_first(spark, business_with, location):
+    files = [delivery(name, "stock", stock_file(f"9/1/2009;P1;{name}")) for name in "12"]
+    guarded_inventory_load(spark, business_with(inbound_files=files[:1]), location)
+    both = business_with(inbound_files=files)
+    stream_stock_files(spark, both, location)
+    assert rows(guarded_inventory_load(spark, both, location).select("status")) == [("loaded",)] * 2
+    fact = Warehouse(spark, location).read("fact_inventory")
+    assert rows(fact.select("inventory_key", "stock_quantity")) == [(1, 1), (2, 2)]
+
+
+def test_views_and_catalog_follow_a_reload_that_reports_long_ids(spark, business_with, location):
+    pulls = [
+        pulled(1, 1, "I4", "2009-07-01", "P1", 5),
+        pulled(2, 1, "N" * 60, "2009-09-01", "P1", 7),
+    ]
+    source = business_with(billing_extract=pulls)
+    publish_staging_views(spark, source, location, namespace="followed")
+    with pytest.warns(OverwideText, match="fact_sales"):
+        reload_sales_year(spark, source, location)
+    assert Warehouse(spark, location).notes["overwide rows"] == {"fact_sales": 1}
+    view = spark.table("stg_sales")
+    assert_same_rows(view, spark.table("followed.fact_sales").select(*view.columns))
+    assert rows(view.where("date_key > 20090700").select("units", "invoice_gross")) == [
+        (5, Decimal("50.05")),
+        (7, Decimal("70.07")),
+    ]
