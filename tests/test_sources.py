@@ -323,5 +323,6 @@ def test_one_call_loads_the_star_from_folders_and_databases(spark, tmp_path, emb
         spark, str(tmp_path), deliveries_dir=str(tmp_path / "files"), databases=databases
     )
     loaded = dict(rows(counts.select("table_name", "row_count")))
-    expected = {"fact_sales": 6, "fact_inventory": 2, "dim_customer": 4, "dim_employee": 2}
+    # Of the seven lines, one precedes its product's first price and one has an unlisted product.
+    expected = {"fact_sales": 5, "fact_inventory": 2, "dim_customer": 4, "dim_employee": 2}
     assert expected.items() <= loaded.items()

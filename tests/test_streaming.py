@@ -158,7 +158,9 @@ def test_backfill_catches_up_with_a_grown_source(spark, business_with, tmp_path,
         "raw_stock": ("01/01/2002", "P1", "1"),
         "inbound_files": delivery("b", "stock", stock_file("9/1/2009;P1;6")),
     }
-    grown = business_with(**{name: [*held, held[0], late[name]] for name, held in first.items()})
+    again = {name: held[0] for name, held in first.items()}
+    again["inbound_files"] = ("file names are unique", *again["inbound_files"][1:])
+    grown = business_with(**{name: [*first[name], again[name], late[name]] for name in first})
     before = rows(job(spark, business_with(**first), str(tmp_path)))
     after = rows(job(spark, grown, str(tmp_path)))
     assert after != before
