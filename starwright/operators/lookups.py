@@ -7,6 +7,7 @@ all. If not, the join shuffles, and each hot key is split over as many tasks as
 import re
 from collections.abc import Callable, Sequence
 from functools import cached_property, reduce
+from math import inf
 from operator import and_
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -125,6 +126,18 @@ class Lookup:
         return "shuffle_hash" if per_task <= _HASHED_BYTES and is_even else "merge"
 
 
+class LargeLookup(Lookup):
+    """A table with one row per key that is known not to fit, so is neither copied nor measured."""
+
+    is_empty = is_broadcast = False
+    row_count = _size = inf
+    _hot_in_table = None
+
+    def __init__(self, table: DataFrame, *on: str) -> None:
+        self.table = table
+        self.on = on
+
+
 def hot_keys(rows: DataFrame | Probe, on: Sequence[str]) -> DataFrame | None:
     """Each `_key` that would overload a task, with the `_slices` that it needs; None if none would.
 

@@ -28,7 +28,7 @@ from starwright.model.schema import (
 )
 from starwright.model.typed import malformed_rows
 from starwright.model.warehouse import Warehouse
-from starwright.operators.lookups import Lookup
+from starwright.operators.lookups import LargeLookup, Lookup, broadcast_limit
 from starwright.operators.members import as_dimension
 from starwright.operators.screening import Screened
 from starwright.plans.fact_layout import (
@@ -136,10 +136,14 @@ def assemble_sales(warehouse: Warehouse, live: bool = False) -> DataFrame:
     """The sales fact's candidate rows, from the stored auxiliary tables and dimensions."""
     totals, discounts = warehouse.read("invoice_totals"), warehouse.read("best_discounts")
     amounts = invoice_amounts(totals.join(discounts, "invoice_id", "left"))
+
+    def by_invoice() -> Lookup:
+        if warehouse.stored_bytes("invoice_totals") > broadcast_limit(warehouse.spark):
+            return LargeLookup(amounts, "invoice_id")
+        return Lookup(amounts, "invoice_id", live=live)
+
     invoices, dimensions = side_by_side(
-        warehouse.spark,
-        partial(Lookup, amounts, "invoice_id", live=live),
-        partial(warehouse.sales_dimensions, live),
+        warehouse.spark, by_invoice, partial(warehouse.sales_dimensions, live)
     )
     lines = warehouse.read("priced_lines")
     return sales_candidates(lines, invoices, dimensions, warehouse.calendar)

@@ -38,7 +38,7 @@ def scratch_root(spark: SparkSession) -> str:
 
 
 def _local_folder(master: str) -> str:
-    if not master.startswith("local"):
+    if master.partition("[")[0] != "local":
         raise RuntimeError(f"set {CHECKPOINT_SETTING} to a folder that every executor can reach")
     folder = tempfile.TemporaryDirectory(prefix="starwright-", ignore_cleanup_errors=True)
     atexit.register(folder.cleanup)

@@ -84,6 +84,10 @@ class Store:
             name, [path for path in folders if _write_of(path) == _write_of(folders[-1])]
         )
 
+    def stored_bytes(self, name: str) -> int:
+        """The size of a table's files, which is less than its rows take in memory."""
+        return sum((self.folder / name / path).size() for path in self.tables[name]["folders"])
+
     def row_counts(self, names: Iterable[str]) -> DataFrame:
         """The number of rows stored in each of the named tables."""
         counts = {name: self.read(name).agg(F.count("*").alias("row_count")) for name in names}
