@@ -16,11 +16,11 @@ _SLICERS = [field.name for field in dataclasses.fields(Slicers)]
 _PARSERS = {int: int, float: float, date: date.fromisoformat}
 
 
-def build_parser() -> argparse.ArgumentParser:
-    """A parser with one subcommand per job."""
+def build_parser(*packages: str) -> argparse.ArgumentParser:
+    """A parser with one subcommand per job of some packages, by default the warehouse's."""
     parser = argparse.ArgumentParser(prog="starwright", description=__doc__)
     commands = parser.add_subparsers(metavar="job", required=True)
-    for name, job in find_jobs().items():
+    for name, job in find_jobs(*packages).items():
         text = inspect.getdoc(job)
         summary = text.splitlines()[0].replace("%", "%%")
         command = commands.add_parser(name, help=summary, description=text)
@@ -33,9 +33,9 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> None:
+def main(arguments: Sequence[str] | None = None, packages: Sequence[str] = ()) -> None:
     """Run the job that the arguments name, and print or save its result."""
-    given = build_parser().parse_args(arguments)
+    given = build_parser(*packages).parse_args(arguments)
     options = {parameter.name: _value(given, parameter) for parameter in _options(given.job)}
     result = given.job(start_session(), given.input, **options)
     if given.save:
