@@ -36,9 +36,9 @@ SHARDS = ShardTree.regular(regions=2, racks_each=4, shards_each=5)
 ROW_OVERHEAD_BYTES = 16
 
 
-def read_table(spark: SparkSession, source_dir: str, name: str) -> DataFrame:
+def read_table(spark: SparkSession, folder: str, name: str) -> DataFrame:
     """One of the corpus tables."""
-    return spark.read.schema(SCHEMAS[name]).parquet(f"{source_dir}/{name}.parquet")
+    return spark.read.schema(SCHEMAS[name]).parquet(f"{folder}/{name}.parquet")
 
 
 def benchmark_leaks(spark: SparkSession, source_dir: str) -> DataFrame:

@@ -4,24 +4,14 @@ from collections import Counter
 from functools import partial
 
 import corpus_pipeline
+from starwright.jobs import find_jobs
 from starwright.llm import queries
 from starwright.session import side_by_side
 from starwright.storage.scratch import scratch_table
 from tests.llm.support import prose, with_clashing, write_corpus
 from tests.support import rows
 
-QUERIES = [
-    queries.archived_pages,
-    queries.benchmark_leaks,
-    queries.document_languages,
-    queries.document_shards,
-    queries.minhash_classes,
-    queries.packed_tokens,
-    queries.quality_scores,
-    queries.simhash_groups,
-    queries.source_mix,
-    queries.toxicity_scores,
-]
+QUERIES = list(find_jobs("llm").values())
 
 
 def results(spark, folder: str, jobs: list) -> list[list[tuple]]:
