@@ -31,6 +31,7 @@ _MIN_SIGHTINGS = 10
 _SLICES_PER_PARTITION = 4
 _NOT_HOT = -1
 _UNHASHED_TYPES = r"\b(?:double|float|map|variant)\b"
+_UNCOMPARED_TYPES = r"\b(?:map|variant)\b(?!:)"
 
 
 def broadcast_limit(spark: SparkSession) -> int:
@@ -96,13 +97,33 @@ class Lookup:
         """
         if self.is_broadcast:
             return _join(rows, F.broadcast(self.table), self.on, how, condition)
-
+        if how == "inner" or (how == "left" and condition is None):
+            return self._shuffled(rows, how, condition, probe)
+        if self._hot_in_table is None or not _can_be_pooled(rows):
+            return self._shuffled(rows, how, condition, probe, split_table=False)
+
+        # No one part of a split key can tell that a row has no match, so they pool their finds.
+        rows, whole = checkpoint(rows), F.struct("*").alias("_row")
+        found = self._shuffled(rows, "semi", condition, probe).select(whole).distinct()
+        judged = Lookup(found, "_row").join(rows.select(whole), "semi" if how == "semi" else "anti")
+        if how != "left":
+            return judged.select("_row.*")
+        matches = self._shuffled(rows, "inner", condition, probe)
+        return matches.unionByName(judged.select("_row.*"), allowMissingColumns=True)
+
+    def _shuffled(
+        self,
+        rows: DataFrame,
+        how: str,
+        condition: Column | None,
+        probe: DataFrame | Probe | None,
+        split_table: bool = True,
+    ) -> DataFrame:
         table, on = self.table, list(self.on)
         if (hot_in_rows := hot_keys(rows if probe is None else probe, self.on)) is not None:
             rows, table = _slice(rows, table, self.on, hot_in_rows, "_slice")
             on.append("_slice")
-        can_split_table = how == "inner" or (how == "left" and condition is None)
-        if not can_split_table or self._hot_in_table is None:
+        if not split_table or self._hot_in_table is None:
             return _join(rows, table.hint(self._strategy), on, how, condition).drop("_slice")
 
         # Where the table itself repeats a key very often, the roles are reversed. Such a key always
@@ -110,7 +131,9 @@ class Lookup:
         table, rows = _slice(table, rows, self.on, self._hot_in_table, "_part")
         marked = table.withColumn("_matched", F.lit(True)).hint("merge")
         joined = _join(rows, marked, [*on, "_part"], how, condition)
-        return joined.where(f"_matched OR _part = {_NOT_HOT}").drop("_slice", "_part", "_matched")
+        if how == "left":
+            joined = joined.where(f"_matched OR _part = {_NOT_HOT}")
+        return joined.drop("_slice", "_part", "_matched")
 
     @cached_property
     def _hot_in_table(self) -> DataFrame | None:
@@ -156,6 +179,11 @@ def hot_keys(rows: DataFrame | Probe, on: Sequence[str]) -> DataFrame | None:
     return spark.createDataFrame(found, hot.schema) if len(found) else None
 
 
+def _can_be_pooled(rows: DataFrame) -> bool:
+    """Whether the rows can be stored and then recognised by their values."""
+    return not rows.isStreaming and not re.search(_UNCOMPARED_TYPES, rows.schema.simpleString())
+
+
 def _sample(rows: DataFrame) -> DataFrame:
     return rows.sample(PROBED_SHARE, seed=0)
 

@@ -90,6 +90,18 @@ def test_key_that_the_table_repeats_is_spread_too(spark, how):
     assert max(count for _, count in rows(joined.groupBy(F.spark_partition_id()).count())) < 40_000
 
 
+@pytest.mark.usefixtures("as_if_large")
+@pytest.mark.parametrize("how", ["left", "semi", "anti"])
+def test_row_is_judged_by_all_parts_of_a_split_key(spark, how):
+    members = spark.range(9000, numPartitions=4).selectExpr("IF(id % 2 = 0, 0, id) AS key", "id")
+    records = [(0, 0), (0, 1), (0, 1), (0, 99), (0, None), (0, None), (1, 5), (2, 5), (None, 5)]
+    facts, below = table(spark, "key bigint, bound int", records), F.col("id") < F.col("bound")
+    renamed = members.toDF("other", "id")
+    expected = facts.join(renamed, (F.col("key") == F.col("other")) & below, how).drop("other")
+    assert lookups.hot_keys(members, ["key"]) is not None
+    assert_same_rows(Lookup(members, "key").join(facts, how, below), expected)
+
+
 @pytest.mark.usefixtures("as_if_large")
 def test_key_may_be_hot_on_both_sides(spark):
     def side(name: str):
