@@ -64,6 +64,15 @@ def test_pulls_give_one_result_in_any_order(spark, business_with, location, pull
     ]
 
 
+def test_pulls_reach_the_auxiliary_tables_of_a_loaded_warehouse(spark, business_with, location):
+    source = business_with(billing_extract=FIRST_PULL + SECOND_PULL)
+    fact_sales(spark, source, location)
+    ledger, warehouse = upsert_sales_invoices(spark, source, location), Warehouse(spark, location)
+    totals, percents = ("invoice_id", "line_count", "invoice_gross"), ("invoice_id", "best_percent")
+    assert_same_rows(warehouse.read("invoice_totals").select(*totals), ledger.select(*totals))
+    assert rows(warehouse.read("best_discounts").select(*percents)) == [("I5", Decimal(10))]
+
+
 def test_reloading_a_year_touches_no_other(spark, odd_dir, location, tmp_path):
     def closed_files() -> set[str]:
         files = Warehouse(spark, location).read("fact_sales").inputFiles()
