@@ -43,7 +43,7 @@ class Mix(NamedTuple):
     def usage(self) -> DataFrame:
         """Each input row's `size`, its source's size and `target`, and its words `taken`."""
         taken = self.spans.groupBy("serial").agg(F.sum("words").alias("taken"))
-        return self.units.join(taken, "serial", "left").selectExpr(
+        return self.units.join(taken.hint("merge"), "serial", "left").selectExpr(
             "key.id AS doc_id", "size", "source_size", "target", "nvl(taken, 0) AS taken", "source"
         )
 
@@ -189,8 +189,9 @@ def _pieces(units: DataFrame, max_epochs: int, block: int, seed: int) -> DataFra
 def _spans(pieces: DataFrame, seats: DataFrame) -> DataFrame:
     """The unbroken runs of `words` that the chosen blocks take from each document in each epoch."""
     in_order = Window.partitionBy("serial").orderBy("epoch", "block")
+    # Seats grow with the corpus, but compress so well that Spark would broadcast them.
     return (
-        pieces.join(seats, ["stream", "draw"])
+        pieces.join(seats.hint("merge"), ["stream", "draw"])
         .withColumn("run", F.col("block") - F.row_number().over(in_order))
         .groupBy("serial", "key", "size", "epoch", "run")
         .agg(
