@@ -95,7 +95,7 @@ def _mark_groups(docs: DataFrame, shingle_words: int, max_bits: int) -> DataFram
     prints = scratch_table(docs.select(row_key(), fingerprint("text", shingle_words).alias("node")))
     # Each row is about to become dozens, so the rows are spread wider than their size suggests.
     partitions = shuffle_partitions(docs.sparkSession)
-    nodes = scratch_table(prints.select("node").repartition(partitions, "node").distinct())
+    nodes = scratch_table(prints.select("node").distinct().repartition(partitions))
     return with_first_of_class(prints, linked_classes(near_links(nodes, max_bits)))
 
 
