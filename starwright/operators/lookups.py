@@ -15,7 +15,7 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import ArrayType, BinaryType, MapType, StringType, StructType
 
 from starwright.session import shuffle_partitions
-from starwright.storage.scratch import checkpoint
+from starwright.storage.scratch import checkpoint, measured_checkpoint
 
 # Spark's own default is far lower, but it applies that to a guess from compressed file sizes.
 DEFAULT_BROADCAST_LIMIT = 128 * 1024 * 1024
@@ -70,14 +70,18 @@ class Probe:
 class Lookup:
     """A table that is measured once, then broadcast or joined with salted keys on the columns `on`.
 
-    The table is computed once and checkpointed. A `live` one is read anew for every join instead,
-    which suits a plain scan, and a view, which must not hold a copy of the tables that it reads.
+    One pass computes, measures and checkpoints the table. A `live` one is read anew for every join
+    instead, which suits a plain scan, and a view, which must not hold a copy of what it reads.
     """
 
     def __init__(self, table: DataFrame, *on: str, live: bool = False) -> None:
-        self.table = table if live else checkpoint(table)
+        measures = F.count("*"), F.sum(_row_bytes(table.schema))
+        if live:
+            self.table, measured = table, table.agg(*measures).first()
+        else:
+            self.table, measured = measured_checkpoint(table, *measures)
         self.on = on
-        self.row_count, size = self.table.agg(F.count("*"), F.sum(_row_bytes(table.schema))).first()
+        self.row_count, size = measured
         self.is_empty = self.row_count == 0
         self._size = size or 0
         self.is_broadcast = self._size <= broadcast_limit(table.sparkSession)

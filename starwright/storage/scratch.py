@@ -12,7 +12,7 @@ from contextvars import ContextVar
 from functools import wraps
 from uuid import uuid4
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 
 from starwright.session import default_setting
 from starwright.storage.files import TemporaryFolder
@@ -58,6 +58,20 @@ def checkpoint(rows: DataFrame) -> DataFrame:
     return rows.toDF(*rows.columns).checkpoint()
 
 
+def measured_checkpoint(rows: DataFrame, *measures: Column) -> tuple[DataFrame, list]:
+    """The `checkpoint` of the rows, and some counts or sums over them from the same pass.
+
+    They are taken in the last stage, whose tasks count once however often they have to run.
+    """
+    scratch_root(rows.sparkSession)
+    name = f"measures-{uuid4().hex}"
+    observed = rows.toDF(*rows.columns).observe(name, *measures)
+    stored = observed.checkpoint()
+    # An `Observation` would wait for a listener event, which a busy application may drop.
+    values = observed._jdf.queryExecution().observedMetrics().apply(name)
+    return stored, [values.get(place) for place in range(len(measures))]
+
+
 def scratch_table(rows: DataFrame) -> DataFrame:
     """Compute the rows now into Parquet files; for large results that are read back in part."""
     return _through_parquet(rows, _table_location(rows.sparkSession), ())

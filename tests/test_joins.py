@@ -30,6 +30,34 @@ def test_broadcast_limit_follows_the_session(spark):
             assert broadcast_limit(spark) == limit
 
 
+def test_table_is_stored_and_measured_by_a_single_job(spark):
+    context = spark.sparkContext
+    context.setLocalProperty("spark.jobGroup.id", "measuring")
+    try:
+        lookup = Lookup(spark.range(1000), "id")
+    finally:
+        context.setLocalProperty("spark.jobGroup.id", None)
+    assert lookup.row_count == lookup.table.count() == 1000
+    assert len(context.statusTracker().getJobIdsForGroup("measuring")) == 1
+
+
+@pytest.mark.usefixtures("at_either_size")
+@pytest.mark.parametrize(
+    "statement, count",
+    [
+        ("SELECT id FROM range(0)", 0),
+        ("SELECT id FROM range(50) WHERE false", 0),
+        ("SELECT DISTINCT id % 7 AS id FROM range(50) WHERE id > 50", 0),
+        ("SELECT DISTINCT id % 7 AS id FROM range(50)", 7),
+        ("SELECT id FROM range(50) ORDER BY hash(id)", 50),
+        ("SELECT id FROM range(50) LIMIT 9", 9),
+    ],
+)
+def test_rows_are_counted_once_under_any_plan(spark, statement, count):
+    lookup = Lookup(spark.sql(statement), "id")
+    assert (lookup.row_count, lookup.is_empty) == (count, count == 0)
+
+
 def test_table_is_broadcast_only_if_its_measured_bytes_fit(spark):
     keys = spark.range(100)
     with setting(spark, "spark.sql.autoBroadcastJoinThreshold", "10k"):
