@@ -5,6 +5,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.tasks import strings
+from starwright.storage.scratch import temporary_table
 
 
 def usable_labels(labels: DataFrame, column: str) -> DataFrame:
@@ -26,17 +27,24 @@ def labelled_sample(
     lot = [F.xxhash64("doc_id"), "doc_id"]
     present = labels.join(docs.select("doc_id").distinct(), "doc_id", "semi")
     chosen = F.broadcast(present.orderBy(*lot).limit(max_rows))
-    sample = (
+    candidates = (
         docs.select("doc_id", "text")
         .join(chosen, "doc_id")
         .groupBy("doc_id", "label")
         .agg(F.coalesce(F.max("text"), F.lit("")).alias("text"))
-        .where(F.length("text") <= max_chars // 10)
-        .withColumn("filled", F.sum(F.length("text")).over(Window.orderBy(*lot)))
-        .where(F.col("filled") <= max_chars)
-        .sortWithinPartitions(*lot)
-        .toArrow()
+        .withColumn("chars", F.length("text"))
+        .where(F.col("chars") <= max_chars // 10)
     )
+    with temporary_table(candidates) as stored:
+        # Only lengths meet in one task, since the candidates' texts may far exceed `max_chars`.
+        order = Window.orderBy(*lot)
+        places = stored.select(
+            "doc_id",
+            F.row_number().over(order).alias("place"),
+            F.sum("chars").over(order).alias("filled"),
+        )
+        fitting = F.broadcast(places.where(F.col("filled") <= max_chars))
+        sample = stored.join(fitting, "doc_id").toArrow().sort_by("place")
     return strings(sample["text"]), sample["label"].to_numpy()
 
 

@@ -31,6 +31,14 @@ def test_sample_is_bounded_and_independent_of_partitions(spark):
     assert fewer == texts[: len(fewer)] and 900 < sum(map(len, fewer)) <= 1000
 
 
+def test_sample_keeps_each_text_with_its_label_and_passes_over_huge_ones(spark):
+    texts = {n: prose(n, 5) for n in range(12)} | {12: prose(12, 5000), 13: None}
+    labels = usable_labels(table(spark, LABELS, [(n, n % 2) for n in texts]), "mark")
+    sample = labelled_sample(documents(spark, texts.items()), labels, max_rows=50, max_chars=10**4)
+    expected = [(text or "", n % 2) for n, text in texts.items() if n != 12]
+    assert sorted(zip(*sample, strict=True)) == sorted(expected)
+
+
 def test_label_one_wins_a_conflict(spark):
     marks = table(spark, LABELS, [(1, 0), (1, 1), (2, 0), (2, None), (3, 7), (None, 1)])
     assert rows(usable_labels(marks, "mark")) == [(1, 1), (2, 0)]
