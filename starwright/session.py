@@ -55,7 +55,8 @@ def side_by_side(spark: SparkSession, *jobs: Callable[[], Any]) -> list[Any]:
 
     Returns their results in order. If one fails, the others finish before its error is raised.
     """
+    # Each wrapper has its own copy of Spark's local properties, which say what query a thread runs.
+    wrapped = [inheritable_thread_target(spark)(job) for job in jobs]
     with ThreadPoolExecutor(max_workers=max(len(jobs), 1)) as pool:
-        inheriting = inheritable_thread_target(spark)
-        futures = [pool.submit(copy_context().run, inheriting(job)) for job in jobs]
+        futures = [pool.submit(copy_context().run, job) for job in wrapped]
     return [future.result() for future in futures]
