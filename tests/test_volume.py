@@ -37,3 +37,14 @@ def test_every_price_of_a_crowded_day_is_in_force(spark):
     priced = PriceList(table(spark, SCHEMAS["raw_prices"], history)).price(lines)
     expected = [(1, 100), *((2, price and int(price)) for price in crowd), (3, 200)]
     assert rows(priced.select("units", "unit_price")) == rows(expected)
+
+
+def test_unpriced_lines_are_found_in_place_even_if_the_prices_do_not_fit(spark):
+    sold = [("p1 ", "2006-01-01"), ("P1", "2005-12-31"), ("P1", "soon"), ("Q", "2007-01-01")]
+    sales = [(str(n), day, "C", "E", product, "1", "East") for n, (product, day) in enumerate(sold)]
+    with setting(spark, THRESHOLD, "5k"):
+        prices = PriceList(quarterly_prices(spark))
+        dropped = prices.unpriced(table(spark, SCHEMAS["raw_sales"], sales))
+        assert "Exchange hashpartitioning" not in plan_of(dropped)
+        reasons = dict(rows(dropped.select("invoice_id", "reason")))
+    assert reasons == {"1": "no price in force", "2": "unreadable day", "3": "no price in force"}
