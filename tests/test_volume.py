@@ -5,8 +5,11 @@ from datetime import date, timedelta
 import pytest
 
 from starwright.model.pricing import PriceList
+from starwright.operators import lookups
+from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS
 from tests.support import plan_of, rows, setting, table
+from tests.test_plans import executed_nodes
 
 LINES = "product_id string, sale_date date, units int"
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -48,3 +51,17 @@ def test_unpriced_lines_are_found_in_place_even_if_the_prices_do_not_fit(spark):
         assert "Exchange hashpartitioning" not in plan_of(dropped)
         reasons = dict(rows(dropped.select("invoice_id", "reason")))
     assert reasons == {"1": "no price in force", "2": "unreadable day", "3": "no price in force"}
+
+
+def price_scans(nodes: list[str]) -> int:
+    return sum(node.startswith("FileScan") and "effective_time#" in node for node in nodes)
+
+
+def test_net_revenue_prepares_the_prices_once(spark, small_dir):
+    assert price_scans(executed_nodes(spark, net_revenue_by_month, small_dir)) == 1
+
+
+def test_growing_table_is_broadcast_only_while_one_task_could_hash_it(spark, monkeypatch):
+    monkeypatch.setattr(lookups, "_HASHED_BYTES", 1000)
+    assert lookups.GrowingLookup(spark.range(10), "id").is_broadcast
+    assert not lookups.GrowingLookup(spark.range(100), "id").is_broadcast
