@@ -8,6 +8,7 @@ from starwright.model.pricing import PriceList
 from starwright.operators import lookups
 from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS
+from starwright.storage.store import Store
 from tests.support import plan_of, rows, setting, table
 from tests.test_plans import executed_nodes
 
@@ -65,3 +66,12 @@ def test_growing_table_is_broadcast_only_while_one_task_could_hash_it(spark, mon
     monkeypatch.setattr(lookups, "_HASHED_BYTES", 1000)
     assert lookups.GrowingLookup(spark.range(10), "id").is_broadcast
     assert not lookups.GrowingLookup(spark.range(100), "id").is_broadcast
+
+
+def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark):
+    store = Store(spark)
+    store.replace("usual", spark.range(5, numPartitions=1))
+    with setting(spark, "spark.sql.parquet.compression.codec", "snappy"):
+        store.replace("chosen", spark.range(5, numPartitions=1))
+    assert store.read("usual").inputFiles()[0].endswith(".zstd.parquet")
+    assert store.read("chosen").inputFiles()[0].endswith(".snappy.parquet")
