@@ -18,12 +18,13 @@ from starwright.model.pricing import priced_sales
 from starwright.model.products import product_attributes
 from starwright.model.schema import CALENDAR
 from starwright.model.typed import billed_lines, sales_lines, with_normal_ids
-from starwright.operators.lookups import Lookup
+from starwright.operators.lookups import GrowingLookup, Lookup
 from starwright.operators.members import UNKNOWN_KEY
 from starwright.operators.periods import DayRange
 from starwright.previews.members import keyed_employees
 from starwright.sources.databases import as_text
 from starwright.sources.tables import Inputs
+from starwright.storage.scratch import scratch_table
 
 
 def extract_as_text(spark: SparkSession, source_dir: str) -> DataFrame:
@@ -62,8 +63,9 @@ def invoice_grosses(spark: SparkSession, source_dir: str) -> DataFrame:
 
 def lines_with_gross(spark: SparkSession, source_dir: str) -> DataFrame:
     """Each priced line beside the gross of its whole invoice."""
-    lines = line_amounts(spark, source_dir).select("invoice_id", "product_id", "line_amount")
-    return Lookup(total_invoices(lines).drop("line_count"), "invoice_id").join(lines)
+    priced = line_amounts(spark, source_dir)
+    lines = scratch_table(priced.select("invoice_id", "product_id", "line_amount"))
+    return GrowingLookup(total_invoices(lines).drop("line_count"), "invoice_id").join(lines)
 
 
 def _rules_and_days(spark: SparkSession, source_dir: str) -> tuple[DiscountRules, DataFrame]:

@@ -6,11 +6,12 @@ import pytest
 
 from starwright.model.pricing import PriceList
 from starwright.operators import lookups
+from starwright.previews.lines import lines_with_gross
 from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS
 from starwright.storage.store import Store
 from tests.support import plan_of, rows, setting, table
-from tests.test_plans import executed_nodes
+from tests.test_plans import executed_nodes, sales_scans
 
 LINES = "product_id string, sale_date date, units int"
 THRESHOLD = "spark.sql.autoBroadcastJoinThreshold"
@@ -75,3 +76,9 @@ def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark):
         store.replace("chosen", spark.range(5, numPartitions=1))
     assert store.read("usual").inputFiles()[0].endswith(".zstd.parquet")
     assert store.read("chosen").inputFiles()[0].endswith(".snappy.parquet")
+
+
+@pytest.mark.usefixtures("as_if_large")
+def test_lines_meet_their_gross_after_one_pricing(spark, small_dir):
+    nodes = executed_nodes(spark, lines_with_gross, small_dir)
+    assert sales_scans([node for node in nodes if "sale_time#" in node]) == 1
