@@ -7,6 +7,7 @@ import pytest
 from starwright.model.pricing import PriceList
 from starwright.operators import lookups
 from starwright.previews.lines import lines_with_gross
+from starwright.quality.load_audits import audit_invoice_balance
 from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS
 from starwright.storage.store import Store
@@ -82,3 +83,7 @@ def test_tables_are_stored_with_zstandard_unless_the_session_chooses(spark):
 def test_lines_meet_their_gross_after_one_pricing(spark, small_dir):
     nodes = executed_nodes(spark, lines_with_gross, small_dir)
     assert sales_scans([node for node in nodes if "sale_time#" in node]) == 1
+
+
+def test_balance_audit_prepares_the_prices_once(spark, small_dir):
+    assert price_scans(executed_nodes(spark, audit_invoice_balance, small_dir)) == 1
