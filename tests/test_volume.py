@@ -5,11 +5,14 @@ from datetime import date, timedelta
 import pytest
 
 from starwright.model.pricing import PriceList
+from starwright.model.warehouse import Warehouse
 from starwright.operators import lookups
+from starwright.plans.load_order import SALES_TABLES, load_tables
+from starwright.plans.steps import load_best_discounts
 from starwright.previews.lines import lines_with_gross
 from starwright.quality.load_audits import audit_invoice_balance
 from starwright.reports.revenue import net_revenue_by_month
-from starwright.sources.tables import SCHEMAS
+from starwright.sources.tables import SCHEMAS, Inputs
 from starwright.storage.store import Store
 from tests.support import plan_of, rows, setting, table
 from tests.test_plans import executed_nodes, sales_scans
@@ -87,3 +90,18 @@ def test_lines_meet_their_gross_after_one_pricing(spark, small_dir):
 
 def test_balance_audit_prepares_the_prices_once(spark, small_dir):
     assert price_scans(executed_nodes(spark, audit_invoice_balance, small_dir)) == 1
+
+
+@pytest.fixture(scope="module")
+def loaded(spark, small_dir) -> Warehouse:
+    return load_tables(Inputs(spark, small_dir), Warehouse(spark), *SALES_TABLES[:-1])
+
+
+def test_best_discounts_move_the_invoices_once(spark, small_dir, loaded):
+    def reload_discounts(spark, source: str):
+        load_best_discounts(Inputs(spark, source), loaded)
+        return loaded.read("best_discounts")
+
+    nodes = executed_nodes(spark, reload_discounts, small_dir)
+    assert sum(node.startswith("Exchange hashpartitioning(invoice_id") for node in nodes) == 1
+    assert not any(re.match(r"\w+Join \[invoice_id", node) for node in nodes)
