@@ -7,12 +7,14 @@ import pytest
 from starwright.model.pricing import PriceList
 from starwright.model.warehouse import Warehouse
 from starwright.operators import lookups
+from starwright.operators.constraints import measure_constraints
 from starwright.plans.load_order import SALES_TABLES, load_tables
 from starwright.plans.steps import load_best_discounts
 from starwright.previews.lines import lines_with_gross
 from starwright.quality.load_audits import audit_invoice_balance
 from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS, Inputs
+from starwright.storage.spec import Field, TableSpec
 from starwright.storage.store import Store
 from tests.support import plan_of, rows, setting, table
 from tests.test_plans import executed_nodes, sales_scans
@@ -105,3 +107,30 @@ def test_best_discounts_move_the_invoices_once(spark, small_dir, loaded):
     nodes = executed_nodes(spark, reload_discounts, small_dir)
     assert sum(node.startswith("Exchange hashpartitioning(invoice_id") for node in nodes) == 1
     assert not any(re.match(r"\w+Join \[invoice_id", node) for node in nodes)
+
+
+PARENT = TableSpec("parent", (Field("id", "bigint"),))
+CHILD = TableSpec("child", (Field("id", "bigint"), Field("link", "bigint", parent="parent")))
+
+
+def shuffled_bytes(spark) -> int:
+    """All that the session has shuffled so far."""
+    context = spark.sparkContext._jsc.sc()
+    context.listenerBus().waitUntilEmpty()
+    return context.statusStore().executorSummary("driver").totalShuffleWrite()
+
+
+def test_valid_foreign_keys_are_not_shuffled(spark):
+    children = spark.range(400_000, numPartitions=16).selectExpr("id", "id % 25000 + 1 AS link")
+    before = shuffled_bytes(spark)
+    checks = measure_constraints({CHILD: children}, {PARENT: spark.range(1, 25_001)})
+    assert rows(checks.select("distinct_keys", "orphan_rows")) == [(400_000, 0)]
+    assert shuffled_bytes(spark) - before < 1_000_000
+
+
+@pytest.mark.parametrize("keys, orphans", [([-1, 1, 2, 3], 2), ([1, 1, 3], 4), ([], 6)])
+def test_orphans_are_found_beside_and_between_the_parent_keys(spark, keys, orphans):
+    children = table(spark, "id bigint, link bigint", enumerate([-1, 0, 1, 2, 3, 4, None]))
+    parents = table(spark, "id bigint", [(key,) for key in keys])
+    checks = measure_constraints({CHILD: children}, {PARENT: parents})
+    assert rows(checks.select("row_count", "orphan_rows")) == [(7, orphans)]
