@@ -1,5 +1,6 @@
 """What keeps the bytes that a job shuffles and stores in proportion to its input."""
 
+import re
 from datetime import date, timedelta
 
 import pytest
@@ -9,7 +10,7 @@ from starwright.model.warehouse import Warehouse
 from starwright.operators import lookups
 from starwright.operators.constraints import measure_constraints
 from starwright.plans.load_order import SALES_TABLES, load_tables
-from starwright.plans.steps import load_best_discounts
+from starwright.plans.steps import assemble_sales, load_best_discounts
 from starwright.previews.lines import lines_with_gross
 from starwright.quality.load_audits import audit_invoice_balance
 from starwright.reports.revenue import net_revenue_by_month
@@ -134,3 +135,9 @@ def test_orphans_are_found_beside_and_between_the_parent_keys(spark, keys, orpha
     parents = table(spark, "id bigint", [(key,) for key in keys])
     checks = measure_constraints({CHILD: children}, {PARENT: parents})
     assert rows(checks.select("row_count", "orphan_rows")) == [(7, orphans)]
+
+
+def test_lines_meet_their_invoice_before_their_dimensions(loaded):
+    plan = assemble_sales(loaded)._jdf.queryExecution().optimizedPlan().toString()
+    joined_on = re.findall(r"Join \w+, \((\w+)#", plan)
+    assert joined_on == ["customer_id", "employee_id", "product_id", "invoice_id"]
