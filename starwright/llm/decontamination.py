@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 from starwright.llm.hash_filter import HashFilter, may_hold
-from starwright.llm.rows import KEY_TYPE, keyed, row_key
+from starwright.llm.rows import KEY_TYPE, keyed, row_key, without_keys
 from starwright.llm.tasks import per_batch, per_text, slices, strings
 from starwright.llm.text import Characters, characters, run_hashes, spelling, tally
 from starwright.operators.lookups import Lookup
@@ -67,7 +67,7 @@ def drop_contaminated(
     A clean row stays even if a contaminated one has the same id.
     """
     found = _copies(docs, items, min_score, seed_words, max_chance).select("key").distinct()
-    return Lookup(found, "key").join(keyed(docs, row_key()), "anti").select("row.*")
+    return without_keys(keyed(docs, row_key()), found).select("row.*")
 
 
 def align(item: np.ndarray, passage: np.ndarray) -> tuple[int, int, int]:

@@ -23,11 +23,11 @@ class HashFilter:
         cells = hashes.groupBy(value.bitwiseAND(self._size - 1).alias("_cell"))
         self._cells = checkpoint(cells.agg(F.bit_or(_mask(value)).alias("_bits")))
 
-    def screen(self, rows: DataFrame, value: Column) -> DataFrame:
-        """The rows whose hash `value` may be in the filter."""
+    def screen(self, rows: DataFrame, value: Column, how: str = "semi") -> DataFrame:
+        """The rows whose hash `value` may be in the filter, or with 'anti' all the others."""
         same_cell = F.col("_cell") == value.bitwiseAND(self._size - 1)
         all_set = F.col("_bits").bitwiseAND(_mask(value)) == _mask(value)
-        return rows.join(F.broadcast(self._cells), same_cell & all_set, "semi")
+        return rows.join(F.broadcast(self._cells), same_cell & all_set, how)
 
     def to_numpy(self) -> np.ndarray:
         """The cells as an array for `may_hold`."""

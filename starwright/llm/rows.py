@@ -7,6 +7,7 @@ Keys sort by id, nulls last. Only identical rows share a key.
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
+from starwright.llm.hash_filter import HashFilter
 from starwright.operators.lookups import Lookup
 from starwright.storage.scratch import scratch_table
 
@@ -33,6 +34,22 @@ def one_per_key(rows: DataFrame, keys: DataFrame) -> DataFrame:
     return rows.dropDuplicates(["key"]) if repeats else rows
 
 
+def without_keys(rows: DataFrame, keys: DataFrame, probe: DataFrame | None = None) -> DataFrame:
+    """The rows whose `key` is not among the `keys`. For `probe`, see `Lookup.join`.
+
+    If the keys are too many to broadcast, only the rows that a filter of fixed size cannot clear
+    are shuffled for the exact join. The others stay where they are, for a second read of the rows.
+    """
+    unwanted = Lookup(keys, "key")
+    if unwanted.is_broadcast:
+        return unwanted.join(rows, "anti")
+    digest = F.xxhash64("key")
+    digests = HashFilter(unwanted.table.select(digest.alias("digest")))
+    probe = None if probe is None else digests.screen(probe, digest)
+    cleared = unwanted.join(digests.screen(rows, digest), "anti", probe=probe)
+    return digests.screen(rows, digest, "anti").unionByName(cleared)
+
+
 def with_first_of_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
     """Add to rows with a `key` and a `node` the smallest key in the node's class, as `first`.
 
@@ -48,5 +65,5 @@ def with_first_of_class(rows: DataFrame, classes: DataFrame) -> DataFrame:
 def keep_firsts(rows: DataFrame, key: Column, marked: DataFrame) -> DataFrame:
     """The rows without those whose `key` in `marked` is not its `first`, and without repeats."""
     later = marked.where("key != first").select("key").distinct()
-    kept = Lookup(later, "key").join(keyed(rows, key), "anti", probe=marked)
+    kept = without_keys(keyed(rows, key), later, probe=marked)
     return one_per_key(kept, marked.where("key = first")).select("row.*")
