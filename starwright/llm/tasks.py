@@ -4,7 +4,9 @@ A task works on slices of a few hundred kilobytes. A longer text is a slice of i
 memory follows the longest text and never the size of its partition.
 """
 
+import ctypes
 import io
+import sys
 import threading
 import zipfile
 from collections.abc import Callable, Iterable, Iterator, Sequence
@@ -26,6 +28,9 @@ from starwright.storage.scratch import scratch_location
 # Small enough that the arrays derived from a slice stay in the processor's cache.
 SLICE_BYTES = 1 << 18
 
+# Only the GNU C library has this call, and only it holds on to freed memory without it.
+_trim_heap = getattr(ctypes.CDLL(None), "malloc_trim", None) if sys.platform == "linux" else None
+
 _shipping = threading.Lock()
 _supplied: WeakSet[SparkContext] = WeakSet()
 
@@ -45,6 +50,13 @@ def strings(texts: pa.Array) -> list[str]:
     return [text or "" for text in texts.to_pylist()]
 
 
+def release_memory() -> None:
+    """Hand freed memory back to the system. A worker outlives its tasks and would keep it."""
+    pa.default_memory_pool().release_unused()
+    if _trim_heap:
+        _trim_heap(ctypes.c_size_t(0))
+
+
 def per_text(text: Column | str, compute: Callable[[list[str]], Sequence], kind: str) -> Column:
     """A column of type `kind` from a function that returns one value for each of some texts."""
     ship_library(SparkSession.active())
@@ -53,6 +65,7 @@ def per_text(text: Column | str, compute: Callable[[list[str]], Sequence], kind:
 
     def over_texts(texts: pa.Array) -> pa.Array:
         parts = [pa.array(compute(strings(texts[rows])), arrow_type) for rows in slices(texts)]
+        release_memory()
         return pa.chunked_array(parts, arrow_type).combine_chunks()
 
     return F.arrow_udf(over_texts, spark_type)(text)
@@ -69,6 +82,7 @@ def per_partition(
     def over_batches(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for columns in compute(batches):
             yield pa.record_batch(list(columns), schema=arrow_schema)
+        release_memory()
 
     return rows.mapInArrow(over_batches, spark_schema)
 

@@ -23,7 +23,7 @@ from starwright.llm.files import (
     task_file_name,
 )
 from starwright.llm.packing import PackedReader, PackedWriter
-from starwright.llm.tasks import per_batch, per_partition, slices
+from starwright.llm.tasks import per_batch, per_partition, release_memory, slices
 from starwright.llm.tokenizing import task_encoder
 from starwright.operators.ranking import with_running_sum
 from starwright.storage.files import Folder
@@ -57,6 +57,7 @@ def write_token_files(
             for rows in slices(batch["text"], _BYTES_AT_ONCE):
                 ids, ends = task_encoder(definition).encode(batch["text"][rows])
                 ended = np.insert(ids, ends, end_id), ends + np.arange(1, len(ends) + 1)
+                release_memory()
                 yield batch["doc_id"][rows], *ended
 
     def write(batches: Iterator[pa.RecordBatch]) -> Iterator[tuple]:

@@ -9,16 +9,20 @@ import json
 import os
 from array import array
 from functools import lru_cache
-from itertools import batched, pairwise
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from tokenizers import Tokenizer
 
 _REMEMBERED_PIECES = 750_000
 _REMEMBERED_LENGTH = 40
 _PIECES_AT_ONCE = 2000
 
+# Pieces are remembered in Arrow arrays, since Python objects take several times the room.
+_ENCODED_PIECES = pa.schema({"piece": pa.large_string(), "ids": pa.large_binary()})
+
 _BEFORE, _BETWEEN = 1, 2
 
 
@@ -26,11 +30,11 @@ class Encoder:
     """A tokenizer, given as the text of its JSON file, that adds no special tokens or padding."""
 
     def __init__(self, definition: str) -> None:
+        self._cuts = _safe_cuts(json.loads(definition))
         self._tokenizer = Tokenizer.from_str(definition)
         self._tokenizer.no_truncation()
         self._tokenizer.no_padding()
-        self._cuts = _safe_cuts(json.loads(definition))
-        self._known: dict[str, bytes] = {}
+        self._known = _ENCODED_PIECES.empty_table()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """The ids of all texts in one array, and where each text's ids end. Null is empty."""
@@ -40,8 +44,7 @@ class Encoder:
         cuts = self._piece_bounds(np.frombuffer(content, np.uint8), bounds)
         pieces = pa.LargeStringArray.from_buffers(len(cuts) - 1, pa.py_buffer(cuts), content)
         pieces = pieces.dictionary_encode()
-        encoded = pa.array(self._lookup(pieces.dictionary.to_pylist()), pa.large_binary())
-        _, offsets, ids = encoded.take(pieces.indices).buffers()
+        _, offsets, ids = self._lookup(pieces.dictionary).take(pieces.indices).buffers()
         ends = np.frombuffer(offsets, np.int64)[np.searchsorted(cuts, bounds[1:])] // 4
         return np.frombuffer(ids or b"", np.uint32, ends[-1]), ends
 
@@ -49,24 +52,33 @@ class Encoder:
         content = content[bounds[0] : bounds[-1]]
         cut = np.zeros(len(content) + 1, bool)
         if self._cuts is not None and len(content):
-            kinds = self._cuts.take(content[:-1].astype(np.uint16) << 8 | content[1:])
+            kinds = self._cuts[content[:-1].astype(np.uint16) << 8 | content[1:]]
             cut[:-2] = kinds == _BEFORE
             cut[1:-1] |= kinds == _BETWEEN
         cut[bounds - bounds[0]] = True
         return np.flatnonzero(cut) + bounds[0]
 
-    def _lookup(self, pieces: list[str]) -> list[bytes]:
+    def _lookup(self, pieces: pa.Array) -> pa.Array:
         if len(self._known) > _REMEMBERED_PIECES:
-            self._known.clear()
-        found = list(map(self._known.get, pieces))
-        for places in batched((i for i, ids in enumerate(found) if ids is None), _PIECES_AT_ONCE):
-            new = [pieces[place] for place in places]
-            encodings = self._tokenizer.encode_batch_fast(new, add_special_tokens=False)
-            for place, piece, encoding in zip(places, new, encodings, strict=True):
-                found[place] = array("I", encoding.ids).tobytes()
-                if len(piece) <= _REMEMBERED_LENGTH:
-                    self._known[piece] = found[place]
-        return found
+            # Frequent pieces turn up early, so the older half is the one worth keeping.
+            self._known = self._known.slice(0, _REMEMBERED_PIECES // 2)
+        # Only the wanted pieces go into a hash table; the remembered ones are scanned past it.
+        known = self._known.filter(pc.is_in(self._known["piece"], pieces))
+        new = self._encode_pieces(pieces.filter(pc.invert(pc.is_in(pieces, known["piece"]))))
+        short = new.filter(pc.less_equal(pc.utf8_length(new["piece"]), _REMEMBERED_LENGTH))
+        if len(short):
+            self._known = pa.concat_tables([self._known, short.combine_chunks()])
+        found = pa.concat_tables([known, new])
+        return found["ids"].take(pc.index_in(pieces, found["piece"])).combine_chunks()
+
+    def _encode_pieces(self, pieces: pa.Array) -> pa.Table:
+        parts = []
+        for start in range(0, len(pieces), _PIECES_AT_ONCE):
+            some = pieces[start : start + _PIECES_AT_ONCE].to_pylist()
+            encodings = self._tokenizer.encode_batch_fast(some, add_special_tokens=False)
+            ids = [array("I", encoding.ids).tobytes() for encoding in encodings]
+            parts.append(pa.array(ids, pa.large_binary()))
+        return pa.table({"piece": pieces, "ids": pa.chunked_array(parts, pa.large_binary())})
 
 
 @lru_cache(maxsize=1)

@@ -1,6 +1,7 @@
 """Token files: exact round trips, and the same ids as the tokenizer gives by itself."""
 
 import io
+import tracemalloc
 from functools import cache
 from pathlib import Path
 from zlib import crc32
@@ -12,7 +13,7 @@ from hypothesis import given, settings
 from hypothesis import strategies as st
 from tokenizers import Tokenizer
 
-from starwright.llm import token_files
+from starwright.llm import token_files, tokenizing
 from starwright.llm.packing import BLOCK_IDS, PackedReader, PackedWriter, pack, unpack
 from starwright.llm.queries import TOKENIZER_NAME, packed_tokens
 from starwright.llm.tokenizing import Encoder
@@ -72,6 +73,31 @@ def test_encoding_by_pieces_changes_no_id(name, texts):
     assert found == [plain_ids(text, name) for text in texts]
 
 
+def new_encoder() -> Encoder:
+    return Encoder(Path(tokenizer_file()).read_text(encoding="utf-8"))
+
+
+def test_a_remembered_piece_takes_under_sixty_bytes():
+    encoder, pieces = new_encoder(), 30_000
+    texts = pa.array(["".join(f" {number}" for number in range(pieces))])
+    encoder.encode(pa.array(["warm up"]))
+    before = pa.total_allocated_bytes()
+    tracemalloc.start()
+    try:
+        encoder.encode(texts)
+        kept, _ = tracemalloc.get_traced_memory()
+    finally:
+        tracemalloc.stop()
+    assert kept + pa.total_allocated_bytes() - before < 60 * pieces
+
+
+def test_forgetting_pieces_changes_no_id(monkeypatch):
+    monkeypatch.setattr(tokenizing, "_REMEMBERED_PIECES", 20)
+    encoder = new_encoder()
+    for text in [*map(prose, range(4)), None, "x" * 50, *ODD_TEXTS] * 2:
+        assert encoder.encode(pa.array([text], pa.string()))[0].tolist() == plain_ids(text)
+
+
 def test_documents_are_read_back_in_the_order_of_their_ids(spark, tmp_path):
     texts = [*ODD_TEXTS, prose("long", 60_000), *map(prose, range(60))]
     records = [*enumerate(texts, start=-3), (99, "twice"), (99, "twice"), (None, "last")]
