@@ -2,6 +2,7 @@
 
 import re
 from datetime import date, timedelta
+from unittest.mock import Mock
 
 import pytest
 
@@ -17,6 +18,8 @@ from starwright.reports.revenue import net_revenue_by_month
 from starwright.sources.tables import SCHEMAS, Inputs
 from starwright.storage.spec import Field, TableSpec
 from starwright.storage.store import Store
+from starwright.streaming import batches
+from starwright.streaming.sales import stream_invoice_discounts
 from tests.support import plan_of, rows, setting, table
 from tests.test_plans import executed_nodes, sales_scans
 
@@ -141,3 +144,13 @@ def test_lines_meet_their_invoice_before_their_dimensions(loaded):
     plan = assemble_sales(loaded)._jdf.queryExecution().optimizedPlan().toString()
     joined_on = re.findall(r"Join \w+, \((\w+)#", plan)
     assert joined_on == ["customer_id", "employee_id", "product_id", "invoice_id"]
+
+
+def test_first_backfill_stores_each_line_once_and_tightly(spark, small_dir, tmp_path, monkeypatch):
+    copying = Mock(wraps=batches.temporary_table)
+    monkeypatch.setattr(batches, "temporary_table", copying)
+    stream_invoice_discounts(spark, small_dir, str(tmp_path))
+    delivered = spark.read.parquet(f"{tmp_path}/_backfill/raw_sales/*")
+    assert rows(delivered) == rows(Inputs(spark, small_dir)["raw_sales"])
+    assert all(name.endswith(".zstd.parquet") for name in delivered.inputFiles())
+    copying.assert_not_called()
