@@ -113,3 +113,12 @@ def test_balance_audit_shuffles_lines_without_their_people(spark, shop):
     assert_same_rows(result, defined_rows(shop, "audit_invoice_balance"))
     assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
     assert not any("unit_price#" in node and "customer_id#" in node for node in nodes)
+
+
+def test_trial_load_finds_its_busiest_customers_in_place(spark, shop):
+    result, nodes = run(spark, shop, "audit_rejected_rows")
+    assert [row for row in result if "sales" in row[0]] == [
+        ("fact_sales.rejected", "unreadable quantity", 2),
+        ("priced_lines.malformed_sales", "malformed quantity", 1),
+    ]
+    assert ways_of_joining(nodes, "customer_id.*LeftOuter") == BOTH_WAYS
