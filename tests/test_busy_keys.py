@@ -2,6 +2,7 @@
 
 import re
 from collections.abc import Iterator
+from datetime import date
 
 import pytest
 from pyspark.sql import functions as F
@@ -122,3 +123,9 @@ def test_trial_load_finds_its_busiest_customers_in_place(spark, shop):
         ("priced_lines.malformed_sales", "malformed quantity", 1),
     ]
     assert ways_of_joining(nodes, "customer_id.*LeftOuter") == BOTH_WAYS
+
+
+def test_late_customers_are_found_in_a_partly_shuffled_load(spark, shop):
+    result, nodes = run(spark, shop, "rekey_late_customers")
+    assert result == [("NEW", "Minorista", "South", 1, 2, date(2007, 3, 1), date(2007, 3, 1))]
+    assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
