@@ -129,3 +129,10 @@ def test_late_customers_are_found_in_a_partly_shuffled_load(spark, shop):
     result, nodes = run(spark, shop, "rekey_late_customers")
     assert result == [("NEW", "Minorista", "South", 1, 2, date(2007, 3, 1), date(2007, 3, 1))]
     assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
+
+
+def test_stored_sales_show_their_busiest_customers_in_place(spark, shop):
+    fact, nodes = run(spark, shop, "fact_sales")
+    assert [row[0] for row in fact] == list(range(1, len(fact) + 1))
+    assert_same_rows([row[1:] for row in fact], defined_rows(shop, "sales_fact_rows"))
+    assert ways_of_joining(nodes, "customer_key.*Inner") == BOTH_WAYS
