@@ -136,3 +136,15 @@ def test_stored_sales_show_their_busiest_customers_in_place(spark, shop):
     assert [row[0] for row in fact] == list(range(1, len(fact) + 1))
     assert_same_rows([row[1:] for row in fact], defined_rows(shop, "sales_fact_rows"))
     assert ways_of_joining(nodes, "customer_key.*Inner") == BOTH_WAYS
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "publish_staging_views",
+    ],
+)
+def test_job_prices_its_best_sellers_in_place(spark, shop, name):
+    result, nodes = run(spark, shop, name)
+    assert_same_rows(result, defined_rows(shop, name))
+    assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
