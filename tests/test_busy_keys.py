@@ -144,6 +144,7 @@ def test_stored_sales_show_their_busiest_customers_in_place(spark, shop):
         "publish_staging_views",
         "sales_staging_refresh",
         "best_discounts",
+        "employee_sales_ranking",
     ],
 )
 def test_job_prices_its_best_sellers_in_place(spark, shop, name):
