@@ -147,6 +147,7 @@ def test_stored_sales_show_their_busiest_customers_in_place(spark, shop):
         "employee_sales_ranking",
         "customer_value_scores",
         "invoice_totals",
+        "priced_lines",
     ],
 )
 def test_job_prices_its_best_sellers_in_place(spark, shop, name):
