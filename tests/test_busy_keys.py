@@ -154,3 +154,12 @@ def test_job_prices_its_best_sellers_in_place(spark, shop, name):
     result, nodes = run(spark, shop, name)
     assert_same_rows(result, defined_rows(shop, name))
     assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
+
+
+def test_busy_keys_are_recognised_by_a_few_dozen_rows_each(spark):
+    key = "IF(id < 3000, 940 + id % 60, id % 940) AS key"
+    large = spark.range(4000, numPartitions=4).selectExpr(key)
+    joined = PartialLookup(listed_keys(spark), "key").join(large, "semi")
+    assert "Union" in plan_of(joined)
+    in_place = joined.select(F.spark_partition_id().alias("task")).where("task < 4")
+    assert in_place.count() > 2700
