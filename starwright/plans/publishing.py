@@ -12,7 +12,7 @@ from starwright.model.schema import DIM_CUSTOMER_GEO, FACT_INVENTORY, FACT_SALES
 from starwright.model.warehouse import Warehouse
 from starwright.operators.stacking import union_all, union_labelled
 from starwright.plans.load_order import STEPS, load_missing, load_tables
-from starwright.plans.steps import assemble_sales
+from starwright.plans.steps import sales_view
 from starwright.sources.tables import Inputs
 from starwright.storage.catalog import describe_table, register_table
 
@@ -47,7 +47,6 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
     records = clean_customers(inputs["raw_retail"], inputs["raw_wholesale"]).accepted
     products = warehouse.product_lookup()
     stock = inventory_candidates(inputs["raw_stock"], products, warehouse.calendar)
-    sales = assemble_sales(warehouse, live=True)
     return {
         "stg_geography": clean_places(inputs["raw_geography"]).accepted,
         "stg_date": calendar_days(inputs["raw_holidays"], warehouse.calendar),
@@ -55,7 +54,7 @@ def staging_views(inputs: Inputs, warehouse: Warehouse) -> dict[str, DataFrame]:
         "stg_employee": clean_employees(inputs["raw_employees"]).accepted,
         "stg_customer": locate_customers(records, warehouse.members(DIM_CUSTOMER_GEO)),
         "stg_inventory": stock.where("reason IS NULL").select(*FACT_INVENTORY.attributes),
-        "stg_sales": sales.where("reason IS NULL").select(*FACT_SALES.attributes),
+        "stg_sales": sales_view(warehouse).select(*FACT_SALES.attributes),
     }
 
 

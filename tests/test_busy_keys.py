@@ -8,7 +8,10 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.jobs import find_jobs
+from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import Lookup, PartialLookup
+from starwright.plans.publishing import publish_staging_views
+from starwright.plans.steps import assemble_sales
 from tests.samples import SMALL_BUSINESS
 from tests.support import (
     assert_same_rows,
@@ -163,3 +166,21 @@ def test_busy_keys_are_recognised_by_a_few_dozen_rows_each(spark):
     assert "Union" in plan_of(joined)
     in_place = joined.select(F.spark_partition_id().alias("task")).where("task < 4")
     assert in_place.count() > 2700
+
+
+def shuffled_columns(result) -> set[str]:
+    """The names of all columns that go into a shuffle by key."""
+    mode = result.sparkSession._jvm.org.apache.spark.sql.execution.ExplainMode
+    plan = result._jdf.queryExecution().explainString(mode.fromString("formatted"))
+    inputs = re.findall(r"\) Exchange\nInput.*\nArguments: hashpartitioning", plan)
+    return set(re.findall(r"(\w+)#", " ".join(inputs)))
+
+
+def test_sales_view_shuffles_no_column_that_is_not_asked_for(spark, shop, tmp_path):
+    publish_staging_views(spark, shop, str(tmp_path))
+    view = spark.table("stg_sales")
+    loaded = assemble_sales(Warehouse(spark, str(tmp_path))).where("reason IS NULL")
+    assert rows(view) == rows(loaded.select(*view.columns))
+    moved = shuffled_columns(view.select("invoice_id"))
+    assert "customer_id" in moved
+    assert moved.isdisjoint({"sale_date", "product_id", "employee_id", "units", "unit_price"})
