@@ -184,3 +184,16 @@ def test_sales_view_shuffles_no_column_that_is_not_asked_for(spark, shop, tmp_pa
     moved = shuffled_columns(view.select("invoice_id"))
     assert "customer_id" in moved
     assert moved.isdisjoint({"sale_date", "product_id", "employee_id", "units", "unit_price"})
+
+
+def test_long_price_history_does_not_crowd_out_many_short_ones(spark, business_with):
+    sold = ["VOLATILE"] * 3000 + [f"P{n}" for n in range(20)] * 1000
+    days = [date.fromordinal(date(2006, 1, 1).toordinal() + n) for n in range(250)]
+    source = business_with(
+        raw_sales=[(f"I{n}", "2007-03-01", "C1", "E1", p, "1", "") for n, p in enumerate(sold)],
+        raw_prices=[("VOLATILE", str(day), str(n)) for n, day in enumerate(days)]
+        + [(f"P{n}", "2006-01-01", "2") for n in range(20)],
+    )
+    result, nodes = run(spark, source, "sales_staging_refresh")
+    assert_same_rows(result, defined_rows(source, "sales_staging_refresh"))
+    assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
