@@ -154,3 +154,27 @@ def test_first_backfill_stores_each_line_once_and_tightly(spark, small_dir, tmp_
     assert rows(delivered) == rows(Inputs(spark, small_dir)["raw_sales"])
     assert all(name.endswith(".zstd.parquet") for name in delivered.inputFiles())
     copying.assert_not_called()
+
+
+def test_only_invoices_that_earn_a_discount_are_shuffled_for_it(spark, business_with):
+    sales = [(f"I{n}", "2007-03-01", "C", "E", "P", "1", "") for n in range(20_000)]
+    for invoice in ("BIG", None):
+        sales += [(invoice, day, "C", "E", "P", "60", "") for day in ("2007-01-01", "2007-03-01")]
+    source = business_with(
+        raw_sales=sales,
+        raw_prices=[("P", "2006-01-01", "1")],
+        raw_discounts=[("2007-02-01", "2007-04-01", "100", "5")],
+    )
+    inputs = Inputs(spark, source)
+    warehouse = load_tables(inputs, Warehouse(spark), "priced_lines", "invoice_totals")
+    before = shuffled_bytes(spark)
+    load_best_discounts(inputs, warehouse)
+    assert shuffled_bytes(spark) - before < 20_000
+    assert rows(warehouse.read("best_discounts")) == [("BIG", 5)]
+
+
+def test_discounts_are_found_for_totals_that_were_stored_without_days(spark, small_dir, loaded):
+    warehouse = Warehouse(spark)
+    warehouse.replace_all({name: loaded.read(name) for name in ("priced_lines", "invoice_totals")})
+    load_best_discounts(Inputs(spark, small_dir), warehouse)
+    assert rows(warehouse.read("best_discounts")) == rows(loaded.read("best_discounts")) != []
