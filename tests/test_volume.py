@@ -14,7 +14,7 @@ from starwright.plans.load_order import SALES_TABLES, load_tables
 from starwright.plans.steps import assemble_sales, load_best_discounts
 from starwright.previews.lines import lines_with_gross
 from starwright.quality.load_audits import audit_invoice_balance
-from starwright.reports.revenue import net_revenue_by_month
+from starwright.reports.revenue import employee_sales_ranking, net_revenue_by_month
 from starwright.sources.tables import SCHEMAS, Inputs
 from starwright.storage.spec import Field, TableSpec
 from starwright.storage.store import Store
@@ -178,3 +178,15 @@ def test_discounts_are_found_for_totals_that_were_stored_without_days(spark, sma
     warehouse.replace_all({name: loaded.read(name) for name in ("priced_lines", "invoice_totals")})
     load_best_discounts(Inputs(spark, small_dir), warehouse)
     assert rows(warehouse.read("best_discounts")) == rows(loaded.read("best_discounts")) != []
+
+
+def test_sellers_invoices_and_customers_are_counted_from_one_shuffle(spark, business_with):
+    billed = [("A", "C1"), ("a ", "c1"), ("A", "C2"), ("B", None), (None, "C3"), (None, None)]
+    source = business_with(
+        raw_sales=[(bill, "2007-03-01", buyer, "E1", "P", "1", "") for bill, buyer in billed],
+        raw_prices=[("P", "2006-01-01", "2")],
+    )
+    ranking = employee_sales_ranking(spark, source)
+    assert rows(ranking.select("revenue", "invoices", "customers")) == [(12, 2, 3)]
+    nodes = executed_nodes(spark, employee_sales_ranking, source)
+    assert sum(node.startswith("Exchange hash") and "invoice" in node for node in nodes) == 1
