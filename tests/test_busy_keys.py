@@ -8,10 +8,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from starwright.jobs import find_jobs
+from starwright.model.pricing import priced_sales
 from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import Lookup, PartialLookup
 from starwright.plans.publishing import publish_staging_views
 from starwright.plans.steps import assemble_sales
+from starwright.sources.tables import Inputs
 from tests.samples import SMALL_BUSINESS
 from tests.support import (
     assert_same_rows,
@@ -197,3 +199,8 @@ def test_long_price_history_does_not_crowd_out_many_short_ones(spark, business_w
     result, nodes = run(spark, source, "sales_staging_refresh")
     assert_same_rows(result, defined_rows(source, "sales_staging_refresh"))
     assert ways_of_joining(nodes, PRICES) == BOTH_WAYS
+
+
+def test_lines_take_their_day_to_the_prices_only_once(spark, shop):
+    lines = priced_sales(Inputs(spark, shop)).select("customer_id", "sale_date", "line_amount")
+    assert shuffled_columns(lines) & {"sale_date", "_day"} == {"sale_date"}
