@@ -13,6 +13,7 @@ from starwright.model.warehouse import Warehouse
 from starwright.operators.lookups import Lookup, PartialLookup
 from starwright.plans.publishing import publish_staging_views
 from starwright.plans.steps import assemble_sales
+from starwright.plans.tables import invoice_totals
 from starwright.sources.tables import Inputs
 from tests.samples import SMALL_BUSINESS
 from tests.support import (
@@ -204,3 +205,17 @@ def test_long_price_history_does_not_crowd_out_many_short_ones(spark, business_w
 def test_lines_take_their_day_to_the_prices_only_once(spark, shop):
     lines = priced_sales(Inputs(spark, shop)).select("customer_id", "sale_date", "line_amount")
     assert shuffled_columns(lines) & {"sale_date", "_day"} == {"sale_date"}
+
+
+def test_invoices_of_steady_sellers_are_not_torn_apart_by_pricing(spark, business_with, tmp_path):
+    sold = [(f"I{n // 4}", f"P{n % 20}") for n in range(1000)]
+    sold += [(f"RARE{n}", f"P{n}") for n in range(20, 120)]
+    source = business_with(
+        raw_sales=[(invoice, "2007-03-01", "C1", "E1", item, "1", "") for invoice, item in sold],
+        raw_prices=[(f"P{n}", "2006-01-01", str(n)) for n in range(120)],
+    )
+    totals = invoice_totals(spark, source, str(tmp_path))
+    assert_same_rows(totals, defined_rows(source, "invoice_totals"))
+    lines = Warehouse(spark, str(tmp_path)).read("priced_lines")
+    pieces = lines.select("invoice_id", F.input_file_name()).distinct()
+    assert pieces.count() < 1.25 * totals.count()
